@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldtally.sinks.commits import COMMIT, CommitFolder
 from fieldtally.sinks.folders import list_names
@@ -46,5 +47,7 @@ def read_results(spark: SparkSession, store: str, schema: str) -> DataFrame:
         for commit in CommitFolder(spark, f"{store.rstrip('/')}/{name}").live()
     ]
     reader = spark.read.schema(f"{schema}, run_id STRING, {COMMIT} BIGINT")
-    rows = reader.options(basePath=store if current else None, mode="FAILFAST").json(current)
-    return rows.select("run_id", rows.colRegex(f"`(?!(?:run_id|{COMMIT})$).*`"))
+    if current:
+        reader = reader.option("basePath", store)
+    declared = [f"`{name.replace('`', '``')}`" for name in StructType.fromDDL(schema).names]
+    return reader.json(current, mode="FAILFAST").select("run_id", *declared)

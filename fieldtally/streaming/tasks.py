@@ -75,10 +75,12 @@ class TurnaroundStream(StreamJob):
             )
         )
         submitted, sent = F.col("submitted"), F.col("sent")
+        # In seconds, because adding days to a zoned timestamp follows daylight saving.
+        deadline = F.make_interval(secs=F.lit(self.deadline.total_seconds()))
         matches = (
             self._once_each(requests, "submitted")
             .join(self._once_each(completions, "sent"), "task_id")
-            .where((sent >= submitted) & (sent <= submitted + self.deadline))
+            .where((sent >= submitted) & (sent <= submitted + deadline))
             .withColumn("elapsed_us", F.unix_micros(sent) - F.unix_micros(submitted))
             .drop(submitted, sent)
         )
