@@ -30,6 +30,12 @@ def field_count(line: Column, sep: str = ",") -> Column:
     return (removed / len(sep.encode())).cast("int") + 1
 
 
+def field_at(line: Column, position: int) -> Column:
+    """One comma-separated field, or null if the line is too short, without building the others."""
+    field = F.substring_index(F.substring_index(line, ",", position + 1), ",", -1)
+    return F.when(F.substring_index(line, ",", position) != line, field) if position else field
+
+
 def is_csv_record(line: Column) -> Column:
     """Whether each field of a line is free of quotes, or wholly quoted with inner ones doubled."""
     return ~line.contains('"') | line.rlike(_RECORD)

@@ -43,18 +43,27 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     raise ValueError(f"fields cannot be extracted as {data_type.simpleString()}")
 
 
-def as_measure(text: Column, data_type: str = "decimal(18,6)") -> Column:
-    """A number of up to 12 digits and 6 decimals, else null. Longer digit runs are ids."""
-    return F.when(matches(text, _MEASURE), text.try_cast(data_type))
+def as_measure(text: Column) -> Column:
+    """A number of up to 12 digits and 6 decimals as a double, else null. Longer ones are ids."""
+    return F.when(_is_measure(text), text.try_cast("double"))
+
+
+def as_millionths(text: Column) -> Column:
+    """The same numbers as ``as_measure``, but exactly: as a 64-bit count of millionths."""
+    point = F.instr(text, ".")
+    decimals = F.when(point > 0, F.octet_length(text) - point).otherwise(0)
+    digits = F.replace(text, F.lit(".")).try_cast("bigint")
+    return F.when(_is_measure(text), digits * F.pow(10, 6 - decimals).cast("bigint"))
 
 
 def fitting_types(text: Column) -> Column:
     """The ``TYPE_BITS`` of the types a value fits. ``bit_and`` gives those a column fits."""
     real_date = text.try_cast("date").isNotNull()
+    boolean = F.when(matches(text, _BOOLEAN), TYPE_BITS["boolean"]).otherwise(0)
     return (
-        F.when(matches(text, _INTEGER), TYPE_BITS["integer"] | TYPE_BITS["decimal"])
+        F.when(~_may_be_numeric(text), boolean)
+        .when(matches(text, _INTEGER), TYPE_BITS["integer"] | TYPE_BITS["decimal"])
         .when(matches(text, _DECIMAL), TYPE_BITS["decimal"])
-        .when(matches(text, _BOOLEAN), TYPE_BITS["boolean"])
         .when(matches(text, _DATE) & real_date, TYPE_BITS["date"])
         .when(matches(text, _TIMESTAMP) & real_date, TYPE_BITS["timestamp"])
         .otherwise(0)
@@ -65,3 +74,12 @@ def preferred_type(bits: Column) -> Column:
     """Name the first type among ``bits``: ``string`` if there is none, ``empty`` for null."""
     choices = [F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in TYPE_BITS.items()]
     return F.when(bits.isNull(), "empty").otherwise(F.coalesce(*choices, F.lit("string")))
+
+
+def _is_measure(text: Column) -> Column:
+    return _may_be_numeric(text) & matches(text, _MEASURE)
+
+
+def _may_be_numeric(text: Column) -> Column:
+    """A cheap first test: signs and digits sort from the plus up to, but not including, the colon."""
+    return (text >= "+") & (text < ":")

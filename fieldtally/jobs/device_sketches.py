@@ -10,7 +10,7 @@ _SCHEMA = "segment STRUCT<country: STRING, day: DATE>, sketch BINARY"
 
 
 class DeviceSketches:
-    """One sketch of at most 4 KB per country and day, kept in ``STORE/device_sketches``."""
+    """One sketch of at most 8 KB per country and day, kept in ``STORE/device_sketches``."""
 
     def __init__(self, spark: SparkSession, store: str):
         self.table = KeyedTable(spark, f"{store}/device_sketches", _SCHEMA, "segment")

@@ -68,10 +68,8 @@ def _count_and_store(tasks: DataFrame, lines: DataFrame, store: str) -> DataFram
     per_task = many_to_many_join(
         tasks.select("task_id", "file_id"), per_file, "file_id", "task_id", "word"
     )
-    counts = counts_table(spark, store)
-    version = counts.version()
-    counts.replace(per_task, keys=tasks)
-    report = counts.written_since(version).select("task_id", report_line("word", "n"))
+    counts_table(spark, store).replace(per_task, keys=tasks)
+    report = per_task.select("task_id", report_line("word", "n"))
     reports_table(spark, store).replace(report, keys=tasks)
 
     figures = ["total_tokens", "distinct_words"]

@@ -118,10 +118,11 @@ def _cluster_means(
 
 
 def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
-    def candidate(centre: Column, cluster: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
-        total = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
-        return F.struct(total.alias("squared_distance"), cluster.alias("cluster"))
+    def squared_distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - {at}D, 2)" for axis, at in enumerate(centre))
 
-    table = F.from_json(F.lit(str([centres[c] for c in sorted(centres)])), "array<array<double>>")
-    return F.array_min(F.transform(table, candidate))
+    candidates = (
+        f"named_struct('squared_distance', {squared_distance(centre)}, 'cluster', {cluster})"
+        for cluster, centre in centres.items()
+    )
+    return F.expr(f"least({', '.join(candidates)})")

@@ -4,12 +4,14 @@ A column is a header position. Short lines add nothing to the columns they lack,
 beyond the header are ignored. Names are joined on only after the cells have been aggregated.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import integer_stddev
 from fieldtally.functions.missing import SENTINEL, filled
-from fieldtally.functions.typed_text import as_measure, fitting_types, preferred_type
+from fieldtally.functions.typed_text import as_millionths, fitting_types, preferred_type
 from fieldtally.operators.frequencies import commonest
 from fieldtally.operators.lines import (
     COLUMN_KEY,
@@ -19,7 +21,7 @@ from fieldtally.operators.lines import (
     value_counts,
 )
 
-_MILLIONTHS = 10**6
+_MILLION = 10**6
 
 
 def completeness(lines: DataFrame, sep: str = ",", sentinel: str = SENTINEL) -> DataFrame:
@@ -81,20 +83,21 @@ def infer_types(lines: DataFrame, sep: str = ",") -> DataFrame:
 def numeric_summary(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Count, range, mean and sample standard deviation of each column's numbers."""
     headers, data = split_headers(lines)
-    number = F.col("number")
+    number = F.col("millionths")
+    # Units and fractions are added apart, which keeps both sums exact far longer than one would.
+    fraction = number % _MILLION
+    units = F.expr(f"millionths div {_MILLION}")
+    total = F.sum(units.cast("double")) + F.sum(fraction.cast("double")) / _MILLION
     figures = (
         cells(data, sep)
-        .select(*COLUMN_KEY, as_measure(F.col("cell")).alias("number"))
-        .withColumn("millionths", (number * _MILLIONTHS).cast("bigint"))
+        .select(*COLUMN_KEY, as_millionths(F.col("cell")).alias("millionths"))
         .groupBy(*COLUMN_KEY)
         .agg(
             F.count(number).alias("n_numeric"),
-            F.min(number).cast("double").alias("min_value"),
-            F.max(number).cast("double").alias("max_value"),
-            F.try_divide(F.sum(number.cast("decimal(28,6)")).cast("double"), F.count(number)).alias(
-                "mean_value"
-            ),
-            (integer_stddev(F.col("millionths")) / _MILLIONTHS).alias("stddev_value"),
+            (F.min(number) / Decimal(_MILLION)).cast("double").alias("min_value"),
+            (F.max(number) / Decimal(_MILLION)).cast("double").alias("max_value"),
+            F.try_divide(total, F.count(number)).alias("mean_value"),
+            (integer_stddev(number) / _MILLION).alias("stddev_value"),
         )
         .where(F.col("n_numeric") > 0)
     )

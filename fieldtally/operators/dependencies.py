@@ -1,7 +1,7 @@
 """How the columns of a table relate: functional dependencies and candidate keys."""
 
 from collections.abc import Iterable, Sequence
-from itertools import combinations, permutations
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,33 +22,40 @@ def functional_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     with several dependent values, and ``n_exceptions`` the fewest rows that would have to change
     for the dependency to hold. Both directions of a pair come from one count of its values.
     """
-    pairs = [
-        F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("in_a"), F.col(b).alias("in_b")
-        )
-        for a, b in combinations(columns, 2)
+    width, pair = len(columns), F.col("pair")
+    # The ordered pair (a, b) of column indexes travels as the number a * width + b.
+    stacked = [
+        item
+        for a, b in combinations(range(width), 2)
+        for item in (F.lit(a * width + b), columns[a], columns[b])
     ]
-    joint = df.select(F.inline(F.array(*pairs))).groupBy("a", "b", "in_a", "in_b").count()
-    directions = F.stack(F.lit(2), "a", "b", "in_a", "b", "a", "in_b")
+    first, second = F.expr(f"int(pair div {width})"), pair % width
     groups = (
-        joint.select(directions.alias("determinant", "dependent", "value"), "count")
-        .groupBy("determinant", "dependent", "value")
-        .agg((F.sum("count") - F.max("count")).alias("exceptions"))
-    )
-    every_pair = df.sparkSession.range(1, numPartitions=1).select(
-        F.inline(
-            F.array(*(F.struct(F.lit(a), F.lit(b)) for a, b in permutations(columns, 2)))
-        ).alias("determinant", "dependent")
+        df.groupBy(*columns)
+        .agg(F.count("*").alias("n"))
+        .select(F.stack(F.lit(len(stacked) // 3), *stacked).alias("pair", "in_a", "in_b"), "n")
+        .groupBy("pair", "in_a", "in_b")
+        .agg(F.sum("n").alias("n"))
+        .select(
+            F.stack(F.lit(2), pair, "in_a", second * width + first, "in_b").alias("pair", "value"),
+            "n",
+        )
+        .groupBy("pair", "value")
+        .agg((F.sum("n") - F.max("n")).alias("exceptions"))
     )
+    every_pair = df.sparkSession.range(width**2, numPartitions=1).toDF("pair").where(first != second)
     return (
         groups.unionByName(every_pair, allowMissingColumns=True)
-        .groupBy("determinant", "dependent")
+        .groupBy("pair")
         .agg(
+            F.get(F.lit(list(columns)), first).alias("determinant"),
+            F.get(F.lit(list(columns)), second.cast("int")).alias("dependent"),
             F.count("exceptions").alias("n_groups"),
             F.count_if(F.col("exceptions") > 0).alias("n_violating"),
             F.coalesce(F.sum("exceptions"), F.lit(0)).alias("n_exceptions"),
         )
         .withColumn("holds", F.col("n_exceptions") == 0)
+        .drop("pair")
     )
 
 

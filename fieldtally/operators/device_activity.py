@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators.device_owners import identified
-
-# 2^13 registers give a standard error of about 1.2% in at most 4 KB per country and day.
-_SKETCH_BITS = 13
+from fieldtally.scaling.sketches import HLL_BITS
 
 
 def sighting_time() -> Column:
@@ -33,7 +31,7 @@ def daily_sketches(records: DataFrame) -> DataFrame:
     return (
         identified(records)
         .groupBy("country", F.col("received_at").cast("date").alias("day"))
-        .agg(F.hll_sketch_agg("device_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.hll_sketch_agg("device_id", HLL_BITS).alias("sketch"))
     )
 
 

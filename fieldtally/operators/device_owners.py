@@ -8,8 +8,9 @@ nothing about any device.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.delimited import field_at, field_count
 from fieldtally.functions.missing import filled, is_filled, is_known_handle, known_handle
-from fieldtally.operators.device_report import DEVICE_COLUMNS, device_fields
+from fieldtally.operators.device_report import DEVICE_COLUMNS
 from fieldtally.operators.lines import records_with_header
 from fieldtally.scaling.components import connected_components
 from fieldtally.scaling.joins import Lookup
@@ -77,8 +78,11 @@ def reconcile_sources(lines: DataFrame, records: DataFrame) -> DataFrame:
     A device with many owners in both therefore never multiplies rows.
     """
     handle = known_handle(F.col("handle")).alias("handle")
-    complete = device_fields(records_with_header(lines)).where(
-        F.col("n_fields") >= len(DEVICE_COLUMNS)
+    fields = {name: field_at(F.col("line"), at) for at, name in enumerate(DEVICE_COLUMNS)}
+    complete = (
+        records_with_header(lines)
+        .where(field_count(F.col("line")) >= len(DEVICE_COLUMNS))
+        .withColumns(fields)
     )
     from_files = identified(complete).select("device_id", handle, F.lit(True).alias("in_file"))
     from_feed = (

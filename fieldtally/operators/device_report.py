@@ -44,30 +44,31 @@ def report_files(lines: DataFrame) -> DataFrame:
 def report_by_segment(devices: DataFrame) -> DataFrame:
     """Counts by country and device type, by each alone and overall, exact at every level.
 
-    Values are made distinct within the finest segments first. Only those rows, not the input,
-    are then repeated for the four levels.
+    Values are made distinct within the finest segments first, and are then brought together, each
+    with at most one row per segment. The coarser levels need no further shuffle of values.
     """
     segment = ["country", "device_type"]
     present_handle = F.when(~is_missing(F.col("handle")), F.col("handle"))
+    counted = F.array(present_handle, "device_id", "device_os")
     values = (
-        devices.withColumn("handle", present_handle)
-        .unpivot(segment, ["handle", "device_id", "device_os"], "field", "value")
+        devices.select(*segment, F.posexplode(counted).alias("field", "value"))
         .groupBy(*segment, "field", "value")
         .agg(F.count("*").alias("n"))
+        .repartition("field", "value")
     )
     levels = {"country_type": segment, "country": ["country"], "type": ["device_type"], "all": []}
-    rolled_up = [
-        F.struct(
-            F.lit(level).alias("segment"),
-            *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in segment),
-        )
+    stacked = [
+        item
         for level, kept in levels.items()
+        for item in (F.lit(level), *(name if name in kept else F.lit(None) for name in segment))
     ]
-    field, no_value = F.col("field"), F.col("value").isNull()
-    total = F.sum(F.when(field == "handle", F.col("n")))
-    missing = F.sum(F.when((field == "handle") & no_value, F.col("n")).otherwise(0))
+    rolled_up = F.stack(F.lit(len(levels)), *stacked).alias("segment", *segment)
+    is_handle, is_device, is_system = (F.col("field") == index for index in range(3))
+    no_value = F.col("value").isNull()
+    total = F.sum(F.when(is_handle, F.col("n")))
+    missing = F.sum(F.when(is_handle & no_value, F.col("n")).otherwise(0))
     return (
-        values.select(F.inline(F.array(*rolled_up)), "field", "value", "n")
+        values.select(rolled_up, "field", "value", "n")
         .groupBy("segment", *segment, "field", "value")
         .agg(F.sum("n").alias("n"))
         .groupBy("segment", *segment)
@@ -75,9 +76,9 @@ def report_by_segment(devices: DataFrame) -> DataFrame:
             total.alias("total_records"),
             missing.alias("n_missing"),
             (100 * missing / total).alias("pct_missing"),
-            F.count_if((field == "handle") & ~no_value).alias("n_handles"),
-            F.count_if(field == "device_id").alias("n_devices"),
-            F.count_if(field == "device_os").alias("n_systems"),
+            F.count_if(is_handle & ~no_value).alias("n_handles"),
+            F.count_if(is_device).alias("n_devices"),
+            F.count_if(is_system).alias("n_systems"),
         )
     )
 

@@ -13,9 +13,7 @@ from fieldtally.operators.lines import (
     value_counts,
 )
 from fieldtally.scaling.ordering import top_per_group
-
-# 2^13 registers give a standard error of about 1.2% in at most 4 KB per column.
-_SKETCH_BITS = 13
+from fieldtally.scaling.sketches import HLL_BITS, build_sketches
 
 
 def profile_files(lines: DataFrame, headers: DataFrame | None = None, sep: str = ",") -> DataFrame:
@@ -36,8 +34,8 @@ def profile_files(lines: DataFrame, headers: DataFrame | None = None, sep: str =
 def estimate_file_profiles(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Like ``profile_files``, with ``approx_distinct``. Sketches are shuffled, not values."""
     # Values are hashed first because the sketch would skip empty text.
-    sketch = F.hll_sketch_agg(F.xxhash64("cell"), _SKETCH_BITS)
-    per_position = (
+    sketch = F.hll_sketch_agg(F.xxhash64("cell"), HLL_BITS)
+    per_position = build_sketches(
         cells(lines, sep)
         .groupBy(*COLUMN_KEY)
         .agg(

@@ -12,7 +12,7 @@ from fieldtally.functions.missing import SENTINEL
 from fieldtally.functions.typed_text import as_measure
 from fieldtally.operators.lines import cells, header_columns, header_lines
 from fieldtally.scaling.joins import Lookup
-from fieldtally.scaling.partitioning import merge_lane
+from fieldtally.scaling.sketches import build_sketches, merge_lane
 from fieldtally.sinks.scratch import materialize
 
 # The rank error of a KLL sketch of this size stays below a third of a percentage point.
@@ -40,9 +40,9 @@ def quantiles_by_name(
 ) -> DataFrame:
     """Estimate percentiles of the numbers under each name. Each is one of the numbers."""
     numbers = _named_cells(lines, _layouts(lines, sep), sep).select(
-        "column_name", merge_lane(), as_measure(F.col("cell"), "double").alias("number")
+        "column_name", merge_lane(), as_measure(F.col("cell")).alias("number")
     )
-    sketches = (
+    sketches = build_sketches(
         numbers.dropna()
         .groupBy("column_name", "lane")
         .agg(

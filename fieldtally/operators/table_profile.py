@@ -6,7 +6,7 @@ Values compare in their own type. Null is one value, all NaNs are one, and 0.0 e
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,9 +45,8 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
     values = _long_form(df, fields)
     counts = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
-    positions = F.array(*map(F.lit, fields))
-    every_column = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(positions).alias("position"), F.lit(False).alias("is_null"), F.lit(0).alias("n")
+    every_column = df.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"explode(array({', '.join(map(str, fields))})) AS position", "false AS is_null", "0 AS n"
     )
     totals = (
         counts.select("position", "is_null", "n")
@@ -73,27 +72,30 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _long_form(df: DataFrame, fields: Mapping[int, T.StructField]) -> DataFrame:
+    # The expression grows with columns times types, so it is sent to Spark as one piece of SQL.
     slots = list(dict.fromkeys(_slot_type(field.dataType) for field in fields.values()))
-    stacked: list[Column] = []
+    stacked = []
     for position, field in fields.items():
-        value, own_slot = F.col(f"c{position}"), _slot_type(field.dataType)
-        stacked += [F.lit(position), value.isNull()]
-        stacked += [_or_filler(value if slot == own_slot else F.lit(None), slot) for slot in slots]
+        value, own_slot = f"c{position}", _slot_type(field.dataType)
+        stacked += [str(position), f"{value} IS NULL"]
+        stacked += [_or_filler(value if slot == own_slot else "NULL", slot) for slot in slots]
     names = ["position", "is_null", *(f"slot{index}" for index in range(len(slots)))]
     by_position = spread(df).toDF(*(f"c{position}" for position in range(len(df.columns))))
-    return by_position.select(F.stack(F.lit(len(fields)), *stacked).alias(*names))
+    return by_position.select(F.expr(f"stack({len(fields)}, {', '.join(stacked)})").alias(*names))
 
 
 def _slot_type(data_type: T.DataType) -> T.DataType:
     return T.LongType() if isinstance(data_type, T.IntegralType) else data_type
 
 
-def _or_filler(value: Column, slot: T.DataType) -> Column:
+def _or_filler(value: str, slot: T.DataType) -> str:
     """Fill an unused slot: Spark's fastest hash map takes only keys without nulls."""
     if isinstance(slot, (T.NumericType, T.BooleanType)):
-        filler = 0
+        filler = "0"
     elif isinstance(slot, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        filler = "1970-01-01"
+        filler = "'1970-01-01'"
+    elif isinstance(slot, (T.StringType, T.BinaryType)):
+        filler = "''"
     else:
-        filler = "" if isinstance(slot, (T.StringType, T.BinaryType)) else None
-    return F.coalesce(value.cast(slot), F.lit(filler).cast(slot))
+        return value
+    return f"coalesce({value}, CAST({filler} AS {slot.simpleString()}))"

@@ -9,7 +9,7 @@ from fieldtally.functions.text import line_tokens, text_tokens
 from fieldtally.operators.frequencies import commonest, count_by
 from fieldtally.operators.lines import spread_lines
 from fieldtally.scaling.ordering import running_sums
-from fieldtally.scaling.partitioning import merge_lane
+from fieldtally.scaling.sketches import merge_lane
 
 
 def tokenize(

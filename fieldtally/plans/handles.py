@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.functions.delimited import field_at
 from fieldtally.models.missing_handles import score_held_out
 from fieldtally.operators import missing
 from fieldtally.operators.device_owners import backfill_handles
@@ -54,7 +55,7 @@ FROM device_records
 def missing_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device file's percentage of lines whose first field is a missing handle."""
     lines = read_table(spark, data_dir, "device_lines")
-    handles = lines.withColumn("handle", F.substring_index("line", ",", 1))
+    handles = lines.withColumn("handle", field_at(F.col("line"), 0))
     return missing.missing_percent(handles, "handle", by=["file_id"])
 
 

@@ -6,42 +6,72 @@ vertices whatever the graph's shape, so a chain takes logarithmically many steps
 the last. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.scaling.joins import Lookup
-from fieldtally.sinks.scratch import materialize
+from fieldtally.sinks.scratch import stage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> DataFrame:
     """Label each ``vertex`` of a two-column edge table with a ``component``: one of its members.
 
-    Vertices that are linked only to themselves are left out.
+    Vertices that are linked only to themselves are left out. Once contraction has left at most
+    ``remnant_edges`` edges, further steps would be all overhead, and one task settles those.
     """
-    edges = materialize(_simple(edges.toDF("u", "v")))
-    merges: list[Lookup] = []
-    while not edges.isEmpty():
-        merges.append(Lookup(_choose_leaders(edges, seed=len(merges)), "vertex"))
-        edges = materialize(_simple(_rename(_rename(edges, "u", "v", merges[-1]), "v", "u", merges[-1])))
-
-    labels = edges.toDF("vertex", "leader")
-    for merge in reversed(merges):
-        labels = _rename(merge.rows.toDF("member", "u"), "u", "member", Lookup(labels, "vertex"))
-        labels = labels.select("member", "u").toDF("vertex", "leader")
+    edges = _simple(edges.toDF("u", "v"))
+    steps: list[Lookup] = []
+    while not steps or edges.count() > remnant_edges:
+        leaders = Lookup(_choose_leaders(edges, seed=len(steps)), "vertex")
+        edges = stage(_simple(_follow(_follow(edges, "u", "v", leaders), "v", "u", leaders)))
+        steps.append(leaders)
+
+    labels = _settle_remnant(edges)
+    for leaders in reversed(steps):
+        members = leaders.rows.toDF("member", "label")
+        labels = _follow(members, "label", "member", Lookup(labels, "vertex"))
+        labels = labels.select("member", "label").toDF("vertex", "leader")
     return labels.toDF("vertex", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
+    """Drop loops and repeats."""
     links = edges.where(F.col("u") != F.col("v"))
     return links.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    u, v = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "uv")
-    ends = edges.select(F.explode(F.array("u", "v")).alias("vertex"), F.least(u, v).alias("best"))
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("u", "v")]
+    ends = edges.select(F.explode(F.array("u", "v")).alias("vertex"), F.least(*ranked).alias("best"))
     return ends.groupBy("vertex").agg(F.min("best")["id"].alias("leader"))
 
 
-def _rename(edges: DataFrame, end: str, other: str, leaders: Lookup) -> DataFrame:
-    attached = leaders.attach(edges.withColumnRenamed(end, "vertex"), other, "left")
+def _follow(pairs: DataFrame, end: str, other: str, leaders: Lookup) -> DataFrame:
+    """Replace the vertices in one column by their leaders, where they have one."""
+    attached = leaders.attach(pairs.withColumnRenamed(end, "vertex"), other, "left")
     return attached.select(F.coalesce("leader", "vertex").alias(end), other)
+
+
+def _settle_remnant(edges: DataFrame) -> DataFrame:
+    # Defined here so that it is sent by value, and executors need not have this package.
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(vertex):
+            while parents.setdefault(vertex, vertex) != vertex:
+                parents[vertex] = parents[parents[vertex]]
+                vertex = parents[vertex]
+            return vertex
+
+        for batch in batches:
+            vertex_type = batch["u"].type
+            for u, v in zip(batch["u"].to_pylist(), batch["v"].to_pylist()):
+                parents[root(u)] = root(v)
+        if parents:
+            columns = list(parents), [root(vertex) for vertex in parents]
+            yield pa.record_batch([pa.array(c, vertex_type) for c in columns], ["vertex", "leader"])
+
+    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("vertex", "leader").schema)

@@ -1,9 +1,7 @@
-"""Keeping all cores busy, and keeping the last step of an aggregation off a single task."""
+"""Keeping all cores busy when an input is stored in only a few pieces."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_MERGE_LANES = 256
 _WORTH_SPREADING_BYTES = 2**20
 
 
@@ -24,15 +22,6 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def merge_lane() -> Column:
-    """A grouping column for merging sketches in two steps.
-
-    Grouping by it first still yields one sketch per scan task, but spreads their merging over
-    many tasks. The second step then merges a fixed number, whatever the size of the input.
-    """
-    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
-
-
 def _row_group_bytes(spark: SparkSession, path: str, at_most: int) -> list[int]:
     parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(

@@ -1,4 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""The command line's Spark session, and settings that single steps need for themselves."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,3 +14,16 @@ def get_session(app_name: str = "fieldtally") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the caller has not chosen, and take them back afterwards."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -17,6 +17,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether a location is on a mounted disk, as opposed to HDFS or an object store."""
+    file_system, _ = _resolve(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

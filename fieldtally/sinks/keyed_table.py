@@ -78,9 +78,9 @@ class KeyedTable:
         self._commit(changes, batch)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add one row for each key that the table lacks, and leave the other keys as they are."""
+        """Add the rows, without copies, of the keys that the table lacks. Other keys stay as is."""
         known = self.read().select(self.key)
-        self.replace(rows.dropDuplicates([self.key]).join(known, self.key, "left_anti"))
+        self.replace(rows.distinct().join(known, self.key, "left_anti"))
 
     def merge(
         self,
@@ -125,8 +125,8 @@ class KeyedTable:
         self._publish(changes, False, batch)
 
     def _publish(self, rows: DataFrame, full: bool, batch: int | None) -> None:
-        writer = rows.write.format(self._format).partitionBy(*self._partition_by)
-        self.folder.publish(writer, full, batch)
+        writer = rows.write.format(self._format).option("compression", "snappy")
+        self.folder.publish(writer.partitionBy(*self._partition_by), full, batch)
 
     def _conform(self, rows: DataFrame, deleted: Column) -> DataFrame:
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]

@@ -21,6 +21,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Cut lineage by way of a Parquet table, as loops should.
+
+    A checkpoint inherits the planner's size estimate, which every join multiplies. Over many
+    iterations that number gets so long that planning takes more time than the work.
+    """
+    folder = scratch_folder(df.sparkSession, "stage")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -1,13 +1,14 @@
 """What the streaming jobs share: starting, resuming, backfilling and spotting first arrivals."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fieldtally.session import default_settings
+from fieldtally.sinks.folders import is_mounted
 from fieldtally.sinks.keyed_table import KeyedTable
 
 # Used unless the session says otherwise. Exact counts keep state for every value ever seen, so it
@@ -21,6 +22,13 @@ _DEFAULT_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a mounted disk a plain rename is atomic, and the default manager starts processes for each.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class StreamJob(ABC):
@@ -49,7 +57,9 @@ class StreamJob(ABC):
         """Start or resume, with a trigger such as ``processingTime="1 minute"``."""
         checkpoint = f"{self.store}/checkpoints/{self.name}"
         writer = self._writer().option("checkpointLocation", checkpoint)
-        with _default_settings(self.spark):
+        for_disk = _MOUNTED_DISK_SETTINGS if is_mounted(self.spark, checkpoint) else {}
+        # A stream copies the session's settings as it starts.
+        with default_settings(self.spark, _DEFAULT_SETTINGS | for_disk):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -93,16 +103,3 @@ def update_once(
             rows.write.format("noop").mode("append").save()
 
     return changes.writeStream.outputMode("update").foreachBatch(on_batch)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are restored right after."""
-    unset = [name for name in _DEFAULT_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _DEFAULT_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
