@@ -4,6 +4,8 @@ Spark's casts accept padding, exponents and partial dates. These expressions acc
 if the whole text has the canonical form, and give null rather than an error otherwise.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,11 @@ def as_millionths(text: Column) -> Column:
     return F.when(_is_measure(text), digits * F.pow(10, 6 - decimals).cast("bigint"))
 
 
+def from_millionths(millionths: Column) -> Column:
+    """The double nearest to a count of millionths."""
+    return (millionths / Decimal(10**6)).cast("double")
+
+
 def fitting_types(text: Column) -> Column:
     """The ``TYPE_BITS`` of the types a value fits. ``bit_and`` gives those a column fits."""
     real_date = text.try_cast("date").isNotNull()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import plus, stamped
 from fieldtally.functions.missing import is_filled, known_handle
-from fieldtally.operators.device_activity import sighting_time
+from fieldtally.operators.device_owners import sighting_time
 from fieldtally.sinks.keyed_table import KeyedTable
 from fieldtally.sources.tables import SCHEMAS
 

@@ -5,16 +5,15 @@ column per kind instead of from random points. The centres adapt to the data, wh
 keep meaningful names and come out the same on every run.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.missing import SENTINEL
 from fieldtally.functions.typed_text import TYPE_BITS, fitting_types, preferred_type
-from fieldtally.operators.column_stats import with_column_names
-from fieldtally.operators.lines import COLUMN_KEY, cells, split_headers
+from fieldtally.operators.lines import COLUMN_KEY, cells, split_headers, with_column_names
 from fieldtally.sinks.scratch import materialize
 
 # Lower-case texts that stand for "no value", and so say nothing about a column's kind.
@@ -39,8 +38,8 @@ KINDS = (*_SEEDS, "empty")
 
 # Mean lengths are mapped onto 0 to 1 on a log scale that ends here.
 _LONG_VALUE = 32
-# Centres that move less than this have settled.
-_SETTLED = 0.02
+# Centres are fitted to this resolution, and have settled when they move by less than one step.
+_GRID_STEPS = 20
 
 
 def cluster_columns(lines: DataFrame, sep: str = ",", max_iterations: int = 10) -> DataFrame:
@@ -51,17 +50,7 @@ def cluster_columns(lines: DataFrame, sep: str = ",", max_iterations: int = 10)
     """
     headers, data = split_headers(lines)
     points = materialize(describe_columns(data, sep))
-    centres = {
-        KINDS.index(kind): [float(seed.get(feature, 0)) for feature in FEATURES]
-        for kind, seed in _SEEDS.items()
-    }
-    for _ in range(max_iterations):
-        moved = _cluster_means(points, centres)
-        shift = max((math.dist(centres[cluster], moved[cluster]) for cluster in moved), default=0)
-        centres |= moved
-        if shift < _SETTLED:
-            break
-
+    centres = _fit_centres(points, max_iterations)
     assigned = points.select(*COLUMN_KEY, "n_values", _nearest(centres).alias("nearest"))
     cluster = F.coalesce("nearest.cluster", F.lit(KINDS.index("empty")))
     return with_column_names(assigned, headers, sep, "left").select(
@@ -108,21 +97,36 @@ def describe_columns(data: DataFrame, sep: str = ",") -> DataFrame:
     return by_column.agg(F.sum(n).alias("n_values"), point.alias("point"))
 
 
-def _cluster_means(
-    points: DataFrame, centres: Mapping[int, Sequence[float]]
-) -> dict[int, list[float]]:
-    # Decimal sums do not depend on the order of the rows, so neither do the clusters.
-    means = [F.avg(F.col("point")[i].cast("decimal(7,6)")) for i in range(len(FEATURES))]
-    clusters = points.groupBy(_nearest(centres)["cluster"]).agg(*means).take(len(centres))
-    return {cluster: [float(mean) for mean in centre] for cluster, *centre in clusters}
-
-
-def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
-    def squared_distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow(point[{axis}] - {at}D, 2)" for axis, at in enumerate(centre))
+def _fit_centres(points: DataFrame, max_iterations: int) -> list[list[float]]:
+    """Lloyd's iterations, on points that are first snapped to a grid and counted.
 
-    candidates = (
-        f"named_struct('squared_distance', {squared_distance(centre)}, 'cluster', {cluster})"
-        for cluster, centre in centres.items()
-    )
-    return F.expr(f"least({', '.join(candidates)})")
+    Very many columns look alike, so this shrinks their input enormously. It also makes all sums
+    integers, which do not depend on the order of the rows.
+    """
+    snapped = F.transform("point", lambda at: F.round(at * _GRID_STEPS).cast("int"))
+    grid = materialize(points.groupBy(snapped.alias("cell")).count())
+    grid = grid.withColumn("point", F.transform("cell", lambda step: step / _GRID_STEPS))
+    means = [
+        F.expr(f"sum(cell[{axis}] * count) / sum(count) / {_GRID_STEPS}")
+        for axis in range(len(FEATURES))
+    ]
+    centres = [[float(seed.get(feature, 0)) for feature in FEATURES] for seed in _SEEDS.values()]
+    for _ in range(max_iterations):
+        clusters = grid.groupBy(_nearest(centres)["cluster"]).agg(F.array(*means))
+        moved = dict(clusters.take(len(centres)))
+        previous, centres = centres, [moved.get(at, centre) for at, centre in enumerate(centres)]
+        if max(map(math.dist, previous, centres)) < 1 / _GRID_STEPS:
+            break
+    return centres
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """``struct(squared_distance, cluster)`` for the centre that is closest to ``point``."""
+    squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"""
+        array_min(transform(
+            from_json('{json.dumps(centres)}', 'array<array<double>>'),
+            (centre, cluster) ->
+                struct(aggregate({squares}, 0D, (x, y) -> x + y) AS squared_distance, cluster)
+        ))
+    """)

@@ -4,21 +4,24 @@ A column is a header position. Short lines add nothing to the columns they lack,
 beyond the header are ignored. Names are joined on only after the cells have been aggregated.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import integer_stddev
 from fieldtally.functions.missing import SENTINEL, filled
-from fieldtally.functions.typed_text import as_millionths, fitting_types, preferred_type
+from fieldtally.functions.typed_text import (
+    as_millionths,
+    fitting_types,
+    from_millionths,
+    preferred_type,
+)
 from fieldtally.operators.frequencies import commonest
 from fieldtally.operators.lines import (
     COLUMN_KEY,
     cells,
-    header_columns,
     split_headers,
     value_counts,
+    with_column_names,
 )
 
 _MILLION = 10**6
@@ -94,8 +97,8 @@ def numeric_summary(lines: DataFrame, sep: str = ",") -> DataFrame:
         .groupBy(*COLUMN_KEY)
         .agg(
             F.count(number).alias("n_numeric"),
-            (F.min(number) / Decimal(_MILLION)).cast("double").alias("min_value"),
-            (F.max(number) / Decimal(_MILLION)).cast("double").alias("max_value"),
+            from_millionths(F.min(number)).alias("min_value"),
+            from_millionths(F.max(number)).alias("max_value"),
             F.try_divide(total, F.count(number)).alias("mean_value"),
             (integer_stddev(number) / _MILLION).alias("stddev_value"),
         )
@@ -137,10 +140,3 @@ def uniqueness(lines: DataFrame, sep: str = ",") -> DataFrame:
         .withColumn("is_key", F.col("n_distinct_filled") == n_rows)
         .drop("n_distinct_filled")
     )
-
-
-def with_column_names(
-    figures: DataFrame, headers: DataFrame, sep: str, how: str = "inner"
-) -> DataFrame:
-    """Put ``column_name`` on per-position figures. ``left`` keeps the columns that have none."""
-    return header_columns(headers, sep).drop("shadowed").join(figures, COLUMN_KEY, how)

@@ -1,19 +1,11 @@
-"""How the columns of a table relate: functional dependencies and candidate keys."""
+"""Functional dependencies between the columns of a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.scaling.partitioning import spread
-
-ColumnSet = frozenset[int]
-
-# Both numbers only pace the key search: what one pass leaves open, the next one takes up.
-_CANDIDATES_PER_PASS = 16
-_COUNTEREXAMPLES_PER_PASS = 1024
-
 
 def functional_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of text columns, how nearly the first determines the second.
@@ -57,65 +49,3 @@ def functional_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("holds", F.col("n_exceptions") == 0)
         .drop("pair")
     )
-
-
-def minimal_keys(df: DataFrame) -> DataFrame:
-    """Every smallest set of columns on which no two different rows agree.
-
-    Testing all subsets would take exponentially many aggregations. Instead each pass tests, on
-    all rows, only the smallest sets not yet ruled out. A failed test yields two rows and all the
-    columns they agree on, which rules out every subset of those at once. The search ends when all
-    remaining candidates have passed. See Papenbrock and Naumann, "A Hybrid Approach for Efficient
-    Unique Column Combination Discovery" (2017).
-    """
-    names = df.columns
-    rows = spread(df).toDF(*(f"c{index}" for index in range(len(names))))
-    candidates = {frozenset([index]) for index in range(len(names))}
-    proven: set[ColumnSet] = set()
-    while tested := sorted(candidates - proven, key=sorted)[:_CANDIDATES_PER_PASS]:
-        agreements = _agreements(rows, tested)
-        for agreed in agreements:
-            candidates = _outgrow(candidates, agreed, len(names))
-        if len(agreements) < _COUNTEREXAMPLES_PER_PASS:
-            proven |= candidates.intersection(tested)
-
-    keys = [[names[index] for index in sorted(key)] for key in sorted(candidates, key=sorted)]
-    listed = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(keys)).alias("key"))
-    return listed.select(
-        F.array_join("key", ",").alias("key_columns"), F.size("key").alias("n_columns")
-    )
-
-
-def _agreements(rows: DataFrame, candidates: Iterable[ColumnSet]) -> list[ColumnSet]:
-    """Sets of columns, largest first, on which two rows that collide on a candidate agree.
-
-    A group holds different rows exactly if its least and greatest row differ. Both combine before
-    the shuffle, so a huge group costs no more than a small one, and copies need no removing.
-    """
-    names = rows.columns
-    grouping_sets = [[names[index] for index in sorted(candidate)] for candidate in candidates]
-    grouped_by = sorted({name for grouping_set in grouping_sets for name in grouping_set})
-    low, high = F.col("low"), F.col("high")
-    patterns = (
-        rows.withColumn("row", F.struct(*names))
-        .groupingSets(grouping_sets, *grouped_by)
-        .agg(F.min("row").alias("low"), F.max("row").alias("high"))
-        .where(low != high)
-        .select(F.array(*(low[name].eqNullSafe(high[name]) for name in names)).alias("equal"))
-        .distinct()
-        .orderBy(F.size(F.array_remove("equal", True)), "equal")
-        .take(_COUNTEREXAMPLES_PER_PASS)
-    )
-    return [frozenset(i for i, equal in enumerate(pattern.equal) if equal) for pattern in patterns]
-
-
-def _outgrow(candidates: set[ColumnSet], agreed: ColumnSet, width: int) -> set[ColumnSet]:
-    """Extend each candidate inside ``agreed`` by one column outside it, keeping all minimal."""
-    kept = {candidate for candidate in candidates if not candidate <= agreed}
-    grown = {
-        candidate | {index}
-        for candidate in candidates - kept
-        for index in range(width)
-        if index not in agreed
-    }
-    return kept | {candidate for candidate in grown if not any(key <= candidate for key in kept)}

@@ -1,17 +1,12 @@
 """How many devices are active, day by day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.operators.device_owners import identified
+from fieldtally.operators.device_owners import identified, sighting_time
 from fieldtally.scaling.sketches import HLL_BITS
 
 
-def sighting_time() -> Column:
-    """When a record was made: by the device's clock if it gave one, else when it arrived."""
-    return F.coalesce("seen_at", "received_at")
-
-
 def daily_growth(records: DataFrame) -> DataFrame:
     """Per day with sightings: the exact number of active, new and so far known devices."""
     active = identified(records).select("device_id", sighting_time().cast("date").alias("day"))

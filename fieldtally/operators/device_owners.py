@@ -5,7 +5,7 @@ is known unless it is null, empty or contains the sentinel. Records without a de
 nothing about any device.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.delimited import field_at, field_count
@@ -14,6 +14,7 @@ from fieldtally.operators.device_report import DEVICE_COLUMNS
 from fieldtally.operators.lines import records_with_header
 from fieldtally.scaling.components import connected_components
 from fieldtally.scaling.joins import Lookup
+from fieldtally.scaling.ordering import with_previous
 from fieldtally.sinks.scratch import materialize
 
 
@@ -22,6 +23,11 @@ def identified(records: DataFrame) -> DataFrame:
     return records.where(is_filled(F.col("device_id")))
 
 
+def sighting_time() -> Column:
+    """When a record was made: by the device's clock if it gave one, else when it arrived."""
+    return F.coalesce("seen_at", "received_at")
+
+
 def devices_per_handle(records: DataFrame) -> DataFrame:
     """For each number of devices, how many owners have it, and how many of those mix types."""
     owners = (
@@ -71,6 +77,17 @@ def backfill_handles(records: DataFrame) -> DataFrame:
     )
 
 
+def handovers(records: DataFrame) -> DataFrame:
+    """The records that show a device with another owner than its previous known one."""
+    sightings = _owned(records).select(
+        "device_id", "record_id", sighting_time().alias("changed_at"), "handle"
+    )
+    in_order = with_previous(
+        sightings.distinct(), ["device_id"], ["changed_at", "record_id", "handle"], "prev_handle"
+    )
+    return in_order.where(F.col("handle") != F.col("prev_handle"))
+
+
 def reconcile_sources(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per device: whether the files, the feed or both know it, and whether they share an owner.
 

@@ -8,9 +8,9 @@ from fieldtally.functions.json_counts import counts_object
 from fieldtally.operators.lines import (
     COLUMN_KEY,
     cells,
-    header_columns,
     header_lines,
     value_counts,
+    with_column_names,
 )
 from fieldtally.scaling.ordering import top_per_group
 from fieldtally.scaling.sketches import HLL_BITS, build_sketches
@@ -140,5 +140,4 @@ def preview_files(lines: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
 def _under_headers(per_position: DataFrame, headers: DataFrame, sep: str) -> DataFrame:
     # Every line has position 0, so the fullest position holds the file's line count.
     line_count = F.max("n_values").over(Window.partitionBy("file_id"))
-    named = header_columns(headers, sep).drop("shadowed").join(per_position, COLUMN_KEY)
-    return named.withColumn("total_records", line_count)
+    return with_column_names(per_position, headers, sep).withColumn("total_records", line_count)

@@ -24,6 +24,21 @@ def commonest(counts: DataFrame, by: Sequence[str], item: str, k: int) -> DataFr
     return top.select(*by, "place", item, "n", (F.col("n") / F.col("total")).alias("share"))
 
 
+def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of text columns that differ from a commoner one only in case or padding.
+
+    Each comes with its count and that ``usual_value``. Together they are a table for cleaning
+    the columns, and the amount by which their exact distinct counts are inflated.
+    """
+    values = df.unpivot([], list(columns), "column_name", "value").dropna()
+    counts = count_by(values, "column_name", "value").withColumn("plain", F.lower(F.trim("value")))
+    usual = counts.groupBy("column_name", "plain").agg(
+        F.min(F.struct(-F.col("n"), "value"))["value"].alias("usual_value")
+    )
+    variants = counts.join(usual, ["column_name", "plain"]).where("value != usual_value")
+    return variants.select("column_name", "value", "n", "usual_value")
+
+
 def row_to_json(df: DataFrame) -> DataFrame:
     """Render each row as the JSON object ``result``, with members in column order."""
     return df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result"))

@@ -76,6 +76,16 @@ def header_columns(headers: DataFrame, sep: str = ",", keep: Sequence[str] = ())
     return headers.select("file_id", *keep, names).withColumn("shadowed", F.col("position") < last)
 
 
+def with_column_names(
+    figures: DataFrame, headers: DataFrame, sep: str = ",", how: str = "inner"
+) -> DataFrame:
+    """Put ``column_name`` on per-position figures, and drop the positions beyond the header.
+
+    ``how="left"`` keeps the columns that have no figures.
+    """
+    return header_columns(headers, sep).drop("shadowed").join(figures, COLUMN_KEY, how)
+
+
 def with_fields(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Replace ``line`` by its ``fields`` and their number, ``n_fields``."""
     split = lines.withColumn("fields", split_fields(F.col("line"), sep)).drop("line")

@@ -1,10 +1,14 @@
 """The JSON results that tasks reported, as rows that can be queried and compared."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.json_counts import parse_counts
 from fieldtally.functions.missing import is_filled
+from fieldtally.operators.device_report import REPORT_FIGURES, report_files
+from fieldtally.operators.lines import lines_of
 from fieldtally.scaling.joins import Lookup
 from fieldtally.scaling.ordering import with_previous
 from fieldtally.sinks.scratch import materialize
@@ -41,12 +45,7 @@ def result_changes(requests: DataFrame, uploads: DataFrame, records: DataFrame)
 
     ``prev_n`` or ``n`` is null where only the newer or only the older result has the name.
     """
-    results = materialize(
-        requests.where(F.col("job_type").isin(*COMPARABLE_JOBS))
-        .dropDuplicates(["task_id"])
-        .join(records, "task_id")
-        .select(*requests.columns, parse_counts(F.col("result")).alias("members"))
-    ).where(F.col("members").isNotNull())
+    results = _valid_results(requests, records, COMPARABLE_JOBS)
     named = Lookup(uploads.select("file_id", "file_name"), "file_id").attach(
         results.drop("members"), "task_id"
     )
@@ -61,10 +60,37 @@ def result_changes(requests: DataFrame, uploads: DataFrame, records: DataFrame)
         *sides.columns, F.posexplode("members").alias("place", "member")
     )
 
-    def reported_by(task: str):
+    def reported_by(task: str) -> Column:
         return F.max_by("member.n", F.when(F.col("side") == F.col(task), F.col("place")))
 
     compared = entries.groupBy("task_id", "prev_task_id", F.col("member.name").alias("name")).agg(
         reported_by("prev_task_id").alias("prev_n"), reported_by("task_id").alias("n")
     )
     return compared.where(~F.col("prev_n").eqNullSafe(F.col("n")))
+
+
+def outdated_figures(requests: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
+    """The figures of stored device reports that their files do not bear out, or no longer do.
+
+    ``reported_n`` is null if the result lacks the figure, and ``actual_n`` if the file cannot be
+    reported on. Each file is recounted once, however many tasks named it.
+    """
+    results = _valid_results(requests, records, ["device_report"])
+    recounts = Lookup(report_files(lines_of(lines, results)), "file_id")
+    figures = recounts.attach(results, "task_id", "left").unpivot(
+        ["task_id", "file_id", "members"], list(REPORT_FIGURES), "name", "actual_n"
+    )
+    mentions = F.filter("members", lambda member: member["name"] == F.col("name"))
+    compared = figures.withColumn("reported_n", F.try_element_at(mentions["n"], F.lit(-1)))
+    return compared.where(~F.col("reported_n").eqNullSafe(F.col("actual_n"))).drop("members")
+
+
+def _valid_results(requests: DataFrame, records: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """The requests for some types of job that have a valid result, with its ``members``."""
+    parsed = (
+        requests.where(F.col("job_type").isin(*jobs))
+        .dropDuplicates(["task_id"])
+        .join(records, "task_id")
+        .select(*requests.columns, parse_counts(F.col("result")).alias("members"))
+    )
+    return materialize(parsed).where(F.col("members").isNotNull())

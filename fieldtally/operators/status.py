@@ -110,3 +110,25 @@ def answer_polls(polls: DataFrame, updates: DataFrame) -> DataFrame:
         .select("poll_id", "task_id", *(F.col(name)["value"].alias(name) for name in shown))
         .fillna(False, ["found", "has_result"])
     )
+
+
+def audit_patches(updates: DataFrame) -> DataFrame:
+    """The tasks whose patches did not come once each, without gaps and in order.
+
+    ``n_repeated`` counts extra deliveries and ``n_gaps`` breaks in ``seq``. ``n_backdated`` counts
+    patches sent before one that precedes them, and ``n_after_end`` those that follow a completion.
+    """
+    patches = updates.groupBy("task_id", "seq", "sent_at", is_completion().alias("ends")).count()
+    earlier = {"last_seq": F.col("seq"), "last_sent": F.col("sent_at"), "ended": F.col("ends")}
+    faults = {
+        "n_repeated": F.sum("count") - F.count("*"),
+        "n_gaps": F.count_if(F.col("last_seq") + 1 < F.col("seq")),
+        "n_backdated": F.count_if(F.col("sent_at") < F.col("last_sent")),
+        "n_after_end": F.count_if("ended"),
+    }
+    return (
+        running_max(patches, ["seq"], earlier, by=["task_id"], include_current=False)
+        .groupBy("task_id")
+        .agg(F.count("*").alias("n_patches"), *(n.alias(name) for name, n in faults.items()))
+        .where(F.greatest(*faults) > 0)
+    )

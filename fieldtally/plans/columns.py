@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.models.column_kinds import cluster_columns
-from fieldtally.operators import column_stats, file_profile, named_columns
+from fieldtally.operators import column_formats, column_stats, file_profile, named_columns
 from fieldtally.plans import sql_fragments as sql
 from fieldtally.sinks.scratch import scratch_folder
 from fieldtally.sources.batches import in_batches
@@ -56,21 +56,65 @@ def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_stats.infer_types(_csv_lines(spark, data_dir))
 
 
-COLUMN_TYPE_INFERENCE_SQL = rf"""
-WITH {sql.CSV_CELLS}
-SELECT file_id, position, column_name, count(cell) AS n_values,
-       CASE WHEN count(cell) = 0 THEN 'empty'
-            WHEN bool_and(regexp_full_match(cell, '[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]'))
-                THEN 'boolean'
-            WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]{{1,18}}')) THEN 'integer'
-            WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'decimal'
-            WHEN bool_and({sql.real_date_sql("cell")} IS NOT NULL) THEN 'date'
-            WHEN bool_and({sql.real_date_sql("cell[:10]")} IS NOT NULL
-                AND regexp_full_match(cell[11:], ' ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))
-                THEN 'timestamp'
+_TYPE_TRIALS = rf"""{sql.CSV_CELLS},
+trials AS (
+    SELECT file_id, position, preference, count(*) AS n_values,
+           ['boolean', 'integer', 'decimal', 'date', 'timestamp'][preference] AS likely_type,
+           count(*) FILTER (NOT fits) AS n_violations,
+           min(line_no) FILTER (NOT fits) AS first_violation_line
+    FROM (
+        SELECT *, unnest(range(1, 6)) AS preference, unnest([
+            regexp_full_match(cell, '[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]'),
+            regexp_full_match(cell, '[+-]?[0-9]{{1,18}}'),
+            regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?'),
+            {sql.real_date_sql("cell")} IS NOT NULL,
+            {sql.real_date_sql("cell[:10]")} IS NOT NULL
+                AND regexp_full_match(cell[11:], ' ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+        ]) AS fits
+        FROM data_cells WHERE cell <> ''
+    )
+    GROUP BY file_id, position, preference
+    QUALIFY row_number() OVER (PARTITION BY file_id, position ORDER BY n_violations, preference) = 1
+)"""
+
+COLUMN_TYPE_INFERENCE_SQL = f"""
+WITH {_TYPE_TRIALS}
+SELECT file_id, position, column_name, coalesce(n_values, 0) AS n_values,
+       CASE WHEN n_violations IS NULL THEN 'empty' WHEN n_violations = 0 THEN likely_type
             ELSE 'string' END AS inferred_type
-FROM header_columns LEFT JOIN (FROM data_cells WHERE cell <> '') USING (file_id, position)
-GROUP BY file_id, position, column_name
+FROM header_columns LEFT JOIN trials USING (file_id, position)
+"""
+
+
+def column_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that would have a type but for a few values, and where to find the first."""
+    return column_formats.type_violations(_csv_lines(spark, data_dir))
+
+
+COLUMN_TYPE_VIOLATIONS_SQL = f"""
+WITH {_TYPE_TRIALS}
+SELECT file_id, position, column_name, likely_type, n_values, n_violations, first_violation_line
+FROM header_columns JOIN trials USING (file_id, position)
+WHERE n_violations BETWEEN 1 AND n_values // 10
+"""
+
+
+def column_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three commonest formats of every column's values, which show mixed conventions."""
+    return column_formats.value_patterns(_csv_lines(spark, data_dir))
+
+
+COLUMN_VALUE_PATTERNS_SQL = rf"""
+WITH {sql.CSV_CELLS},
+counts AS (
+    SELECT file_id, position, count(*) AS n,
+           regexp_replace(regexp_replace(cell, '[\pL\pM]+', 'a', 'g'), '\d+', '9', 'g') AS pattern
+    FROM data_cells GROUP BY ALL
+)
+SELECT file_id, position, column_name,
+       row_number() OVER (PARTITION BY file_id, position ORDER BY n DESC, pattern)::INT AS place,
+       pattern, n, n / sum(n) OVER (PARTITION BY file_id, position) AS share
+FROM counts JOIN header_columns USING (file_id, position) QUALIFY place <= 3
 """
 
 
@@ -94,6 +138,27 @@ FROM numbers GROUP BY ALL
 """
 
 
+def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ten-step histogram of the numbers in every column, which shows gaps and outliers."""
+    return column_formats.histograms(_csv_lines(spark, data_dir))
+
+
+COLUMN_HISTOGRAMS_SQL = rf"""
+WITH {sql.CSV_CELLS},
+numbers AS (
+    SELECT file_id, position, column_name, try_cast(cell AS DECIMAL(24, 6)) AS x,
+           ((x - min(x) OVER same_column) * 1000000)::HUGEINT AS above_least,
+           ((max(x) OVER same_column - min(x) OVER same_column) * 1000000)::HUGEINT AS span
+    FROM header_columns JOIN data_cells USING (file_id, position)
+    WHERE regexp_full_match(cell, '[+-]?[0-9]{{1,12}}(\.[0-9]{{1,6}})?')
+    WINDOW same_column AS (PARTITION BY file_id, position)
+)
+SELECT file_id, position, column_name, (10 * above_least // (span + 1))::INT AS bin,
+       min(x)::DOUBLE AS low, max(x)::DOUBLE AS high, count(*) AS n
+FROM numbers GROUP BY ALL
+"""
+
+
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest values of every column."""
     return column_stats.top_values(_csv_lines(spark, data_dir))

@@ -122,6 +122,34 @@ GROUP BY device_id HAVING n_handles > 1 OR n_types > 1 OR n_countries > 1
 """
 
 
+def device_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a device's owner, with the record that first showed it."""
+    return device_owners.handovers(_feed(spark, data_dir))
+
+
+DEVICE_HANDOVERS_SQL = f"""
+SELECT device_id, record_id, coalesce(seen_at, received_at) AS changed_at, handle,
+       lag(handle) OVER (PARTITION BY device_id ORDER BY changed_at, record_id) AS prev_handle
+FROM (SELECT DISTINCT * FROM device_records WHERE device_id <> '' AND {sql.KNOWN_HANDLE})
+QUALIFY prev_handle <> handle
+"""
+
+
+def device_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded and recased values that inflate the report's counts, with their usual spelling."""
+    return frequencies.spelling_variants(_feed(spark, data_dir), reports.DEVICE_COLUMNS)
+
+
+DEVICE_SPELLING_VARIANTS_SQL = """
+SELECT column_name, value, count(*) AS n,
+       first(value) OVER (PARTITION BY column_name, lower(trim(value, ' ')) ORDER BY n DESC, value)
+           AS usual_value
+FROM (UNPIVOT device_records ON handle, device_id, device_type, device_os, country
+      INTO NAME column_name VALUE value)
+GROUP BY column_name, value QUALIFY value <> usual_value
+"""
+
+
 def device_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per device, stored by upserting the feed in three batches."""
     devices = CurrentDevices(spark, scratch_folder(spark, "current-devices"))

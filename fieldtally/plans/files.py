@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.jobs.extraction import extract_exports
-from fieldtally.operators import file_profile, lines
+from fieldtally.operators import column_formats, file_profile, lines
 from fieldtally.plans import sql_fragments as sql
 from fieldtally.sinks.scratch import scratch_folder
 from fieldtally.sources.tables import read_table
@@ -117,6 +117,26 @@ GROUP BY file_id, header_width
 """
 
 
+def separator_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separator each file really uses. A comma profile sees just one column in the others."""
+    return column_formats.detect_separators(read_table(spark, data_dir, "csv_lines"))
+
+
+SEPARATOR_DETECTION_SQL = """
+WITH widths AS (
+    SELECT file_id, candidate, preference, len(string_split(line, candidate))::INT AS width,
+           arg_min(width, line_no) OVER (PARTITION BY file_id, candidate) AS n_columns
+    FROM (SELECT *, unnest([',', ';', chr(9), '|']) AS candidate, unnest(range(4)) AS preference
+          FROM csv_lines)
+)
+SELECT file_id, if(n_columns > 1, candidate, NULL) AS separator, n_columns, count(*) AS n_lines,
+       count(*) FILTER (width = n_columns) AS n_matching
+FROM widths GROUP BY file_id, candidate, preference, n_columns
+QUALIFY row_number() OVER (
+    PARTITION BY file_id ORDER BY n_columns = 1, n_matching DESC, n_columns DESC, preference) = 1
+"""
+
+
 def file_preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random preview of up to 20 data lines of every file."""
     return file_profile.preview_files(read_table(spark, data_dir, "csv_lines"))

@@ -71,16 +71,7 @@ def device_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEVICE_REPORT_JOB_SQL = f"""
-WITH {sql.TASKS},
-devices AS (
-    SELECT file_id, f[1] AS handle, f[2] AS device_id, f[3] AS device_type, f[4] AS device_os,
-           f[5] AS country
-    FROM (SELECT file_id, string_split(line, ',') AS f FROM device_lines)
-),
-reports AS (
-    SELECT file_id, {sql.REPORT_FIGURES}
-    FROM devices GROUP BY file_id HAVING count(country) = count(*)
-)
+WITH {sql.TASKS}, {sql.DEVICE_FILE_REPORTS}
 SELECT task_id, total_records IS NOT NULL AS ok, reports.* EXCLUDE (file_id)
 FROM tasks LEFT JOIN reports ON tasks.file_id = reports.file_id WHERE job_type = 'device_report'
 """

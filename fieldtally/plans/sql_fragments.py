@@ -12,11 +12,12 @@ split_lines AS (
 ),
 file_sizes AS (SELECT file_id, count(*) AS total_records FROM csv_lines GROUP BY file_id),
 cells AS (
-    SELECT file_id, is_header, unnest(range(len(fields)))::INT AS position, unnest(fields) AS cell
+    SELECT file_id, line_no, is_header, unnest(range(len(fields)))::INT AS position,
+           unnest(fields) AS cell
     FROM split_lines
 ),
 header_columns AS (SELECT file_id, position, cell AS column_name FROM cells WHERE is_header),
-data_cells AS (SELECT file_id, position, cell FROM cells WHERE NOT is_header),
+data_cells AS (SELECT file_id, line_no, position, cell FROM cells WHERE NOT is_header),
 named_columns AS (
     SELECT file_id, column_name, max(position) AS position FROM header_columns GROUP BY ALL
 ),
@@ -48,6 +49,17 @@ REPORT_FIGURES = f"""
     count(DISTINCT [device_os]) AS num_unique_deviceos,
     count(DISTINCT [country]) AS num_unique_dev_country"""
 
+DEVICE_FILE_REPORTS = f"""
+devices AS (
+    SELECT file_id, f[1] AS handle, f[2] AS device_id, f[3] AS device_type, f[4] AS device_os,
+           f[5] AS country
+    FROM (SELECT file_id, string_split(line, ',') AS f FROM device_lines)
+),
+reports AS (
+    SELECT file_id, {REPORT_FIGURES}
+    FROM devices GROUP BY file_id HAVING count(country) = count(*)
+)"""
+
 STATUS_RECORDS = """
 records AS (
     SELECT task_id, max(seq) AS last_seq,

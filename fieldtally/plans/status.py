@@ -89,6 +89,26 @@ FROM status_polls p LEFT JOIN status_updates u ON p.task_id = u.task_id AND sent
 GROUP BY poll_id, p.task_id
 """
 
+def status_patch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks whose patches were repeated, lost, backdated or sent after the end."""
+    return status.audit_patches(_updates(spark, data_dir))
+
+
+STATUS_PATCH_AUDIT_SQL = """
+WITH patches AS (
+    SELECT *, lag(seq) OVER earlier AS last_seq, max(sent_at) OVER earlier AS last_sent,
+           bool_or(progress = 100 OR status = 'Failed') OVER earlier AS ended
+    FROM (SELECT *, count(*) AS deliveries FROM status_updates GROUP BY ALL)
+    WINDOW earlier AS (
+        PARTITION BY task_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT task_id, count(*) AS n_patches, sum(deliveries - 1)::BIGINT AS n_repeated,
+       count(*) FILTER (seq <> last_seq + 1) AS n_gaps,
+       count(*) FILTER (sent_at < last_sent) AS n_backdated, count(*) FILTER (ended) AS n_after_end
+FROM patches GROUP BY task_id HAVING n_repeated + n_gaps + n_backdated + n_after_end > 0
+"""
+
+
 _JSON_SPACE = r"[ \t\r\n]*"
 _JSON_MEMBER = (
     r'("(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*")'
@@ -146,6 +166,28 @@ FROM older FULL JOIN newer USING (task_id, prev_task_id, name) WHERE prev_n IS D
 """
 
 
+def outdated_device_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures in stored device reports that differ from a recount of their files."""
+    return reported_results.outdated_figures(
+        read_table(spark, data_dir, "task_requests"),
+        _records(spark, data_dir),
+        read_table(spark, data_dir, "device_lines"),
+    )
+
+
+OUTDATED_DEVICE_REPORTS_SQL = f"""
+WITH {_VALID_RESULTS}, {sql.TASKS}, {sql.DEVICE_FILE_REPORTS},
+recounts AS (
+    SELECT * EXCLUDE (job_type, submitted_at)
+    FROM tasks SEMI JOIN valid USING (task_id) LEFT JOIN reports USING (file_id)
+    WHERE job_type = 'device_report'
+)
+SELECT task_id, file_id, name, actual_n, n AS reported_n
+FROM (FROM recounts UNPIVOT INCLUDE NULLS (actual_n FOR name IN (* EXCLUDE (task_id, file_id))))
+LEFT JOIN entries USING (task_id, name) WHERE n IS DISTINCT FROM actual_n
+"""
+
+
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "status_updates")
 

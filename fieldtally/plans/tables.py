@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators import dependencies, table_profile
+from fieldtally.operators import dependencies, table_profile, unique_keys
 from fieldtally.operators.device_report import DEVICE_COLUMNS
 from fieldtally.sources.tables import read_table
 
@@ -98,7 +98,7 @@ COLUMN_DEPENDENCIES_SQL = "UNION ALL".join(
 def minimal_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every smallest set of columns that could be the key of ``device_records`` or ``orders``."""
     keys = (
-        dependencies.minimal_keys(read_table(spark, data_dir, name)).select(
+        unique_keys.minimal_keys(read_table(spark, data_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
         )
         for name in ("device_records", "orders")

@@ -11,6 +11,7 @@ def get_session(app_name: str = "fieldtally") -> SparkSession:
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

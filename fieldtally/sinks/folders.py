@@ -17,6 +17,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_mounted(spark: SparkSession, location: str) -> bool:
     """Whether a location is on a mounted disk, as opposed to HDFS or an object store."""
     file_system, _ = _resolve(spark, location)
@@ -24,5 +30,5 @@ def is_mounted(spark: SparkSession, location: str) -> bool:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

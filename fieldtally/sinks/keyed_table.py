@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldtally.scaling.joins import Lookup
+from fieldtally.scaling.joins import Lookup, broadcast_limit
 from fieldtally.sinks.commits import COMMIT, Commit, CommitFolder
+from fieldtally.sinks.folders import size_bytes
+from fieldtally.sinks.scratch import materialize
 
 Combine = Callable[[Column, Column], Column]
 
@@ -54,12 +56,15 @@ class KeyedTable:
         self._compact_after = compact_after
         self._stored_schema = f"{schema}, {_DELETED} BOOLEAN, {COMMIT} BIGINT"
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: Lookup | None = None) -> DataFrame:
+        """The current rows, of all keys or just the given ones."""
         commits = self.folder.live()
-        rows = self._scan(commits)
+        rows, later = self._scan(commits), self._scan(commits[1:])
+        if keys:
+            row_id = self._row_id or COMMIT
+            rows, later = (keys.attach(part, row_id, "left_semi") for part in (rows, later))
         if len(commits) > 1:
-            newest = self._scan(commits[1:]).groupBy(self.key).agg(F.max(COMMIT).alias("_newest"))
+            newest = later.groupBy(self.key).agg(F.max(COMMIT).alias("_newest"))
             if self._row_id:
                 rows = Lookup(newest, self.key).attach(rows, self._row_id, "left")
             else:
@@ -79,8 +84,8 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows, without copies, of the keys that the table lacks. Other keys stay as is."""
-        known = self.read().select(self.key)
-        self.replace(rows.distinct().join(known, self.key, "left_anti"))
+        rows, known = self._with_stored_rows(rows.distinct())
+        self.replace(rows.join(known, self.key, "left_anti"))
 
     def merge(
         self,
@@ -94,7 +99,8 @@ class KeyedTable:
         ``combine`` maps each column to a function of its stored value, null for a new key, and
         its incoming value. Keys whose combined row satisfies ``delete_when`` are removed.
         """
-        stored = self.read().select(self.key, F.struct(*combine).alias("_stored"))
+        changes, known = self._with_stored_rows(changes)
+        stored = known.select(self.key, F.struct(*combine).alias("_stored"))
         merged = changes.join(stored, self.key, "left").withColumns(
             {name: rule(F.col("_stored")[name], F.col(name)) for name, rule in combine.items()}
         )
@@ -119,6 +125,19 @@ class KeyedTable:
         commits = [c for c in self.folder.history() if c.number > (version or 0) and not c.full]
         return self._visible(self._scan(commits))
 
+    def _with_stored_rows(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The changes, and stored rows that include all of those with the same keys.
+
+        When a small batch meets a large table, the table is filtered as it is scanned, and so is
+        never shuffled.
+        """
+        stored_bytes = sum(size_bytes(self.spark, commit.path) for commit in self.folder.live())
+        if stored_bytes <= max(0, broadcast_limit(self.spark)):
+            return changes, self.read()
+        changes = materialize(changes)
+        keys = Lookup(changes.select(self.key), self.key)
+        return changes, self.read(keys if keys.is_small else None)
+
     def _commit(self, changes: DataFrame, batch: int | None) -> None:
         if self._compact_after and len(self.folder.live()) >= self._compact_after:
             self.compact()

@@ -86,28 +86,33 @@ class MissingRateStream(StreamJob):
         return self.table.read().withColumn("pct_missing", share)
 
     def _writer(self) -> DataStreamWriter:
+        seen_at, received_at = F.col("seen_at"), F.col("received_at")
+        timely = seen_at.isNotNull() & (F.abs(seen_at - received_at) <= self.max_clock_gap)
+        # Only records on their way to the quarantine carry all their columns through the state.
         records = (
             read_inbox(self.spark, self.inbox, "device_records")
-            .withColumn("received", as_instant(F.col("received_at")))
+            .select(
+                "record_id",
+                as_instant(received_at).alias("received"),
+                hour_start(seen_at).alias("hour_start"),
+                is_missing(F.col("handle")).alias("is_missing"),
+                F.when(~timely, F.struct("*")).alias("untimely"),
+            )
             .withWatermark("received", f"{self.max_disorder.total_seconds()} seconds")
         )
         fresh = arrivals(records, records.columns).where("is_new")
         return update_once(fresh, self.table, self._store)
 
     def _store(self, records: DataFrame, batch: int) -> None:
-        seen_at = F.col("seen_at")
-        timely = seen_at.isNotNull() & (F.abs(seen_at - F.col("received_at")) <= self.max_clock_gap)
+        timely = F.col("untimely").isNull()
         gains = (
             records.where(timely)
-            .groupBy(hour_start(seen_at).alias("hour_start"))
-            .agg(
-                F.count("*").alias("total_records"),
-                F.count_if(is_missing(F.col("handle"))).alias("n_missing"),
-            )
+            .groupBy("hour_start")
+            .agg(F.count("*").alias("total_records"), F.count_if("is_missing").alias("n_missing"))
         )
         records.persist()
         try:
-            self.quarantine.replace(records.where(~timely))
+            self.quarantine.replace(records.where(~timely).select("untimely.*"))
             self.table.merge(gains, {"total_records": plus, "n_missing": plus}, batch=batch)
         finally:
             records.unpersist()

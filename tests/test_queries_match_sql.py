@@ -27,6 +27,7 @@ DEFINITIONS = {
     files.select_fields: files.SELECT_FIELDS_SQL,
     files.csv_extract: files.CSV_EXTRACT_SQL,
     files.csv_shape_check: files.CSV_SHAPE_CHECK_SQL,
+    files.separator_detection: files.SEPARATOR_DETECTION_SQL,
     tables.row_count: tables.ROW_COUNT_SQL,
     tables.distinct_count: tables.DISTINCT_COUNT_SQL,
     tables.distinct_values: tables.DISTINCT_VALUES_SQL,
@@ -37,7 +38,10 @@ DEFINITIONS = {
     columns.column_profile_stream: columns.FILE_PROFILES_SQL,
     columns.column_completeness: columns.COLUMN_COMPLETENESS_SQL,
     columns.column_type_inference: columns.COLUMN_TYPE_INFERENCE_SQL,
+    columns.column_type_violations: columns.COLUMN_TYPE_VIOLATIONS_SQL,
+    columns.column_value_patterns: columns.COLUMN_VALUE_PATTERNS_SQL,
     columns.column_numeric_summary: columns.COLUMN_NUMERIC_SUMMARY_SQL,
+    columns.column_histograms: columns.COLUMN_HISTOGRAMS_SQL,
     columns.column_top_values: columns.COLUMN_TOP_VALUES_SQL,
     columns.column_uniqueness: columns.COLUMN_UNIQUENESS_SQL,
     columns.dataset_profile_by_name: columns.DATASET_PROFILE_BY_NAME_SQL,
@@ -63,6 +67,8 @@ DEFINITIONS = {
     devices.device_report_by_segment: devices.DEVICE_REPORT_BY_SEGMENT_SQL,
     devices.devices_per_handle: devices.DEVICES_PER_HANDLE_SQL,
     devices.device_conflicts: devices.DEVICE_CONFLICTS_SQL,
+    devices.device_handovers: devices.DEVICE_HANDOVERS_SQL,
+    devices.device_spelling_variants: devices.DEVICE_SPELLING_VARIANTS_SQL,
     devices.device_current_upsert: devices.CURRENT_DEVICES_SQL,
     devices.device_source_reconcile: devices.DEVICE_SOURCE_RECONCILE_SQL,
     devices.device_growth_daily: devices.DEVICE_GROWTH_DAILY_SQL,
@@ -72,8 +78,10 @@ DEFINITIONS = {
     status.status_resolve: status.STATUS_RESOLVE_SQL,
     status.silent_failures: status.SILENT_FAILURES_SQL,
     status.poll_answers: status.POLL_ANSWERS_SQL,
+    status.status_patch_audit: status.STATUS_PATCH_AUDIT_SQL,
     status.result_entries: status.RESULT_ENTRIES_SQL,
     status.result_changes: status.RESULT_CHANGES_SQL,
+    status.outdated_device_reports: status.OUTDATED_DEVICE_REPORTS_SQL,
     tasks.task_request_validation: tasks.TASK_REQUEST_VALIDATION_SQL,
     tasks.unfinished_task_recovery: tasks.UNFINISHED_TASK_RECOVERY_SQL,
     tasks.task_outcomes_daily: tasks.TASK_OUTCOMES_DAILY_SQL,

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from fieldtally.operators import dependencies
+from fieldtally.operators import unique_keys
 from fieldtally.plans.devices import device_owner_groups
 from fieldtally.plans.sql_fragments import KNOWN_HANDLE
 from fieldtally.plans.tables import minimal_unique_keys
@@ -37,13 +37,21 @@ def test_keys_of_the_tables(spark, request, dataset):
     assert_rows(minimal_unique_keys(spark, data_dir), expected)
 
 
-def test_keys_do_not_depend_on_how_much_a_pass_takes_on(spark, monkeypatch):
-    monkeypatch.setattr(dependencies, "_CANDIDATES_PER_PASS", 3)
-    monkeypatch.setattr(dependencies, "_COUNTEREXAMPLES_PER_PASS", 2)
+@pytest.mark.parametrize(
+    "handicap",
+    [
+        {"_CANDIDATES_PER_PASS": 3, "_LARGEST_CLASH_EXAMINED": 2},
+        {"_fingerprint": lambda candidate: "0L, 0"},
+    ],
+    ids=["small passes", "colliding hashes"],
+)
+def test_keys_are_exact_even_with(spark, monkeypatch, handicap):
+    for name, value in handicap.items():
+        monkeypatch.setattr(unique_keys, name, value)
     draw = random.Random(3)
     rows = [[draw.choice([None, 1, 2, 3]) for _ in "abcde"] for _ in range(12)]
     table = frame(spark, ", ".join(f"{name} INT" for name in "abcde"), rows + rows[:4])
-    assert_rows(dependencies.minimal_keys(table), keys_by_trying_everything("abcde", rows))
+    assert_rows(unique_keys.minimal_keys(table), keys_by_trying_everything("abcde", rows))
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

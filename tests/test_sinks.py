@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import plus
+from fieldtally.scaling.joins import BROADCAST_BYTES_SETTING
 from fieldtally.sinks.keyed_table import KeyedTable
 from fieldtally.sinks.reports import read_report, report_line, write_report
 from fieldtally.sinks.results import read_results, write_result
 from fieldtally.sinks.scratch import scratch_folder
 from tests.compare import assert_rows
 from tests.frames import frame
+from tests.settings import changed_settings
 from tests.stops import Stopped, stop_before_commit
 
 COUNTS = "item STRING, n BIGINT"
@@ -39,6 +41,16 @@ def test_merging_inserts_combines_and_deletes_across_compactions(spark, store):
     assert table.folder.superseded() and not in_use & set(table.folder.superseded())
 
 
+def test_a_small_batch_is_merged_into_a_table_too_large_to_broadcast(spark, store):
+    table = KeyedTable(spark, store, COUNTS, "item")
+    table.replace(frame(spark, COUNTS, [(str(n), n) for n in range(100)]))
+    with changed_settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        table.merge(frame(spark, COUNTS, [("0", 7), ("new", 1)]), {"n": plus})
+        table.insert_new(frame(spark, COUNTS, [("0", -1), ("newer", 2), ("newer", 2)]))
+    unchanged = [(str(n), n) for n in range(1, 100)]
+    assert_rows(table.read(), [("0", 7), ("new", 1), ("newer", 2), *unchanged])
+
+
 def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, store):
     table = KeyedTable(spark, store, COUNTS, "item")
     table.replace(frame(spark, COUNTS, [("a", 1)]))
