@@ -17,7 +17,7 @@ from fieldtally.operators.status import FAILED_STATUS, lookup
 from fieldtally.plans.catalog import all_queries
 from fieldtally.session import get_session
 from fieldtally.sinks.results import check_run_id
-from fieldtally.sources.text_files import hadoop_location, read_numbered_lines
+from fieldtally.sources.text_files import hadoop_location
 from fieldtally.streaming.devices import DeviceReportStream, MissingRateStream
 from fieldtally.streaming.files import ColumnProfileStream, WordCountStream
 from fieldtally.streaming.tasks import StatusStream, TurnaroundStream
@@ -27,6 +27,10 @@ _TRACKED_JOBS = {
     "word-count": (word_count.run_file, "count each space-separated token"),
     "device-report": (device_report.run_file, "compute the six figures of a device file"),
 }
+_LOADS = {
+    "extract": (Extracts, "load CSV files of any layout as tables"),
+    "load-devices": (DeviceTable, "load raw device files into one table"),
+}
 _STREAMS = {
     "status": StatusStream,
     "turnarounds": TurnaroundStream,
@@ -64,8 +68,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, (job, summary) in _TRACKED_JOBS.items():
         add(name, summary, _run_task, "location", "task_id", "store", job=job)
-    add("extract", "load CSV files of any layout as tables", _extract, "location", "store")
-    add("load-devices", "load raw device files into one table", _load_devices, "location", "store")
+    for name, (table, summary) in _LOADS.items():
+        add(name, summary, _load_files, "location", "store", table=table)
     add("status", "show a task's status record", _show_status, "task_id", "store")
 
     stream = add("stream", "keep a table current from an inbox folder", _run_stream, "store")
@@ -99,14 +103,8 @@ def _print_record(record: DataFrame) -> int:
     return int(found.status == FAILED_STATUS)
 
 
-def _extract(args: argparse.Namespace) -> int:
-    Extracts(get_session(), args.store).load_location(args.location).show(truncate=False)
-    return 0
-
-
-def _load_devices(args: argparse.Namespace) -> int:
-    spark = get_session()
-    DeviceTable(spark, args.store).load(read_numbered_lines(spark, args.location))
+def _load_files(args: argparse.Namespace) -> int:
+    args.table(get_session(), args.store).load_location(args.location).show(truncate=False)
     return 0
 
 

@@ -88,5 +88,5 @@ def _is_measure(text: Column) -> Column:
 
 
 def _may_be_numeric(text: Column) -> Column:
-    """A cheap first test: signs and digits sort from the plus up to, but not including, the colon."""
+    """A cheap first test: the signs and digits sort between the plus and the colon."""
     return (text >= "+") & (text < ":")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.device_report import DEVICE_COLUMNS, validate_device_lines
 from fieldtally.sinks.keyed_table import KeyedTable
+from fieldtally.sources.text_files import list_files, read_numbered_lines
 
 _SCHEMA = """
     file_id BIGINT, line_no BIGINT, accepted BOOLEAN, handle STRING, device_id STRING,
@@ -34,6 +35,13 @@ class DeviceTable:
         """Load the files in a table of lines, which must hold each of them whole."""
         self.table.replace(validate_device_lines(lines), keys=lines.select("file_id").distinct())
 
+    def load_location(self, location: str) -> DataFrame:
+        """Load each file at a location, and return their ``file_id`` and ``path``."""
+        files = list_files(self.table.spark, location)
+        lines = read_numbered_lines(self.table.spark, location)
+        self.table.replace(validate_device_lines(lines), keys=files)
+        return files
+
     def devices(self) -> DataFrame:
         """The accepted lines."""
         return self.table.read().where("accepted").select("file_id", "line_no", *DEVICE_COLUMNS)

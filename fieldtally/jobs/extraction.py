@@ -13,7 +13,7 @@ from fieldtally.operators.extraction import (
 )
 from fieldtally.sinks.keyed_table import KeyedTable
 from fieldtally.sources.tables import SCHEMAS
-from fieldtally.sources.text_files import read_numbered_lines
+from fieldtally.sources.text_files import list_files, read_numbered_lines
 
 _SCHEMA = """
     file_id BIGINT, line_no BIGINT, column_names ARRAY<STRING>, fields ARRAY<STRING>,
@@ -46,9 +46,9 @@ class Extracts:
 
     def load_location(self, location: str) -> DataFrame:
         """Extract each file at a location, and return their ``file_id`` and ``path``."""
-        lines = read_numbered_lines(self.table.spark, location)
-        self.load(lines)
-        return lines.select("file_id", "path").distinct()
+        files = list_files(self.table.spark, location)
+        self.load(read_numbered_lines(self.table.spark, location), files)
+        return files
 
     def cells(self) -> DataFrame:
         """All records in long form: a row per record and header position."""

@@ -15,11 +15,12 @@ def measure_runs(
     requests: DataFrame, updates: DataFrame, line_tables: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Each tracked task whose file has lines, with ``n_lines`` and any positive ``run_seconds``."""
-    sizes = file_sizes(line_tables).select(
-        F.struct("input_table", "file_id").alias("input"), "n_lines"
-    )
-    tasks = requests.where(F.col("job_type").isin(*TRACKED_JOBS)).select(
-        "task_id", "job_type", F.struct(input_table().alias("input_table"), "file_id").alias("input")
+    key = F.struct("input_table", "file_id").alias("input")
+    sizes = file_sizes(line_tables).select(key, "n_lines")
+    tasks = (
+        requests.where(F.col("job_type").isin(*TRACKED_JOBS))
+        .withColumn("input_table", input_table())
+        .select("task_id", "job_type", key)
     )
     seconds = seconds_between(F.col("started_at"), F.col("finished_at"))
     return (

@@ -35,9 +35,9 @@ def functional_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("pair", "value")
         .agg((F.sum("n") - F.max("n")).alias("exceptions"))
     )
-    every_pair = df.sparkSession.range(width**2, numPartitions=1).toDF("pair").where(first != second)
+    pair_numbers = df.sparkSession.range(width**2, numPartitions=1).toDF("pair")
     return (
-        groups.unionByName(every_pair, allowMissingColumns=True)
+        groups.unionByName(pair_numbers.where(first != second), allowMissingColumns=True)
         .groupBy("pair")
         .agg(
             F.get(F.lit(list(columns)), first).alias("determinant"),

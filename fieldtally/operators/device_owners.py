@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.delimited import field_at, field_count
 from fieldtally.functions.missing import filled, is_filled, is_known_handle, known_handle
 from fieldtally.operators.device_report import DEVICE_COLUMNS
-from fieldtally.operators.lines import records_with_header
+from fieldtally.operators.lines import record_lines
 from fieldtally.scaling.components import connected_components
 from fieldtally.scaling.joins import Lookup
 from fieldtally.scaling.ordering import with_previous
@@ -97,7 +97,7 @@ def reconcile_sources(lines: DataFrame, records: DataFrame) -> DataFrame:
     handle = known_handle(F.col("handle")).alias("handle")
     fields = {name: field_at(F.col("line"), at) for at, name in enumerate(DEVICE_COLUMNS)}
     complete = (
-        records_with_header(lines)
+        record_lines(lines)
         .where(field_count(F.col("line")) >= len(DEVICE_COLUMNS))
         .withColumns(fields)
     )

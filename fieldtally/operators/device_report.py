@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import count_values
-from fieldtally.functions.delimited import field_count
 from fieldtally.functions.missing import is_missing
-from fieldtally.operators.lines import records_with_header, select_fields, spread_lines, with_fields
+from fieldtally.operators.lines import record_lines, select_fields, spread_lines, with_fields
 
 # The first five fields of a device file, in order, whatever its header calls them.
 DEVICE_COLUMNS = ("handle", "device_id", "device_type", "device_os", "country")
@@ -93,9 +92,9 @@ def validate_device_lines(lines: DataFrame) -> DataFrame:
 
     Accepted lines get the ``DEVICE_COLUMNS``; the others keep their ``raw_line`` instead.
     """
-    parsed = device_fields(records_with_header(lines).withColumn("raw_line", F.col("line")))
+    parsed = device_fields(record_lines(lines).withColumn("raw_line", F.col("line")))
     width, accepted = F.col("n_fields"), F.col("accepted")
-    fits = (width >= len(DEVICE_COLUMNS)) & (width == field_count(F.col("header")))
+    fits = (width >= len(DEVICE_COLUMNS)) & (width == F.col("header_width"))
     return parsed.withColumn("accepted", fits).select(
         "file_id",
         "line_no",

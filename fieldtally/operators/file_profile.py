@@ -35,7 +35,7 @@ def estimate_file_profiles(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Like ``profile_files``, with ``approx_distinct``. Sketches are shuffled, not values."""
     # Values are hashed first because the sketch would skip empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("cell"), HLL_BITS)
-    per_position = build_sketches(
+    per_position = (
         cells(lines, sep)
         .groupBy(*COLUMN_KEY)
         .agg(
@@ -43,7 +43,9 @@ def estimate_file_profiles(lines: DataFrame, sep: str = ",") -> DataFrame:
             F.count("*").alias("n_values"),
         )
     )
-    return _under_headers(per_position, header_lines(lines), sep)
+    # These sketches start at a few bytes, and grow only with the values they take in.
+    estimates = build_sketches(per_position, per_task=200_000)
+    return _under_headers(estimates, header_lines(lines), sep)
 
 
 def profile_documents(profiles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.delimited import split_fields
+from fieldtally.functions.delimited import field_count, split_fields
 from fieldtally.functions.text import split_lines
 from fieldtally.scaling.joins import Lookup
 from fieldtally.scaling.partitioning import spread
@@ -56,14 +56,17 @@ def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return header_lines(lines), lines.join(starts, ["file_id", "line_no"], "left_anti")
 
 
-def records_with_header(lines: DataFrame) -> DataFrame:
-    """The lines that differ from their file's header, with that text as ``header``.
+def record_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """The lines whose text differs from their file's header, each with the ``header_width``.
 
     This also drops the copies of the header that are left when files are concatenated.
     """
-    headers = header_lines(lines).select("file_id", F.col("line").alias("header"))
+    line = F.col("line")
+    headers = header_lines(lines).select(
+        "file_id", line.alias("header"), field_count(line, sep).alias("header_width")
+    )
     attached = Lookup(headers, "file_id").attach(spread_lines(lines), "line_no")
-    return attached.where(F.col("line") != F.col("header"))
+    return attached.where(line != F.col("header")).drop("header")
 
 
 def header_columns(headers: DataFrame, sep: str = ",", keep: Sequence[str] = ()) -> DataFrame:
@@ -102,9 +105,9 @@ def select_fields(df: DataFrame, positions: Mapping[int, str], strict: bool = Tr
         raise ValueError("give at least one position, counting from 0")
     fields = F.col("fields")
     if strict:
-        needed = max(positions) + 1
-        complaint = F.format_string(f"a line has %s fields, but {needed} are needed", F.size(fields))
-        df = df.where(F.when(F.size(fields) >= needed, True).otherwise(F.raise_error(complaint)))
+        width, needed = F.size(fields), max(positions) + 1
+        complaint = F.format_string(f"a line has %s fields, but {needed} are needed", width)
+        df = df.where(F.when(width >= needed, True).otherwise(F.raise_error(complaint)))
     picked = {name: F.get(fields, position) for position, name in positions.items()}
     return df.withColumns(picked).drop("fields")
 

@@ -17,6 +17,8 @@ from fieldtally.sinks.scratch import materialize
 
 # The rank error of a KLL sketch of this size stays below a third of a percentage point.
 _QUANTILE_SKETCH_SIZE = 1000
+# How many names lie along each side of a tile.
+_TILE_NAMES = 32
 
 
 def profile_by_name(lines: DataFrame, sep: str = ",") -> DataFrame:
@@ -42,7 +44,7 @@ def quantiles_by_name(
     numbers = _named_cells(lines, _layouts(lines, sep), sep).select(
         "column_name", merge_lane(), as_measure(F.col("cell")).alias("number")
     )
-    sketches = build_sketches(
+    sketches = (
         numbers.dropna()
         .groupBy("column_name", "lane")
         .agg(
@@ -57,8 +59,10 @@ def quantiles_by_name(
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), estimates))
-    return sketches.select("column_name", "n_numeric", by_percent.alias("pct", "estimate")).select(
-        "column_name", "pct", "n_numeric", "estimate"
+    return (
+        build_sketches(sketches, per_task=5_000)
+        .select("column_name", "n_numeric", by_percent.alias("pct", "estimate"))
+        .select("column_name", "pct", "n_numeric", "estimate")
     )
 
 
@@ -68,28 +72,20 @@ def overlapping_names(
     """The pairs of names that share values, with exact set sizes, containment and Jaccard index.
 
     Values are never paired up. Each is reduced to the sorted list of names it occurs under, and
-    values with the same list are counted together. The tails of those lists are then counted
-    together as well, which spreads a long list over many tasks. What finally unfolds from a tail
-    are rows of the answer.
+    values with the same list are counted together. A long list is then cut into tiles for
+    different tasks to unfold. Every pair of names that unfolds is a row of the answer.
     """
-    occurrences = (
-        _named_cells(lines, _layouts(lines, sep), sep).where(~F.col("cell").isin(*ignored)).distinct()
-    )
     name_lists = materialize(
-        occurrences.groupBy("cell")
+        _named_cells(lines, _layouts(lines, sep), sep)
+        .where(~F.col("cell").isin(*ignored))
+        .distinct()
+        .groupBy("cell")
         .agg(F.sort_array(F.collect_list("column_name")).alias("names"))
         .groupBy("names")
         .agg(F.count("*").alias("n"))
     )
-    members = name_lists.select("names", "n", F.posexplode("names").alias("index", "name_a"))
-    tail = F.slice("names", F.col("index") + 2, F.size("names"))
-    shared = (
-        members.groupBy("name_a", tail.alias("tail"))
-        .agg(F.sum("n").alias("n"))
-        .select("name_a", F.explode("tail").alias("name_b"), "n")
-        .groupBy("name_a", "name_b")
-        .agg(F.sum("n").alias("n_shared"))
-    )
+    shared = _shared_values(name_lists)
+    members = name_lists.select(F.explode("names").alias("name_a"), "n")
     sizes = members.groupBy("name_a").agg(F.sum("n").alias("n_a"))
     n_a, n_b, n_shared = F.col("n_a"), F.col("n_b"), F.col("n_shared")
     return (
@@ -107,6 +103,24 @@ def overlapping_names(
     )
 
 
+def _shared_values(name_lists: DataFrame) -> DataFrame:
+    """Add up ``n`` for each pair of names that stand in a list together."""
+    last, step = F.size("names"), F.lit(_TILE_NAMES)
+    tiles = (
+        name_lists.withColumn("row", F.explode(F.sequence(F.lit(1), last, step)))
+        .withColumn("column", F.explode(F.sequence("row", last, step)))
+        .groupBy(*(F.slice("names", F.col(side), step).alias(side) for side in ("row", "column")))
+        .agg(F.sum("n").alias("n"))
+    )
+    return (
+        tiles.withColumn("name_a", F.explode("row"))
+        .withColumn("name_b", F.explode("column"))
+        .where("name_a < name_b")
+        .groupBy("name_a", "name_b")
+        .agg(F.sum("n").alias("n_shared"))
+    )
+
+
 def _layouts(lines: DataFrame, sep: str) -> Lookup:
     """Per file: its header's line number, and ``names`` by position, null where shadowed."""
     name = F.when(~F.col("shadowed"), F.col("column_name")).alias("name")

@@ -80,8 +80,10 @@ def _long_form(df: DataFrame, fields: Mapping[int, T.StructField]) -> DataFrame:
         stacked += [str(position), f"{value} IS NULL"]
         stacked += [_or_filler(value if slot == own_slot else "NULL", slot) for slot in slots]
     names = ["position", "is_null", *(f"slot{index}" for index in range(len(slots)))]
-    by_position = spread(df).toDF(*(f"c{position}" for position in range(len(df.columns))))
-    return by_position.select(F.expr(f"stack({len(fields)}, {', '.join(stacked)})").alias(*names))
+    by_position = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
+    hashable = [f"c{at}" for at, f in fields.items() if _filler(f.dataType)]
+    long_form = F.expr(f"stack({len(fields)}, {', '.join(stacked)})").alias(*names)
+    return spread(by_position, *hashable).select(long_form)
 
 
 def _slot_type(data_type: T.DataType) -> T.DataType:
@@ -90,12 +92,14 @@ def _slot_type(data_type: T.DataType) -> T.DataType:
 
 def _or_filler(value: str, slot: T.DataType) -> str:
     """Fill an unused slot: Spark's fastest hash map takes only keys without nulls."""
-    if isinstance(slot, (T.NumericType, T.BooleanType)):
-        filler = "0"
-    elif isinstance(slot, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        filler = "'1970-01-01'"
-    elif isinstance(slot, (T.StringType, T.BinaryType)):
-        filler = "''"
-    else:
-        return value
-    return f"coalesce({value}, CAST({filler} AS {slot.simpleString()}))"
+    filler = _filler(slot)
+    return f"coalesce({value}, CAST({filler} AS {slot.simpleString()}))" if filler else value
+
+
+def _filler(data_type: T.DataType) -> str | None:
+    """Any one value of a plain type, as SQL. Nested and unusual types have none."""
+    if isinstance(data_type, (T.NumericType, T.BooleanType)):
+        return "0"
+    if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return "'1970-01-01'"
+    return "''" if isinstance(data_type, (T.StringType, T.BinaryType)) else None

@@ -29,7 +29,9 @@ FILE_PROFILES_SQL = f"WITH {sql.CSV_CELLS} SELECT * EXCLUDE (n_values) FROM file
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's line count and estimated distinct counts, for when exact ones cost too much."""
     estimates = file_profile.estimate_file_profiles(_csv_lines(spark, data_dir))
-    return estimates.select("file_id", "position", "column_name", "total_records", "approx_distinct")
+    return estimates.select(
+        "file_id", "position", "column_name", "total_records", "approx_distinct"
+    )
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

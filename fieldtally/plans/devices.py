@@ -100,7 +100,8 @@ def devices_per_handle(spark: SparkSession, data_dir: str) -> DataFrame:
 DEVICES_PER_HANDLE_SQL = f"""
 SELECT n_devices, count(*) AS n_handles, count(*) FILTER (n_types > 1) AS n_multi_type
 FROM (
-    SELECT count(DISTINCT device_id) AS n_devices, count(DISTINCT nullif(device_type, '')) AS n_types
+    SELECT count(DISTINCT device_id) AS n_devices,
+           count(DISTINCT nullif(device_type, '')) AS n_types
     FROM device_records WHERE device_id <> '' AND {sql.KNOWN_HANDLE} GROUP BY handle
 )
 GROUP BY n_devices

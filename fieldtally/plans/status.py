@@ -122,7 +122,8 @@ _VALID_RESULTS = f"""{sql.STATUS_RECORDS},
 valid AS (
     SELECT task_id, regexp_extract_all(result, '{_JSON_MEMBER}', 1) AS names,
            try_cast(regexp_extract_all(result, '{_JSON_MEMBER}', 2) AS BIGINT[]) AS counts
-    FROM records WHERE regexp_full_match(result, '{_JSON_OBJECT}') AND list_count(counts) = len(names)
+    FROM records
+    WHERE regexp_full_match(result, '{_JSON_OBJECT}') AND list_count(counts) = len(names)
 ),
 entries AS (
     SELECT task_id, json_extract_string(quoted, '$') AS name, arg_max(n, place) AS n

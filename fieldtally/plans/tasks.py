@@ -93,7 +93,8 @@ def task_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TASK_BACKLOG_HOURLY_SQL = """
 WITH spans AS (
-    SELECT min(sent_at) AS opened, min(sent_at) FILTER (progress = 100 OR status = 'Failed') AS closed
+    SELECT min(sent_at) AS opened,
+           min(sent_at) FILTER (progress = 100 OR status = 'Failed') AS closed
     FROM status_updates GROUP BY task_id
 ),
 changes AS (
@@ -149,7 +150,8 @@ fits AS (
            regr_slope(ln(run_seconds), ln(n_lines)) AS b
     FROM runs WHERE run_seconds IS NOT NULL GROUP BY job_type HAVING count(DISTINCT n_lines) > 1
 )
-SELECT runs.*, exp(a + b * ln(n_lines)) AS expected_seconds FROM runs LEFT JOIN fits USING (job_type)
+SELECT runs.*, exp(a + b * ln(n_lines)) AS expected_seconds
+FROM runs LEFT JOIN fits USING (job_type)
 """
 
 

@@ -48,7 +48,7 @@ FROM older FULL JOIN newer USING (file_id, prev_file_id, column_name)
 
 
 def upload_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines added and removed by each new upload of a device file. Unchanged ones need no report."""
+    """Lines added and removed by each new upload of a device file, and whether it is unchanged."""
     lines = read_table(spark, data_dir, "device_lines")
     return uploads.line_diff(read_table(spark, data_dir, "uploads"), lines)
 

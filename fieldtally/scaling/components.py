@@ -45,8 +45,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("u", "v")]
-    ends = edges.select(F.explode(F.array("u", "v")).alias("vertex"), F.least(*ranked).alias("best"))
-    return ends.groupBy("vertex").agg(F.min("best")["id"].alias("leader"))
+    ends = edges.withColumn("vertex", F.explode(F.array("u", "v")))
+    return ends.groupBy("vertex").agg(F.min(F.least(*ranked))["id"].alias("leader"))
 
 
 def _follow(pairs: DataFrame, end: str, other: str, leaders: Lookup) -> DataFrame:

@@ -10,17 +10,16 @@ from fieldtally.sinks.scratch import materialize
 HLL_BITS = 13
 
 _MERGE_LANES = 256
-_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
+_HASHED_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
-def build_sketches(aggregation: DataFrame) -> DataFrame:
-    """Run an aggregation into sketches, and keep its output.
+def build_sketches(aggregation: DataFrame, per_task: int) -> DataFrame:
+    """Run an aggregation into sketches, of which a task may hold ``per_task`` in memory.
 
     After 128 groups Spark normally sorts the rest of a task's input instead of hashing it, which
-    makes a sketch dearer than an exact count. These sketches start tiny and grow only with the
-    values they take in, so a task can safely hold many more.
+    makes a sketch dearer than an exact count.
     """
-    with default_settings(aggregation.sparkSession, _SKETCHES_PER_TASK):
+    with default_settings(aggregation.sparkSession, {_HASHED_GROUPS_SETTING: str(per_task)}):
         return materialize(aggregation)
 
 

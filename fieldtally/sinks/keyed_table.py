@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtally.scaling.joins import Lookup, broadcast_limit
+from fieldtally.session import default_settings
 from fieldtally.sinks.commits import COMMIT, Commit, CommitFolder
 from fieldtally.sinks.folders import size_bytes
 from fieldtally.sinks.scratch import materialize
@@ -14,6 +15,8 @@ from fieldtally.sinks.scratch import materialize
 Combine = Callable[[Column, Column], Column]
 
 _DELETED = "_deleted"
+# With a file open for each subfolder, a task need not sort its rows by the partition column.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class KeyedTable:
@@ -145,7 +148,8 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, full: bool, batch: int | None) -> None:
         writer = rows.write.format(self._format).option("compression", "snappy")
-        self.folder.publish(writer.partitionBy(*self._partition_by), full, batch)
+        with default_settings(self.spark, _WRITE_WITHOUT_SORTING):
+            self.folder.publish(writer.partitionBy(*self._partition_by), full, batch)
 
     def _conform(self, rows: DataFrame, deleted: Column) -> DataFrame:
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]

@@ -3,7 +3,8 @@
 CRLF, a lone LF and a lone CR each end a line. Large files are read in parallel splits.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.delimited import split_fields
@@ -31,11 +32,9 @@ def read_delimited(spark: SparkSession, location: str, sep: str = ",") -> DataFr
 def read_first_line(spark: SparkSession, location: str) -> str:
     """The first line of the first file, by name, that has one. No other data is read."""
     text = spark.read.text(hadoop_location(location))
-    for path in sorted(text.inputFiles()):
-        spellings = [path, path.replace(":///", ":/", 1)]
+    for path in _paths(text):
         opening = text.where(
-            F.col("_metadata.file_path").isin(spellings)
-            & (F.col("_metadata.file_block_start") == 0)
+            (F.col("_metadata.file_path") == path) & (F.col("_metadata.file_block_start") == 0)
         )
         if first := opening.first():
             return first.value
@@ -48,42 +47,50 @@ def read_header(spark: SparkSession, location: str, sep: str = ",") -> DataFrame
     return spark.range(1).select(F.posexplode(names).alias("position", "column_name"))
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per file, empty ones included, as ``file_id`` and ``path``.
+
+    ``file_id`` is a hash of the path, so a file has the same id whenever and however it is read.
+    """
+    paths = _paths(spark.read.text(hadoop_location(location)))
+    files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return files.select(_file_id("path"), "path")
+
+
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """One row per line, as ``file_id``, ``line_no`` (from 1), ``line`` and ``path``.
+    """A table of lines: ``file_id``, ``line_no`` from 1 within the file, and ``line``.
 
-    ``file_id`` is a hash of the path, so a file has the same id whenever it is read. Each split
-    numbers its own lines, and adds the line counts of the splits before it: no file is sorted.
+    Each split numbers its own lines, and adds the line counts of the splits before it. No file is
+    sorted or read by a single task.
     """
     # The checkpoint pins the split boundaries and row ids that both passes below rely on.
     rows = materialize(
         spark.read.text(hadoop_location(location)).select(
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+            F.struct(_file_id("_metadata.file_path"), "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
         )
     )
-    in_file = Window.partitionBy("split.file_path").orderBy("split.file_block_start")
+    in_file = Window.partitionBy("split.file_id").orderBy("split.file_block_start")
     shifts = (
         rows.groupBy("split")
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
         .select("split", (F.sum("n_lines").over(in_file) - F.col("last_id")).alias("shift"))
     )
-    return (
-        Lookup(shifts, "split")
-        .attach(rows, "row_id")
-        .select(
-            F.xxhash64("split.file_path").alias("file_id"),
-            (F.col("row_id") + F.col("shift")).alias("line_no"),
-            "line",
-            F.col("split.file_path").alias("path"),
-        )
-    )
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    return Lookup(shifts, "split").attach(rows, "row_id").select("split.file_id", line_no, "line")
 
 
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per small file, as ``file_id``, ``body`` and ``path``."""
-    return spark.read.text(hadoop_location(location), wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_path").alias("path"),
-    )
+    """One row per small file, as ``file_id`` and ``body``."""
+    files = spark.read.text(hadoop_location(location), wholetext=True)
+    return files.select(_file_id("_metadata.file_path"), F.col("value").alias("body"))
+
+
+def _file_id(path: str) -> Column:
+    return F.xxhash64(path).alias("file_id")
+
+
+def _paths(files: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan, spelt as in ``_metadata.file_path``."""
+    return sorted(path.replace(":///", ":/", 1) for path in files.inputFiles())

@@ -57,9 +57,15 @@ class StreamJob(ABC):
         """Start or resume, with a trigger such as ``processingTime="1 minute"``."""
         checkpoint = f"{self.store}/checkpoints/{self.name}"
         writer = self._writer().option("checkpointLocation", checkpoint)
-        for_disk = _MOUNTED_DISK_SETTINGS if is_mounted(self.spark, checkpoint) else {}
+        settings = dict(_DEFAULT_SETTINGS)
+        if is_mounted(self.spark, checkpoint):
+            settings |= _MOUNTED_DISK_SETTINGS
+        context = self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Each partition gets its own state store, and Spark's default of 200 swamps a machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         # A stream copies the session's settings as it starts.
-        with default_settings(self.spark, _DEFAULT_SETTINGS | for_disk):
+        with default_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

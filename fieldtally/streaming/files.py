@@ -57,9 +57,8 @@ class ColumnProfileStream(StreamJob):
             .withColumn("total_records", F.max("commonest").over(in_file))
             .withColumn("header_no", F.min("earliest.line_no").over(in_file))
             .where("column.position >= 0 AND earliest.line_no = header_no")
-            .select(
-                "column.*", F.col("earliest.cell").alias("column_name"), "n_distinct", "total_records"
-            )
+            .withColumn("column_name", F.col("earliest.cell"))
+            .select("column.*", "column_name", "n_distinct", "total_records")
         )
 
     def _writer(self) -> DataStreamWriter:

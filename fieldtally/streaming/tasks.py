@@ -42,6 +42,9 @@ class TurnaroundStream(StreamJob):
     Each input must come in time order, give or take ``max_disorder``, but either may run ahead:
     state is released only when the slower one has passed it. Spark's file sink appends every
     match exactly once.
+
+    A task's completions are dealt into ``lanes``, each with a copy of the request, so that a task
+    which is rerun without end does not fill a single partition of the state.
     """
 
     name = "turnarounds"
@@ -54,38 +57,47 @@ class TurnaroundStream(StreamJob):
         store: str,
         deadline: timedelta = timedelta(hours=24),
         max_disorder: timedelta = timedelta(hours=24),
+        lanes: int = 4,
     ):
         super().__init__(spark, inbox, store)
         self.deadline = deadline
         self.max_disorder = max_disorder
+        self.lanes = lanes
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.store}/{self.name}")
 
     def _writer(self) -> DataStreamWriter:
-        requests = read_inbox(self.spark, self.inbox, "task_requests").select(
-            "task_id", "job_type", as_instant(F.col("submitted_at")).alias("submitted")
-        )
-        outcome = F.when(F.col("progress") == FINISHED, "finished").otherwise("failed")
-        completions = (
-            read_inbox(self.spark, self.inbox, "status_updates")
-            .where(is_completion())
-            .select(
-                "task_id", "seq", outcome.alias("outcome"), as_instant(F.col("sent_at")).alias("sent")
-            )
-        )
         submitted, sent = F.col("submitted"), F.col("sent")
         # In seconds, because adding days to a zoned timestamp follows daylight saving.
         deadline = F.make_interval(secs=F.lit(self.deadline.total_seconds()))
         matches = (
-            self._once_each(requests, "submitted")
-            .join(self._once_each(completions, "sent"), "task_id")
+            self._requests()
+            .join(self._completions(), ["task_id", "lane"])
             .where((sent >= submitted) & (sent <= submitted + deadline))
             .withColumn("elapsed_us", F.unix_micros(sent) - F.unix_micros(submitted))
-            .drop(submitted, sent)
+            .select("task_id", "seq", "job_type", "outcome", "elapsed_us")
         )
         return matches.writeStream.format("parquet").option("path", f"{self.store}/{self.name}")
 
+    def _requests(self) -> DataFrame:
+        requests = read_inbox(self.spark, self.inbox, "task_requests").select(
+            "task_id", "job_type", as_instant(F.col("submitted_at")).alias("submitted")
+        )
+        every_lane = F.explode(F.lit(list(range(self.lanes))))
+        return self._once_each(requests, "submitted").withColumn("lane", every_lane)
+
+    def _completions(self) -> DataFrame:
+        outcome = F.when(F.col("progress") == FINISHED, "finished").otherwise("failed")
+        completions = (
+            read_inbox(self.spark, self.inbox, "status_updates")
+            .where(is_completion())
+            .withColumns({"outcome": outcome, "sent": as_instant(F.col("sent_at"))})
+            .select("task_id", "seq", "outcome", "sent")
+        )
+        lane = F.pmod(F.hash("seq"), self.lanes)
+        return self._once_each(completions, "sent").withColumn("lane", lane)
+
     def _once_each(self, stream: DataFrame, time: str) -> DataFrame:
         delay = f"{self.max_disorder.total_seconds()} seconds"
         return stream.withWatermark(time, delay).dropDuplicates()

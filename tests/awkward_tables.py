@@ -15,7 +15,7 @@ NAN = float("nan")
 T0 = datetime(2024, 3, 10, 1)
 
 _ALL_SCHEMAS = SCHEMAS | {
-    "lineitem": "l_orderkey BIGINT, l_number INT, l_price DOUBLE, l_flag STRING, l_at TIMESTAMP_NTZ",
+    "lineitem": "l_orderkey BIGINT, l_line INT, l_price DOUBLE, l_flag STRING, l_at TIMESTAMP_NTZ",
     "customer": "c_custkey BIGINT, c_name STRING",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_price DOUBLE, o_status STRING",
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ",
@@ -165,7 +165,8 @@ def _tasks() -> dict[str, list[tuple]]:
     # Most of these results are deliberately damaged.
     results = {
         "profile-0": '{"a": 1, "b": 2, "a": 3, "": -0, "\\u00e9\\ud83d\\ude00\\n": 4}',
-        "profile-1": ' {"\\u0061":3,"b":9223372036854775807,"x\\": 5, \\"y":-9223372036854775808}\n',
+        "profile-1": ' {"\\u0061":3,"b":9223372036854775807,'
+        '"x\\": 5, \\"y":-9223372036854775808}\n',
         "profile-2": '{"a": 9223372036854775808}',
         "profile-3": "{}",
         "profile-4": '{"' + "n" * 60_000 + '": 1}',
@@ -182,10 +183,11 @@ def _tasks() -> dict[str, list[tuple]]:
     }
     updates = []
     for index, (task_id, result) in enumerate(results.items()):
+        end = at(60 + index**2, microseconds=index)
         updates += [
             (task_id, 1, at(index * 5), 0, 100, "Spark job pending", at(index * 5), None),
             (task_id, 2, at(30 + index * 5), 1, None, "Started", None, ""),
-            (task_id, 4, at(60 + index**2, microseconds=index), 100, None, "Finished", None, result),
+            (task_id, 4, end, 100, None, "Finished", None, result),
         ]
     day, tick = timedelta(hours=24), timedelta(microseconds=1)
     updates += [

@@ -83,7 +83,8 @@ def test_a_rerun_after_a_stop_replaces_only_that_task(spark, store):
     shown = ["task_id", "status", "result"]
     assert_rows(statuses.read().select(shown), [first, ("t2", "Started", "")])
     column_profile.run_tasks(again, lines, store)
-    assert_rows(statuses.read().select(shown), [first, ("t2", "Finished", '{"total_records":1,"c":1}')])
+    second = ("t2", "Finished", '{"total_records":1,"c":1}')
+    assert_rows(statuses.read().select(shown), [first, second])
 
 
 def test_counting_words_again_replaces_that_tasks_counts_and_report(spark, run, store):
@@ -118,8 +119,15 @@ def test_loading_a_device_file_again_replaces_its_rows(spark, run, store):
     with stop_before_commit(store), pytest.raises(Stopped):
         run("load-devices", "h,d,t,o,c\nlost,d2,t,o,c\n")
     assert_rows(devices.devices().select("handle"), zip(["other", "old"]))
-    run("load-devices", "h,d,t,o,c\n")
-    assert_rows(devices.table.read().select("handle"), zip(["other"]))
+    run("load-devices", "h,d,t,o,c\nnew,d2,t,o,c\n")
+    assert_rows(devices.table.read().select("handle"), zip(["other", "new"]))
+
+
+@pytest.mark.parametrize("text", ["", "h,d,t,o,c\n"])
+def test_a_device_file_without_records_clears_its_earlier_rows(spark, run, store, text):
+    run("load-devices", "h,d,t,o,c\nold,d2,t,o,c\n")
+    run("load-devices", text)
+    assert_rows(DeviceTable(spark, store).table.read(), [])
 
 
 def test_ready_made_queries_can_be_listed_and_run(spark, awkward_dir, store, capsys):

@@ -30,6 +30,7 @@ from fieldtally.functions.typed_text import fitting_types, parse_as, preferred_t
 from tests.frames import frame
 
 generated = settings(max_examples=6, deadline=None, database=None, derandomize=True)
+csv_rows = st.lists(st.text('a,"\r\n\\ ', max_size=4), min_size=1, max_size=3)
 
 
 def value():
@@ -57,11 +58,12 @@ def test_separators_are_literal(spark, sep):
 def test_lines_and_tokens_end_only_where_they_should(spark, texts):
     lines = [[line.decode() for line in text.encode().splitlines()] for text in texts]
     assert evaluate(spark, split_lines(value()), texts) == lines
-    assert evaluate(spark, text_tokens(value()), texts) == [re.split("\r\n|[\r\n ]", t) for t in texts]
+    tokens = [re.split("\r\n|[\r\n ]", text) for text in texts]
+    assert evaluate(spark, text_tokens(value()), texts) == tokens
 
 
 @generated
-@given(many(st.lists(st.lists(st.text('a,"\r\n\\ ', max_size=4), min_size=1, max_size=3), max_size=3)))
+@given(many(st.lists(csv_rows, max_size=3)))
 def test_csv_written_by_python_reads_back(spark, tables):
     bodies = []
     for table in tables:
@@ -81,7 +83,10 @@ def test_broken_quoting_is_recognised(spark):
 @generated
 @given(many(st.dictionaries(st.text(max_size=4), st.integers(-(2**63), 2**63 - 1), max_size=3)))
 def test_json_written_by_python_reads_back(spark, objects):
-    texts = [json.dumps(o, ensure_ascii=i % 2 == 0, indent=i % 3 or None) for i, o in enumerate(objects)]
+    texts = [
+        json.dumps(members, ensure_ascii=index % 2 == 0, indent=index % 3 or None)
+        for index, members in enumerate(objects)
+    ]
     parsed = evaluate(spark, parse_counts(value()), texts)
     assert [[tuple(m) for m in members] for members in parsed] == [list(o.items()) for o in objects]
 
@@ -144,5 +149,6 @@ def test_stddev_sees_differences_below_double_precision(spark, base):
 def test_times_in_a_daylight_saving_gap_stay_put(spark, at_scale):
     times = frame(spark, "t TIMESTAMP_NTZ", [(datetime(2024, 3, 10, 2, 30, 0, 7),)])
     t = F.col("t")
-    row = times.select(hour_start(t), micros_between(hour_start(t), t), F.unix_micros(as_instant(t)))
+    hour = hour_start(t)
+    row = times.select(hour, micros_between(hour, t), F.unix_micros(as_instant(t)))
     assert tuple(row.first()) == (datetime(2024, 3, 10, 2), 1_800_000_007, 1_710_037_800_000_007)

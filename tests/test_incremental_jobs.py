@@ -63,7 +63,7 @@ def test_word_totals_survive_a_stop_between_their_two_writes(spark, table, awkwa
 
 def test_sketches_take_late_and_repeated_sightings(spark, store):
     def seen(*sightings):
-        rows = [(0, None, device, None, None, None, None, at(days=day)) for device, day in sightings]
+        rows = [(0, None, name, None, None, None, None, at(days=day)) for name, day in sightings]
         return frame(spark, "device_records", rows)
 
     sketches = DeviceSketches(spark, store)
@@ -77,7 +77,8 @@ def test_a_damaged_result_stays_in_quarantine_until_it_is_replaced(spark, store)
     schema = "task_id STRING, result STRING"
     # The cut-off result is deliberate.
     entries = index_results(frame(spark, schema, [("t1", '{"a": 1'), ("t2", '{"b": 2}')]), store)
-    assert_rows(entries.read().where("NOT valid").select("task_id", "raw_result"), [("t1", '{"a": 1')])
+    quarantine = entries.read().where("NOT valid").select("task_id", "raw_result")
+    assert_rows(quarantine, [("t1", '{"a": 1')])
     index_results(frame(spark, schema, [("t1", '{"a": 1}'), ("t2", "")]), store)
     assert_rows(entries.read(), [("t1", "a", 1, None, True)])
 

@@ -36,10 +36,12 @@ def test_missing_handles_are_predicted_as_well_as_by_type_alone(spark, larger_di
     rate = defaultdict(lambda: 0.5, {t: (sum(m) + 1) / (len(m) + 2) for t, m in seen.items()})
 
     scored = rows_of(missing_handle_model(spark, larger_dir))
-    assert sorted(r[:2] for r in scored) == sorted((i, r[0]) for i, r in records.items() if i % 5 == 0)
+    held_out = sorted((i, record[0]) for i, record in records.items() if i % 5 == 0)
+    assert sorted(row[:2] for row in scored) == held_out
     baseline = log_loss((missing, rate[records[i][1]]) for i, missing, _ in scored)
     assert log_loss(row[1:] for row in scored) <= 1.01 * baseline
-    assert len({(records[i][1:], p) for i, _, p in scored}) == len({records[r[0]][1:] for r in scored})
+    by_features = {records[i][1:]: p for i, _, p in scored}
+    assert all(p == by_features[records[i][1:]] for i, _, p in scored)
 
 
 def test_types_are_predicted_as_well_as_by_system_alone(spark, larger_dir):
@@ -54,14 +56,16 @@ def test_types_are_predicted_as_well_as_by_system_alone(spark, larger_dir):
     assert sorted(row[0] for row in predicted) == sorted(records.keys() - training.keys())
     assert {row[2] for row in predicted} <= overall.keys()
     held_out = [row for row in predicted if row[1]]
-    baseline = fmean((votes[records[i][1]] or overall).most_common(1)[0][0] == t for i, t, _ in held_out)
+    majority = {i: (votes[records[i][1]] or overall).most_common(1)[0][0] for i, _, _ in held_out}
+    baseline = fmean(majority[i] == actual for i, actual, _ in held_out)
     assert fmean(actual == guess for _, actual, guess in held_out) >= baseline - 0.01
 
 
 def test_held_out_records_do_not_influence_the_models(spark):
     def feed(held_out_handle, held_out_type):
         rows = [(i, "h", "d", "phone", "os", "US", None, at()) for i in range(50) if i % 5]
-        rows += [(5 * i, held_out_handle, "d", held_out_type, "os", "US", None, at()) for i in range(99)]
+        held_out = (held_out_handle, "d", held_out_type, "os", "US", None, at())
+        rows += [(5 * i, *held_out) for i in range(99)]
         return frame(spark, "device_records", rows)
 
     assert score_held_out(feed("-1", "phone")).first().p_missing < 0.05
@@ -78,9 +82,8 @@ def test_a_type_guess_backs_off_from_country_to_system_to_family(spark):
     schema = "device_os STRING, country STRING, device_type STRING"
     model = DeviceTypeModel.fit(frame(spark, schema, Counter(counts).elements()))
     asked = [("box 1", "JP"), ("box 1", "DE"), ("box 1", None), (" BOX 2", "US"), (None, None)]
-    records = frame(
-        spark, "record_id INT, device_os STRING, country STRING", [(i, *r) for i, r in enumerate(asked)]
-    )
+    schema = "record_id INT, device_os STRING, country STRING"
+    records = frame(spark, schema, [(i, *features) for i, features in enumerate(asked)])
     guesses = model.predict(records).select("record_id", "predicted_type")
     assert_rows(guesses, enumerate(["console", "tv", "tv", "tv", "phone"]))
 
@@ -94,7 +97,9 @@ def test_null_and_unseen_values_are_scored(spark, at_scale, awkward_dir):
     assert {row.predicted_type for row in predicted} <= {"phone", "Phone", "tv"}
 
 
-@pytest.mark.parametrize("query", [missing_handle_model, device_type_imputation, column_kind_clusters])
+@pytest.mark.parametrize(
+    "query", [missing_handle_model, device_type_imputation, column_kind_clusters]
+)
 def test_models_of_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -113,17 +118,20 @@ def test_columns_cluster_by_their_values_and_not_their_names(spark):
         "empty": lambda n: ["", "NULL"][n % 2],
     }
     layouts = {1: list(samples), 2: list(samples)[::-1]}
+    header = ",".join("x" * len(samples))
     files = {
-        file_id: [",".join("x" * len(kinds)), *(",".join(samples[k](n) for k in kinds) for n in range(50))]
+        file_id: [header, *(",".join(samples[kind](n) for kind in kinds) for n in range(50))]
         for file_id, kinds in layouts.items()
     }
     clustered = cluster_columns(lines_frame(spark, files)).select("file_id", "position", "kind")
-    assert_rows(clustered, [(f, *column) for f, kinds in layouts.items() for column in enumerate(kinds)])
+    expected = [(f, *column) for f, kinds in layouts.items() for column in enumerate(kinds)]
+    assert_rows(clustered, expected)
 
 
 def test_well_known_columns_of_the_sample_land_in_their_cluster(spark, larger_dir):
     expected = {"device_id": "text_id", "payment_id": "numeric_id", "paid_on": "date"}
-    expected |= {"opened_at": "timestamp", "country": "code", "crashed": "flag", "memo": "free_text"}
+    expected |= {"opened_at": "timestamp", "crashed": "flag"}
+    expected |= {"country": "code", "memo": "free_text"}
     columns = column_kind_clusters(spark, larger_dir).where("n_values >= 5").collect()
     hits = [c.kind == expected[c.column_name] for c in columns if c.column_name in expected]
     assert len(hits) > 50 and fmean(hits) > 0.95

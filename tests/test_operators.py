@@ -111,7 +111,8 @@ def test_json_keeps_the_last_count_of_a_repeated_name(spark):
 
 def test_an_omitted_field_survives_a_patch_but_empty_text_overwrites(spark):
     patches = [("t1", 3, None, ""), ("t1", 1, 0, "old"), ("t1", 2, 5, None), ("t2", 1, None, None)]
-    records = merge_updates(frame(spark, "id STRING, seq INT, a INT, b STRING", patches), "id", "seq")
+    schema = "id STRING, seq INT, a INT, b STRING"
+    records = merge_updates(frame(spark, schema, patches), "id", "seq")
     assert_rows(records, [("t1", 5, ""), ("t2", None, None)])
     assert_rows(lookup(records, "id", ["t1", "t1", "unknown"]), [("t1", 5, "")])
     assert_rows(lookup(records, "id", []), [])

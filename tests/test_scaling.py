@@ -35,7 +35,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sliced_lookup_equals_a_plain_join(spark, at_scale, skewed, how):
     names = frame(spark, "key STRING, name STRING", [("hot", "H"), ("a", "A"), ("z", "Z")])
-    assert_rows(Lookup(names, "key").attach(skewed, "row", how), rows_of(skewed.join(names, "key", how)))
+    joined = Lookup(names, "key").attach(skewed, "row", how)
+    assert_rows(joined, rows_of(skewed.join(names, "key", how)))
 
 
 def test_a_large_lookup_is_not_broadcast_and_spreads_the_hot_key(spark, at_scale, skewed):
@@ -70,7 +71,8 @@ def test_percentiles_are_nearest_rank(at_scale, skewed):
     rows, expected = rows_of(skewed), []
     for key in {row[0] for row in rows}:
         values = sorted(x for k, _, x in rows if k == key and x is not None)
-        expected.append((key, *(values[math.ceil(len(values) * p / 100) - 1] for p in (1, 50, 100))))
+        places = [math.ceil(len(values) * percent / 100) for percent in (1, 50, 100)]
+        expected.append((key, *(values[place - 1] for place in places)))
     assert_rows(exact_percentiles(skewed, ["key"], "x", [1, 50, 100]), expected)
 
 

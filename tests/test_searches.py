@@ -33,7 +33,8 @@ def test_keys_of_the_tables(spark, request, dataset):
     with connect(data_dir) as connection:
         for name in ("device_records", "orders"):
             table = connection.sql(f"FROM {name}")
-            expected += [(name, *k) for k in keys_by_trying_everything(table.columns, table.fetchall())]
+            keys = keys_by_trying_everything(table.columns, table.fetchall())
+            expected += [(name, *key) for key in keys]
     assert_rows(minimal_unique_keys(spark, data_dir), expected)
 
 

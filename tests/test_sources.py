@@ -8,6 +8,7 @@ from fieldtally.sources.batches import in_batches
 from fieldtally.sources.csv_files import read_csv
 from fieldtally.sources.text_files import (
     hadoop_location,
+    list_files,
     read_delimited,
     read_header,
     read_lines,
@@ -39,7 +40,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, at_scale, tmp_path):
         (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
     with changed_settings(spark, TINY_SPLITS):
         rows = read_numbered_lines(spark, str(tmp_path)).collect()
-    by_file = [sorted((r.line_no, r.line) for r in rows if r.file_id == f) for f in {r.file_id for r in rows}]
+    file_ids = [file.file_id for file in list_files(spark, str(tmp_path)).collect()]
+    by_file = [sorted((r.line_no, r.line) for r in rows if r.file_id == f) for f in file_ids]
     assert sorted(by_file) == sorted(list(enumerate(lines, 1)) for lines in files.values())
 
 
@@ -82,6 +84,7 @@ def test_object_store_addresses():
 @pytest.mark.parametrize("count", [1, 4])
 def test_batches_hold_every_row_once_and_in_order(spark, at_scale, count):
     times = [None, *(at(10 * step) for step in range(20) for _ in range(2))]
-    batches = [rows_of(b) for b in in_batches(frame(spark, "t TIMESTAMP_NTZ", zip(times)), "t", count)]
+    table = frame(spark, "t TIMESTAMP_NTZ", zip(times))
+    batches = [rows_of(batch) for batch in in_batches(table, "t", count)]
     assert len(batches) == count and all(batches)
     assert [time for batch in batches for (time,) in batch] == times

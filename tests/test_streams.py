@@ -47,7 +47,9 @@ def stop_after_storing(stream, **batches):
     ],
     ids=["words", "profiles", "status", "devices"],
 )
-def test_newest_rows_first_and_a_retried_batch(spark, awkward_dir, store, job, table, order, definition):
+def test_newest_rows_first_and_a_retried_batch(
+    spark, awkward_dir, store, job, table, order, definition
+):
     early, late = in_batches(read_table(spark, awkward_dir, table), order, 2)
     if not table.endswith("_lines"):
         early = early.union(late)
@@ -56,7 +58,7 @@ def test_newest_rows_first_and_a_retried_batch(spark, awkward_dir, store, job, t
     assert_matches_sql(output, awkward_dir, definition)
 
 
-def test_missing_rates_ignore_redeliveries_and_quarantine_untimely_records(spark, awkward_dir, store):
+def test_missing_rates_skip_copies_and_quarantine_untimely_records(spark, awkward_dir, store):
     records = read_table(spark, awkward_dir, "device_records")
     early, late = in_batches(records, "received_at", 2)
     stream = MissingRateStream(spark, f"{store}/in", store)
@@ -83,4 +85,5 @@ def test_a_stream_runs_from_the_command_line_and_leaves_settings_alone(spark, aw
     settings = spark.conf.getAll
     assert main(["stream", "word-counts", inbox, "--store", store]) == 0
     assert spark.conf.getAll == settings
-    assert_matches_sql(WordCountStream(spark, inbox, store).read(), awkward_dir, LINE_WORD_COUNTS_SQL)
+    counts = WordCountStream(spark, inbox, store).read()
+    assert_matches_sql(counts, awkward_dir, LINE_WORD_COUNTS_SQL)
