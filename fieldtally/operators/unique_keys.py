@@ -20,7 +20,8 @@ ColumnSet = frozenset[int]
 
 # These numbers only pace the search: what one pass leaves open, a later step settles exactly.
 _CANDIDATES_PER_PASS = 16
-_CLASHES_PER_CANDIDATE = 1000
+_CLASH_BUCKETS = 32
+_CLASHES_PER_BUCKET = 32
 _LARGEST_CLASH_EXAMINED = 1000
 
 _CLASH = ["candidate", "hash", "second_hash"]
@@ -51,8 +52,9 @@ def _counterexamples(rows: DataFrame, candidates: Mapping[int, ColumnSet]) -> li
     nothing, so a candidate is refuted only by comparing actual rows.
     """
     groups = rows.select(_fingerprints(candidates)).groupBy(*_CLASH).count().where("count > 1")
+    bucketed = groups.withColumn("bucket", F.pmod("hash", _CLASH_BUCKETS))
     clashes = materialize(
-        top_per_group(groups, ["candidate"], ["count", "hash"], _CLASHES_PER_CANDIDATE)
+        top_per_group(bucketed, ["candidate", "bucket"], ["count", "hash"], _CLASHES_PER_BUCKET)
     )
     suspects = {n: candidates[n] for n in clashes.agg(F.collect_set("candidate")).first()[0]}
     found = _agreements(rows, suspects, clashes) if suspects else []

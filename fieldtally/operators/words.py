@@ -84,27 +84,24 @@ def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     less than half the threshold count is reported.
     """
     tracked = F.lit(12 * one_in)
-    tokens = tokenize(lines).where(F.col("word") != "").select(merge_lane(), "word")
-    # Combining no sketches at all is an error, so one lane always gets a row.
-    placeholder = lines.sparkSession.range(1, numPartitions=1).select(F.lit(0), F.lit(""))
     lanes = (
-        tokens.union(placeholder)
+        tokenize(lines)
+        .where(F.col("word") != "")
+        .select(merge_lane(), "word")
         .groupBy("lane")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
-            F.count_if(F.col("word") != "").alias("n"),
+            F.count("*").alias("n"),
         )
     )
-    merged = lanes.agg(
+    # Without a grouping key even empty partitions would yield a sketch, which Spark cannot encode.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n").alias("total_tokens"),
     )
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
-        merged.select(F.inline(candidates).alias("word", "approx_n"), "total_tokens")
-        .where(F.col("word") != "")
-        .where(F.col("approx_n") >= F.col("total_tokens") * (0.75 / one_in))
-    )
+    estimates = merged.select(F.inline(candidates).alias("word", "approx_n"), "total_tokens")
+    return estimates.where(F.col("approx_n") >= F.col("total_tokens") * (0.75 / one_in))
 
 
 def _real_word_count(

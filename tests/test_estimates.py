@@ -17,6 +17,8 @@ from tests.compare import assert_rows, rows_of, sql_rows
 
 @pytest.fixture(params=["larger_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
+    if request.param == "awkward_dir":
+        request.getfixturevalue("at_scale")
     return request.getfixturevalue(request.param)
 
 
