@@ -1,22 +1,27 @@
-"""The command line: run a job on a file location, look up a task, or run a ready-made query."""
+"""Profile files, count their words, report on devices, and keep the results in a store folder."""
 
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from fieldtally.jobs import column_profile, device_report, word_count
+from fieldtally.jobs.current_devices import CurrentDevices
 from fieldtally.jobs.device_load import DeviceTable
+from fieldtally.jobs.device_sketches import DeviceSketches
 from fieldtally.jobs.extraction import Extracts
+from fieldtally.jobs.refresh import ProfileStore, WordTotals
+from fieldtally.jobs.requests import run_requests
 from fieldtally.jobs.status_table import StatusTable
 from fieldtally.operators.frequencies import row_to_json
 from fieldtally.operators.status import FAILED_STATUS, lookup
 from fieldtally.plans.catalog import all_queries
 from fieldtally.session import get_session
 from fieldtally.sinks.results import check_run_id
+from fieldtally.sources.tables import read_line_tables, read_table
 from fieldtally.sources.text_files import hadoop_location
 from fieldtally.streaming.devices import DeviceReportStream, MissingRateStream
 from fieldtally.streaming.files import ColumnProfileStream, WordCountStream
@@ -31,6 +36,14 @@ _LOADS = {
     "extract": (Extracts, "load CSV files of any layout as tables"),
     "load-devices": (DeviceTable, "load raw device files into one table"),
 }
+# Each stored table that is updated batch by batch, with the input tables it takes.
+_UPDATES = {
+    "status": (StatusTable, ["status_updates"]),
+    "devices": (CurrentDevices, ["device_records"]),
+    "device-sketches": (DeviceSketches, ["device_records"]),
+    "profiles": (ProfileStore, ["uploads", "csv_lines"]),
+    "word-totals": (WordTotals, ["uploads", "txt_lines"]),
+}
 _STREAMS = {
     "status": StatusStream,
     "turnarounds": TurnaroundStream,
@@ -39,6 +52,18 @@ _STREAMS = {
     "device-report": DeviceReportStream,
     "missing-rates": MissingRateStream,
 }
+_ARGUMENTS = {
+    "location": {"type": hadoop_location, "help": "file, folder, glob or object-store address"},
+    "task_id": {"type": check_run_id, "help": "id of the task"},
+    "data_dir": {"help": "folder with a NAME.parquet per table"},
+    "inbox": {"help": "folder with a subfolder of Parquet files per input table"},
+    "table": {"choices": _UPDATES},
+    "stream": {"choices": _STREAMS},
+    "query": {"choices": all_queries(), "metavar": "query"},
+    "--store": {"required": True, "help": "folder of the stored tables"},
+    "--every": {"help": "keep running, at an interval such as '1 minute'"},
+    "--output": {"help": "new folder for the whole result, as Parquet"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -55,33 +80,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, summary: str, handler, *arguments: str, **defaults):
+    def add(name: str, summary: str, handler: Callable, *arguments: str, **defaults) -> None:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(handler=handler, **defaults)
-        if "location" in arguments:
-            command.add_argument("location", type=hadoop_location, help="file, folder or address")
-        if "task_id" in arguments:
-            command.add_argument("task_id", type=check_run_id, help="id of the task")
-        if "store" in arguments:
-            command.add_argument("--store", required=True, help="folder of the stored tables")
-        return command
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
 
     for name, (job, summary) in _TRACKED_JOBS.items():
-        add(name, summary, _run_task, "location", "task_id", "store", job=job)
+        add(name, summary, _run_task, "location", "task_id", "--store", job=job)
     for name, (table, summary) in _LOADS.items():
-        add(name, summary, _load_files, "location", "store", table=table)
-    add("status", "show a task's status record", _show_status, "task_id", "store")
-
-    stream = add("stream", "keep a table current from an inbox folder", _run_stream, "store")
-    stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("inbox", help="folder with a subfolder of Parquet files per input table")
-    stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
-
+        add(name, summary, _load_files, "location", "--store", table=table)
+    add("status", "show a task's status record", _show_status, "task_id", "--store")
+    add("run-requests", "run all requested tasks in bulk", _run_requests, "data_dir", "--store")
+    add("update", "apply a batch to a stored table", _update, "table", "data_dir", "--store")
+    add("stream", "keep a table current", _run_stream, "stream", "inbox", "--store", "--every")
     add("queries", "list the ready-made queries", _list_queries)
-    query = add("query", "run a ready-made query", _run_query)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir", help="folder with a NAME.parquet per table")
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    add("query", "run a ready-made query", _run_query, "query", "data_dir", "--output")
     return parser
 
 
@@ -108,8 +122,22 @@ def _load_files(args: argparse.Namespace) -> int:
     return 0
 
 
+def _run_requests(args: argparse.Namespace) -> int:
+    spark, data_dir = get_session(), args.data_dir
+    requests, uploads = (read_table(spark, data_dir, name) for name in ("task_requests", "uploads"))
+    run_requests(requests, uploads, read_line_tables(spark, data_dir), args.store)
+    return 0
+
+
+def _update(args: argparse.Namespace) -> int:
+    spark = get_session()
+    table, inputs = _UPDATES[args.table]
+    table(spark, args.store).apply(*(read_table(spark, args.data_dir, name) for name in inputs))
+    return 0
+
+
 def _run_stream(args: argparse.Namespace) -> int:
-    stream = _STREAMS[args.name](get_session(), args.inbox, args.store)
+    stream = _STREAMS[args.stream](get_session(), args.inbox, args.store)
     if args.every:
         stream.start(processingTime=args.every).awaitTermination()
     else:
@@ -124,7 +152,7 @@ def _list_queries(args: argparse.Namespace) -> int:
 
 
 def _run_query(args: argparse.Namespace) -> int:
-    result = all_queries()[args.name](get_session(), args.data_dir)
+    result = all_queries()[args.query](get_session(), args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -14,8 +14,8 @@ from fieldtally.sources.tables import SCHEMAS
 
 def screen_requests(
     requests: DataFrame, uploads: DataFrame, line_tables: Mapping[str, DataFrame], store: str
-) -> KeyedTable:
-    """Store each request once with its verdict, in ``STORE/requests``.
+) -> DataFrame:
+    """Store each request once with its verdict in ``STORE/requests``, and return those rows.
 
     Those that can run go to the folder ``accepted=true``; the other folder is the quarantine.
     """
@@ -24,8 +24,9 @@ def screen_requests(
         requests.sparkSession, f"{store}/requests", schema, "task_id", partition_by="accepted"
     )
     checked = validate_requests(requests, uploads, line_tables)
+    before = table.version()
     table.replace(checked.withColumn("accepted", F.col("verdict") == "ok"))
-    return table
+    return table.written_since(before)
 
 
 def requeue_unfinished(

@@ -28,7 +28,7 @@ class ProfileStore:
         profile = "position INT, column_name STRING, n_distinct BIGINT, total_records BIGINT"
         self.table = KeyedTable(spark, f"{store}/profiles", f"{_VERSION}, {profile}", "file_name")
 
-    def refresh(self, uploads: DataFrame, lines: DataFrame) -> None:
+    def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Profile the uploads that become current, in place of all rows of their predecessors."""
         current = self.table.read().where(F.coalesce("position", F.lit(0)) == 0)
         arrivals = Lookup(newer_uploads(uploads, current), "file_id")
@@ -59,7 +59,7 @@ class WordTotals:
             spark, f"{store}/word_totals", "word STRING, n BIGINT, n_files BIGINT", "word"
         )
 
-    def refresh(self, uploads: DataFrame, lines: DataFrame) -> None:
+    def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Add the words of uploads that become current, and take back those they replace.
 
         ``lines`` must still hold the replaced files, as they were when they were counted.

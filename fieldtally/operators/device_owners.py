@@ -135,31 +135,29 @@ def owner_groups(records: DataFrame) -> DataFrame:
     million owners thus adds a million links, not every pair of them.
     """
     ownerships = materialize(_ownerships(records))
-    devices = Lookup(
-        ownerships.groupBy("device_id").agg(F.min("handle").alias("first_owner")), "device_id"
+    devices = ownerships.groupBy("device_id").agg(
+        F.when(F.count("*") > 1, F.min("handle")).alias("first_owner")
     )
-    links = materialize(
-        devices.attach(ownerships, "handle")
-        .groupBy("handle", "first_owner")
-        .agg(F.count("*").alias("n"))
-    )
-    components = connected_components(links.select("handle", "first_owner"))
+    claims = Lookup(devices.dropna(), "device_id").attach(ownerships, "handle", "left")
+    components = connected_components(claims.select("handle", "first_owner").dropna())
 
-    # Every device is counted at its first owner alone, so the counts of a group can be added.
-    own_devices = F.sum(F.when(F.col("handle") == F.col("first_owner"), F.col("n")))
+    # A shared device is counted at its first owner alone, so the counts of a group can be added.
+    counted_here = F.coalesce("first_owner", "handle") == F.col("handle")
     handles = materialize(
-        links.groupBy("handle")
-        .agg(own_devices.alias("own_devices"))
+        claims.groupBy("handle")
+        .agg(F.count_if(counted_here).alias("own_devices"))
         .join(components.toDF("handle", "component"), "handle", "left")
-        .withColumn("component", F.coalesce("component", "handle"))
     )
     groups = handles.groupBy("component").agg(
         F.min("handle").alias("group_id"),
         F.count("*").alias("n_handles"),
         F.sum("own_devices").alias("n_devices"),
     )
-    grouped = Lookup(groups, "component").attach(handles, "handle")
-    return grouped.select("handle", "group_id", "n_handles", "n_devices")
+    grouped = Lookup(groups.dropna(), "component").attach(handles, "handle", "left")
+    if_alone = {"group_id": "handle", "n_handles": F.lit(1), "n_devices": "own_devices"}
+    return grouped.select(
+        "handle", *(F.coalesce(name, value).alias(name) for name, value in if_alone.items())
+    )
 
 
 def _owned(records: DataFrame) -> DataFrame:

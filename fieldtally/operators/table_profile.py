@@ -76,8 +76,8 @@ def _long_form(df: DataFrame, fields: Mapping[int, T.StructField]) -> DataFrame:
     slots = list(dict.fromkeys(_slot_type(field.dataType) for field in fields.values()))
     stacked = []
     for position, field in fields.items():
-        value, own_slot = f"c{position}", _slot_type(field.dataType)
-        stacked += [str(position), f"{value} IS NULL"]
+        value, own_slot = _compact(f"c{position}", field.dataType), _slot_type(field.dataType)
+        stacked += [str(position), f"c{position} IS NULL"]
         stacked += [_or_filler(value if slot == own_slot else "NULL", slot) for slot in slots]
     names = ["position", "is_null", *(f"slot{index}" for index in range(len(slots)))]
     by_position = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
@@ -86,6 +86,13 @@ def _long_form(df: DataFrame, fields: Mapping[int, T.StructField]) -> DataFrame:
     return spread(by_position, *hashable).select(long_form)
 
 
+def _compact(column: str, data_type: T.DataType) -> str:
+    """Let a long text travel as the SHA-256 digest of all of it. No short text equals a digest."""
+    if data_type != T.StringType():
+        return column
+    return f"if(octet_length({column}) < 64, {column}, sha2({column}, 256))"
+
+
 def _slot_type(data_type: T.DataType) -> T.DataType:
     return T.LongType() if isinstance(data_type, T.IntegralType) else data_type
 

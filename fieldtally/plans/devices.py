@@ -219,7 +219,7 @@ FROM sightings s GROUP BY day
 def rolling_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated devices per country, by day and by rolling week, from stored daily sketches."""
     sketches = DeviceSketches(spark, scratch_folder(spark, "device-sketches"))
-    sketches.add(_feed(spark, data_dir))
+    sketches.apply(_feed(spark, data_dir))
     return sketches.estimates(days=7).withColumnRenamed("approx_period", "approx_week")
 
 

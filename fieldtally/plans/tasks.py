@@ -8,7 +8,7 @@ from fieldtally.operators import tasks
 from fieldtally.plans import sql_fragments as sql
 from fieldtally.sinks.scratch import scratch_folder
 from fieldtally.sources.batches import in_batches
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.tables import read_line_tables, read_table
 from fieldtally.streaming.tasks import TurnaroundStream
 
 
@@ -17,10 +17,10 @@ def task_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = screen_requests(
         read_table(spark, data_dir, "task_requests"),
         read_table(spark, data_dir, "uploads"),
-        _line_tables(spark, data_dir),
+        read_line_tables(spark, data_dir),
         scratch_folder(spark, "request-screening"),
     )
-    return screened.read().select("task_id", "job_type", "file_id", "n_deliveries", "verdict")
+    return screened.select("task_id", "job_type", "file_id", "n_deliveries", "verdict")
 
 
 TASK_REQUEST_VALIDATION_SQL = f"""
@@ -133,7 +133,7 @@ WHERE (progress = 100 OR status = 'Failed')
 
 def task_runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's measured run time, beside the one expected from its type and file size."""
-    runs = measure_runs(*_requests_and_updates(spark, data_dir), _line_tables(spark, data_dir))
+    runs = measure_runs(*_requests_and_updates(spark, data_dir), read_line_tables(spark, data_dir))
     return expected_run_times(runs)
 
 
@@ -158,7 +158,3 @@ FROM runs LEFT JOIN fits USING (job_type)
 def _requests_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     requests = read_table(spark, data_dir, "task_requests")
     return requests, read_table(spark, data_dir, "status_updates")
-
-
-def _line_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in tasks.JOB_INPUTS.values()}

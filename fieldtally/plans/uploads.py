@@ -71,7 +71,7 @@ def profile_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = ProfileStore(spark, scratch_folder(spark, "profile-store"))
     lines = read_table(spark, data_dir, "csv_lines")
     for batch in in_batches(read_table(spark, data_dir, "uploads"), "uploaded_at"):
-        profiles.refresh(batch, lines)
+        profiles.apply(batch, lines)
     return profiles.read()
 
 
@@ -87,7 +87,7 @@ def word_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = WordTotals(spark, scratch_folder(spark, "word-totals"))
     lines = read_table(spark, data_dir, "txt_lines")
     for batch in in_batches(read_table(spark, data_dir, "uploads"), "uploaded_at"):
-        totals.refresh(batch, lines)
+        totals.apply(batch, lines)
     return totals.read()
 
 

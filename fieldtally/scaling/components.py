@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> Data
     Vertices that are linked only to themselves are left out. Once contraction has left at most
     ``remnant_edges`` edges, further steps would be all overhead, and one task settles those.
     """
-    edges = _simple(edges.toDF("u", "v"))
+    edges = stage(_simple(edges.toDF("u", "v")))
     steps: list[Lookup] = []
     while not steps or edges.count() > remnant_edges:
         leaders = Lookup(_choose_leaders(edges, seed=len(steps)), "vertex")

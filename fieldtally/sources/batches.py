@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 def in_batches(df: DataFrame, by: str, count: int = 3) -> list[DataFrame]:
     """Divide all rows into ``count`` consecutive ranges of a number or time, of similar size.
 
-    Every row is in exactly one batch; rows without a value are in the first. Each batch is a
-    range filter that reaches the scan.
+    Every row is in exactly one batch; rows without a value are in the first.
     """
     if count < 1:
         raise ValueError("there must be at least one batch")

@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_line_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All the tables of lines, by name."""
+    names = [name for name, schema in SCHEMAS.items() if schema == LINES_SCHEMA]
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def read_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Stream the Parquet files that land in ``INBOX/NAME``, as rows of that service table."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}")

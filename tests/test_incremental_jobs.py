@@ -2,20 +2,22 @@
 
 import pytest
 
+from fieldtally.cli import main
 from fieldtally.jobs.current_devices import CurrentDevices
 from fieldtally.jobs.device_sketches import DeviceSketches
-from fieldtally.jobs.extraction import extract_exports, malformed_exports
+from fieldtally.jobs.extraction import Extracts, extract_exports, malformed_exports
 from fieldtally.jobs.intake import index_results, requeue_unfinished
 from fieldtally.jobs.refresh import ProfileStore, WordTotals
 from fieldtally.jobs.status_table import StatusTable
 from fieldtally.plans.devices import CURRENT_DEVICES_SQL
 from fieldtally.plans.status import STATUS_TABLE_SQL
+from fieldtally.plans.tasks import TASK_REQUEST_VALIDATION_SQL
 from fieldtally.plans.uploads import CURRENT_PROFILES_SQL, CURRENT_WORD_TOTALS_SQL
 from fieldtally.sinks.commits import CommitFolder
 from fieldtally.sources.batches import in_batches
 from fieldtally.sources.tables import read_table
 from tests.awkward_tables import at
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.frames import frame
 from tests.stops import Stopped, stop_before_commit
 
@@ -45,19 +47,19 @@ def test_sightings_count_once_despite_overlaps_and_a_stop(spark, table, awkward_
 def test_late_uploads_do_not_replace_newer_profiles(spark, table, awkward_dir, store):
     uploads = table("uploads")
     for batch in (uploads.where("file_id IN (1, 40, 6)"), uploads, uploads):
-        ProfileStore(spark, store).refresh(batch, table("csv_lines"))
+        ProfileStore(spark, store).apply(batch, table("csv_lines"))
     assert_matches_sql(ProfileStore(spark, store).read(), awkward_dir, CURRENT_PROFILES_SQL)
 
 
 def test_word_totals_survive_a_stop_between_their_two_writes(spark, table, awkward_dir, store):
     uploads, lines, totals = table("uploads"), table("txt_lines"), WordTotals(spark, store)
-    totals.refresh(uploads.where("file_id IN (24, 42)"), lines)
+    totals.apply(uploads.where("file_id IN (24, 42)"), lines)
     assert_rows(totals.read().where("word = 'gone'"), [("gone", 1, 1)])
     with stop_before_commit(f"{store}/word_totals"), pytest.raises(Stopped):
-        totals.refresh(uploads, lines)
-    totals.refresh(uploads, lines)
+        totals.apply(uploads, lines)
+    totals.apply(uploads, lines)
     # A replay changes no file, so it must not need any lines.
-    totals.refresh(uploads, lines.limit(0))
+    totals.apply(uploads, lines.limit(0))
     assert_matches_sql(totals.read(), awkward_dir, CURRENT_WORD_TOTALS_SQL)
 
 
@@ -67,8 +69,8 @@ def test_sketches_take_late_and_repeated_sightings(spark, store):
         return frame(spark, "device_records", rows)
 
     sketches = DeviceSketches(spark, store)
-    sketches.add(seen(("a", 0), ("a", 6), ("c", 7)))
-    sketches.add(seen(("a", 0), ("b", 0)))
+    sketches.apply(seen(("a", 0), ("a", 6), ("c", 7)))
+    sketches.apply(seen(("a", 0), ("b", 0)))
     expected = [(None, at(days=day).date(), *n) for day, *n in [(0, 2, 2), (6, 1, 2), (7, 1, 2)]]
     assert_rows(sketches.estimates(days=7), expected)
 
@@ -98,3 +100,22 @@ def test_a_new_list_of_unfinished_tasks_replaces_the_old_one(spark, table, store
     (current,) = CommitFolder(spark, f"{store}/requeued").live()
     expected = [("profile-9", "profile", 40, at(80), "interrupted", 1)]
     assert_rows(spark.read.parquet(current.path), expected)
+
+
+def test_serving_requests_resumes_without_repeating_ended_tasks(spark, awkward_dir, store):
+    command = ["run-requests", awkward_dir, "--store", store]
+    with stop_before_commit(f"{store}/word_counts"), pytest.raises(Stopped):
+        main(command)
+    assert main(command) == 0
+    accepted = f"""
+        SELECT task_id FROM ({TASK_REQUEST_VALIDATION_SQL})
+        WHERE verdict = 'ok' AND job_type <> 'extraction'
+    """
+    endings = StatusTable(spark, store).written_since(0).where("last_seq = 3")
+    assert_rows(endings.select("task_id"), sql_rows(awkward_dir, accepted))
+    assert_rows(Extracts(spark, store).cells().select("file_id").distinct(), zip([1, 2, 4, 7]))
+
+
+def test_a_batch_is_applied_from_the_command_line(spark, awkward_dir, store):
+    assert main(["update", "word-totals", awkward_dir, "--store", store]) == 0
+    assert_matches_sql(WordTotals(spark, store).read(), awkward_dir, CURRENT_WORD_TOTALS_SQL)
