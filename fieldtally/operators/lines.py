@@ -35,25 +35,29 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return wanted.attach(lines, "line_no", "left_semi")
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """The header of each file. Each scan task shuffles one line per file."""
-    return lines.groupBy("file_id").agg(
-        F.min("line_no").alias("line_no"), F.min_by("line", "line_no").alias("line")
-    )
-
-
 def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate the headers from the data lines.
 
-    A quick pass over the two id columns checks whether all files start at the same number. They
-    nearly always do, and then two filters do the job. Otherwise the lines are joined on
-    ``(file_id, line_no)``, which is unique and so cannot be skewed.
+    A quick pass over the two id columns finds the numbers at which files start. Nearly always
+    that is one number, and two filters do the job. Otherwise just the lines up to the latest
+    start are joined, on ``(file_id, line_no)``, which is unique and so cannot be skewed.
     """
-    starts = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    lowest, highest = starts.agg(F.min("line_no"), F.max("line_no")).first()
-    if lowest == highest:
-        return lines.where(F.col("line_no") == lowest), lines.where(F.col("line_no") > lowest)
-    return header_lines(lines), lines.join(starts, ["file_id", "line_no"], "left_anti")
+    line_no = F.col("line_no")
+    starts = lines.groupBy("file_id").agg(F.min(line_no).alias("line_no"))
+    earliest, latest = starts.agg(F.min(line_no), F.max(line_no)).first()
+    opening, rest = lines.where(line_no <= latest), lines.where(line_no > latest)
+    if earliest == latest:
+        return opening, rest
+    headers = opening.groupBy("file_id").agg(
+        F.min(line_no).alias("line_no"), F.min_by("line", line_no).alias("line")
+    )
+    return headers, rest.unionByName(opening.join(starts, ["file_id", "line_no"], "left_anti"))
+
+
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The header of each file."""
+    headers, _ = split_headers(lines)
+    return headers
 
 
 def record_lines(lines: DataFrame, sep: str = ",") -> DataFrame:

@@ -76,13 +76,16 @@ def _long_form(df: DataFrame, fields: Mapping[int, T.StructField]) -> DataFrame:
     slots = list(dict.fromkeys(_slot_type(field.dataType) for field in fields.values()))
     stacked = []
     for position, field in fields.items():
-        value, own_slot = _compact(f"c{position}", field.dataType), _slot_type(field.dataType)
-        stacked += [str(position), f"c{position} IS NULL"]
+        value, own_slot = f"c{position}", _slot_type(field.dataType)
+        stacked += [str(position), f"{value} IS NULL"]
         stacked += [_or_filler(value if slot == own_slot else "NULL", slot) for slot in slots]
     names = ["position", "is_null", *(f"slot{index}" for index in range(len(slots)))]
-    by_position = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
-    hashable = [f"c{at}" for at, f in fields.items() if _filler(f.dataType)]
     long_form = F.expr(f"stack({len(fields)}, {', '.join(stacked)})").alias(*names)
+
+    by_position = df.toDF(*(f"c{at}" for at in range(len(df.columns)))).selectExpr(
+        *(f"{_compact(f'c{at}', field.dataType)} AS c{at}" for at, field in fields.items())
+    )
+    hashable = [f"c{at}" for at, field in fields.items() if _filler(field.dataType)]
     return spread(by_position, *hashable).select(long_form)
 
 

@@ -79,7 +79,7 @@ class KeyedTable:
         self, rows: DataFrame, keys: DataFrame | None = None, batch: int | None = None
     ) -> None:
         """Make ``rows`` the only rows of their keys. Further ``keys`` are left with no rows."""
-        changes = self._conform(rows, F.lit(False))
+        changes = self._conform(rows)
         if keys is not None and self.folder.history():
             cleared = keys.select(self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
@@ -107,12 +107,11 @@ class KeyedTable:
         merged = changes.join(stored, self.key, "left").withColumns(
             {name: rule(F.col("_stored")[name], F.col(name)) for name, rule in combine.items()}
         )
-        deleted = F.lit(False) if delete_when is None else delete_when
-        self._commit(self._conform(merged, deleted), batch)
+        self._commit(self._conform(merged, delete_when), batch)
 
     def compact(self) -> None:
         """Fold all commits into one, so that a read is a plain scan again."""
-        self._publish(self._conform(self.read(), F.lit(False)), True, self.last_batch())
+        self._publish(self._conform(self.read()), True, self.last_batch())
 
     def last_batch(self) -> int | None:
         """The newest batch id written. It is stored with the rows, so the two always agree."""
@@ -151,12 +150,13 @@ class KeyedTable:
         with default_settings(self.spark, _WRITE_WITHOUT_SORTING):
             self.folder.publish(writer.partitionBy(*self._partition_by), full, batch)
 
-    def _conform(self, rows: DataFrame, deleted: Column) -> DataFrame:
+    def _conform(self, rows: DataFrame, delete_when: Column | None = None) -> DataFrame:
+        deleted = F.when(F.lit(False) if delete_when is None else delete_when, True)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*typed, deleted.alias(_DELETED))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).select(*self.schema.names)
+        return rows.where(F.col(_DELETED).isNull()).select(*self.schema.names)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(self._stored_schema)
