@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import plus
 from fieldtally.operators.file_profile import profile_files
+from fieldtally.operators.lines import lines_of
 from fieldtally.operators.uploads import newer_uploads
 from fieldtally.operators.words import word_count
-from fieldtally.scaling.joins import Lookup
 from fieldtally.sinks.keyed_table import KeyedTable
+from fieldtally.sinks.scratch import materialize
 
 _VERSION = "file_name STRING, file_id BIGINT, uploaded_at TIMESTAMP_NTZ"
 
@@ -30,10 +31,10 @@ class ProfileStore:
 
     def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Profile the uploads that become current, in place of all rows of their predecessors."""
-        current = self.table.read().where(F.coalesce("position", F.lit(0)) == 0)
-        arrivals = Lookup(newer_uploads(uploads, current), "file_id")
-        profiles = profile_files(arrivals.attach(lines, "line_no", "left_semi"))
-        self.table.replace(arrivals.rows.join(profiles, "file_id", "left"))
+        current = self.table.read_for(uploads).where(F.coalesce("position", F.lit(0)) == 0)
+        arrivals = materialize(newer_uploads(uploads, current))
+        profiles = profile_files(lines_of(lines, arrivals))
+        self.table.replace(arrivals.join(profiles, "file_id", "left"))
 
     def read(self) -> DataFrame:
         """One row per file name and header position."""
@@ -64,21 +65,15 @@ class WordTotals:
 
         ``lines`` must still hold the replaced files, as they were when they were counted.
         """
-        self.files.replace(newer_uploads(uploads, self.files.read()))
-
-        moves = F.stack(F.lit(2), "file_id", F.lit(1), "replaced_file_id", F.lit(-1))
-        signs = (
-            self.files.written_since(self.totals.last_batch())
-            .select(moves.alias("file_id", "sign"))
-            .groupBy("file_id")
-            .agg(F.sum("sign").alias("sign"))
-            .where(F.col("sign") != 0)
-        )
-        signed_lines = Lookup(signs, "file_id").attach(lines, "line_no")
+        self.files.replace(newer_uploads(uploads, self.files.read_for(uploads)))
+
+        added = self.files.written_since(self.totals.last_batch())
+        replaced = added.select(F.col("replaced_file_id").alias("file_id"))
         changes = (
-            word_count(signed_lines, by=["file_id", "sign"])
+            _signed_counts(lines, added, 1)
+            .unionByName(_signed_counts(lines, replaced, -1))
             .groupBy("word")
-            .agg(F.sum(F.col("sign") * F.col("n")).alias("n"), F.sum("sign").alias("n_files"))
+            .agg(F.sum("n").alias("n"), F.sum("n_files").alias("n_files"))
         )
         self.totals.merge(
             changes,
@@ -90,3 +85,8 @@ class WordTotals:
     def read(self) -> DataFrame:
         """Per word: its occurrences ``n``, and the number of current files that hold it."""
         return self.totals.read()
+
+
+def _signed_counts(lines: DataFrame, files: DataFrame, sign: int) -> DataFrame:
+    counts = word_count(lines_of(lines, files), by=["file_id"])
+    return counts.select("word", (sign * F.col("n")).alias("n"), F.lit(sign).alias("n_files"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fieldtally.functions.delimited import csv_fields, csv_records, is_csv_document, is_csv_record
 from fieldtally.functions.missing import filled
 from fieldtally.functions.typed_text import parse_as
-from fieldtally.operators.lines import header_lines, spread_lines
+from fieldtally.operators.lines import header_lines, skip_other_files, spread_lines
 from fieldtally.scaling.joins import Lookup
 from fieldtally.scaling.partitioning import spread
 
@@ -23,6 +23,8 @@ def parse_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     ``line`` and gets a ``reason``; a malformed header rejects its whole file.
     """
     line, header = F.col("line"), F.col("header")
+    if files is not None:
+        lines = skip_other_files(lines, files)
     filled_lines = lines.where(line != "").select("file_id", "line_no", "line")
     headers = header_lines(filled_lines).toDF("file_id", "header_no", "header")
     if files is not None:

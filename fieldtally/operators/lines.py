@@ -16,6 +16,8 @@ from fieldtally.scaling.partitioning import spread
 
 COLUMN_KEY = ["file_id", "position"]
 
+_MAX_FILTERED_IDS = 1000
+
 
 def number_lines(files: DataFrame) -> DataFrame:
     """Turn whole files (``file_id``, ``body``) into lines numbered from 1."""
@@ -29,8 +31,23 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return spread(lines, *(["file_id", F.shiftright("line_no", 8)] if numbered else []))
 
 
+def skip_other_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """If ``files`` names only a few files, filter on their ids; otherwise return ``lines`` as is.
+
+    Unlike a join, the filter reaches the scan, so a small batch does not read a huge table.
+    """
+    few = files.select("file_id").dropna().distinct().take(_MAX_FILTERED_IDS + 1)
+    if len(few) > _MAX_FILTERED_IDS:
+        return lines
+    ids = ", ".join(f"{row.file_id:d}" for row in few)
+    return lines.where(f"file_id IN ({ids})" if few else "false")
+
+
 def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Keep the lines of the files whose ``file_id`` occurs in ``files``."""
+    """Keep the lines of the files, however many, whose ``file_id`` occurs in ``files``."""
+    filtered = skip_other_files(lines, files)
+    if filtered is not lines:
+        return filtered
     wanted = Lookup(files.select("file_id").distinct(), "file_id")
     return wanted.attach(lines, "line_no", "left_semi")
 

@@ -102,8 +102,11 @@ def _copy_to_slices(df: DataFrame, key: str, slices: DataFrame, name: str) -> Da
 
 
 def _row_bytes(df: DataFrame) -> Column:
+    """A row's size in memory: its values as text, and a fixed amount per field and element."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in df.columns))
-    return F.octet_length(text) + _FIELD_OVERHEAD_BYTES * len(df.columns)
+    arrays = [name for name, kind in df.dtypes if kind.startswith("array")]
+    elements = sum(F.coalesce(F.array_size(name), F.lit(0)) for name in arrays)
+    return F.octet_length(text) + _FIELD_OVERHEAD_BYTES * (len(df.columns) + elements)
 
 
 def _setting(spark: SparkSession, name: str) -> int:

@@ -59,21 +59,21 @@ class KeyedTable:
         self._compact_after = compact_after
         self._stored_schema = f"{schema}, {_DELETED} BOOLEAN, {COMMIT} BIGINT"
 
-    def read(self, keys: Lookup | None = None) -> DataFrame:
-        """The current rows, of all keys or just the given ones."""
-        commits = self.folder.live()
-        rows, later = self._scan(commits), self._scan(commits[1:])
-        if keys:
-            row_id = self._row_id or COMMIT
-            rows, later = (keys.attach(part, row_id, "left_semi") for part in (rows, later))
-        if len(commits) > 1:
-            newest = later.groupBy(self.key).agg(F.max(COMMIT).alias("_newest"))
-            if self._row_id:
-                rows = Lookup(newest, self.key).attach(rows, self._row_id, "left")
-            else:
-                rows = rows.join(newest, self.key, "left")
-            rows = rows.where(F.col("_newest").isNull() | (F.col(COMMIT) == F.col("_newest")))
-        return self._visible(rows)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(lambda rows: rows)
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """Current rows to join a batch with: at least those of the batch's keys.
+
+        When a small batch meets a large table, the table is filtered as it is scanned, and so is
+        never shuffled.
+        """
+        if self._is_large():
+            keys = Lookup(batch.select(self.key).distinct(), self.key)
+            if keys.is_small:
+                return self._current(lambda rows: keys.attach(rows, COMMIT, "left_semi"))
+        return self.read()
 
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, batch: int | None = None
@@ -87,8 +87,7 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows, without copies, of the keys that the table lacks. Other keys stay as is."""
-        rows, known = self._with_stored_rows(rows.distinct())
-        self.replace(rows.join(known, self.key, "left_anti"))
+        self.replace(rows.distinct().join(self.read_for(rows), self.key, "left_anti"))
 
     def merge(
         self,
@@ -102,8 +101,9 @@ class KeyedTable:
         ``combine`` maps each column to a function of its stored value, null for a new key, and
         its incoming value. Keys whose combined row satisfies ``delete_when`` are removed.
         """
-        changes, known = self._with_stored_rows(changes)
-        stored = known.select(self.key, F.struct(*combine).alias("_stored"))
+        if self._is_large():
+            changes = materialize(changes)
+        stored = self.read_for(changes).select(self.key, F.struct(*combine).alias("_stored"))
         merged = changes.join(stored, self.key, "left").withColumns(
             {name: rule(F.col("_stored")[name], F.col(name)) for name, rule in combine.items()}
         )
@@ -127,18 +127,22 @@ class KeyedTable:
         commits = [c for c in self.folder.history() if c.number > (version or 0) and not c.full]
         return self._visible(self._scan(commits))
 
-    def _with_stored_rows(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The changes, and stored rows that include all of those with the same keys.
-
-        When a small batch meets a large table, the table is filtered as it is scanned, and so is
-        never shuffled.
-        """
+    def _is_large(self) -> bool:
         stored_bytes = sum(size_bytes(self.spark, commit.path) for commit in self.folder.live())
-        if stored_bytes <= max(0, broadcast_limit(self.spark)):
-            return changes, self.read()
-        changes = materialize(changes)
-        keys = Lookup(changes.select(self.key), self.key)
-        return changes, self.read(keys if keys.is_small else None)
+        return stored_bytes > max(0, broadcast_limit(self.spark))
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        commits = self.folder.live()
+        rows = narrow(self._scan(commits))
+        if len(commits) > 1:
+            later = narrow(self._scan(commits[1:]))
+            newest = later.groupBy(self.key).agg(F.max(COMMIT).alias("_newest"))
+            if self._row_id:
+                rows = Lookup(newest, self.key).attach(rows, self._row_id, "left")
+            else:
+                rows = rows.join(newest, self.key, "left")
+            rows = rows.where(F.col("_newest").isNull() | (F.col(COMMIT) == F.col("_newest")))
+        return self._visible(rows)
 
     def _commit(self, changes: DataFrame, batch: int | None) -> None:
         if self._compact_after and len(self.folder.live()) >= self._compact_after:

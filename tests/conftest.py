@@ -14,8 +14,9 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def at_scale(spark):
+def at_scale(spark, monkeypatch):
     """Make small inputs take the code paths of huge ones."""
+    monkeypatch.setattr("fieldtally.operators.lines._MAX_FILTERED_IDS", 0)
     with changed_settings(spark, AT_SCALE):
         yield
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from fieldtally.operators.lines import lines_of
 from fieldtally.plans import columns, devices, files, handles, status, tables, words
+from fieldtally.sources.tables import read_table
 
 
 def executed_plan(df) -> str:
@@ -40,6 +42,12 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "struct<handle:string>" in executed_plan(handles.missing_counts(spark, sample_dir))
 
 
+def test_a_few_requested_files_are_picked_in_the_scan(spark, sample_dir):
+    lines = lines_of(read_table(spark, sample_dir, "csv_lines"), spark.range(50).toDF("file_id"))
+    plan = executed_plan(lines)
+    assert "PushedFilters: [In(file_id" in plan and "Join" not in plan
+
+
 def test_a_files_values_are_spread_by_value_before_they_meet(spark, at_scale, sample_dir):
     plan = executed_plan(columns.profile_raw(spark, sample_dir))
     assert "file_id, position, cell" in shuffle_keys(plan)
