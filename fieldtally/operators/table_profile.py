@@ -3,15 +3,23 @@
 Values compare in their own type. Null is one value, all NaNs are one, and 0.0 equals -0.0.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldtally.functions.aggregates import count_values
-from fieldtally.scaling.partitioning import spread
+
+
+class _ProfiledColumn(NamedTuple):
+    table_name: str
+    position: int
+    column_name: str
+    data_type: T.DataType
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -32,84 +40,82 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: ``position``, ``column_name``, ``total_records``, ``n_null``, ``n_distinct``.
 
-    The table is scanned once, whatever its width. Each row becomes one narrow row per column,
-    with a slot for each data type, and equal values are combined before the shuffle. Column
-    names may repeat or hold any character. An empty table gives zeros.
+    Column names may repeat or hold any character. An empty table gives zeros.
     """
     unknown = set(columns or ()) - set(df.columns)
     if unknown:
         raise ValueError(f"the table has no columns {sorted(unknown)}")
-    fields = {i: f for i, f in enumerate(df.schema) if columns is None or f.name in columns}
-    if not fields:
+    return profile_tables({"": df}, columns).drop("table_name")
+
+
+def profile_tables(
+    tables: Mapping[str, DataFrame], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Profile several tables in one query, with their ``table_name``.
+
+    The columns of each data type are stacked into narrow rows of a column id and a value, and
+    equal values are combined before the shuffle. Every column is read once, and there is one such
+    shuffle per data type, however many tables and columns there are.
+    """
+    profiled = [
+        _ProfiledColumn(table_name, position, field.name, _common_type(field.dataType))
+        for table_name, table in tables.items()
+        for position, field in enumerate(table.schema)
+        if columns is None or field.name in columns
+    ]
+    if not profiled:
         raise ValueError("there are no columns to profile")
 
-    values = _long_form(df, fields)
-    counts = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
-    every_column = df.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(array({', '.join(map(str, fields))})) AS position", "false AS is_null", "0 AS n"
-    )
-    totals = (
-        counts.select("position", "is_null", "n")
-        .unionByName(every_column)
-        .groupBy("position")
+    counts = [
+        _stack(tables, profiled, data_type)
+        .groupBy("id", "value")
+        .count()
+        .selectExpr("id", "value IS NULL AS is_null", "count AS n")
+        for data_type in dict.fromkeys(column.data_type for column in profiled)
+    ]
+    ids = next(iter(tables.values())).sparkSession.range(len(profiled), numPartitions=1)
+    zeros = ids.selectExpr("int(id) AS id", "false AS is_null", "0 AS n")
+    labels = [
+        F.get(F.lit([getattr(column, label) for column in profiled]), "id").alias(label)
+        for label in ("table_name", "position", "column_name")
+    ]
+    return (
+        reduce(DataFrame.unionByName, counts, zeros)
+        .groupBy("id")
         .agg(
+            *labels,
             F.sum("n").alias("total_records"),
             F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("n_null"),
             F.count_if(F.col("n") > 0).alias("n_distinct"),
         )
+        .drop("id")
     )
-    name = F.get(F.lit(df.columns), "position").alias("column_name")
-    return totals.select("position", name, "total_records", "n_null", "n_distinct")
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Profile several tables side by side in one query, with their ``table_name``."""
-    profiles = (
-        profile(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    )
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def _long_form(df: DataFrame, fields: Mapping[int, T.StructField]) -> DataFrame:
-    # The expression grows with columns times types, so it is sent to Spark as one piece of SQL.
-    slots = list(dict.fromkeys(_slot_type(field.dataType) for field in fields.values()))
-    stacked = []
-    for position, field in fields.items():
-        value, own_slot = f"c{position}", _slot_type(field.dataType)
-        stacked += [str(position), f"{value} IS NULL"]
-        stacked += [_or_filler(value if slot == own_slot else "NULL", slot) for slot in slots]
-    names = ["position", "is_null", *(f"slot{index}" for index in range(len(slots)))]
-    long_form = F.expr(f"stack({len(fields)}, {', '.join(stacked)})").alias(*names)
-
-    by_position = df.toDF(*(f"c{at}" for at in range(len(df.columns)))).selectExpr(
-        *(f"{_compact(f'c{at}', field.dataType)} AS c{at}" for at, field in fields.items())
-    )
-    hashable = [f"c{at}" for at, field in fields.items() if _filler(field.dataType)]
-    return spread(by_position, *hashable).select(long_form)
-
-
-def _compact(column: str, data_type: T.DataType) -> str:
-    """Let a long text travel as the SHA-256 digest of all of it. No short text equals a digest."""
-    if data_type != T.StringType():
-        return column
-    return f"if(octet_length({column}) < 64, {column}, sha2({column}, 256))"
-
-
-def _slot_type(data_type: T.DataType) -> T.DataType:
+def _common_type(data_type: T.DataType) -> T.DataType:
     return T.LongType() if isinstance(data_type, T.IntegralType) else data_type
 
 
-def _or_filler(value: str, slot: T.DataType) -> str:
-    """Fill an unused slot: Spark's fastest hash map takes only keys without nulls."""
-    filler = _filler(slot)
-    return f"coalesce({value}, CAST({filler} AS {slot.simpleString()}))" if filler else value
+def _stack(
+    tables: Mapping[str, DataFrame], profiled: Sequence[_ProfiledColumn], data_type: T.DataType
+) -> DataFrame:
+    """Every ``value`` of the columns of one type, with the ``id`` of its column."""
+    # These expressions grow with the tables' width, so they go to Spark as SQL text.
+    pairs = defaultdict(list)
+    for column_id, column in enumerate(profiled):
+        if column.data_type == data_type:
+            value = _compact(f"c{column.position}", data_type)
+            pairs[column.table_name].append(f"{column_id}, {value}")
+    stacks = []
+    for table_name, items in pairs.items():
+        table = tables[table_name]
+        renamed = table.toDF(*(f"c{position}" for position in range(len(table.columns))))
+        stacks.append(renamed.selectExpr(f"stack({len(items)}, {', '.join(items)}) AS (id, value)"))
+    return reduce(DataFrame.unionByName, stacks)
 
 
-def _filler(data_type: T.DataType) -> str | None:
-    """Any one value of a plain type, as SQL. Nested and unusual types have none."""
-    if isinstance(data_type, (T.NumericType, T.BooleanType)):
-        return "0"
-    if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return "'1970-01-01'"
-    return "''" if isinstance(data_type, (T.StringType, T.BinaryType)) else None
+def _compact(column: str, data_type: T.DataType) -> str:
+    """Let a long text travel as the SHA-256 digest of all of it. No short text equals a digest."""
+    if data_type == T.StringType():
+        return f"if(octet_length({column}) < 64, {column}, sha2({column}, 256))"
+    return f"bigint({column})" if data_type == T.LongType() else column

@@ -23,7 +23,6 @@ def shuffle_keys(plan: str) -> list[str]:
 @pytest.mark.parametrize(
     "query",
     [
-        tables.profile_columns,
         words.word_count,
         words.top_words_per_file,
         devices.device_report,
@@ -37,6 +36,12 @@ def test_one_scan_and_no_python(spark, at_scale, sample_dir, query):
     assert "partial_count" in plan and "Python" not in plan
 
 
+def test_a_table_profile_reads_every_column_exactly_once(spark, sample_dir):
+    plan = executed_plan(tables.profile_columns(spark, sample_dir))
+    columns_read = ",".join(re.findall(r"FileScan parquet \[(.*?)\]", plan)).split(",")
+    assert sorted(columns_read) == sorted(read_table(spark, sample_dir, "lineitem").columns)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "StringContains(handle,-1)" in executed_plan(handles.filter_present(spark, sample_dir))
     assert "struct<handle:string>" in executed_plan(handles.missing_counts(spark, sample_dir))
