@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from fieldtally.functions.delimited import field_count, split_fields
 from fieldtally.functions.text import split_lines
 from fieldtally.scaling.joins import Lookup
+from fieldtally.scaling.limits import FILTER_IDS
 from fieldtally.scaling.partitioning import spread
 
 COLUMN_KEY = ["file_id", "position"]
 
-_MAX_FILTERED_IDS = 1000
-
 
 def number_lines(files: DataFrame) -> DataFrame:
     """Turn whole files (``file_id``, ``body``) into lines numbered from 1."""
@@ -36,8 +35,9 @@ def skip_other_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     Unlike a join, the filter reaches the scan, so a small batch does not read a huge table.
     """
-    few = files.select("file_id").dropna().distinct().take(_MAX_FILTERED_IDS + 1)
-    if len(few) > _MAX_FILTERED_IDS:
+    limit = FILTER_IDS.get(lines.sparkSession)
+    few = files.select("file_id").dropna().distinct().take(limit + 1)
+    if len(few) > limit:
         return lines
     ids = ", ".join(f"{row.file_id:d}" for row in few)
     return lines.where(f"file_id IN ({ids})" if few else "false")

@@ -3,6 +3,7 @@
 Values compare in their own type. Null is one value, all NaNs are one, and 0.0 equals -0.0.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -75,15 +76,16 @@ def profile_tables(
     ]
     ids = next(iter(tables.values())).sparkSession.range(len(profiled), numPartitions=1)
     zeros = ids.selectExpr("int(id) AS id", "false AS is_null", "0 AS n")
-    labels = [
-        F.get(F.lit([getattr(column, label) for column in profiled]), "id").alias(label)
-        for label in ("table_name", "position", "column_name")
-    ]
+    # One JSON literal is far quicker to hand to Spark than a literal for each label.
+    labels = F.from_json(F.lit(json.dumps([c[:3] for c in profiled])), "array<array<string>>")
+    table_name, position, column_name = (F.get(labels, "id")[part] for part in range(3))
     return (
         reduce(DataFrame.unionByName, counts, zeros)
         .groupBy("id")
         .agg(
-            *labels,
+            table_name.alias("table_name"),
+            position.cast("int").alias("position"),
+            column_name.alias("column_name"),
             F.sum("n").alias("total_records"),
             F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("n_null"),
             F.count_if(F.col("n") > 0).alias("n_distinct"),

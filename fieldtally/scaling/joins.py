@@ -5,15 +5,12 @@ nothing downstream reuses the partitioning. A join against an aggregate fails th
 joins deal with hot keys themselves.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.scaling.limits import BROADCAST_BYTES, SLICE_ROWS
 from fieldtally.sinks.scratch import materialize
 
-BROADCAST_BYTES_SETTING = "spark.fieldtally.join.broadcastBytes"
-SLICE_ROWS_SETTING = "spark.fieldtally.join.sliceRows"
-
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 2**20, SLICE_ROWS_SETTING: 250_000}
 _FIELD_OVERHEAD_BYTES = 16
 _MAX_SLICED_KEYS = 50_000
 _MAX_SLICES = 100_000
@@ -31,7 +28,7 @@ class Lookup:
         self.rows = materialize(rows)
         self.key = key
         size_bytes = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
-        self.is_small = size_bytes <= broadcast_limit(rows.sparkSession)
+        self.is_small = size_bytes <= BROADCAST_BYTES.get(rows.sparkSession)
 
     def attach(self, facts: DataFrame, row_id: str, how: str = "inner") -> DataFrame:
         """Join onto ``facts``. ``row_id`` is a column that varies among the facts of one key."""
@@ -39,7 +36,7 @@ class Lookup:
             raise ValueError(f"a lookup cannot be the preserved side of a {how} join")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        slices = _slices_per_key(facts, self.key, _setting(facts.sparkSession, SLICE_ROWS_SETTING))
+        slices = _slices_per_key(facts, self.key, SLICE_ROWS.get(facts.sparkSession))
         sliced = _assign_slice(facts, self.key, slices, row_id, "_slice")
         copied = _copy_to_slices(self.rows, self.key, slices, "_slice")
         return sliced.join(copied, [self.key, "_slice"], how).drop("_slice")
@@ -53,7 +50,7 @@ def many_to_many_join(
     Hot keys are sliced on each side, so that a task produces one tile of a key's output. Both
     inputs are read twice and should be materialized.
     """
-    tile_side = max(1, int(_setting(left.sparkSession, SLICE_ROWS_SETTING) ** 0.5))
+    tile_side = max(1, int(SLICE_ROWS.get(left.sparkSession) ** 0.5))
     rows, columns = (_slices_per_key(side, key, tile_side) for side in (left, right))
     left = _copy_to_slices(_assign_slice(left, key, rows, left_id, "_row"), key, columns, "_col")
     right = _copy_to_slices(_assign_slice(right, key, columns, right_id, "_col"), key, rows, "_row")
@@ -64,11 +61,6 @@ def many_to_many_join(
     return joined.drop("_row", "_col")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which a measured table may be sent to every executor."""
-    return _setting(spark, BROADCAST_BYTES_SETTING)
-
-
 def _slices_per_key(df: DataFrame, key: str, slice_rows: int) -> DataFrame:
     """How many slices each of the largest keys needs.
 
@@ -107,7 +99,3 @@ def _row_bytes(df: DataFrame) -> Column:
     arrays = [name for name, kind in df.dtypes if kind.startswith("array")]
     elements = sum(F.coalesce(F.array_size(name), F.lit(0)) for name in arrays)
     return F.octet_length(text) + _FIELD_OVERHEAD_BYTES * (len(df.columns) + elements)
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldtally.scaling.joins import Lookup, broadcast_limit
+from fieldtally.scaling.joins import Lookup
+from fieldtally.scaling.limits import BROADCAST_BYTES
 from fieldtally.session import default_settings
 from fieldtally.sinks.commits import COMMIT, Commit, CommitFolder
 from fieldtally.sinks.folders import size_bytes
@@ -129,7 +130,7 @@ class KeyedTable:
 
     def _is_large(self) -> bool:
         stored_bytes = sum(size_bytes(self.spark, commit.path) for commit in self.folder.live())
-        return stored_bytes > max(0, broadcast_limit(self.spark))
+        return stored_bytes > max(0, BROADCAST_BYTES.get(self.spark))
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         commits = self.folder.live()

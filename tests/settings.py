@@ -5,13 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from fieldtally.scaling.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
+from fieldtally.scaling.limits import BROADCAST_BYTES, FILTER_IDS, SLICE_ROWS
 
 # Nothing is broadcast, a key with a few rows counts as hot, and orderings span several ranges.
 # The time zone has a daylight-saving gap in which some of the awkward rows lie.
 AT_SCALE = {
-    BROADCAST_BYTES_SETTING: "-1",
-    SLICE_ROWS_SETTING: "2",
+    BROADCAST_BYTES.setting: "-1",
+    SLICE_ROWS.setting: "2",
+    FILTER_IDS.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives exactly the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fieldtally.plans import (
@@ -14,7 +16,10 @@ from fieldtally.plans import (
     uploads,
     words,
 )
+from tests import awkward_tables
 from tests.compare import assert_matches_sql
+from tests.random_tables import RandomTables
+from tests.settings import AT_SCALE
 
 DEFINITIONS = {
     job_runs.column_profile_job: job_runs.COLUMN_PROFILE_JOB_SQL,
@@ -94,16 +99,25 @@ DEFINITIONS = {
     uploads.word_totals_refresh: uploads.CURRENT_WORD_TOTALS_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("query", DEFINITIONS)
-
-
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, DEFINITIONS[query])
 
+@pytest.fixture(scope="module")
+def datasets(spark, sample_dir, awkward_dir, empty_dir, tmp_path_factory):
+    """Each data folder with its session. The awkward tables get the plans of huge inputs."""
+    random_dir = awkward_tables.write(tmp_path_factory.mktemp("random"), RandomTables(1).rows())
+    sessions = {d: spark.newSession() for d in (sample_dir, random_dir, empty_dir, awkward_dir)}
+    for name, value in AT_SCALE.items():
+        sessions[awkward_dir].conf.set(name, value)
+    return sessions
 
-def test_on_awkward_tables_with_the_plans_for_huge_inputs(spark, at_scale, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, DEFINITIONS[query])
 
+@pytest.mark.parametrize("query", DEFINITIONS)
+def test_query_matches_its_definition(datasets, query):
+    def check(data_dir):
+        try:
+            assert_matches_sql(query(datasets[data_dir], data_dir), data_dir, DEFINITIONS[query])
+        except Exception as error:
+            raise AssertionError(f"on {data_dir}: {error}") from error
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, DEFINITIONS[query])
+    # Inputs this small leave the cores idle, so the datasets are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, datasets))

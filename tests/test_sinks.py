@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import plus
-from fieldtally.scaling.joins import BROADCAST_BYTES_SETTING
+from fieldtally.scaling.limits import BROADCAST_BYTES
 from fieldtally.sinks.keyed_table import KeyedTable
 from fieldtally.sinks.reports import read_report, report_line, write_report
 from fieldtally.sinks.results import read_results, write_result
@@ -44,7 +44,7 @@ def test_merging_inserts_combines_and_deletes_across_compactions(spark, store):
 def test_a_small_batch_is_merged_into_a_table_too_large_to_broadcast(spark, store):
     table = KeyedTable(spark, store, COUNTS, "item")
     table.replace(frame(spark, COUNTS, [(str(n), n) for n in range(100)]))
-    with changed_settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+    with changed_settings(spark, {BROADCAST_BYTES.setting: "100"}):
         table.merge(frame(spark, COUNTS, [("0", 7), ("new", 1)]), {"n": plus})
         table.insert_new(frame(spark, COUNTS, [("0", -1), ("newer", 2), ("newer", 2)]))
     unchanged = [(str(n), n) for n in range(1, 100)]
