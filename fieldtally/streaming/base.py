@@ -11,24 +11,8 @@ from fieldtally.session import default_settings
 from fieldtally.sinks.folders import is_mounted
 from fieldtally.sinks.keyed_table import KeyedTable
 
-# Used unless the session says otherwise. Exact counts keep state for every value ever seen, so it
-# belongs on disk and not on the heap. No job emits rows when only the watermark moves.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DEFAULT_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-# On a mounted disk a plain rename is atomic, and the default manager starts processes for each.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    )
-}
+_STREAMING = "spark.sql.streaming"
+_SPARK_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
 class StreamJob(ABC):
@@ -57,13 +41,7 @@ class StreamJob(ABC):
         """Start or resume, with a trigger such as ``processingTime="1 minute"``."""
         checkpoint = f"{self.store}/checkpoints/{self.name}"
         writer = self._writer().option("checkpointLocation", checkpoint)
-        settings = dict(_DEFAULT_SETTINGS)
-        if is_mounted(self.spark, checkpoint):
-            settings |= _MOUNTED_DISK_SETTINGS
-        context = self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Each partition gets its own state store, and Spark's default of 200 swamps a machine.
-            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        settings = _settings(self.spark, checkpoint, runs_once="availableNow" in trigger)
         # A stream copies the session's settings as it starts.
         with default_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -109,3 +87,27 @@ def update_once(
             rows.write.format("noop").mode("append").save()
 
     return changes.writeStream.outputMode("update").foreachBatch(on_batch)
+
+
+def _settings(spark: SparkSession, checkpoint: str, runs_once: bool) -> dict[str, str]:
+    """What a stream starts with, unless the session says otherwise."""
+    # Exact counts keep state for every value ever seen, so it belongs on disk and not on the heap.
+    # No job emits rows when only the watermark moves.
+    rocksdb = f"{_SPARK_CLASSES}.state.RocksDBStateStoreProvider"
+    settings = {
+        f"{_STREAMING}.stateStore.providerClass": rocksdb,
+        f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        f"{_STREAMING}.noDataMicroBatches.enabled": "false",
+    }
+    if runs_once:
+        # Stores left open hold native memory, and their background work can crash an exiting JVM.
+        settings[f"{_STREAMING}.stateStore.unloadOnCommit"] = "true"
+    if is_mounted(spark, checkpoint):
+        # A plain rename is atomic there, and the default manager starts processes for each one.
+        manager = f"{_SPARK_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings[f"{_STREAMING}.checkpointFileManagerClass"] = manager
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition gets its own state store, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

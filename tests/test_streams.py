@@ -87,3 +87,17 @@ def test_a_stream_runs_from_the_command_line_and_leaves_settings_alone(spark, aw
     assert spark.conf.getAll == settings
     counts = WordCountStream(spark, inbox, store).read()
     assert_matches_sql(counts, awkward_dir, LINE_WORD_COUNTS_SQL)
+
+
+def test_a_running_stream_takes_in_files_as_they_land(spark, awkward_dir, store):
+    inbox = Path(store) / "in"
+    (inbox / "csv_lines").mkdir(parents=True)
+    stream = ColumnProfileStream(spark, str(inbox), store)
+    query = stream.start(processingTime="100 milliseconds")
+    try:
+        for lines in in_batches(read_table(spark, awkward_dir, "csv_lines"), "line_no", 2):
+            lines.write.mode("append").parquet(str(inbox / "csv_lines"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(stream.read(), awkward_dir, FILE_PROFILES_SQL)
