@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.missing import is_missing
 from fieldtally.models.holdout import is_held_out, score_by_combination
+from fieldtally.scaling.joins import Lookup
 from fieldtally.sinks.scratch import materialize
 
 # How many records a value needs before its own rate weighs as much as the expected one.
@@ -29,7 +30,7 @@ class MissingHandleModel:
     """An overall log-odds, and for each feature a table of ``value`` and ``effect``."""
 
     level: float
-    effects: dict[str, DataFrame]
+    effects: dict[str, Lookup]
 
     @classmethod
     def fit(cls, training: DataFrame) -> "MissingHandleModel":
@@ -49,7 +50,7 @@ class MissingHandleModel:
                 .groupBy(F.struct(feature).alias("value"))
                 .agg((_log_odds(observed) - _log_odds(expected)).alias("effect"))
             )
-            model = cls(model.level, {**model.effects, feature: materialize(effect)})
+            model = cls(model.level, {**model.effects, feature: Lookup(effect, "value")})
         return model
 
     def score(self, records: DataFrame) -> DataFrame:
@@ -57,16 +58,15 @@ class MissingHandleModel:
         return score_by_combination(records, FEATURES, self._score_cells)
 
     def _score_cells(self, cells: DataFrame) -> DataFrame:
-        scored = cells.withColumn("log_odds", F.lit(self.level))
+        scored = cells.withColumns({"log_odds": F.lit(self.level), "cell": F.xxhash64(*FEATURES)})
         for feature, effect in self.effects.items():
             scored = (
-                scored.withColumn("value", F.struct(feature))
-                .join(effect, "value", "left")
+                effect.attach(scored.withColumn("value", F.struct(feature)), "cell", "left")
                 .withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0.0)))
                 .drop("value", "effect")
             )
         bounded = F.greatest(F.least("log_odds", F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        return scored.withColumn("p_missing", 1 / (1 + F.exp(-bounded))).drop("log_odds")
+        return scored.withColumn("p_missing", 1 / (1 + F.exp(-bounded))).drop("log_odds", "cell")
 
 
 def score_held_out(records: DataFrame) -> DataFrame:

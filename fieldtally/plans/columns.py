@@ -17,7 +17,7 @@ def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same profiles, built by a stream that sees the files grow over three batches."""
+    """Every file's exact profile, kept by a stream that sees the files grow in three batches."""
     store = scratch_folder(spark, "profile-stream")
     stream = ColumnProfileStream(spark, f"{store}/inbox", store)
     return stream.backfill(csv_lines=in_batches(_csv_lines(spark, data_dir), "line_no"))

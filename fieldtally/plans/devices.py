@@ -41,7 +41,7 @@ DEVICE_REPORT_SQL = f"SELECT {sql.REPORT_FIGURES} FROM device_records"
 
 
 def report_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report as one JSON document."""
+    """The six-figure report over the feed, as one JSON document."""
     return frequencies.row_to_json(device_report(spark, data_dir))
 
 

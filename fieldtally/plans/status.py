@@ -21,7 +21,7 @@ def merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table, kept by a stream that stops and resumes between the batches."""
+    """The status table, kept by a stream that stops and resumes between the batches."""
     store = scratch_folder(spark, "status-stream")
     stream = StatusStream(spark, f"{store}/inbox", store)
     return stream.backfill(status_updates=in_batches(_updates(spark, data_dir), "sent_at"))
