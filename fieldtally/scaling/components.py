@@ -1,40 +1,41 @@
 """Connected components by repeated contraction.
 
-In each step every vertex merges into whichever of itself and its neighbours has the lowest hash,
-and the merged graph replaces the old one. A fresh hash per step removes a constant share of the
-vertices whatever the graph's shape, so a chain takes logarithmically many steps, each cheaper than
-the last. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each step every vertex merges into whichever of itself and its neighbours comes first in some
+order, and the merged graph replaces the old one, until no edge is left. Each order serves for two
+steps, which settles a star of any size. The first is that of the vertices themselves. The later
+ones are random, and remove a constant share of the vertices whatever the graph's shape, so a chain
+takes logarithmically many steps, each cheaper than the last. See Bögeholz, Brand and Todor,
+"In-database connected component analysis" (2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.scaling.joins import Lookup
 from fieldtally.sinks.scratch import stage
 
+_STEPS_PER_ORDER = 2
+
 
-def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` of a two-column edge table with a ``component``: one of its members.
 
-    Vertices that are linked only to themselves are left out. Once contraction has left at most
-    ``remnant_edges`` edges, further steps would be all overhead, and one task settles those.
+    Vertices that are linked only to themselves are left out.
     """
     edges = stage(_simple(edges.toDF("u", "v")))
     steps: list[Lookup] = []
-    while not steps or edges.count() > remnant_edges:
-        leaders = Lookup(_choose_leaders(edges, seed=len(steps)), "vertex")
+    while not edges.isEmpty():
+        leaders = Lookup(_choose_leaders(edges, order=len(steps) // _STEPS_PER_ORDER), "vertex")
         edges = stage(_simple(_follow(_follow(edges, "u", "v", leaders), "v", "u", leaders)))
         steps.append(leaders)
+    if not steps:
+        return edges.toDF("vertex", "component")
 
-    labels = _settle_remnant(edges)
+    labels = steps.pop()
     for leaders in reversed(steps):
-        members = leaders.rows.toDF("member", "label")
-        labels = _follow(members, "label", "member", Lookup(labels, "vertex"))
-        labels = labels.select("member", "label").toDF("vertex", "leader")
-    return labels.toDF("vertex", "component")
+        members = _follow(leaders.rows.toDF("member", "label"), "label", "member", labels)
+        labels = Lookup(members.select("member", "label").toDF("vertex", "leader"), "vertex")
+    return labels.rows.toDF("vertex", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -43,8 +44,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return links.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("u", "v")]
+def _choose_leaders(edges: DataFrame, order: int) -> DataFrame:
+    ranked = [
+        F.struct(F.xxhash64(F.lit(order), end) if order else F.lit(0), F.col(end).alias("id"))
+        for end in ("u", "v")
+    ]
     ends = edges.withColumn("vertex", F.explode(F.array("u", "v")))
     return ends.groupBy("vertex").agg(F.min(F.least(*ranked))["id"].alias("leader"))
 
@@ -53,25 +57,3 @@ def _follow(pairs: DataFrame, end: str, other: str, leaders: Lookup) -> DataFram
     """Replace the vertices in one column by their leaders, where they have one."""
     attached = leaders.attach(pairs.withColumnRenamed(end, "vertex"), other, "left")
     return attached.select(F.coalesce("leader", "vertex").alias(end), other)
-
-
-def _settle_remnant(edges: DataFrame) -> DataFrame:
-    # Defined here so that it is sent by value, and executors need not have this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(vertex):
-            while parents.setdefault(vertex, vertex) != vertex:
-                parents[vertex] = parents[parents[vertex]]
-                vertex = parents[vertex]
-            return vertex
-
-        for batch in batches:
-            vertex_type = batch["u"].type
-            for u, v in zip(batch["u"].to_pylist(), batch["v"].to_pylist()):
-                parents[root(u)] = root(v)
-        if parents:
-            columns = list(parents), [root(vertex) for vertex in parents]
-            yield pa.record_batch([pa.array(c, vertex_type) for c in columns], ["vertex", "leader"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("vertex", "leader").schema)

@@ -81,13 +81,12 @@ def test_a_top_list_too_long_to_be_cut_before_the_shuffle_is_refused(skewed):
         top_per_group(skewed, ["key"], ["row"], 10**6)
 
 
-@pytest.mark.parametrize("remnant_edges", [0, 150])
-def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, remnant_edges):
+def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     draw = random.Random(2)
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1100))]
     edges += [tuple(draw.sample(range(2000, 2200), 2)) for _ in range(90)]
     graph = frame(spark, "a BIGINT, b BIGINT", edges + edges[:5] + [(-1, -1)])
-    labels = connected_components(graph, remnant_edges)
+    labels = connected_components(graph)
     found = {}
     for vertex, component in labels.collect():
         found.setdefault(component, []).append(vertex)
