@@ -30,12 +30,18 @@ class Lookup:
         size_bytes = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
         self.is_small = size_bytes <= BROADCAST_BYTES.get(rows.sparkSession)
 
-    def attach(self, facts: DataFrame, row_id: str, how: str = "inner") -> DataFrame:
-        """Join onto ``facts``. ``row_id`` is a column that varies among the facts of one key."""
+    def attach(self, facts: DataFrame, row_id: str | None = None, how: str = "inner") -> DataFrame:
+        """Join onto ``facts``.
+
+        ``row_id`` is a column that varies among the facts of one key. Leave it out where no key
+        can be hot, which saves the pass that looks for hot keys.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be the preserved side of a {how} join")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
+        if row_id is None:
+            return facts.join(self.rows, self.key, how)
         slices = _slices_per_key(facts, self.key, SLICE_ROWS.get(facts.sparkSession))
         sliced = _assign_slice(facts, self.key, slices, row_id, "_slice")
         copied = _copy_to_slices(self.rows, self.key, slices, "_slice")

@@ -33,6 +33,12 @@ def is_mounted(spark: SparkSession, location: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and from the root, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
