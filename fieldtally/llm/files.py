@@ -1,0 +1,49 @@
+"""Binary files that tasks write to and read from shared storage."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from fieldtally.sinks.folders import list_names, qualified
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The full address of an output folder, which must not hold anything yet."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return qualified(spark, folder)
+
+
+@contextmanager
+def create(location: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only once it is whole.
+
+    An attempt that dies leaves a hidden file, which readers ignore. Another attempt at the same
+    task ends in the same name, so nothing is stored twice.
+    """
+    system, path = _resolve(location)
+    folder, name = posixpath.split(path)
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
+        yield file
+    system.move(unfinished, path)
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, path = _resolve(location)
+    return system.open_input_file(path)
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """Translate an address as Hadoop writes it, without escapes, for Arrow."""
+    if location.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", location)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
