@@ -8,6 +8,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +22,11 @@ from fieldtally.llm.ragged import Ragged
 ID_TYPE = "<u4"
 
 _CACHED_CHUNKS = 650_000
-_CHUNKS_PER_CALL = 256
-# It has a place to cut in it, so no chunk contains it.
-_SEPARATOR = "| #"
+_WORDS_PER_CALL = 256
+_PUNCTUATION = '.,;:!?#$%&*)"'
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
+# How byte-level vocabularies write a space.
+_SPACE = "Ġ"
 
 # The steps of a tokenizer file that are known to treat a text and its chunks alike.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -89,32 +92,46 @@ def library_encoder(definition: str) -> ChunkEncoder:
 
     A Python worker keeps it, and so its cache, from one task to the next.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> Ragged:
-        ids = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        values = np.fromiter((id_ for row in ids for id_ in row), ID_TYPE)
-        return Ragged.from_lengths(values, np.array([len(row) for row in ids], np.int64))
-
-    if not splits_at_words(json.loads(definition)):
-        return ChunkEncoder(encode_each, cut=False)
-
-    # The library encodes the parts between special tokens independently, and one long text costs
-    # it less than many short ones.
-    tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-    separator = tokenizer.token_to_id(_SEPARATOR)
-
-    def encode_together(chunks: list[str]) -> Ragged:
-        starts = range(0, len(chunks), _CHUNKS_PER_CALL)
-        texts = [_SEPARATOR.join([*chunks[at : at + _CHUNKS_PER_CALL], ""]) for at in starts]
-        ids = np.concatenate([encode_each([text]).values for text in texts])
-        ends = np.concatenate([[0], np.flatnonzero(ids == separator) + 1])
-        return Ragged(ids, ends).where(ids != separator)
-
-    return ChunkEncoder(encode_together, cut=True)
+    library, cut = _Library(definition), splits_at_words(json.loads(definition))
+    return ChunkEncoder(library.encode_chunks if cut else library.encode_each, cut)
+
+
+class _Library:
+    """Calls the library on few long texts, which cost it far less than many short ones."""
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # A vocabulary marks either the last token of each word, or the first.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, id_ in vocabulary.items():
+            self._marked[id_] = token.endswith(self._suffix) if self._suffix else token[0] == _SPACE
+
+    def encode_each(self, texts: list[str]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return Ragged.from_lengths(np.fromiter(chain(*ids), ID_TYPE), list(map(len, ids)))
+
+    def encode_chunks(self, chunks: list[str]) -> Ragged:
+        is_word = np.array([chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks])
+        words, others = (list(compress(chunks, kind)) for kind in (is_word, ~is_word))
+        ids = Ragged.concatenate([self._encode_words(words), self.encode_each(others)])
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return Ragged.from_arrow(ids.to_arrow().take(places), ID_TYPE)
+
+    def _encode_words(self, words: list[str]) -> Ragged:
+        """Encode plain words as running text, and part the ids at the one mark of each word."""
+        starts = range(0, len(words) + 1, _WORDS_PER_CALL)
+        texts = ["".join(words[at : at + _WORDS_PER_CALL]) for at in starts]
+        ids = np.concatenate([self.encode_each([text]).values for text in texts])
+        marks = np.flatnonzero(self._marked[ids])
+        if len(marks) != len(words):
+            return self.encode_each(words)
+        return Ragged(ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids)))
 
 
 def splits_at_words(settings: dict) -> bool:
@@ -140,17 +157,17 @@ def _steps(step: dict | None) -> list[dict]:
 
 def _reaches_across_cuts(token: dict) -> bool:
     looks_around = token["single_word"] or token["lstrip"] or token["rstrip"]
-    return looks_around or any(character in token["content"] for character in " \n.,")
+    return looks_around or any(character in token["content"] for character in f" \n{_PUNCTUATION}")
 
 
 def _places_to_cut(texts: Ragged) -> np.ndarray:
-    """The ends of texts, and of words before a space, a line end, a full stop or a comma."""
+    """The ends of texts, and of words before a space, a line end or punctuation."""
     padded = np.concatenate([np.zeros(3, np.uint8), texts.values, np.zeros(1, np.uint8)])
     byte, previous = padded[3:], padded[2:-1]
     # In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1, E2 or E3.
     after_word = (previous > 0x20) & (padded[1:-2] != 0xC2) & (padded[:-3] - np.uint8(0xE1) > 2)
     after_letter = (previous | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     cut = after_word & ((byte == ord(" ")) | (byte == ord("\n")))
-    cut |= after_letter & ((byte == ord(".")) | (byte == ord(",")))
+    cut |= after_letter & np.frombuffer(byte.tobytes().translate(_IS_PUNCTUATION), bool)
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
