@@ -1,10 +1,17 @@
 """The command line's Spark session, and settings that single steps need for themselves."""
 
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
+_PACKAGE = Path(__file__).parent
+_SHIPPING = Lock()
+
 
 def get_session(app_name: str = "fieldtally") -> SparkSession:
     """The active session, or a new one with the master and resources given to ``spark-submit``."""
@@ -28,3 +35,16 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def ship_package() -> None:
+    """Have Spark hand this package to all executors, including any that start later."""
+    archive = Path(SparkFiles.getRootDirectory(), "packages", f"{_PACKAGE.name}.zip")
+    with _SHIPPING:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
+            for source in _PACKAGE.rglob("*.py"):
+                sources.write(source, source.relative_to(_PACKAGE.parent))
+        SparkContext.getOrCreate().addPyFile(str(archive))
