@@ -29,12 +29,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm import files, simple8b
+from fieldtally.llm import simple8b
 from fieldtally.llm.documents import ids_and_texts
 from fieldtally.llm.ragged import Ragged, offsets_of
 from fieldtally.llm.tokenizer import library_encoder, read_definition
 from fieldtally.llm.workers import Batches, in_portions, map_batches
 from fieldtally.scaling.ordering import running_sums
+from fieldtally.sinks import task_files
 from fieldtally.sinks.folders import qualified
 from fieldtally.sinks.scratch import stage
 
@@ -88,7 +89,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     Texts are shuffled once, before they grow into ids, and the ids go straight to their files.
     """
-    folder = files.new_folder(docs.sparkSession, folder)
+    folder = task_files.new_folder(docs.sparkSession, folder)
     write = partial(_write_segments, folder, read_definition(tokenizer_file), end_id)
     ranges = ids_and_texts(docs).repartitionByRange("doc_id", F.xxhash64("text"))
     ordered = ranges.sortWithinPartitions("doc_id", F.xxhash64("text"))
@@ -115,7 +116,7 @@ def _write_segments(folder: str, definition: str, end_id: int, batches: Batches)
     if (first := next(portions, None)) is None:
         return
     name, entries = f"part-{TaskContext.get().partitionId():08d}.s8b", []
-    with files.create(f"{folder}/{name}") as file:
+    with task_files.create(f"{folder}/{name}") as file:
         for docs in chain([first], portions):
             ids = library_encoder(definition).encode(docs["text"]).append(end_id)
             data = Segment(docs["doc_id"], ids.lengths, simple8b.encode(ids.values)).to_bytes()
@@ -129,7 +130,7 @@ def _write_segments(folder: str, definition: str, end_id: int, batches: Batches)
 
 def _read_segments(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        with files.open_file(f"{folder}/{entry['file']}") as file:
+        with task_files.open_file(f"{folder}/{entry['file']}") as file:
             segment = Segment.from_bytes(file.read_at(entry["n_bytes"], entry["position"]))
         ids = Ragged.from_lengths(simple8b.decode(segment.packed), segment.lengths)
         yield pa.record_batch(

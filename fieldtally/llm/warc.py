@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fieldtally.llm import files, warc_format
+from fieldtally.llm import warc_format
 from fieldtally.llm.documents import whole_text
 from fieldtally.llm.warc_format import WarcError
 from fieldtally.llm.workers import PORTION_BYTES, Batches, in_portions, map_batches
 from fieldtally.scaling.joins import Lookup
+from fieldtally.sinks import task_files
 
 _RECORDS = pa.schema(
     {
@@ -55,7 +56,7 @@ def write_warc(
     hold is percent-encoded. Repeated rows each get a record, of the same type. A row without an id
     is always a response. Other columns are ignored, and a table without rows gives no archive.
     """
-    folder = files.new_folder(pages.sparkSession, folder)
+    folder = task_files.new_folder(pages.sparkSession, folder)
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     pages = pages.select(
         F.col("page_id").cast("long"),
@@ -99,7 +100,7 @@ def _write_archives(folder: str, date: str, archive_bytes: int, batches: Batches
         if not (samples := _first_bytes(records, min(archive_bytes, _DICTIONARY_SAMPLE_BYTES))):
             return
         name = f"part-{TaskContext.get().partitionId():08d}-{number:04d}.warc.zst"
-        with files.create(f"{folder}/{name}") as file:
+        with task_files.create(f"{folder}/{name}") as file:
             writer = warc_format.ArchiveWriter(file, samples)
             for written, record in enumerate(chain(samples, records), start=1):
                 writer.write(record)
@@ -159,7 +160,7 @@ def _read_archives(strict: bool, max_record_bytes: int, batches: Batches) -> Bat
 
 
 def _rows(path: str, strict: bool, max_record_bytes: int) -> Iterator[dict]:
-    with io.BufferedReader(files.open_file(path), PORTION_BYTES) as file:
+    with io.BufferedReader(task_files.open_file(path), PORTION_BYTES) as file:
         for offset, found in warc_format.read_archive(file, max_record_bytes):
             place = {"archive": path, "offset": offset}
             if not isinstance(found, WarcError):

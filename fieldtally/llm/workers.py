@@ -1,29 +1,25 @@
 """Running vectorised Python on the executors, in portions of bounded size."""
 
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.ragged import offsets_of, run_bounds
+from fieldtally.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are some tens of times the size of their text, so it is taken this much at a time.
 PORTION_BYTES = 2**21
 
-_PACKAGE = Path(__file__).parents[1]
-
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn the Arrow batches of each partition into other batches."""
-    _ship_package()
+    ship_package()
     return df.mapInArrow(function, schema)
 
 
@@ -33,7 +29,7 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], kind: str)
     def by_portions(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in _portions(texts)])
 
-    _ship_package()
+    ship_package()
     return F.arrow_udf(by_portions, kind)(text)
 
 
@@ -58,15 +54,3 @@ def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
 def _portions(texts: pa.Array) -> list[slice]:
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     return [slice(*bounds) for bounds in pairwise(run_bounds(starts // PORTION_BYTES).tolist())]
-
-
-def _ship_package() -> None:
-    """Have Spark hand this package to all executors, including any that start later."""
-    archive = Path(SparkFiles.getRootDirectory(), "packages", f"{_PACKAGE.name}.zip")
-    if archive.exists() or not _PACKAGE.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
-        for source in _PACKAGE.rglob("*.py"):
-            sources.write(source, source.relative_to(_PACKAGE.parent))
-    SparkContext.getOrCreate().addPyFile(str(archive))
