@@ -130,3 +130,5 @@ def _fill_windows(tokens: Ragged, names: np.ndarray, packing: Packing) -> Iterat
         scores[unused & (names == names[row])] = -1
         scores[row] = -np.inf
         row, start = int(scores.argmax()), 0
+        if room == packing.window:
+            scores = None
