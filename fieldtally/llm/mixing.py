@@ -43,8 +43,9 @@ class Mix:
 
     A document's size is its number of words. No target exceeds ``max_repeats`` times its source's
     size; the excess is shared among the other sources, again by weight. Because a few long
-    documents can throw a small source far off its target, each source tries ``draws`` hash seeds
-    and uses the one that comes nearest. The result depends on nothing but the rows and ``seed``.
+    documents can throw a small source far off its target, each half of a source tries ``draws``
+    hash seeds, and the two that together come nearest are used; with one draw, chance alone
+    decides. The result depends on nothing but the rows and ``seed``.
 
     A null text has size 0, and a null source is a source like any other. A source of size 0 has
     rate 1. Repeated rows each count, and rows with the same id, null or not, draw alike.
@@ -65,11 +66,7 @@ class Mix:
         weighted = weighting(materialize(totals).withColumn("source", F.col("key.source")))
         rates = Lookup(_with_rates(materialize(weighted), max_repeats), "key")
 
-        taken = [F.sum(F.col("size") * self._copies(F.lit(draw))) for draw in range(draws)]
-        misses = F.array(*(F.abs(total - F.first("target")) for total in taken))
-        nearest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("draw")
-        chosen = rates.attach(self._sizes, "doc_id").groupBy("key").agg(nearest)
-        self._plan = Lookup(rates.rows.join(chosen, "key"), "key")
+        self._plan = Lookup(rates.rows.join(self._nearest_draws(rates, draws), "key"), "key")
 
     def sources(self) -> DataFrame:
         """Each ``source`` with its ``weight``, ``source_size``, ``target`` and ``rate``."""
@@ -77,16 +74,33 @@ class Mix:
 
     def counts(self) -> DataFrame:
         """Each row's ``doc_id``, ``size`` and number of ``copies``, with its source's figures."""
-        copies = self._copies(F.col("draw")).alias("copies")
+        copies = self._copies(F.col("draws")[_half()]).alias("copies")
         planned = self._plan.attach(self._sizes, "doc_id")
         return planned.select("doc_id", "size", copies, "source", "source_size", "target")
 
     def documents(self) -> DataFrame:
         """The mixed corpus: every row with all its columns, as often as it is taken."""
         planned = self._plan.attach(wrap(self._docs, **_keys()), "doc_id")
-        each = F.explode(F.array_repeat(F.lit(True), self._copies(F.col("draw"))))
+        each = F.explode(F.array_repeat(F.lit(True), self._copies(F.col("draws")[_half()])))
         return unwrap(planned.select("row", each))
 
+    def _nearest_draws(self, rates: Lookup, draws: int) -> DataFrame:
+        """Per source, the ``draws`` for its two halves that together come nearest to its target."""
+        taken = [F.sum(F.col("size") * self._copies(F.lit(draw))) for draw in range(draws)]
+        halves = rates.attach(self._sizes, "doc_id").groupBy("key", "target", _half().alias("half"))
+        outcomes = (
+            halves.agg(F.array(*taken).alias("taken"))
+            .groupBy("key", "target")
+            .agg(*(F.max(F.when(F.col("half") == half, F.col("taken"))) for half in (0, 1)))
+            .toDF("key", "target", "one", "other")
+        )
+        nearest = """
+            array_min(flatten(transform(nvl(one, array(0L)), (a, i) ->
+                transform(nvl(other, array(0L)), (b, j) ->
+                    struct(abs(a + b - target) AS miss, array(i, j) AS draws))))).draws AS draws
+        """
+        return outcomes.selectExpr("key", nearest)
+
     def _copies(self, draw: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(self._seed), draw, "doc_id"), 11)
         extra = bits / float(2**53) < F.col("rate") - F.floor("rate")
@@ -99,6 +113,10 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "key": F.struct("source"), "size": size}
 
 
+def _half() -> Column:
+    return F.pmod(F.hash("doc_id"), F.lit(2))
+
+
 def _with_rates(sources: DataFrame, max_repeats: float) -> DataFrame:
     """Raise the size per unit of weight until the targets, each within its limit, take up all."""
     size, weight = F.col("source_size"), F.col("weight")
