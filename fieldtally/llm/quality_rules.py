@@ -8,7 +8,7 @@ The texts are read once and never shuffled. The fit needs only the number of doc
 pattern of votes, of which there are at most 3 to the power of the number of rules.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,10 +64,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     parts = docs.select("doc_id", whole_text().alias("text")).withColumns(
         {"words": words(text), "lines": F.filter(F.split(text, "\n"), _has_word)}
     )
-    # Each step has its own column, which later steps use several times. Otherwise Spark would
-    # compute it anew for every element of the array that refers to it.
-    parts = parts.withColumn("windows", _sorted_windows(tokens))
-    parts = parts.withColumn("repeats", _places_of_repeats(F.col("windows")))
+    parts = _with_repeats(parts)
     plain = r"^[\p{Pi}\p{Ps}\"'¿¡]?[\p{L}\p{N}][\p{L}\p{M}\p{N}\p{Pd}\p{Pe}\p{Pf}\"'.,:;/]*\p{P}?$"
     counts = {
         "n_words": F.size(tokens),
@@ -123,25 +120,40 @@ def _is_short_word(word: Column) -> Column:
     return (F.length(word) <= _SHORT_WORD) & word.rlike(r"^\p{L}+$")
 
 
-def _sorted_windows(tokens: Column) -> Column:
-    """Every window's text with its place, sorted so that equal windows are neighbours."""
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (_WINDOW - 1), F.lit(0)))
+def _with_repeats(parts: DataFrame) -> DataFrame:
+    """Add ``repeats``: the ascending places of the windows of ``words`` that occur again.
+
+    Sorting numbers, each half hash and half place, finds the few suspects. Sorting those by their
+    words makes the answer exact. Each step has its own column, which the next uses several times;
+    otherwise Spark would compute it anew for every element of the array that refers to it.
+    """
+    tokens = F.col("words")
 
-    def window(first: Column, place: Column) -> Column:
-        others = (tokens[place + step] for step in range(1, _WINDOW))
-        return F.struct(F.concat_ws(" ", first, *others).alias("text"), place.alias("place"))
+    def window(place: Column) -> list[Column]:
+        return [F.get(tokens, place + step) for step in range(_WINDOW)]
 
-    return F.sort_array(F.transform(firsts, window))
+    def hashed(_: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(place)), 32) + place
 
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("text"), place.alias("place"))
+
+    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (_WINDOW - 1), F.lit(0)))
+    suspects = _like_a_neighbour(F.col("numbers"), lambda number: F.shiftright(number, 32))
+    repeats = _like_a_neighbour(F.col("windows"), lambda suspect: suspect["text"])
+    return (
+        parts.withColumn("numbers", F.sort_array(F.transform(firsts, hashed)))
+        .withColumn("windows", F.sort_array(F.transform(suspects, spelled)))
+        .withColumn("repeats", F.sort_array(repeats["place"]))
+    )
 
-def _places_of_repeats(windows: Column) -> Column:
-    """The ascending places of the windows that equal a neighbour."""
 
-    def repeated(window: Column, at: Column) -> Column:
-        before, after = (F.get(windows, at + step)["text"] for step in (-1, 1))
-        return (window["text"] == before) | (window["text"] == after)
+def _like_a_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+    def alike(item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(items, at - 1))) | (key(item) == key(F.get(items, at + 1)))
 
-    return F.sort_array(F.filter(windows, repeated)["place"])
+    return F.filter(items, alike)
 
 
 def _words_covered(places: Column) -> Column:
