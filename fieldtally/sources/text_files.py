@@ -1,5 +1,9 @@
 """Text files at a location: a file, a folder or a glob, on a path or in an object store.
 
+A folder is read with all its subfolders, whatever they are called. Only what the tools around Spark
+keep for themselves is left out: entries whose names start with ``_`` or ``.``, like ``_SUCCESS``.
+Spark cannot read such a file even if it is named directly, so that is an error.
+
 CRLF, a lone LF and a lone CR each end a line. Large files are read in parallel splits.
 """
 
@@ -21,7 +25,7 @@ def hadoop_location(location: str) -> str:
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """One row per line, as ``line``, in no particular order."""
-    return spark.read.text(hadoop_location(location)).toDF("line")
+    return _scan(spark, location).toDF("line")
 
 
 def read_delimited(spark: SparkSession, location: str, sep: str = ",") -> DataFrame:
@@ -31,7 +35,7 @@ def read_delimited(spark: SparkSession, location: str, sep: str = ",") -> DataFr
 
 def read_first_line(spark: SparkSession, location: str) -> str:
     """The first line of the first file, by name, that has one. No other data is read."""
-    text = spark.read.text(hadoop_location(location))
+    text = _scan(spark, location)
     for path in _paths(text):
         opening = text.where(
             (F.col("_metadata.file_path") == path) & (F.col("_metadata.file_block_start") == 0)
@@ -52,7 +56,7 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 
     ``file_id`` is a hash of the path, so a file has the same id whenever and however it is read.
     """
-    paths = _paths(spark.read.text(hadoop_location(location)))
+    paths = _paths(_scan(spark, location))
     files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     return files.select(_file_id("path"), "path")
 
@@ -65,7 +69,7 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     # The checkpoint pins the split boundaries and row ids that both passes below rely on.
     rows = materialize(
-        spark.read.text(hadoop_location(location)).select(
+        _scan(spark, location).select(
             F.struct(_file_id("_metadata.file_path"), "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
@@ -83,10 +87,18 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per small file, as ``file_id`` and ``body``."""
-    files = spark.read.text(hadoop_location(location), wholetext=True)
+    files = _scan(spark, location, whole=True)
     return files.select(_file_id("_metadata.file_path"), F.col("value").alias("body"))
 
 
+def _scan(spark: SparkSession, location: str, whole: bool = False) -> DataFrame:
+    text = spark.read.text(hadoop_location(location), wholetext=whole, recursiveFileLookup=True)
+    name = location.rstrip("/").rpartition("/")[2]
+    if (name.startswith(("_", ".")) or name.endswith("._COPYING_")) and not text.inputFiles():
+        raise ValueError(f"{location} cannot be read, because Spark hides files of such a name")
+    return text
+
+
 def _file_id(path: str) -> Column:
     return F.xxhash64(path).alias("file_id")
 
