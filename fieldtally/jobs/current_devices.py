@@ -7,6 +7,7 @@ from fieldtally.functions.aggregates import plus, stamped
 from fieldtally.functions.missing import is_filled, known_handle
 from fieldtally.operators.device_owners import sighting_time
 from fieldtally.sinks.keyed_table import KeyedTable
+from fieldtally.sinks.ledger import Ledger
 from fieldtally.sources.tables import SCHEMAS
 
 _LATEST_FIELDS = ("handle", "device_type", "device_os", "country")
@@ -17,6 +18,17 @@ _SCHEMA = (
 )
 
 
+def sightings_ledger(spark: SparkSession, path: str) -> Ledger:
+    """Each sighting once, under the day it first arrived, and whether it is ``quarantined``."""
+    schema = f"{SCHEMAS['device_records']}, quarantined BOOLEAN"
+    return Ledger(spark, path, schema, "record_id", "received_at", partition_by="quarantined")
+
+
+def quarantined_sightings(ledger: Ledger) -> DataFrame:
+    """The sightings in a ledger's quarantine folders."""
+    return ledger.read().where("quarantined").select(*ledger.columns).drop("quarantined")
+
+
 class CurrentDevices:
     """The device table in ``STORE/current_devices``, and the ledger of sightings behind it.
 
@@ -26,19 +38,13 @@ class CurrentDevices:
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.devices = KeyedTable(spark, f"{store}/current_devices", _SCHEMA, "device_id")
-        self.ledger = KeyedTable(
-            spark,
-            f"{store}/sightings",
-            f"{SCHEMAS['device_records']}, quarantined BOOLEAN",
-            "record_id",
-            partition_by="quarantined",
-        )
+        path = f"{store}/current_devices"
+        self.devices = KeyedTable(spark, path, _SCHEMA, "device_id", bucketed=True)
+        self.ledger = sightings_ledger(spark, f"{store}/sightings")
 
     def apply(self, records: DataFrame) -> None:
         """Upsert a batch of sightings, which may be late or repeated."""
-        unidentified = ~is_filled(F.col("device_id"))
-        self.ledger.insert_new(records.withColumn("quarantined", unidentified))
+        self.ledger.add(records.withColumn("quarantined", ~is_filled(F.col("device_id"))))
 
         pending = self.ledger.written_since(self.devices.last_batch()).where("NOT quarantined")
         combine = dict.fromkeys([*_LATEST_FIELDS, "last_seen"], F.greatest)
@@ -51,7 +57,7 @@ class CurrentDevices:
 
     def quarantine(self) -> DataFrame:
         """The records without a device id, once each."""
-        return self.ledger.read().where("quarantined").drop("quarantined")
+        return quarantined_sightings(self.ledger)
 
 
 def _summarize(records: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ class ProfileStore:
 
     def __init__(self, spark: SparkSession, store: str):
         profile = "position INT, column_name STRING, n_distinct BIGINT, total_records BIGINT"
-        self.table = KeyedTable(spark, f"{store}/profiles", f"{_VERSION}, {profile}", "file_name")
+        schema = f"{_VERSION}, {profile}"
+        self.table = KeyedTable(spark, f"{store}/profiles", schema, "file_name", bucketed=True)
 
     def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Profile the uploads that become current, in place of all rows of their predecessors."""
@@ -53,12 +54,10 @@ class WordTotals:
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.files = KeyedTable(
-            spark, f"{store}/counted_files", f"{_VERSION}, replaced_file_id BIGINT", "file_name"
-        )
-        self.totals = KeyedTable(
-            spark, f"{store}/word_totals", "word STRING, n BIGINT, n_files BIGINT", "word"
-        )
+        files = f"{_VERSION}, replaced_file_id BIGINT"
+        totals = "word STRING, n BIGINT, n_files BIGINT"
+        self.files = KeyedTable(spark, f"{store}/counted_files", files, "file_name", bucketed=True)
+        self.totals = KeyedTable(spark, f"{store}/word_totals", totals, "word", bucketed=True)
 
     def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Add the words of uploads that become current, and take back those they replace.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import stamped
-from fieldtally.operators.status import STATUS_FIELDS
+from fieldtally.operators.status import STATUS_FIELDS, lookup
 from fieldtally.sinks.keyed_table import KeyedTable
 
 _SCHEMA = """
@@ -19,7 +19,7 @@ _SCHEMA = """
 
 
 def fold_patches(patches: DataFrame) -> DataFrame:
-    """Fold a batch or a stream of patches into one row per task, in the table's stored form."""
+    """Fold patches into one row per task, in the table's stored form."""
     newest = (F.max(stamped(F.col(name), F.col("seq"))).alias(name) for name in STATUS_FIELDS)
     return patches.groupBy("task_id").agg(F.max("seq").alias("last_seq"), *newest)
 
@@ -32,7 +32,7 @@ class StatusTable:
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.table = KeyedTable(spark, f"{store}/status", _SCHEMA, "task_id")
+        self.table = KeyedTable(spark, f"{store}/status", _SCHEMA, "task_id", bucketed=True)
 
     def apply(self, patches: DataFrame) -> None:
         """Upsert a batch of patches: insert new tasks, and patch the known ones."""
@@ -48,6 +48,10 @@ class StatusTable:
         """The current records, with the greatest ``seq`` applied as ``last_seq``."""
         return _unstamped(self.table.read())
 
+    def read_for(self, tasks: DataFrame) -> DataFrame:
+        """The records of some tasks, for which only their buckets are read."""
+        return lookup(_unstamped(self.table.read_for(tasks)), "task_id", tasks)
+
     def written_since(self, version: int) -> DataFrame:
         """The records stored after a version of the table, without reading the others."""
         return _unstamped(self.table.written_since(version))

@@ -12,21 +12,39 @@ A folder takes one writer at a time and any number of readers.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from fieldtally.sinks.folders import create_marker, list_names
+from fieldtally.sinks.folders import create_marker, find, list_names
 
 COMMIT = "commit"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One published write. A full commit stands for everything that came before it."""
+    """One published write. A full commit stands for everything that came before it.
+
+    Its ``scope`` says, without opening it, which part of the contents it holds. A full commit of
+    scope ``(i, n)`` stands only for the i-th of n shares.
+    """
 
     number: int
     path: str
     full: bool
     batch: int | None
+    scope: tuple[int, ...] = ()
+
+    @property
+    def share(self) -> int:
+        return self.scope[0] if self.scope else 0
+
+
+def newest_commits(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The newest commit's path in each of the folders that match a pattern, from one listing."""
+    newest: dict[str, int] = {}
+    for marker in find(spark, parent, f"{pattern}/_published/*"):
+        folder, _, name = marker.rpartition("/_published/")
+        newest[folder] = max(newest.get(folder, 0), int(name.partition(".")[0]))
+    return [f"{folder}/{COMMIT}={number}" for folder, number in newest.items()]
 
 
 class CommitFolder:
@@ -36,7 +54,9 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def publish(self, writer: DataFrameWriter, full: bool, batch: int | None = None) -> str:
+    def publish(
+        self, writer: DataFrameWriter, full: bool, batch: int | None = None, scope: tuple = ()
+    ) -> str:
         """Run a write, then make it visible. ``batch`` records which input it stands for."""
         taken = [
             int(name.removeprefix(f"{COMMIT}="))
@@ -46,6 +66,7 @@ class CommitFolder:
         number = max(taken, default=0) + 1
         writer.mode("errorifexists").save(self._folder(number))
         marker = f"{number}.{'full' if full else 'delta'}" + ("" if batch is None else f".{batch}")
+        marker += "".join(f"_{bound:d}" for bound in scope)
         create_marker(self.spark, f"{self.path}/_published/{marker}")
         return self._folder(number)
 
@@ -53,16 +74,37 @@ class CommitFolder:
         """Every published commit, oldest first."""
         commits = []
         for marker in list_names(self.spark, f"{self.path}/_published"):
-            number, kind, *rest = marker.split(".")
-            batch = int(rest[0]) if rest else None
-            commits.append(Commit(int(number), self._folder(number), kind == "full", batch))
+            name, *bounds = marker.split("_")
+            number, kind, *rest = name.split(".")
+            batch, scope = int(rest[0]) if rest else None, tuple(map(int, bounds))
+            commits.append(Commit(int(number), self._folder(number), kind == "full", batch, scope))
         return sorted(commits, key=lambda commit: commit.number)
 
     def live(self) -> list[Commit]:
-        """The commits that make up the current contents: the last full one and all after it."""
-        commits = self.history()
-        start = max((index for index, commit in enumerate(commits) if commit.full), default=0)
-        return commits[start:]
+        """The commits that make up the current contents: back to a full one for every share."""
+        live, shares = [], set()
+        for commit in reversed(self.history()):
+            live.append(commit)
+            if commit.full:
+                shares.add(commit.share)
+                if not commit.scope or len(shares) == commit.scope[1]:
+                    break
+        return live[::-1]
+
+    def version(self) -> int:
+        """The number of the newest commit, or 0."""
+        return max((commit.number for commit in self.history()), default=0)
+
+    def last_batch(self) -> int | None:
+        """The greatest batch id that a commit stands for."""
+        return max((c.batch for c in self.history() if c.batch is not None), default=None)
+
+    def scan(self, commits: list[Commit], schema: str, file_format: str = "parquet") -> DataFrame:
+        """The rows of some commits, each with the number of its ``commit``."""
+        reader = self.spark.read.format(file_format).schema(f"{schema}, {COMMIT} BIGINT")
+        if not commits:
+            return reader.load([]).limit(0)
+        return reader.option("basePath", self.path).load([commit.path for commit in commits])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open, for a retention policy to expire."""

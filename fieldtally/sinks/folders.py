@@ -1,5 +1,7 @@
 """The few file operations the sinks need, on any file system Hadoop can reach."""
 
+import re
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,10 +11,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-    # Fetched as one text, because every call into the JVM takes a trip over a socket.
-    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+    return sorted(entry.rpartition("/")[2] for entry in _paths(spark, file_system.listStatus(path)))
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below a folder that match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal}/{pattern}")
+    return _paths(spark, file_system.globStatus(path))
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -39,6 +45,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # Fetched as one text, because every call into the JVM takes a trip over a socket.
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [entry for entry in listing.split("\0") if entry]
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,21 +1,25 @@
 """A stored table whose rows are replaced, merged and deleted by key."""
 
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from fieldtally.scaling.joins import Lookup
-from fieldtally.scaling.limits import BROADCAST_BYTES
+from fieldtally.scaling.limits import BROADCAST_BYTES, FILTER_IDS, TABLE_BUCKETS
 from fieldtally.session import default_settings
 from fieldtally.sinks.commits import COMMIT, Commit, CommitFolder
-from fieldtally.sinks.folders import size_bytes
+from fieldtally.sinks.folders import create_marker, list_names, size_bytes
 from fieldtally.sinks.scratch import materialize
 
 Combine = Callable[[Column, Column], Column]
 
 _DELETED = "_deleted"
+_BUCKET = "key_bucket"
+# The buckets are compacted in this many shares, at most one with each write.
+_COMPACTION_SHARES = 8
 # With a file open for each subfolder, a task need not sort its rows by the partition column.
 _WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
@@ -30,6 +34,8 @@ class KeyedTable:
     Args:
         schema: The declared columns, in DDL form.
         key: The column by which rows are replaced. It is never null.
+        bucketed: For tables that are looked up or merged by key. Rows are stored in a subfolder
+            for each hash bucket and sorted by key, so that a batch reads only its own buckets.
         row_id: For tables with any number of rows per key, a column that tells them apart, by
             which reads spread a large key over tasks.
         partition_by: A column of few values that each get their own subfolder, so that one
@@ -45,6 +51,7 @@ class KeyedTable:
         schema: str,
         key: str,
         *,
+        bucketed: bool = False,
         row_id: str | None = None,
         partition_by: str | None = None,
         file_format: str = "parquet",
@@ -54,11 +61,12 @@ class KeyedTable:
         self.folder = CommitFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = key
+        self._bucketed = bucketed
         self._row_id = row_id
         self._partition_by = [partition_by] if partition_by else []
         self._format = file_format
         self._compact_after = compact_after
-        self._stored_schema = f"{schema}, {_DELETED} BOOLEAN, {COMMIT} BIGINT"
+        self._stored_schema = f"{schema}, {_DELETED} BOOLEAN, {_BUCKET} INT"
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -67,28 +75,38 @@ class KeyedTable:
     def read_for(self, batch: DataFrame) -> DataFrame:
         """Current rows to join a batch with: at least those of the batch's keys.
 
-        When a small batch meets a large table, the table is filtered as it is scanned, and so is
-        never shuffled.
+        Only the batch's buckets are opened. A few keys are also pushed into the scan, which then
+        skips most of each sorted file. More are matched during the scan, if they can be broadcast.
         """
-        if self._is_large():
-            keys = Lookup(batch.select(self.key).distinct(), self.key)
-            if keys.is_small:
-                return self._current(lambda rows: keys.attach(rows, COMMIT, "left_semi"))
-        return self.read()
+        if not self.folder.history():
+            return self.read()
+        keys = batch.select(self.key, self._bucket().alias(_BUCKET)).distinct()
+        limit = FILTER_IDS.get(self.spark)
+        can_be_pushed = isinstance(self.schema[self.key].dataType, StringType | IntegralType)
+        if can_be_pushed and len(few := keys.take(limit + 1)) <= limit:
+            wanted = self._in_buckets({row[1] for row in few})
+            wanted &= F.col(self.key).isin([row[0] for row in few])
+            return self._current(lambda rows: rows.where(wanted))
+
+        many = Lookup(keys.select(self.key), self.key)
+        buckets = many.rows.select(self._bucket()).distinct().collect()
+        wanted = self._in_buckets({bucket for (bucket,) in buckets})
+        if many.is_small:
+            return self._current(lambda rows: many.attach(rows.where(wanted), how="left_semi"))
+        return self._current(lambda rows: rows.where(wanted))
 
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, batch: int | None = None
-    ) -> None:
-        """Make ``rows`` the only rows of their keys. Further ``keys`` are left with no rows."""
+    ) -> str:
+        """Make ``rows`` the only rows of their keys, and return the folder that holds them.
+
+        Further ``keys`` are left with no rows.
+        """
         changes = self._conform(rows)
         if keys is not None and self.folder.history():
             cleared = keys.select(self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self._commit(changes, batch)
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows, without copies, of the keys that the table lacks. Other keys stay as is."""
-        self.replace(rows.distinct().join(self.read_for(rows), self.key, "left_anti"))
+        return self._commit(changes, batch)
 
     def merge(
         self,
@@ -104,30 +122,65 @@ class KeyedTable:
         """
         if self._is_large():
             changes = materialize(changes)
-        stored = self.read_for(changes).select(self.key, F.struct(*combine).alias("_stored"))
+            stored = self.read_for(changes)
+        else:
+            stored = self.read()
+        stored = stored.select(self.key, F.struct(*combine).alias("_stored"))
         merged = changes.join(stored, self.key, "left").withColumns(
             {name: rule(F.col("_stored")[name], F.col(name)) for name, rule in combine.items()}
         )
         self._commit(self._conform(merged, delete_when), batch)
 
     def compact(self) -> None:
-        """Fold all commits into one, so that a read is a plain scan again."""
-        self._publish(self._conform(self.read()), True, self.last_batch())
+        """Fold all commits together, so that a read is a plain scan again."""
+        for share in range(self._shares):
+            self._compact(share)
 
     def last_batch(self) -> int | None:
         """The newest batch id written. It is stored with the rows, so the two always agree."""
-        batches = [commit.batch for commit in self.folder.history() if commit.batch is not None]
-        return max(batches, default=None)
+        return self.folder.last_batch()
 
     def version(self) -> int:
         """A number that rises with every commit."""
-        return max((commit.number for commit in self.folder.history()), default=0)
+        return self.folder.version()
 
     def written_since(self, version: int | None) -> DataFrame:
         """The rows written after a version, for keeping a second table in step with this one."""
         commits = [c for c in self.folder.history() if c.number > (version or 0) and not c.full]
         return self._visible(self._scan(commits))
 
+    @cached_property
+    def _buckets(self) -> int:
+        """The number of buckets that the table was first written with, or 0 for none."""
+        if not self._bucketed:
+            return 0
+        if recorded := list_names(self.spark, f"{self.folder.path}/_buckets"):
+            return int(recorded[0])
+        if self.folder.history():
+            return 0
+        buckets = TABLE_BUCKETS.get(self.spark) or self.spark.sparkContext.defaultParallelism
+        create_marker(self.spark, f"{self.folder.path}/_buckets/{buckets}")
+        return buckets
+
+    @property
+    def _shares(self) -> int:
+        return min(self._buckets, _COMPACTION_SHARES) or 1
+
+    def _bucket(self) -> Column:
+        key = F.col(self.key).cast(self.schema[self.key].dataType)
+        return F.pmod(F.hash(key), F.lit(self._buckets or 1))
+
+    def _in_buckets(self, buckets: set[int]) -> Column:
+        return F.col(_BUCKET).isin(sorted(buckets)) if self._buckets else F.lit(True)
+
+    def _share(self) -> Column:
+        return F.col(_BUCKET) % self._shares if self._buckets else F.lit(0)
+
+    def _bases(self, live: list[Commit]) -> list[int]:
+        """For each share of the buckets, the number of the oldest commit that it still needs."""
+        folded = {commit.share: commit.number for commit in live if commit.full}
+        return [folded.get(share, live[0].number) for share in range(self._shares)]
+
     def _is_large(self) -> bool:
         stored_bytes = sum(size_bytes(self.spark, commit.path) for commit in self.folder.live())
         return stored_bytes > max(0, BROADCAST_BYTES.get(self.spark))
@@ -136,7 +189,10 @@ class KeyedTable:
         commits = self.folder.live()
         rows = narrow(self._scan(commits))
         if len(commits) > 1:
-            later = narrow(self._scan(commits[1:]))
+            base = F.lit(self._bases(commits))[self._share()]
+            rows = rows.where(F.col(COMMIT) >= base)
+        if not all(commit.full for commit in commits[1:]):
+            later = rows.where(F.col(COMMIT) > base)
             newest = later.groupBy(self.key).agg(F.max(COMMIT).alias("_newest"))
             if self._row_id:
                 rows = Lookup(newest, self.key).attach(rows, self._row_id, "left")
@@ -145,15 +201,27 @@ class KeyedTable:
             rows = rows.where(F.col("_newest").isNull() | (F.col(COMMIT) == F.col("_newest")))
         return self._visible(rows)
 
-    def _commit(self, changes: DataFrame, batch: int | None) -> None:
-        if self._compact_after and len(self.folder.live()) >= self._compact_after:
-            self.compact()
-        self._publish(changes, False, batch)
-
-    def _publish(self, rows: DataFrame, full: bool, batch: int | None) -> None:
-        writer = rows.write.format(self._format).option("compression", "snappy")
+    def _commit(self, changes: DataFrame, batch: int | None) -> str:
+        if self._compact_after and len(live := self.folder.live()) >= self._compact_after:
+            oldest = min(bases := self._bases(live))
+            if sum(not c.full and c.number > oldest for c in live) + 1 >= self._compact_after:
+                self._compact(bases.index(oldest))
+        return self._publish(changes, False, batch)
+
+    def _compact(self, share: int) -> None:
+        rows = self._current(lambda rows: rows.where(self._share() == share))
+        self._publish(self._conform(rows), True, self.last_batch(), (share, self._shares))
+
+    def _publish(self, rows: DataFrame, full: bool, batch: int | None, scope: tuple = ()) -> str:
+        subfolders = self._partition_by
+        if self._buckets:
+            # Spark partitions by the same hash, so each task writes one bucket.
+            subfolders = [*subfolders, _BUCKET]
+            rows = rows.repartition(self._buckets, self.key).withColumn(_BUCKET, self._bucket())
+            rows = rows.sortWithinPartitions(*subfolders, self.key)
+        writer = rows.write.format(self._format).partitionBy(*subfolders)
         with default_settings(self.spark, _WRITE_WITHOUT_SORTING):
-            self.folder.publish(writer.partitionBy(*self._partition_by), full, batch)
+            return self.folder.publish(writer, full, batch, scope)
 
     def _conform(self, rows: DataFrame, delete_when: Column | None = None) -> DataFrame:
         deleted = F.when(F.lit(False) if delete_when is None else delete_when, True)
@@ -164,7 +232,4 @@ class KeyedTable:
         return rows.where(F.col(_DELETED).isNull()).select(*self.schema.names)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.format(self._format).schema(self._stored_schema)
-        if not commits:
-            return reader.load([]).limit(0)
-        return reader.option("basePath", self.folder.path).load([c.path for c in commits])
+        return self.folder.scan(commits, self._stored_schema, self._format)

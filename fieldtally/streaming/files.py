@@ -48,7 +48,8 @@ class ColumnProfileStream(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, store: str):
         super().__init__(spark, inbox, store)
-        self.table = KeyedTable(spark, f"{store}/{self.name}", self._SCHEMA, "column")
+        path = f"{store}/{self.name}"
+        self.table = KeyedTable(spark, path, self._SCHEMA, "column", bucketed=True)
 
     def read(self) -> DataFrame:
         in_file = Window.partitionBy("column.file_id")
