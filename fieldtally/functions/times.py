@@ -24,9 +24,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def hour_start(time: Column) -> Column:
     """The first instant of the clock hour."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
-
-
-def as_instant(time: Column) -> Column:
-    """The zoned timestamp of a UTC time, as watermarks require."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(micros_between(epoch, time))

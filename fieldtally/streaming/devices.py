@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fieldtally.functions.aggregates import plus
 from fieldtally.functions.missing import is_missing
-from fieldtally.functions.times import as_instant, hour_start
+from fieldtally.functions.times import hour_start
+from fieldtally.jobs.current_devices import quarantined_sightings, sightings_ledger
 from fieldtally.operators.device_report import DISTINCT_FIGURES, REPORT_FIGURES, REPORT_SCHEMA
 from fieldtally.sinks.keyed_table import KeyedTable
-from fieldtally.sources.tables import SCHEMAS, read_inbox
+from fieldtally.sources.tables import read_inbox
 from fieldtally.streaming.base import StreamJob, arrivals, update_once
 
 
@@ -57,9 +58,9 @@ class MissingRateStream(StreamJob):
     """Keeps the share of ``device_records`` without a handle, per hour of sighting.
 
     A record whose ``seen_at`` is absent, or further than ``max_clock_gap`` from its arrival, goes
-    to the quarantine. The feed must come in ``received_at`` order, give or take ``max_disorder``.
-    Older record ids are then forgotten: a copy keeps the ``received_at`` of the first delivery,
-    so anything behind that watermark has been counted already.
+    to the quarantine. Copies are recognised in a ledger by the day they first arrived, not behind
+    a watermark, so every record is counted or quarantined however late it is delivered. The
+    figures take in what the ledger gained since their own last write, which makes a retry harmless.
     """
 
     name = "live_missing_rates"
@@ -70,49 +71,36 @@ class MissingRateStream(StreamJob):
         inbox: str,
         store: str,
         max_clock_gap: timedelta = timedelta(hours=24),
-        max_disorder: timedelta = timedelta(hours=24),
     ):
         super().__init__(spark, inbox, store)
         self.max_clock_gap = max_clock_gap
-        self.max_disorder = max_disorder
         schema = "hour_start TIMESTAMP_NTZ, total_records BIGINT, n_missing BIGINT"
         self.table = KeyedTable(spark, f"{store}/{self.name}", schema, "hour_start")
-        self.quarantine = KeyedTable(
-            spark, f"{store}/untimely_sightings", SCHEMAS["device_records"], "record_id"
-        )
+        self.ledger = sightings_ledger(spark, f"{store}/rated_sightings")
 
     def read(self) -> DataFrame:
         share = 100 * F.col("n_missing") / F.col("total_records")
         return self.table.read().withColumn("pct_missing", share)
 
+    def quarantine(self) -> DataFrame:
+        """The untimely records, once each."""
+        return quarantined_sightings(self.ledger)
+
     def _writer(self) -> DataStreamWriter:
         seen_at, received_at = F.col("seen_at"), F.col("received_at")
         timely = seen_at.isNotNull() & (F.abs(seen_at - received_at) <= self.max_clock_gap)
-        # Only records on their way to the quarantine carry all their columns through the state.
-        records = (
-            read_inbox(self.spark, self.inbox, "device_records")
-            .select(
-                "record_id",
-                as_instant(received_at).alias("received"),
-                hour_start(seen_at).alias("hour_start"),
-                is_missing(F.col("handle")).alias("is_missing"),
-                F.when(~timely, F.struct("*")).alias("untimely"),
-            )
-            .withWatermark("received", f"{self.max_disorder.total_seconds()} seconds")
-        )
-        fresh = arrivals(records, records.columns).where("is_new")
-        return update_once(fresh, self.table, self._store)
+        records = read_inbox(self.spark, self.inbox, "device_records")
+        records = records.withColumn("quarantined", ~timely)
+        return records.writeStream.foreachBatch(lambda batch, _: self._store(batch))
 
-    def _store(self, records: DataFrame, batch: int) -> None:
-        timely = F.col("untimely").isNull()
+    def _store(self, records: DataFrame) -> None:
+        self.ledger.add(records)
+        n_missing = F.count_if(is_missing(F.col("handle"))).alias("n_missing")
         gains = (
-            records.where(timely)
-            .groupBy("hour_start")
-            .agg(F.count("*").alias("total_records"), F.count_if("is_missing").alias("n_missing"))
+            self.ledger.written_since(self.table.last_batch())
+            .where("NOT quarantined")
+            .groupBy(hour_start(F.col("seen_at")).alias("hour_start"))
+            .agg(F.count("*").alias("total_records"), n_missing)
         )
-        records.persist()
-        try:
-            self.quarantine.replace(records.where(~timely).select("untimely.*"))
-            self.table.merge(gains, {"total_records": plus, "n_missing": plus}, batch=batch)
-        finally:
-            records.unpersist()
+        combine = {"total_records": plus, "n_missing": plus}
+        self.table.merge(gains, combine, batch=self.ledger.version())

@@ -1,22 +1,26 @@
 """Task status and turnaround, kept current as requests and patches arrive."""
 
-from datetime import timedelta
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldtally.functions.times import as_instant
-from fieldtally.jobs.status_table import StatusTable, fold_patches
+from fieldtally.functions.times import micros_between
+from fieldtally.jobs.status_table import StatusTable
 from fieldtally.operators.status import FINISHED, is_completion
+from fieldtally.sinks.commits import COMMIT, CommitFolder
+from fieldtally.sinks.ledger import Ledger
 from fieldtally.sources.tables import read_inbox
-from fieldtally.streaming.base import StreamJob, update_once
+from fieldtally.streaming.base import StreamJob
 
 
 class StatusStream(StreamJob):
-    """Folds ``status_updates`` into the status table. Each batch upserts the records it changed.
+    """Merges each batch of ``status_updates`` into the status table, beside its other writers.
 
-    There is no watermark: a patch applies however late it is, so the state holds a row per task.
+    The table itself knows which patch set each field. So the stream keeps no state, a patch
+    applies however late it is, and a retried batch changes nothing.
     """
 
     name = "live_status"
@@ -29,75 +33,66 @@ class StatusStream(StreamJob):
         return self.statuses.read()
 
     def _writer(self) -> DataStreamWriter:
-        records = fold_patches(read_inbox(self.spark, self.inbox, "status_updates"))
-        return update_once(records, self.statuses.table, self._store)
-
-    def _store(self, records: DataFrame, batch: int) -> None:
-        self.statuses.table.replace(records, batch=batch)
+        patches = read_inbox(self.spark, self.inbox, "status_updates")
+        return patches.writeStream.foreachBatch(lambda batch, _: self.statuses.apply(batch))
 
 
 class TurnaroundStream(StreamJob):
     """Matches ``task_requests`` with completions in ``status_updates`` up to a deadline later.
 
-    Each input must come in time order, give or take ``max_disorder``, but either may run ahead:
-    state is released only when the slower one has passed it. Spark's file sink appends every
-    match exactly once.
-
-    A task's completions are dealt into ``lanes``, each with a copy of the request, so that a task
-    which is rerun without end does not fill a single partition of the state.
+    Both wait in a ledger rather than behind a watermark, so either may come at any time. What the
+    ledger gained since the last matches were stored is joined with the days around it. A match is
+    thus appended exactly once: when the later of its two rows arrives.
     """
 
     name = "turnarounds"
-    _SCHEMA = "task_id STRING, seq BIGINT, job_type STRING, outcome STRING, elapsed_us BIGINT"
+    _EVENTS = "event STRUCT<task_id: STRING, seq: BIGINT>, detail STRING, time TIMESTAMP_NTZ"
+    _MATCHES = "task_id STRING, seq BIGINT, job_type STRING, outcome STRING, elapsed_us BIGINT"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        store: str,
-        deadline: timedelta = timedelta(hours=24),
-        max_disorder: timedelta = timedelta(hours=24),
-        lanes: int = 4,
+        self, spark: SparkSession, inbox: str, store: str, deadline: timedelta = timedelta(hours=24)
     ):
         super().__init__(spark, inbox, store)
         self.deadline = deadline
-        self.max_disorder = max_disorder
-        self.lanes = lanes
+        self.events = Ledger(spark, f"{store}/task_events", self._EVENTS, "event", "time")
+        self.matches = CommitFolder(spark, f"{store}/{self.name}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.store}/{self.name}")
+        return self.matches.scan(self.matches.history(), self._MATCHES).drop(COMMIT)
 
     def _writer(self) -> DataStreamWriter:
-        submitted, sent = F.col("submitted"), F.col("sent")
-        # In seconds, because adding days to a zoned timestamp follows daylight saving.
-        deadline = F.make_interval(secs=F.lit(self.deadline.total_seconds()))
-        matches = (
-            self._requests()
-            .join(self._completions(), ["task_id", "lane"])
-            .where((sent >= submitted) & (sent <= submitted + deadline))
-            .withColumn("elapsed_us", F.unix_micros(sent) - F.unix_micros(submitted))
-            .select("task_id", "seq", "job_type", "outcome", "elapsed_us")
-        )
-        return matches.writeStream.format("parquet").option("path", f"{self.store}/{self.name}")
-
-    def _requests(self) -> DataFrame:
-        requests = read_inbox(self.spark, self.inbox, "task_requests").select(
-            "task_id", "job_type", as_instant(F.col("submitted_at")).alias("submitted")
-        )
-        every_lane = F.explode(F.lit(list(range(self.lanes))))
-        return self._once_each(requests, "submitted").withColumn("lane", every_lane)
-
-    def _completions(self) -> DataFrame:
+        no_seq = F.lit(None).cast("bigint").alias("seq")
+        requests = read_inbox(self.spark, self.inbox, "task_requests")
+        requests = requests.select(F.struct("task_id", no_seq), "job_type", "submitted_at")
         outcome = F.when(F.col("progress") == FINISHED, "finished").otherwise("failed")
-        completions = (
-            read_inbox(self.spark, self.inbox, "status_updates")
-            .where(is_completion())
-            .withColumns({"outcome": outcome, "sent": as_instant(F.col("sent_at"))})
-            .select("task_id", "seq", "outcome", "sent")
+        completions = read_inbox(self.spark, self.inbox, "status_updates").where(is_completion())
+        completions = completions.select(F.struct("task_id", "seq"), outcome, "sent_at")
+        events = requests.union(completions).toDF(*self.events.columns)
+        return events.writeStream.foreachBatch(lambda batch, _: self._store(batch))
+
+    def _store(self, events: DataFrame) -> None:
+        self.events.add(events)
+        matched_up_to = self.matches.last_batch() or 0
+        new_days = self.events.days_of(self.events.written_since(matched_up_to))
+        if not new_days:
+            return
+        nearby = self.events.read(self._within_reach(new_days))
+        nearby = nearby.select("event.*", "detail", "time", F.col(COMMIT) > matched_up_to)
+        requests = nearby.where("seq IS NULL").drop("seq")
+        requests = requests.toDF("task_id", "job_type", "submitted_at", "new_request")
+        completions = nearby.where("seq IS NOT NULL")
+        completions = completions.toDF("task_id", "seq", "outcome", "sent_at", "new_completion")
+        elapsed = micros_between(F.col("submitted_at"), F.col("sent_at"))
+        # Both sides come straight from a scan, so adaptive execution can split a hot task.
+        matches = (
+            requests.join(completions, "task_id")
+            .where("new_request OR new_completion")
+            .where(elapsed.between(0, self.deadline // timedelta(microseconds=1)))
+            .select("task_id", "seq", "job_type", "outcome", elapsed.alias("elapsed_us"))
         )
-        lane = F.pmod(F.hash("seq"), self.lanes)
-        return self._once_each(completions, "sent").withColumn("lane", lane)
+        self.matches.publish(matches.write.format("parquet"), False, self.events.version())
 
-    def _once_each(self, stream: DataFrame, time: str) -> DataFrame:
-        delay = f"{self.max_disorder.total_seconds()} seconds"
-        return stream.withWatermark(time, delay).dropDuplicates()
+    def _within_reach(self, days: set[date]) -> set[date]:
+        reach = math.ceil(self.deadline / timedelta(days=1))
+        ordinals = {day.toordinal() + step for day in days for step in range(-reach, reach + 1)}
+        return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}

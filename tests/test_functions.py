@@ -25,7 +25,7 @@ from fieldtally.functions.delimited import (
 from fieldtally.functions.json_counts import counts_object, parse_counts
 from fieldtally.functions.missing import is_missing
 from fieldtally.functions.text import split_lines, text_tokens
-from fieldtally.functions.times import as_instant, hour_start, micros_between
+from fieldtally.functions.times import hour_start, micros_between
 from fieldtally.functions.typed_text import fitting_types, parse_as, preferred_type
 from tests.frames import frame
 
@@ -150,5 +150,5 @@ def test_times_in_a_daylight_saving_gap_stay_put(spark, at_scale):
     times = frame(spark, "t TIMESTAMP_NTZ", [(datetime(2024, 3, 10, 2, 30, 0, 7),)])
     t = F.col("t")
     hour = hour_start(t)
-    row = times.select(hour, micros_between(hour, t), F.unix_micros(as_instant(t)))
-    assert tuple(row.first()) == (datetime(2024, 3, 10, 2), 1_800_000_007, 1_710_037_800_000_007)
+    row = times.select(hour, micros_between(hour, t))
+    assert tuple(row.first()) == (datetime(2024, 3, 10, 2), 1_800_000_007)

@@ -1,5 +1,6 @@
 """Streams reach the batch answer despite disorder, repeats, restarts and retried batches."""
 
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldtally.cli import main
+from fieldtally.jobs.status_table import StatusTable
 from fieldtally.plans.columns import FILE_PROFILES_SQL
 from fieldtally.plans.devices import DISTINCT_RECORDS_REPORT_SQL
 from fieldtally.plans.handles import HOURLY_MISSING_RATE_SQL
@@ -19,7 +21,9 @@ from fieldtally.sources.tables import read_table
 from fieldtally.streaming.devices import DeviceReportStream, MissingRateStream
 from fieldtally.streaming.files import ColumnProfileStream, WordCountStream
 from fieldtally.streaming.tasks import StatusStream, TurnaroundStream
+from tests.awkward_tables import at
 from tests.compare import assert_matches_sql, assert_rows
+from tests.frames import frame
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -65,7 +69,7 @@ def test_missing_rates_skip_copies_and_quarantine_untimely_records(spark, awkwar
     stop_after_storing(stream, device_records=[early])
     output = stream.backfill(device_records=[late, records, records])
     assert_matches_sql(output, awkward_dir, HOURLY_MISSING_RATE_SQL)
-    assert_rows(stream.quarantine.read().select("record_id"), zip([3, 5, 7, 9, 11]))
+    assert_rows(stream.quarantine().select("record_id"), zip([3, 5, 7, 9, 11]))
 
 
 @pytest.mark.parametrize("ahead", ["task_requests", "status_updates"])
@@ -79,6 +83,53 @@ def test_either_side_of_the_turnaround_join_may_run_ahead(spark, sample_dir, sto
     assert_matches_sql(output, sample_dir, TASK_TURNAROUND_SQL)
 
 
+def test_no_sighting_is_too_late_or_too_old_to_be_counted(spark, store):
+    def seen(record_id, seen_at, received_at):
+        row = record_id, "-1", "d", None, None, None, seen_at, received_at
+        return frame(spark, "device_records", [row])
+
+    epoch, now, before = datetime(1970, 1, 1), datetime(2024, 3, 9), datetime(2024, 3, 5)
+    batches = [seen(1, epoch, epoch).union(seen(2, now, now)), seen(2, now, now)]
+    batches += [seen(3, before, before).union(seen(4, None, before)).union(seen(1, epoch, epoch))]
+    stream = MissingRateStream(spark, f"{store}/in", store)
+    expected = [(hour, 1, 1, 100.0) for hour in (epoch, now, before)]
+    assert_rows(stream.backfill(device_records=batches), expected)
+    assert_rows(stream.quarantine().select("record_id"), [(4,)])
+
+
+def test_a_match_is_stored_once_however_late_either_side_comes(spark, store):
+    days = {"late end": 0, "late request": 0, "prompt": 9}
+
+    def requests(*tasks):
+        return frame(spark, "task_requests", [(t, "profile", 1, at(days=days[t])) for t in tasks])
+
+    def ends(*tasks):
+        rows = [(t, 3, at(days=days[t] + 1), 100, None, None, None, None) for t in tasks]
+        return frame(spark, "status_updates", rows)
+
+    stream = TurnaroundStream(spark, f"{store}/in", store)
+    first_requests, first_ends = requests("late end", "prompt"), ends("late request", "prompt")
+    stop_after_storing(stream, task_requests=[first_requests], status_updates=[first_ends])
+    output = stream.backfill(
+        task_requests=[requests("prompt"), requests(*days)], status_updates=[ends(), ends(*days)]
+    )
+    assert_rows(output, [(task, 3, "profile", "finished", 86_400 * 10**6) for task in days])
+
+
+def test_streamed_and_batch_patches_merge_in_one_table(spark, store):
+    def patch(seq, *fields):
+        return frame(spark, "status_updates", [("t", seq, at(seq), *fields)])
+
+    statuses, stream = StatusTable(spark, store), StatusStream(spark, f"{store}/in", store)
+    statuses.apply(patch(1, 0, 100, "Pending", at(), None))
+    statuses.apply(patch(3, 100, None, "Finished", None, "{}"))
+    late = stream.backfill(status_updates=[patch(2, 1, None, "Started", None, "")])
+    assert_rows(late, [("t", 3, 100, 100, "Finished", at(), "{}")])
+    statuses.apply(patch(5, None, None, "Archived", None, None))
+    rerun = stream.backfill(status_updates=[patch(4, 1, None, "Started", None, None)])
+    assert_rows(rerun, [("t", 5, 1, 100, "Archived", at(), "{}")])
+
+
 def test_a_stream_runs_from_the_command_line_and_leaves_settings_alone(spark, awkward_dir, store):
     inbox = str(Path(store) / "in")
     read_table(spark, awkward_dir, "txt_lines").write.parquet(f"{inbox}/txt_lines")
