@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.text import split_lines
 from fieldtally.sinks.commits import CommitFolder
+from fieldtally.sinks.scratch import materialize
 
 _LINES_PER_FILE = 1_000_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def report_line(name: str, count: str) -> Column:
@@ -24,6 +25,23 @@ def write_report(report: DataFrame, folder: str) -> str:
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the current report, as ``report_line``."""
     current = [commit.path for commit in CommitFolder(spark, folder).live()]
-    # The line reader would drop a byte-order mark from the first name of each file.
-    files = spark.read.text(current, wholetext=True)
-    return files.select(F.explode(split_lines(F.col("value"))).alias("report_line"))
+    lines = spark.read.text(current)
+    clipped = materialize(_clipped_first_lines(lines))
+    if not clipped.isEmpty():
+        restored = clipped.select(F.concat(F.lit(_BYTE_ORDER_MARK), "value"))
+        lines = lines.exceptAll(clipped).union(restored)
+    return lines.toDF("report_line")
+
+
+def _clipped_first_lines(lines: DataFrame) -> DataFrame:
+    """The line reader drops a byte-order mark that begins a file, which its size gives away."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    files = (
+        lines.select("_metadata.file_path", "_metadata.file_size", place, "value")
+        .groupBy("file_path", "file_size")
+        .agg(
+            F.sum(F.octet_length("value") + 1).alias("read"),
+            F.min_by("value", "place").alias("value"),
+        )
+    )
+    return files.where("read < file_size").select("value")

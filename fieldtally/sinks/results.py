@@ -5,10 +5,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fieldtally.sinks.commits import COMMIT, CommitFolder
-from fieldtally.sinks.folders import list_names
+from fieldtally.session import default_settings
+from fieldtally.sinks.commits import COMMIT, CommitFolder, newest_commits
 
 _RUN_FOLDER = "run_id="
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SAFE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}")
 
 
@@ -38,16 +39,23 @@ def write_result(result: DataFrame, store: str, run_id: str) -> str:
     return CommitFolder(result.sparkSession, folder).publish(writer, full=True)
 
 
+def read_result(spark: SparkSession, store: str, run_id: str, schema: str) -> DataFrame:
+    """One run with the declared columns, without listing the others."""
+    return _read_runs(spark, store, check_run_id(run_id), schema).drop("run_id")
+
+
 def read_results(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """All runs of a store, as ``run_id`` followed by the declared columns."""
-    current = [
-        commit.path
-        for name in list_names(spark, store)
-        if name.startswith(_RUN_FOLDER)
-        for commit in CommitFolder(spark, f"{store.rstrip('/')}/{name}").live()
-    ]
+    return _read_runs(spark, store, "*", schema)
+
+
+def _read_runs(spark: SparkSession, store: str, ids: str, schema: str) -> DataFrame:
+    current = newest_commits(spark, store, f"{_RUN_FOLDER}{ids}")
     reader = spark.read.schema(f"{schema}, run_id STRING, {COMMIT} BIGINT")
     if current:
         reader = reader.option("basePath", store)
     declared = [f"`{name.replace('`', '``')}`" for name in StructType.fromDDL(schema).names]
-    return reader.json(current, mode="FAILFAST").select("run_id", *declared)
+    # Spark would otherwise start a task for each folder that it lists.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {_LISTING_TASKS_SETTING: tasks}):
+        return reader.json(current, mode="FAILFAST").select("run_id", *declared)

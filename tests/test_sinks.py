@@ -1,14 +1,17 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import plus
-from fieldtally.scaling.limits import BROADCAST_BYTES
+from fieldtally.scaling.limits import BROADCAST_BYTES, TABLE_BUCKETS
 from fieldtally.sinks.keyed_table import KeyedTable
+from fieldtally.sinks.ledger import Ledger
 from fieldtally.sinks.reports import read_report, report_line, write_report
-from fieldtally.sinks.results import read_results, write_result
+from fieldtally.sinks.results import read_result, read_results, write_result
 from fieldtally.sinks.scratch import scratch_folder
+from tests.awkward_tables import at
 from tests.compare import assert_rows
 from tests.frames import frame
 from tests.settings import changed_settings
@@ -46,11 +49,40 @@ def test_a_small_batch_is_merged_into_a_table_too_large_to_broadcast(spark, stor
     table.replace(frame(spark, COUNTS, [(str(n), n) for n in range(100)]))
     with changed_settings(spark, {BROADCAST_BYTES.setting: "100"}):
         table.merge(frame(spark, COUNTS, [("0", 7), ("new", 1)]), {"n": plus})
-        table.insert_new(frame(spark, COUNTS, [("0", -1), ("newer", 2), ("newer", 2)]))
+        table.merge(frame(spark, COUNTS, [("newer", 2)]), {"n": plus})
     unchanged = [(str(n), n) for n in range(1, 100)]
     assert_rows(table.read(), [("0", 7), ("new", 1), ("newer", 2), *unchanged])
 
 
+def test_buckets_are_compacted_a_share_at_a_time_and_keep_their_number(spark, at_scale, store):
+    totals = Counter()
+    for batch in range(8):
+        rows = [(str(n), (-1) ** batch) for n in range(batch, batch + 6)]
+        totals.update(dict(rows))
+        with changed_settings(spark, {TABLE_BUCKETS.setting: str(3 + batch)}):
+            table = KeyedTable(spark, store, COUNTS, "item", bucketed=True, compact_after=3)
+            table.merge(frame(spark, COUNTS, rows), {"n": plus}, F.col("n") == 0)
+    expected = [total for total in totals.items() if total[1]]
+    assert_rows(table.read(), expected)
+    assert [c.scope for c in table.folder.history() if c.full] == [(n % 3, 3) for n in range(5)]
+    assert table.folder.superseded()
+    table.compact()
+    assert_rows(table.read(), expected)
+    assert len(table.folder.live()) == 3
+
+
+def test_a_ledger_takes_rows_once_and_opens_only_the_days_asked_for(spark, store):
+    schema = "item STRING, time TIMESTAMP_NTZ"
+    rows = [("a", at()), ("b", at(days=1)), ("c", at(days=9))]
+    ledger = Ledger(spark, store, schema, "item", "time")
+    for batch in rows[:1] * 2, rows[:2], [], rows[2:]:
+        ledger.add(frame(spark, schema, batch))
+    assert_rows(ledger.read().select("item", "time"), rows)
+    assert_rows(ledger.written_since(1).select("item"), zip("bc"))
+    assert_rows(ledger.read([at(days=1).date()]).select("item"), zip("b"))
+    assert len(ledger.read([at(days=9).date()]).inputFiles()) == 1
+
+
 def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, store):
     table = KeyedTable(spark, store, COUNTS, "item")
     table.replace(frame(spark, COUNTS, [("a", 1)]))
@@ -67,6 +99,8 @@ def test_a_run_is_replaced_even_by_nothing_and_others_stay(spark, store):
     for run_id, rows in [("007", [("old", 1)]), ("b", [("x", 1)]), ("007", odd), ("b", [])]:
         write_result(frame(spark, COUNTS, rows), store, run_id)
     assert_rows(read_results(spark, store, COUNTS), [("007", *row) for row in odd])
+    assert_rows(read_result(spark, store, "007", COUNTS), odd)
+    assert read_result(spark, store, "unknown", COUNTS).isEmpty()
 
 
 @pytest.mark.parametrize("run_id", ["", ".", "..", "a/b", "a=b", "_a", "a*", "a\n", "é", None])
