@@ -56,19 +56,18 @@ def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate the headers from the data lines.
 
     A quick pass over the two id columns finds the numbers at which files start. Nearly always
-    that is one number, and two filters do the job. Otherwise just the lines up to the latest
-    start are joined, on ``(file_id, line_no)``, which is unique and so cannot be skewed.
+    that is one number, and two filters do the job. Otherwise the files that start elsewhere than
+    most are looked up, so that a few odd ones cause no shuffle of the lines.
     """
     line_no = F.col("line_no")
-    starts = lines.groupBy("file_id").agg(F.min(line_no).alias("line_no"))
-    earliest, latest = starts.agg(F.min(line_no), F.max(line_no)).first()
-    opening, rest = lines.where(line_no <= latest), lines.where(line_no > latest)
-    if earliest == latest:
-        return opening, rest
-    headers = opening.groupBy("file_id").agg(
-        F.min(line_no).alias("line_no"), F.min_by("line", line_no).alias("line")
-    )
-    return headers, rest.unionByName(opening.join(starts, ["file_id", "line_no"], "left_anti"))
+    starts = lines.groupBy("file_id").agg(F.min(line_no).alias("start"))
+    commonest = starts.groupBy("start").count().orderBy(F.desc("count"), "start").take(2)
+    start, marked = F.lit(commonest[0].start if commonest else 1), lines
+    if len(commonest) > 1:
+        odd_files = Lookup(starts.where(F.col("start") != start), "file_id")
+        start, marked = F.coalesce("start", start), odd_files.attach(lines, "line_no", "left")
+    headers, data = marked.where(line_no == start), marked.where(line_no > start)
+    return headers.select(*lines.columns), data.select(*lines.columns)
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

@@ -72,21 +72,14 @@ def overlapping_names(
     """The pairs of names that share values, with exact set sizes, containment and Jaccard index.
 
     Values are never paired up. Each is reduced to the sorted list of names it occurs under, and
-    values with the same list are counted together. A long list is then cut into tiles for
-    different tasks to unfold. Every pair of names that unfolds is a row of the answer.
+    values with the same list are counted together. A value under many names has them dealt into
+    blocks before they are gathered, and each two blocks are a tile for some task to unfold. Every
+    pair of names that unfolds is a row of the answer.
     """
-    name_lists = materialize(
-        _named_cells(lines, _layouts(lines, sep), sep)
-        .where(~F.col("cell").isin(*ignored))
-        .distinct()
-        .groupBy("cell")
-        .agg(F.sort_array(F.collect_list("column_name")).alias("names"))
-        .groupBy("names")
-        .agg(F.count("*").alias("n"))
-    )
-    shared = _shared_values(name_lists)
-    members = name_lists.select(F.explode("names").alias("name_a"), "n")
-    sizes = members.groupBy("name_a").agg(F.sum("n").alias("n_a"))
+    cells_by_name = _named_cells(lines, _layouts(lines, sep), sep)
+    members = materialize(cells_by_name.where(~F.col("cell").isin(*ignored)).distinct())
+    shared = _shared_values(members)
+    sizes = members.groupBy("column_name").count().toDF("name_a", "n_a")
     n_a, n_b, n_shared = F.col("n_a"), F.col("n_b"), F.col("n_shared")
     return (
         shared.join(sizes, "name_a")
@@ -103,20 +96,32 @@ def overlapping_names(
     )
 
 
-def _shared_values(name_lists: DataFrame) -> DataFrame:
-    """Add up ``n`` for each pair of names that stand in a list together."""
-    last, step = F.size("names"), F.lit(_TILE_NAMES)
+def _shared_values(members: DataFrame) -> DataFrame:
+    """For each pair of names, the number of cells that occur under both."""
+    needed = members.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_NAMES).alias("blocks"))
+    common = Lookup(needed.where(F.col("blocks") > 1), "cell")
+    names = F.sort_array(F.collect_list("column_name")).alias("names")
+    short_lists = common.attach(members, "column_name", "left_anti").groupBy("cell").agg(names)
+
+    block, other = F.col("block"), F.col("other")
+    sides = {"row": block <= other, "column": block >= other}
     tiles = (
-        name_lists.withColumn("row", F.explode(F.sequence(F.lit(1), last, step)))
-        .withColumn("column", F.explode(F.sequence("row", last, step)))
-        .groupBy(*(F.slice("names", F.col(side), step).alias(side) for side in ("row", "column")))
-        .agg(F.sum("n").alias("n"))
+        common.attach(members, "column_name")
+        .groupBy("cell", "blocks", F.pmod(F.xxhash64("column_name"), "blocks").alias("block"))
+        .agg(names)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("cell", F.least(block, other), F.greatest(block, other))
+        .agg(*(F.first(F.when(own, F.col("names")), True).alias(s) for s, own in sides.items()))
+        .select("row", "column")
+        .union(short_lists.select("names", "names"))
     )
     return (
-        tiles.withColumn("name_a", F.explode("row"))
-        .withColumn("name_b", F.explode("column"))
-        .where("name_a < name_b")
-        .groupBy("name_a", "name_b")
+        tiles.groupBy("row", "column")
+        .agg(F.count("*").alias("n"), (F.col("row") == F.col("column")).alias("diagonal"))
+        .withColumn("a", F.explode("row"))
+        .withColumn("b", F.explode("column"))
+        .where("NOT diagonal OR a < b")
+        .groupBy(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
         .agg(F.sum("n").alias("n_shared"))
     )
 

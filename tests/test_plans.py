@@ -4,9 +4,15 @@ import re
 
 import pytest
 
-from fieldtally.operators.lines import lines_of
+from fieldtally.jobs.current_devices import CurrentDevices
+from fieldtally.jobs.status_table import StatusTable
+from fieldtally.operators.lines import lines_of, split_headers
 from fieldtally.plans import columns, devices, files, handles, status, tables, words
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.tables import LINES_SCHEMA, read_table
+from tests.awkward_tables import at, numbered
+from tests.compare import assert_rows
+from tests.frames import frame
+from tests.settings import changed_settings
 
 
 def executed_plan(df) -> str:
@@ -64,6 +70,33 @@ def test_headers_are_removed_without_shuffling_lines(spark, at_scale, sample_dir
     assert set(shuffle_keys(plan)) == {"file_id, position", "file_id"}
 
 
+def test_a_file_that_starts_far_later_causes_no_shuffle_of_lines(spark):
+    rows = numbered(1, ["h1", "a"]) + numbered(2, ["h2", "b"], start=10**9)
+    headers, data = split_headers(frame(spark, LINES_SCHEMA, rows))
+    assert_rows(headers.select("line"), zip(["h1", "h2"]))
+    assert_rows(data.select("line"), zip("ab"))
+    assert not shuffle_keys(executed_plan(headers) + executed_plan(data))
+
+
+def test_a_small_batch_opens_only_its_buckets_and_pushes_its_keys(spark, sample_dir, store):
+    statuses, patches = StatusTable(spark, store), read_table(spark, sample_dir, "status_updates")
+    for batch in patches.where("seq = 1"), patches:
+        statuses.apply(batch)
+    stored = statuses.table.read_for(patches.orderBy("task_id").limit(1))
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = re.findall("FileScan.*", executed_plan(stored))
+    assert stored.count() == 1 and scans
+    for scan in scans:
+        assert re.search(r"PartitionFilters: .*key_bucket = \d.*Pushed.*EqualTo\(task_id", scan)
+
+
+def test_the_ledger_of_sightings_is_read_by_day_without_a_join(spark, awkward_dir, store):
+    current = CurrentDevices(spark, store)
+    current.apply(read_table(spark, awkward_dir, "device_records"))
+    plan = executed_plan(current.ledger.read([at().date()]))
+    assert re.search(r"PartitionFilters: \[[^]]*day = ", plan) and "Join" not in plan
+
+
 @pytest.mark.parametrize("query", [columns.column_top_values, files.file_preview_sample])
 def test_top_lists_are_cut_before_the_shuffle(spark, at_scale, sample_dir, query):
     assert re.search(r"WindowGroupLimit .*, Partial", executed_plan(query(spark, sample_dir)))
