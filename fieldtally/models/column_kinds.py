@@ -42,11 +42,11 @@ _LONG_VALUE = 32
 _GRID_STEPS = 20
 
 
-def cluster_columns(lines: DataFrame, sep: str = ",", max_iterations: int = 10) -> DataFrame:
+def cluster_columns(lines: DataFrame, sep: str = ",", max_iterations: int = 100) -> DataFrame:
     """Give every header position of every file a ``cluster_id`` and its ``kind``.
 
     ``distance`` to the cluster's centre shows how typical the column is. Columns without a real
-    value form the cluster ``empty``.
+    value form the cluster ``empty``. Raises if the centres still move after ``max_iterations``.
     """
     headers, data = split_headers(lines)
     points = materialize(describe_columns(data, sep))
@@ -116,8 +116,8 @@ def _fit_centres(points: DataFrame, max_iterations: int) -> list[list[float]]:
         moved = dict(clusters.take(len(centres)))
         previous, centres = centres, [moved.get(at, centre) for at, centre in enumerate(centres)]
         if max(map(math.dist, previous, centres)) < 1 / _GRID_STEPS:
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"the clusters have not settled after {max_iterations} iterations")
 
 
 def _nearest(centres: list[list[float]]) -> Column:

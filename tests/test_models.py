@@ -137,6 +137,11 @@ def test_well_known_columns_of_the_sample_land_in_their_cluster(spark, larger_di
     assert len(hits) > 50 and fmean(hits) > 0.95
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_columns(lines_frame(spark, {1: ["mixed", "1", "two words", "x"]}), max_iterations=1)
+
+
 def test_every_awkward_column_gets_a_cluster(spark, at_scale, awkward_dir):
     clustered = column_kind_clusters(spark, awkward_dir).where("kind IS NOT NULL")
     columns = [row[:3] for row in sql_rows(awkward_dir, HEADER_COLUMNS_SQL)]
