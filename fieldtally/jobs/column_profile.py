@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.jobs.tracking import PROFILE_WORDING, location_lines, location_task, run_tracked
+from fieldtally.jobs.tracking import PROFILE_WORDING, location_lines, run_at_location, run_tracked
 from fieldtally.operators.file_profile import profile_documents, profile_files
 from fieldtally.operators.lines import lines_of
 from fieldtally.scaling.joins import Lookup
@@ -30,7 +30,7 @@ def run_file(spark: SparkSession, location: str, task_id: str, store: str) -> Da
         header = task.select("file_id", F.lit(read_first_line(spark, location)).alias("line"))
         return _with_results(task, profile_files(location_lines(spark, location), header))
 
-    return run_tracked(location_task(spark, location, task_id), store, PROFILE_WORDING, work)
+    return run_at_location(spark, location, task_id, store, PROFILE_WORDING, work)
 
 
 def _with_results(tasks: DataFrame, profiles: DataFrame) -> DataFrame:

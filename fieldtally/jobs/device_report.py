@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.jobs.tracking import REPORT_WORDING, location_lines, location_task, run_tracked
+from fieldtally.jobs.tracking import REPORT_WORDING, location_lines, run_at_location, run_tracked
 from fieldtally.operators.device_report import REPORT_FIGURES, report_files
 from fieldtally.operators.lines import lines_of
 from fieldtally.scaling.joins import Lookup
@@ -28,7 +28,7 @@ def run_file(spark: SparkSession, location: str, task_id: str, store: str) -> Da
     def work(task: DataFrame) -> DataFrame:
         return _with_results(task, location_lines(spark, location))
 
-    return run_tracked(location_task(spark, location, task_id), store, REPORT_WORDING, work)
+    return run_at_location(spark, location, task_id, store, REPORT_WORDING, work)
 
 
 def _with_results(tasks: DataFrame, lines: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ class Wording(NamedTuple):
 # The status texts that clients match on.
 PROFILE_WORDING = Wording("Started", "Finished")
 REPORT_WORDING = Wording("Spark job started...", "Spark job finished...")
+INTERRUPTED_STATUS = "Interrupted"
+
+Work = Callable[[DataFrame], DataFrame]
 
 # A task that is given a location treats everything there as one file, under this id.
 _LOCATION_FILE_ID = 0
@@ -34,27 +37,30 @@ def requested_tasks(requests: DataFrame, job_type: str) -> DataFrame:
     return requests.where(F.col("job_type") == job_type).select("task_id", "file_id").distinct()
 
 
-def location_task(spark: SparkSession, location: str, task_id: str) -> DataFrame:
-    """Check the arguments of a single task, and return it as a table of one row."""
+def location_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines at a location, as the file of the task that ``run_at_location`` makes."""
+    return read_lines(spark, location).withColumn("file_id", F.lit(_LOCATION_FILE_ID))
+
+
+def run_at_location(
+    spark: SparkSession, location: str, task_id: str, store: str, wording: Wording, work: Work
+) -> DataFrame:
+    """Check the arguments of a single task, and run it. Any error is then that task's failure."""
     hadoop_location(location)
-    return spark.range(1, numPartitions=1).select(
+    task = spark.range(1, numPartitions=1).select(
         F.lit(check_run_id(task_id)).alias("task_id"), F.lit(_LOCATION_FILE_ID).alias("file_id")
     )
-
-
-def location_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines at a location, as the file of its ``location_task``."""
-    return read_lines(spark, location).withColumn("file_id", F.lit(_LOCATION_FILE_ID))
+    return run_tracked(task, store, wording, work, on_error=FAILED_STATUS)
 
 
 def run_tracked(
-    tasks: DataFrame, store: str, wording: Wording, work: Callable[[DataFrame], DataFrame]
+    tasks: DataFrame, store: str, wording: Wording, work: Work, on_error: str = INTERRUPTED_STATUS
 ) -> DataFrame:
     """Record the tasks as pending, then started, do the ``work``, and return their final records.
 
-    ``work`` adds a ``result`` to each task, null if that task failed. If it raises, all the tasks
-    are recorded as failed first. Records of other tasks are never touched, so a task that was
-    interrupted can simply be run again.
+    ``work`` adds a ``result`` to each task, null if that task failed. If it raises, that is no
+    fault of any one task, so they are recorded as interrupted: not ended, and due to run again.
+    Records of other tasks are never touched.
     """
     statuses = StatusTable(tasks.sparkSession, store)
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
@@ -77,6 +83,6 @@ def run_tracked(
             result=F.coalesce("outcome", F.lit("")),
         )
     except Exception:
-        record(tasks, 3, progress=PENDING, status=FAILED_STATUS, result="")
+        record(tasks, 3, progress=PENDING, status=on_error, result="")
         raise
     return statuses.written_since(before_outcome)

@@ -1,79 +1,123 @@
 """The word count job: how often each space-separated token occurs in a text file.
 
 A vocabulary has no bound, so it is stored as one JSON line per word and not as one document. The
-task's status record holds just the number of tokens and of different words.
+task's status record holds the number of tokens and of different words, and says where in the store
+the ``counts`` and the text ``report`` are.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.jobs.tracking import REPORT_WORDING, location_lines, location_task, run_tracked
+from fieldtally.jobs.tracking import REPORT_WORDING, location_lines, run_at_location, run_tracked
 from fieldtally.operators.lines import lines_of
+from fieldtally.operators.status import resolve_status
 from fieldtally.operators.words import word_count
 from fieldtally.scaling.joins import Lookup, many_to_many_join
+from fieldtally.sinks.commits import COMMIT, CommitFolder
 from fieldtally.sinks.keyed_table import KeyedTable
 from fieldtally.sinks.reports import report_line, write_report
-from fieldtally.sinks.results import check_run_id
 from fieldtally.sinks.scratch import materialize
 
+_COUNTS = "task_id STRING, word STRING, n BIGINT"
+_RESULT = "total_tokens BIGINT, distinct_words BIGINT, counts STRING, report STRING"
+
 
 def counts_table(spark: SparkSession, store: str) -> KeyedTable:
-    """Each task's counts, as JSON lines."""
-    schema = "task_id STRING, word STRING, n BIGINT"
+    """Each task's counts, as uncompressed JSON lines, which are read in parallel splits."""
     path = f"{store}/word_counts"
     return KeyedTable(
-        spark, path, schema, "task_id", row_id="word", file_format="json", compact_after=None
+        spark, path, _COUNTS, "task_id", row_id="word", file_format="json", compact_after=None
     )
 
 
-def reports_table(spark: SparkSession, store: str) -> KeyedTable:
-    """Each task's ``word: count`` lines. One table holds all, to avoid a folder for every task."""
-    schema = "task_id STRING, report_line STRING"
-    path = f"{store}/word_reports"
-    return KeyedTable(spark, path, schema, "task_id", row_id="report_line", compact_after=None)
-
-
 def run_tasks(tasks: DataFrame, lines: DataFrame, store: str) -> DataFrame:
     """Run many tasks over a table of lines, and return their stored status records.
 
-    A file is counted once, however many tasks name it. Only a task without a file fails.
+    A file is counted and reported on once, however many tasks name it, and each of their records
+    points to that report. A file without lines has none. Only a task without a file fails.
     """
 
+    def write_reports(reports: DataFrame) -> Column:
+        writer = reports.hint("rebalance", "file_id").write.format("text").partitionBy("file_id")
+        folder = CommitFolder(tasks.sparkSession, f"{store}/word_reports").publish(writer, False)
+        report = F.concat(_within(store, f"{folder}/file_id="), F.col("file_id"))
+        return F.when(F.col("distinct_words") > 0, report)
+
     def work(tasks: DataFrame) -> DataFrame:
-        return _count_and_store(tasks, lines_of(lines, tasks), store)
+        return _count_and_store(tasks, lines_of(lines, tasks), store, write_reports)
 
     return run_tracked(tasks, store, REPORT_WORDING, work)
 
 
 def run_file(spark: SparkSession, location: str, task_id: str, store: str) -> DataFrame:
-    """Run one task over the text at a location, export its report, and return its record."""
+    """Run one task over the text at a location, with its report in ``STORE/reports/TASK_ID``."""
+
+    def write_own_report(report: DataFrame) -> Column:
+        return _within(store, write_report(report, f"{store}/reports/{task_id}"))
 
     def work(task: DataFrame) -> DataFrame:
-        outcome = _count_and_store(task, location_lines(spark, location), store)
-        export_report(spark, store, task_id)
-        return outcome
+        return _count_and_store(task, location_lines(spark, location), store, write_own_report)
+
+    return run_at_location(spark, location, task_id, store, REPORT_WORDING, work)
+
+
+def fetch_counts(records: DataFrame, store: str) -> DataFrame:
+    """Repeat each status record for every ``word`` and ``n`` that its result points to.
 
-    return run_tracked(location_task(spark, location, task_id), store, REPORT_WORDING, work)
+    Only the folders that the records name are read, and those are at most one for each run.
+    """
+    folder = counts_table(records.sparkSession, store).folder
+    number = F.substring_index(_result()["counts"], "=", -1).try_cast("bigint")
+    pointers = Lookup(records.withColumn("wanted", number).dropna(subset="wanted"), "task_id")
+    wanted = {row.wanted for row in pointers.rows.select("wanted").distinct().collect()}
+    counts = folder.scan([c for c in folder.history() if c.number in wanted], _COUNTS, "json")
+    fetched = pointers.attach(counts.dropna(subset="n"), "word").where(f"{COMMIT} = wanted")
+    return fetched.select(*records.columns, "word", "n")
+
+
+def export_counts(record: DataFrame, store: str, destination: str) -> None:
+    """Write all the counts that one task's record points to into a new folder, as JSON lines."""
+    if record.where(_result()["counts"].isNotNull()).isEmpty():
+        raise ValueError("the task is not a finished word count")
+    fetch_counts(record, store).select("word", "n").write.json(destination)
 
 
-def export_report(spark: SparkSession, store: str, task_id: str) -> str:
-    """Write one task's report as text files below ``STORE/reports/TASK_ID``, and return where."""
-    lines = reports_table(spark, store).read().where(F.col("task_id") == task_id)
-    return write_report(lines, f"{store}/reports/{check_run_id(task_id)}")
+def answer_tasks(records: DataFrame, states: DataFrame, store: str) -> DataFrame:
+    """What a client is told about each task: the queue's ``state``, with counts or an ``error``.
+
+    After a ``FAILURE`` the counts are withheld. A task without counts has one row without a word.
+    """
+    known = records.select("task_id").join(states, "task_id", "left")
+    error = F.when(F.col("state") == "FAILURE", F.col("status")).alias("error")
+    resolved = resolve_status(known, records)
+    answers = materialize(resolved.select("task_id", "state", error, "result"))
+    wordless = answers.where(F.coalesce(_result()["distinct_words"], F.lit(0)) == 0)
+    return fetch_counts(answers, store).unionByName(wordless, True).drop("result")
 
 
-def _count_and_store(tasks: DataFrame, lines: DataFrame, store: str) -> DataFrame:
-    spark = tasks.sparkSession
+def _count_and_store(
+    tasks: DataFrame, lines: DataFrame, store: str, write_reports: Callable[[DataFrame], Column]
+) -> DataFrame:
     per_file = materialize(word_count(lines, by=["file_id"]))
     per_task = many_to_many_join(
         tasks.select("task_id", "file_id"), per_file, "file_id", "task_id", "word"
     )
-    counts_table(spark, store).replace(per_task, keys=tasks)
-    report = per_task.select("task_id", report_line("word", "n"))
-    reports_table(spark, store).replace(report, keys=tasks)
+    counts = _within(store, counts_table(tasks.sparkSession, store).replace(per_task, keys=tasks))
+    report = write_reports(per_file.select("file_id", report_line("word", "n")))
 
     figures = ["total_tokens", "distinct_words"]
     sizes = per_file.groupBy("file_id").agg(F.sum("n"), F.count("*")).toDF("file_id", *figures)
     summaries = Lookup(sizes, "file_id").attach(tasks, "task_id", "left").fillna(0, figures)
-    result = F.when(F.col("file_id").isNotNull(), F.to_json(F.struct(*figures)))
-    return summaries.withColumn("result", result)
+    result = F.to_json(F.struct(*figures, counts.alias("counts"), report.alias("report")))
+    return summaries.withColumn("result", F.when(F.col("file_id").isNotNull(), result))
+
+
+def _result() -> Column:
+    return F.from_json("result", _RESULT)
+
+
+def _within(store: str, path: str) -> Column:
+    """A path relative to the store, which stays true if the store is moved."""
+    return F.lit(path.removeprefix(f"{store}/"))

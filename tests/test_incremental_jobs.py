@@ -1,5 +1,7 @@
 """Stored tables come out the same whatever the order of batches, replays and stops."""
 
+from unittest import mock
+
 import pytest
 
 from fieldtally.cli import main
@@ -116,6 +118,18 @@ def test_serving_requests_resumes_without_repeating_ended_tasks(spark, awkward_d
     assert_rows(Extracts(spark, store).cells().select("file_id").distinct(), zip([1, 2, 4, 7]))
 
 
+def test_a_passing_error_fails_no_task_for_good(spark, awkward_dir, store):
+    def serve(folder):
+        main(["run-requests", awkward_dir, "--store", folder])
+        return StatusTable(spark, folder).read().drop("start_time")
+
+    error = mock.patch("fieldtally.jobs.column_profile.profile_files", side_effect=RuntimeError)
+    with error, pytest.raises(RuntimeError):
+        serve(store)
+    assert_rows(StatusTable(spark, store).read().select("status").distinct(), [("Interrupted",)])
+    assert_rows(serve(store), serve(f"{store}-clean").collect())
+
+
 def test_a_batch_is_applied_from_the_command_line(spark, awkward_dir, store):
     assert main(["update", "word-totals", awkward_dir, "--store", store]) == 0
     assert_matches_sql(WordTotals(spark, store).read(), awkward_dir, CURRENT_WORD_TOTALS_SQL)
