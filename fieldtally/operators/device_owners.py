@@ -77,15 +77,22 @@ def backfill_handles(records: DataFrame) -> DataFrame:
     )
 
 
-def handovers(records: DataFrame) -> DataFrame:
-    """The records that show a device with another owner than its previous known one."""
+def handovers(records: DataFrame, max_owners: int = 20) -> DataFrame:
+    """The records that show a device with another owner than its previous known one.
+
+    An id with more than ``max_owners`` owners is flagged as a ``placeholder``: it stands for many
+    devices, so its changes of owner are not real ones.
+    """
     sightings = _owned(records).select(
         "device_id", "record_id", sighting_time().alias("changed_at"), "handle"
     )
     in_order = with_previous(
         sightings.distinct(), ["device_id"], ["changed_at", "record_id", "handle"], "prev_handle"
     )
-    return in_order.where(F.col("handle") != F.col("prev_handle"))
+    changes = in_order.where(F.col("handle") != F.col("prev_handle"))
+    crowded = _ownerships(records).groupBy("device_id").count().where(F.col("count") > max_owners)
+    flagged = Lookup(crowded, "device_id").attach(changes, "record_id", "left")
+    return flagged.withColumn("placeholder", F.col("count").isNotNull()).drop("count")
 
 
 def reconcile_sources(lines: DataFrame, records: DataFrame) -> DataFrame:

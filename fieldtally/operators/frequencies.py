@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.json_counts import counts_object
 from fieldtally.scaling.ordering import top_per_group
+from fieldtally.sinks.scratch import materialize
 
 
 def count_by(df: DataFrame, *columns: str) -> DataFrame:
@@ -25,15 +26,30 @@ def commonest(counts: DataFrame, by: Sequence[str], item: str, k: int) -> DataFr
 
 
 def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of text columns that differ from a commoner one only in case or padding.
+    """The values of text columns that differ from their usual spelling only in case or padding.
 
     Each comes with its count and that ``usual_value``. Together they are a table for cleaning
     the columns, and the amount by which their exact distinct counts are inflated.
+
+    The usual spelling is never padded. Among spellings, each one's count is weighted by how many
+    of the column's values are cased like it, so that a rare id is not decided by a stray copy.
     """
     values = df.unpivot([], list(columns), "column_name", "value").dropna()
-    counts = count_by(values, "column_name", "value").withColumn("plain", F.lower(F.trim("value")))
-    usual = counts.groupBy("column_name", "plain").agg(
-        F.min(F.struct(-F.col("n"), "value"))["value"].alias("usual_value")
+    spelling = F.trim("value")
+    casing = F.when(spelling == F.lower(spelling), "lower")
+    casing = casing.when(spelling == F.upper(spelling), "upper")
+    counts = materialize(count_by(values, "column_name", "value")).withColumns(
+        {"spelling": spelling, "plain": F.lower(spelling), "casing": casing.otherwise("mixed")}
+    )
+    # Three rows for each column.
+    habits = counts.groupBy("column_name", "casing").agg(F.sum("n").alias("n_alike"))
+    weight = F.col("n_spelt").cast("double") * F.col("n_alike")
+    usual = (
+        counts.groupBy("column_name", "plain", "spelling", "casing")
+        .agg(F.sum("n").alias("n_spelt"))
+        .join(F.broadcast(habits), ["column_name", "casing"])
+        .groupBy("column_name", "plain")
+        .agg(F.min(F.struct(-weight, "spelling"))["spelling"].alias("usual_value"))
     )
     variants = counts.join(usual, ["column_name", "plain"]).where("value != usual_value")
     return variants.select("column_name", "value", "n", "usual_value")

@@ -112,17 +112,18 @@ def answer_polls(polls: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def audit_patches(updates: DataFrame) -> DataFrame:
+def audit_patches(updates: DataFrame, first_seq: int = 1) -> DataFrame:
     """The tasks whose patches did not come once each, without gaps and in order.
 
-    ``n_repeated`` counts extra deliveries and ``n_gaps`` breaks in ``seq``. ``n_backdated`` counts
-    patches sent before one that precedes them, and ``n_after_end`` those that follow a completion.
+    ``n_repeated`` counts extra deliveries, and ``n_gaps`` breaks in ``seq``, including a start
+    after ``first_seq``. ``n_backdated`` counts patches sent before one that precedes them, and
+    ``n_after_end`` those that follow a completion.
     """
     patches = updates.groupBy("task_id", "seq", "sent_at", is_completion().alias("ends")).count()
     earlier = {"last_seq": F.col("seq"), "last_sent": F.col("sent_at"), "ended": F.col("ends")}
     faults = {
         "n_repeated": F.sum("count") - F.count("*"),
-        "n_gaps": F.count_if(F.col("last_seq") + 1 < F.col("seq")),
+        "n_gaps": F.count_if(F.coalesce(F.col("last_seq") + 1, F.lit(first_seq)) < F.col("seq")),
         "n_backdated": F.count_if(F.col("sent_at") < F.col("last_sent")),
         "n_after_end": F.count_if("ended"),
     }

@@ -130,7 +130,8 @@ def device_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEVICE_HANDOVERS_SQL = f"""
 SELECT device_id, record_id, coalesce(seen_at, received_at) AS changed_at, handle,
-       lag(handle) OVER (PARTITION BY device_id ORDER BY changed_at, record_id) AS prev_handle
+       lag(handle) OVER (PARTITION BY device_id ORDER BY changed_at, record_id) AS prev_handle,
+       count(DISTINCT handle) OVER (PARTITION BY device_id) > 20 AS placeholder
 FROM (SELECT DISTINCT * FROM device_records WHERE device_id <> '' AND {sql.KNOWN_HANDLE})
 QUALIFY prev_handle <> handle
 """
@@ -142,12 +143,21 @@ def device_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEVICE_SPELLING_VARIANTS_SQL = """
-SELECT column_name, value, count(*) AS n,
-       first(value) OVER (PARTITION BY column_name, lower(trim(value, ' ')) ORDER BY n DESC, value)
-           AS usual_value
-FROM (UNPIVOT device_records ON handle, device_id, device_type, device_os, country
-      INTO NAME column_name VALUE value)
-GROUP BY column_name, value QUALIFY value <> usual_value
+WITH counts AS (
+    SELECT column_name, value, count(*) AS n, trim(value, ' ') AS spelling,
+           CASE spelling WHEN lower(spelling) THEN 1 WHEN upper(spelling) THEN 2 END AS casing
+    FROM (UNPIVOT device_records ON handle, device_id, device_type, device_os, country
+          INTO NAME column_name VALUE value)
+    GROUP BY column_name, value
+),
+weighted AS (
+    SELECT *, sum(n) OVER (PARTITION BY column_name, spelling)
+              * sum(n) OVER (PARTITION BY column_name, casing) AS weight
+    FROM counts
+)
+SELECT column_name, value, n, first(spelling) OVER alike AS usual_value FROM weighted
+WINDOW alike AS (PARTITION BY column_name, lower(spelling) ORDER BY weight DESC, spelling)
+QUALIFY value <> usual_value
 """
 
 

@@ -89,6 +89,7 @@ FROM status_polls p LEFT JOIN status_updates u ON p.task_id = u.task_id AND sent
 GROUP BY poll_id, p.task_id
 """
 
+
 def status_patch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks whose patches were repeated, lost, backdated or sent after the end."""
     return status.audit_patches(_updates(spark, data_dir))
@@ -103,7 +104,7 @@ WITH patches AS (
         PARTITION BY task_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT task_id, count(*) AS n_patches, sum(deliveries - 1)::BIGINT AS n_repeated,
-       count(*) FILTER (seq <> last_seq + 1) AS n_gaps,
+       count(*) FILTER (seq > coalesce(last_seq, 0) + 1) AS n_gaps,
        count(*) FILTER (sent_at < last_sent) AS n_backdated, count(*) FILTER (ended) AS n_after_end
 FROM patches GROUP BY task_id HAVING n_repeated + n_gaps + n_backdated + n_after_end > 0
 """
