@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtally.jobs import column_profile, device_report, word_count
 from fieldtally.jobs.current_devices import CurrentDevices
 from fieldtally.jobs.device_load import DeviceTable
 from fieldtally.jobs.device_sketches import DeviceSketches
 from fieldtally.jobs.extraction import Extracts
+from fieldtally.jobs.quality_gate import QualityGate
 from fieldtally.jobs.refresh import ProfileStore, WordTotals
 from fieldtally.jobs.requests import run_requests
 from fieldtally.jobs.status_table import StatusTable
+from fieldtally.jobs.typed_extraction import TypedExtracts
 from fieldtally.operators.frequencies import row_to_json
-from fieldtally.operators.status import FAILED_STATUS, lookup
+from fieldtally.operators.status import FAILED_STATUS, resolve_status
 from fieldtally.plans.catalog import all_queries
 from fieldtally.session import get_session
 from fieldtally.sinks.results import check_run_id
@@ -34,6 +37,7 @@ _TRACKED_JOBS = {
 }
 _LOADS = {
     "extract": (Extracts, "load CSV files of any layout as tables"),
+    "extract-typed": (TypedExtracts, "write delimited files as Parquet tables of inferred types"),
     "load-devices": (DeviceTable, "load raw device files into one table"),
 }
 # Each stored table that is updated batch by batch, with the input tables it takes.
@@ -42,6 +46,7 @@ _UPDATES = {
     "devices": (CurrentDevices, ["device_records"]),
     "device-sketches": (DeviceSketches, ["device_records"]),
     "profiles": (ProfileStore, ["uploads", "csv_lines"]),
+    "checked-lines": (QualityGate, ["uploads", "csv_lines"]),
     "word-totals": (WordTotals, ["uploads", "txt_lines"]),
 }
 _STREAMS = {
@@ -57,10 +62,12 @@ _ARGUMENTS = {
     "task_id": {"type": check_run_id, "help": "id of the task"},
     "data_dir": {"help": "folder with a NAME.parquet per table"},
     "inbox": {"help": "folder with a subfolder of Parquet files per input table"},
+    "destination": {"type": hadoop_location, "help": "new folder for the counts, as JSON lines"},
     "table": {"choices": _UPDATES},
     "stream": {"choices": _STREAMS},
     "query": {"choices": all_queries(), "metavar": "query"},
     "--store": {"required": True, "help": "folder of the stored tables"},
+    "--queue": {"help": "data folder whose task_states are merged into the answer"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
     "--output": {"help": "new folder for the whole result, as Parquet"},
 }
@@ -90,7 +97,8 @@ def _parser() -> argparse.ArgumentParser:
         add(name, summary, _run_task, "location", "task_id", "--store", job=job)
     for name, (table, summary) in _LOADS.items():
         add(name, summary, _load_files, "location", "--store", table=table)
-    add("status", "show a task's status record", _show_status, "task_id", "--store")
+    add("status", "show a task's status record", _show_status, "task_id", "--store", "--queue")
+    add("export-counts", "copy a task's word counts", _export, "task_id", "destination", "--store")
     add("run-requests", "run all requested tasks in bulk", _run_requests, "data_dir", "--store")
     add("update", "apply a batch to a stored table", _update, "table", "data_dir", "--store")
     add("stream", "keep a table current", _run_stream, "stream", "inbox", "--store", "--every")
@@ -104,8 +112,22 @@ def _run_task(args: argparse.Namespace) -> int:
 
 
 def _show_status(args: argparse.Namespace) -> int:
-    records = StatusTable(get_session(), args.store).read()
-    return _print_record(lookup(records, "task_id", [args.task_id]))
+    record = _stored_record(args)
+    if args.queue:
+        states = read_table(get_session(), args.queue, "task_states")
+        state = states.where(F.col("task_id") == args.task_id)
+        record = resolve_status(state.join(record.select("task_id"), "task_id", "full"), record)
+    return _print_record(record)
+
+
+def _export(args: argparse.Namespace) -> int:
+    word_count.export_counts(_stored_record(args), args.store, args.destination)
+    return 0
+
+
+def _stored_record(args: argparse.Namespace) -> DataFrame:
+    task = get_session().range(1, numPartitions=1).select(F.lit(args.task_id).alias("task_id"))
+    return StatusTable(get_session(), args.store).read_for(task)
 
 
 def _print_record(record: DataFrame) -> int:
@@ -113,8 +135,10 @@ def _print_record(record: DataFrame) -> int:
     if found is None:
         print("no such task", file=sys.stderr)
         return 1
-    print(row_to_json(record.drop("last_seq")).first().result)
-    return int(found.status == FAILED_STATUS)
+    crashed = "state" in found and found.state == "FAILURE"
+    withheld = ["start_time", "result"] if crashed else []
+    print(row_to_json(record.drop("last_seq", *withheld)).first().result)
+    return int(crashed or found.status == FAILED_STATUS)
 
 
 def _load_files(args: argparse.Namespace) -> int:

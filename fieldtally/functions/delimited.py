@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep Java's matcher linear and off the stack for fields of any length.
+# Each comma in these patterns stands for the separator.
 _FIELD = r'(?:(?:"[^"]*+")++|[^,"\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DOCUMENT = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
@@ -36,9 +37,9 @@ def field_at(line: Column, position: int) -> Column:
     return F.when(F.substring_index(line, ",", position) != line, field) if position else field
 
 
-def is_csv_record(line: Column) -> Column:
+def is_csv_record(line: Column, sep: str = ",") -> Column:
     """Whether each field of a line is free of quotes, or wholly quoted with inner ones doubled."""
-    return ~line.contains('"') | line.rlike(_RECORD)
+    return ~line.contains('"') | line.rlike(_RECORD.replace(",", re.escape(sep)))
 
 
 def is_csv_document(body: Column) -> Column:
@@ -51,12 +52,20 @@ def csv_records(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(_UP_TO_UNQUOTED_BREAK), 0)
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: Column, sep: str = ",") -> Column:
     """The fields of a well-formed record, with their quoting undone."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        split_fields(record)
-    )
+    unquoted = F.transform(_raw_fields(record, sep), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(split_fields(record, sep))
+
+
+def csv_tail(record: Column, skipped: Column, sep: str = ",") -> Column:
+    """The raw text of a well-formed record after its first fields."""
+    return F.array_join(F.slice(_raw_fields(record, sep), skipped + 1, F.length(record)), sep)
+
+
+def _raw_fields(record: Column, sep: str) -> Column:
+    pattern = f"({_FIELD}),".replace(",", re.escape(sep))
+    return F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(pattern), 1)
 
 
 def _unquote(field: Column) -> Column:

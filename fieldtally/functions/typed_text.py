@@ -63,14 +63,23 @@ def from_millionths(millionths: Column) -> Column:
     return (millionths / Decimal(10**6)).cast("double")
 
 
-def fitting_types(text: Column) -> Column:
-    """The ``TYPE_BITS`` of the types a value fits. ``bit_and`` gives those a column fits."""
+def is_decimal(text: Column) -> Column:
+    """Whether the text is a plain number: digits of any length, with an optional sign and point."""
+    return matches(text, _DECIMAL)
+
+
+def fitting_types(text: Column, long_decimals: bool = True) -> Column:
+    """The ``TYPE_BITS`` of the types a value fits. ``bit_and`` gives those a column fits.
+
+    Without ``long_decimals``, a decimal may have no more whole digits than an integer.
+    """
+    decimal = _DECIMAL if long_decimals else rf"{_INTEGER}(?:\.[0-9]++)?"
     real_date = text.try_cast("date").isNotNull()
     boolean = F.when(matches(text, _BOOLEAN), TYPE_BITS["boolean"]).otherwise(0)
     return (
         F.when(~_may_be_numeric(text), boolean)
         .when(matches(text, _INTEGER), TYPE_BITS["integer"] | TYPE_BITS["decimal"])
-        .when(matches(text, _DECIMAL), TYPE_BITS["decimal"])
+        .when(matches(text, decimal), TYPE_BITS["decimal"])
         .when(matches(text, _DATE) & real_date, TYPE_BITS["date"])
         .when(matches(text, _TIMESTAMP) & real_date, TYPE_BITS["timestamp"])
         .otherwise(0)

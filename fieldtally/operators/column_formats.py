@@ -96,13 +96,15 @@ def histograms(lines: DataFrame, bins: int = 10, sep: str = ",") -> DataFrame:
     """How each column's numbers fall into ``bins`` equal steps from its least to its greatest.
 
     One row per occupied ``bin``, counted from 0, with the ``low`` and ``high`` number in it.
+    A number on an edge belongs to the bin above, except that the greatest closes the last bin.
     """
     headers, data = split_headers(lines)
     numbers = cells(data, sep).withColumn("x", as_millionths(F.col("cell")))
     counts = materialize(count_by(numbers, *COLUMN_KEY, "x")).dropna(subset="x")
     counts = counts.withColumn("column", F.struct(*COLUMN_KEY))
     ranges = counts.groupBy("column").agg(F.min("x").alias("least"), F.max("x").alias("greatest"))
-    step = F.expr(f"int(CAST(x - least AS DECIMAL(19)) * {bins} div (greatest - least + 1))")
+    steps = F.expr(f"CAST(x - least AS DECIMAL(19)) * {bins} div greatest(greatest - least, 1)")
+    step = F.least(steps, F.lit(bins - 1)).cast("int")
     figures = (
         Lookup(ranges, "column")
         .attach(counts, "x")

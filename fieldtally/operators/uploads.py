@@ -83,13 +83,18 @@ def line_diff(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _comparisons(uploads: DataFrame, lines: DataFrame) -> Lookup:
-    """Per file with lines, the one or two ``pairs`` of successive versions it belongs to."""
+def version_pairs(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``file_id`` with the ``prev_file_id`` before it, among a name's uploads with lines."""
     stored = uploads.join(lines.select("file_id").distinct(), "file_id", "left_semi")
-    pairs = with_previous(
+    versions = with_previous(
         stored.select("file_name", *UPLOAD_ORDER), ["file_name"], UPLOAD_ORDER, "prev_file_id"
-    ).dropna(subset="prev_file_id")
-    members = pairs.select(
+    )
+    return versions.select("file_id", "prev_file_id").dropna()
+
+
+def _comparisons(uploads: DataFrame, lines: DataFrame) -> Lookup:
+    """Per file with lines, the one or two ``pairs`` of successive versions it belongs to."""
+    members = version_pairs(uploads, lines).select(
         F.struct("file_id", "prev_file_id").alias("pair"),
         F.explode(F.array("file_id", "prev_file_id")).alias("member"),
     )

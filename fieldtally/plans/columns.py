@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.models.column_kinds import cluster_columns
-from fieldtally.operators import column_formats, column_stats, file_profile, named_columns
+from fieldtally.operators import (
+    column_formats,
+    column_stats,
+    file_profile,
+    named_columns,
+    numeric_columns,
+)
 from fieldtally.plans import sql_fragments as sql
 from fieldtally.sinks.scratch import scratch_folder
 from fieldtally.sources.batches import in_batches
@@ -155,12 +161,58 @@ numbers AS (
     WHERE regexp_full_match(cell, '[+-]?[0-9]{{1,12}}(\.[0-9]{{1,6}})?')
     WINDOW same_column AS (PARTITION BY file_id, position)
 )
-SELECT file_id, position, column_name, (10 * above_least // (span + 1))::INT AS bin,
+SELECT file_id, position, column_name, least(10 * above_least // greatest(span, 1), 9)::INT AS bin,
        min(x)::DOUBLE AS low, max(x)::DOUBLE AS high, count(*) AS n
 FROM numbers GROUP BY ALL
 """
 
 
+def column_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that lie far outside the usual range of their column, with their lines."""
+    return numeric_columns.outliers(_csv_lines(spark, data_dir))
+
+
+_NUMBERS = rf"""{sql.CSV_CELLS},
+numbers AS (
+    SELECT *, try_cast(cell AS DECIMAL(24, 6)) AS x
+    FROM header_columns JOIN data_cells USING (file_id, position)
+    WHERE regexp_full_match(cell, '[+-]?[0-9]{{1,12}}(\.[0-9]{{1,6}})?')
+)"""
+
+COLUMN_OUTLIERS_SQL = f"""
+WITH {_NUMBERS},
+quartiles AS (
+    SELECT file_id, position, list(x ORDER BY x)[(count(*) + 3) // 4] AS low,
+           list(x ORDER BY x)[(3 * count(*) + 3) // 4] AS high
+    FROM numbers GROUP BY file_id, position
+)
+SELECT file_id, line_no, position, column_name, cell, low::DOUBLE AS q1, high::DOUBLE AS q3,
+       if(x < low, 'low', 'high') AS side
+FROM numbers JOIN quartiles USING (file_id, position)
+WHERE low < high AND x NOT BETWEEN low - 1.5 * (high - low) AND high + 1.5 * (high - low)
+"""
+
+
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two numeric columns of a file move together."""
+    return numeric_columns.correlations(_csv_lines(spark, data_dir))
+
+
+COLUMN_CORRELATIONS_SQL = f"""
+WITH {_NUMBERS},
+offsets AS (
+    SELECT file_id, a.position AS position_a, b.position AS position_b,
+           a.column_name AS name_a, b.column_name AS name_b,
+           (a.x - min(a.x) OVER pair)::DOUBLE AS x, (b.x - min(b.x) OVER pair)::DOUBLE AS y
+    FROM numbers a JOIN numbers b USING (file_id, line_no) WHERE a.position < b.position
+    WINDOW pair AS (PARTITION BY file_id, a.position, b.position)
+)
+SELECT file_id, position_a, position_b, name_a, name_b, count(*) AS n_pairs,
+       if(max(x) > 0 AND max(y) > 0, corr(x, y), NULL) AS correlation
+FROM offsets GROUP BY ALL HAVING n_pairs >= 2
+"""
+
+
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest values of every column."""
     return column_stats.top_values(_csv_lines(spark, data_dir))

@@ -7,8 +7,9 @@ from fieldtally.functions.json_counts import parse_counts
 from fieldtally.jobs import column_profile, device_report, word_count
 from fieldtally.jobs.extraction import Extracts
 from fieldtally.jobs.tracking import requested_tasks
+from fieldtally.jobs.typed_extraction import TypedExtracts
 from fieldtally.operators.device_report import REPORT_SCHEMA
-from fieldtally.operators.status import FINISHED
+from fieldtally.operators.status import FINISHED, lookup
 from fieldtally.plans import sql_fragments as sql
 from fieldtally.sinks.scratch import scratch_folder
 from fieldtally.sources.tables import read_table
@@ -58,6 +59,25 @@ FROM tasks JOIN tokens USING (file_id) WHERE job_type = 'wordcount' GROUP BY ALL
 """
 
 
+def word_count_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each polled word count task with the queue's state and its stored counts or error."""
+    store = scratch_folder(spark, "word-count-fetch")
+    lines = read_table(spark, data_dir, "txt_lines")
+    records = word_count.run_tasks(_tasks(spark, data_dir, "wordcount"), lines, store)
+    polled = lookup(records, "task_id", read_table(spark, data_dir, "status_polls"))
+    return word_count.answer_tasks(polled, read_table(spark, data_dir, "task_states"), store)
+
+
+WORD_COUNT_FETCH_SQL = f"""
+WITH counts AS ({WORD_COUNT_JOB_SQL}), {sql.TASKS}
+SELECT tasks.task_id, state, if(state = 'FAILURE', info, NULL) AS error, word, n
+FROM tasks LEFT JOIN task_states USING (task_id)
+LEFT JOIN (FROM counts ANTI JOIN (FROM task_states WHERE state = 'FAILURE') USING (task_id))
+    USING (task_id)
+WHERE job_type = 'wordcount' AND tasks.task_id IN (SELECT task_id FROM status_polls)
+"""
+
+
 def device_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all device report tasks: whether each succeeded, and its six stored figures."""
     records = device_report.run_tasks(
@@ -104,5 +124,77 @@ FROM (SELECT *, unnest(range(len(names)))::INT AS position FROM parsed)
 """
 
 
+def typed_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every requested file as a typed table: a row per record and header position."""
+    extracts = TypedExtracts(spark, scratch_folder(spark, "typed-extraction"))
+    lines = read_table(spark, data_dir, "csv_lines")
+    return extracts.load(lines, _tasks(spark, data_dir, "extraction"))
+
+
+# The separator and the comma trade places, so that one pattern serves all files.
+_SWAPPED = "translate({}, separator || ',', ',' || separator)".format
+_CSV_RECORD = f"'{sql.CSV_FIELD}(?:,{sql.CSV_FIELD})*'"
+
+TYPED_EXTRACTION_SQL = rf"""
+WITH requested AS (
+    SELECT *, arg_min(line, line_no) OVER (PARTITION BY file_id) AS header FROM csv_lines
+    WHERE line <> ''
+      AND file_id IN (SELECT file_id FROM task_requests WHERE job_type = 'extraction')
+),
+separated AS (
+    SELECT *, [',', ';', chr(9), '|'] AS candidates,
+           list_transform(candidates, lambda s: len(string_split(header, s))) AS widths,
+           candidates[list_position(widths, list_max(widths))] AS separator
+    FROM requested WHERE line <> header
+),
+parsed AS (
+    SELECT file_id, line_no, separator, {sql.csv_fields_sql(_SWAPPED("header"))} AS names,
+           {sql.csv_fields_sql(_SWAPPED("line"))} AS fields
+    FROM separated
+    WHERE regexp_full_match({_SWAPPED("header")}, {_CSV_RECORD})
+      AND regexp_full_match({_SWAPPED("line")}, {_CSV_RECORD})
+),
+cells AS (
+    SELECT file_id, line_no, position, {_SWAPPED("names[position + 1]")} AS column_name, separator,
+           nullif({_SWAPPED("fields[position + 1]")}, '') AS cell
+    FROM (SELECT *, unnest(range(len(names)))::INT AS position FROM parsed)
+),
+tried AS (
+    SELECT *, [
+        regexp_full_match(cell, '[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]'),
+        regexp_full_match(cell, '[+-]?[0-9]{{1,18}}'),
+        regexp_full_match(cell, '[+-]?[0-9]{{1,18}}(\.[0-9]+)?'),
+        {sql.real_date_sql("cell")} IS NOT NULL,
+        {sql.real_date_sql("cell[:10]")} IS NOT NULL
+            AND regexp_full_match(cell[11:], ' ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    ] AS fits
+    FROM cells
+),
+choices AS (
+    SELECT file_id, position, choice FROM tried, range(1, 6) AS options(choice)
+    WHERE cell IS NOT NULL GROUP BY file_id, position, choice
+    HAVING 10 * count_if(fits[choice]) >= 9 * count(*)
+    QUALIFY row_number() OVER (
+        PARTITION BY file_id, position ORDER BY count_if(fits[choice]) DESC, choice) = 1
+),
+judged AS (
+    SELECT *, coalesce(cell IS NOT NULL AND NOT fits[choice], false) AS misfit,
+           if(misfit, NULL, cell) AS value
+    FROM tried LEFT JOIN choices USING (file_id, position)
+)
+SELECT file_id, line_no, position, column_name, separator,
+       coalesce(['boolean', 'integer', 'decimal', 'date', 'timestamp'][choice], 'string')
+           AS inferred_type,
+       misfit,
+       if(choice = 1, value, NULL)::BOOLEAN AS boolean_value,
+       if(choice = 2, value, NULL)::BIGINT AS integer_value,
+       if(choice = 3, value, NULL)::DOUBLE AS decimal_value,
+       if(choice = 4, value, NULL)::DATE AS date_value,
+       if(choice = 5, value, NULL)::TIMESTAMP AS timestamp_value,
+       if(choice IS NULL, value, NULL) AS string_value
+FROM judged
+"""
+
+
 def _tasks(spark: SparkSession, data_dir: str, job_type: str) -> DataFrame:
     return requested_tasks(read_table(spark, data_dir, "task_requests"), job_type)

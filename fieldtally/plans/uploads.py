@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.jobs.quality_gate import QualityGate
 from fieldtally.jobs.refresh import ProfileStore, WordTotals
 from fieldtally.operators import uploads
 from fieldtally.plans import sql_fragments as sql
@@ -66,6 +67,46 @@ FROM older FULL JOIN newer USING (file_id, prev_file_id, line) GROUP BY file_id,
 """
 
 
+def upload_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each upload breaks the rules that the previous upload of its name obeyed."""
+    gate = QualityGate(spark, scratch_folder(spark, "quality-gate"))
+    lines = read_table(spark, data_dir, "csv_lines")
+    return gate.apply(read_table(spark, data_dir, "uploads"), lines)
+
+
+UPLOAD_QUALITY_GATE_SQL = rf"""
+WITH {sql.CSV_CELLS}, {_version_pairs_sql("csv_lines")},
+named_values AS (
+    SELECT *, regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?') AS is_number,
+           line_no > min(line_no) OVER (PARTITION BY file_id, position, cell) AS is_repeat
+    FROM named_columns JOIN data_cells USING (file_id, position) WHERE cell <> ''
+),
+rules AS (
+    SELECT file_id AS prev_file_id, column_name, list(DISTINCT cell)[:10] AS allowed, unnest([
+        if(count(*) = any_value(total_records) - 1, 'filled', NULL),
+        if(bool_or(is_repeat), NULL, 'unique'),
+        if(bool_and(is_number), 'numeric', NULL),
+        if(count(DISTINCT cell) <= 10, 'listed', NULL)
+    ]) AS rule
+    FROM named_values JOIN file_sizes USING (file_id)
+    GROUP BY file_id, column_name HAVING count(*) >= 20
+),
+trials AS (
+    SELECT file_id, prev_file_id, column_name, rule, line_no,
+           CASE rule WHEN 'filled' THEN cell IS NULL WHEN 'unique' THEN is_repeat
+                     WHEN 'numeric' THEN NOT is_number ELSE NOT list_contains(allowed, cell)
+           END AS breaks
+    FROM pairs JOIN rules USING (prev_file_id)
+    LEFT JOIN (SELECT file_id, line_no FROM split_lines WHERE NOT is_header) USING (file_id)
+    LEFT JOIN named_values USING (file_id, line_no, column_name)
+    WHERE rule IS NOT NULL
+)
+SELECT file_id, prev_file_id, column_name, rule, count(line_no) FILTER (breaks) AS n_broken,
+       min(line_no) FILTER (breaks) AS first_line
+FROM trials GROUP BY ALL
+"""
+
+
 def profile_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profile of each name's newest file, after the uploads came in three batches."""
     profiles = ProfileStore(spark, scratch_folder(spark, "profile-store"))

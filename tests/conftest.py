@@ -22,13 +22,13 @@ def at_scale(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Enough rows for sketches to leave their exact modes and for accuracy to be measurable."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +44,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(tmp_path) -> str:
     return str(tmp_path / "store")
+
+
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)

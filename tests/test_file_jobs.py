@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from fieldtally.cli import main
-from fieldtally.jobs import column_profile, word_count
+from fieldtally.jobs import column_profile, device_report, word_count
 from fieldtally.jobs.device_load import DeviceTable
 from fieldtally.jobs.extraction import Extracts
 from fieldtally.jobs.status_table import StatusTable
 from fieldtally.sinks.reports import read_report
+from tests.awkward_tables import at
 from tests.compare import assert_rows
 from tests.frames import frame, lines_frame
 from tests.stops import Stopped, stop_before_commit
@@ -96,6 +97,62 @@ def test_counting_words_again_replaces_that_tasks_counts_and_report(spark, run,
     assert_rows(read_report(spark, f"{store}/reports/t1"), [])
 
 
+@pytest.mark.parametrize("names", [("dt=1/a.csv", "dt=2/a.csv"), ("top.csv", "sub/deep/a.csv")])
+def test_every_job_reads_partitioned_and_nested_folders(spark, tmp_path, store, names):
+    for name in (*names, "_SUCCESS"):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"h,d,t,o,c\n{name},two words,t,o,c\n")
+    location = str(tmp_path / "in")
+    totals = {
+        column_profile: '{"total_records":4,"h":3,',
+        device_report: '{"total_records":4,',
+        word_count: '{"total_tokens":6,',
+    }
+    for job, total in totals.items():
+        assert job.run_file(spark, location, "t1", store).first().result.startswith(total)
+    extracts = Extracts(spark, store)
+    extracts.load_location(location)
+    assert_rows(extracts.cells().where("position = 0").select("cell"), zip(names))
+
+
+def test_a_file_that_spark_hides_fails_its_task(spark, tmp_path, store):
+    (tmp_path / "_notes.txt").write_text("some words")
+    assert main(["word-count", str(tmp_path / "_notes.txt"), "t1", "--store", store]) == 1
+    assert StatusTable(spark, store).read().first().status == "Failed"
+
+
+def test_bulk_records_lead_to_text_reports_and_exportable_counts(spark, tmp_path, store):
+    lines, schema = lines_frame(spark, {1: ["a b a"], 2: ["c"]}), "task_id STRING, file_id BIGINT"
+    for tasks in [("t1", 1), ("t2", 1), ("failed", None)], [("t2", 2)]:
+        word_count.run_tasks(frame(spark, schema, tasks), lines, store)
+    records = StatusTable(spark, store).read()
+    for task_id, counts in {"t1": {"a": 2, "b": 1}, "t2": {"c": 1}}.items():
+        result = json.loads(records.where(records.task_id == task_id).first().result)
+        report = "".join(part.read_text() for part in Path(store, result["report"]).glob("*.txt"))
+        assert sorted(report.splitlines()) == [f"{word}: {n}" for word, n in counts.items()]
+        assert main(["export-counts", task_id, str(tmp_path / task_id), "--store", store]) == 0
+        assert_rows(spark.read.json(str(tmp_path / task_id), "word STRING, n INT"), counts.items())
+    fetched = word_count.fetch_counts(records, store).select("task_id", "word")
+    assert_rows(fetched, [("t1", "a"), ("t1", "b"), ("t2", "c")])
+    assert main(["export-counts", "failed", str(tmp_path / "none"), "--store", store]) == 1
+
+
+def test_the_status_command_merges_the_queues_state(spark, run, tmp_path, store, capsys):
+    states = [("t1", "SUCCESS", None), ("t2", "FAILURE", "out of memory")]
+    frame(spark, "task_states", states).write.parquet(str(tmp_path / "task_states.parquet"))
+    patches = [(task, 1, at(), 100, 100, "Finished", at(), "{}") for task in ("t1", "t2", "t3")]
+    StatusTable(spark, store).apply(frame(spark, "status_updates", patches))
+
+    def show(task_id, exit_status):
+        assert main(["status", task_id, "--store", store, "--queue", str(tmp_path)]) == exit_status
+        return json.loads(capsys.readouterr().out)
+
+    assert show("t1", 0).items() >= {"state": "SUCCESS", "progress": 100, "result": "{}"}.items()
+    assert show("t3", 0).items() >= {"state": None, "status": "Finished"}.items()
+    crash = {"state": "FAILURE", "progress": 1, "total": 1, "status": "out of memory"}
+    assert show("t2", 1) == {"task_id": "t2", **crash, "found": True}
+
+
 def test_an_extracted_file_reads_back_as_a_table(spark, run, store):
     extracts = Extracts(spark, store)
     extracts.load(lines_frame(spark, {1: ["other", "kept"], 2: ["header,only"]}))

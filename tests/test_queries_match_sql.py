@@ -26,6 +26,8 @@ DEFINITIONS = {
     job_runs.word_count_job: job_runs.WORD_COUNT_JOB_SQL,
     job_runs.device_report_job: job_runs.DEVICE_REPORT_JOB_SQL,
     job_runs.csv_extraction_job: job_runs.CSV_EXTRACTION_JOB_SQL,
+    job_runs.typed_extraction: job_runs.TYPED_EXTRACTION_SQL,
+    job_runs.word_count_fetch: job_runs.WORD_COUNT_FETCH_SQL,
     files.text_lines: files.TEXT_LINES_SQL,
     files.header_columns: files.HEADER_COLUMNS_SQL,
     files.delimited_fields: files.DELIMITED_FIELDS_SQL,
@@ -47,6 +49,8 @@ DEFINITIONS = {
     columns.column_value_patterns: columns.COLUMN_VALUE_PATTERNS_SQL,
     columns.column_numeric_summary: columns.COLUMN_NUMERIC_SUMMARY_SQL,
     columns.column_histograms: columns.COLUMN_HISTOGRAMS_SQL,
+    columns.column_outliers: columns.COLUMN_OUTLIERS_SQL,
+    columns.column_correlations: columns.COLUMN_CORRELATIONS_SQL,
     columns.column_top_values: columns.COLUMN_TOP_VALUES_SQL,
     columns.column_uniqueness: columns.COLUMN_UNIQUENESS_SQL,
     columns.dataset_profile_by_name: columns.DATASET_PROFILE_BY_NAME_SQL,
@@ -95,6 +99,7 @@ DEFINITIONS = {
     tasks.task_runtime_model: tasks.TASK_RUNTIME_MODEL_SQL,
     uploads.upload_profile_drift: uploads.UPLOAD_PROFILE_DRIFT_SQL,
     uploads.upload_line_diff: uploads.UPLOAD_LINE_DIFF_SQL,
+    uploads.upload_quality_gate: uploads.UPLOAD_QUALITY_GATE_SQL,
     uploads.profile_store_refresh: uploads.CURRENT_PROFILES_SQL,
     uploads.word_totals_refresh: uploads.CURRENT_WORD_TOTALS_SQL,
 }
