@@ -16,7 +16,8 @@ class Bm25Index:
         terms, owners = self._terms.values, self._terms.row_numbers().astype(np.int32)
         holders = np.bincount(terms)
         rarity = np.log1p((len(documents) - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        damping = (K1 * (1 - B + B * documents.lengths / documents.lengths.mean())).astype(np.float32)
+        relative_lengths = (documents.lengths / documents.lengths.mean()).astype(np.float32)
+        damping = K1 * (1 - B + B * relative_lengths)
         counts = counts.astype(np.float32)
         # A term of just one document can find no neighbour.
         rarity[holders == 1] = 0

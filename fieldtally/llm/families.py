@@ -6,22 +6,22 @@ families. Each family is then split by exact comparison, in tiles of bounded siz
 1. The family is cut into blocks, nearly always just one, and each block is linked within itself
    and with the family's most central member. That settles a family of any number of near copies
    at linear cost.
-2. Members that did not reach the centre are compared with every block, so no link is lost.
+2. Members that did not reach the centre are compared with every block, so no link is lost. That
+   is linear too if they fit one block. Otherwise the family is first regrouped, where an exact
+   filter for that exists, and its parts start again.
 
 A tile reports only enough links to span its groups, and those are joined into components.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.ragged import run_bounds
-from fieldtally.llm.workers import Batches, in_whole_groups, map_batches
+from fieldtally.llm.workers import Batches, groups_of, in_whole_groups, map_batches
 from fieldtally.scaling.components import connected_components
 from fieldtally.scaling.joins import Lookup
 from fieldtally.sinks.scratch import materialize, stage
@@ -29,30 +29,22 @@ from fieldtally.sinks.scratch import materialize, stage
 # Given a tile's contents and which of them are known to be connected already, it returns for each
 # the place of one member of its group.
 TileLinker = Callable[[pa.Array, np.ndarray], np.ndarray]
+# Gives members a finer ``family`` that still parts no link, or leaves out those that can have none.
+Regrouping = Callable[[DataFrame], DataFrame]
 
+_TILE = ("family", "tile")
 _LINKS = "member LONG, root LONG, central BOOLEAN"
 
 
-def split_families(members: DataFrame, link_tile: TileLinker, block_weight: int) -> DataFrame:
+def split_families(
+    members: DataFrame, link_tile: TileLinker, block_weight: int, regroup: Regrouping | None = None
+) -> DataFrame:
     """The ``component`` of each ``member`` that is linked with another.
 
     ``members`` has a ``family``, a unique ``member``, its ``content``, a ``weight`` that measures
     the cost of holding it in a tile, and a ``centrality``.
     """
-    members = materialize(members)
-    centre = F.min_by("member", F.struct(-F.col("centrality"), "member")).alias("centre")
-    sizes = members.groupBy("family").agg(_blocks_needed(block_weight).alias("blocks"), centre)
-    families = Lookup(sizes, "family")
-    members = families.attach(members, "member")
-
-    marked = members.withColumn("central", F.col("member") == F.col("centre"))
-    blocks = F.when(F.col("central"), _every("blocks")).otherwise(F.array(_own("blocks")))
-    links = _link_tiles(marked.withColumn("tile", F.explode(blocks)), link_tile)
-
-    if not families.rows.where(F.col("blocks") > 1).isEmpty():
-        reached = links.groupBy("member").agg(F.bool_or("central").alias("central"))
-        divided = members.where(F.col("blocks") > 1).join(reached, "member")
-        links = links.union(_link_tiles(_outlier_tiles(divided, block_weight), link_tile))
+    links = _spanning_links(members, link_tile, block_weight, regroup)
     return connected_components(links.select("member", "root")).toDF("member", "component")
 
 
@@ -77,32 +69,57 @@ def neighbours_in_runs(joins_next: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         distance += 1
 
 
-def _outlier_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """One tile for each block of outliers with each block of its family."""
-    outliers = members.where(~F.col("central"))
-    strips = outliers.groupBy("family").agg(_blocks_needed(block_weight).alias("strips"))
-    members = Lookup(strips, "family").attach(members, "member")
-    across = members.where(~F.col("central")).withColumn("strip", _own("strips"))
+def _spanning_links(
+    members: DataFrame, link_tile: TileLinker, block_weight: int, regroup: Regrouping | None
+) -> DataFrame:
+    members = materialize(members)
+    centre = F.min_by("member", F.struct(-F.col("centrality"), "member")).alias("centre")
+    sizes = members.groupBy("family").agg(_blocks_needed(block_weight).alias("blocks"), centre)
+    families = Lookup(sizes, "family")
+    placed = families.attach(members, "member")
+
+    marked = placed.withColumn("central", F.col("member") == F.col("centre"))
+    blocks = F.when(F.col("central"), _every("blocks")).otherwise(F.array(_own("blocks")))
+    links = _link_tiles(marked.withColumn("tile", F.explode(blocks)), link_tile)
+    if families.rows.where("blocks > 1").isEmpty():
+        return links
+
+    reached = links.groupBy("member").agg(F.bool_or("central").alias("central"))
+    divided = placed.where("blocks > 1").join(reached, "member")
+    strips = _blocks_needed(block_weight).alias("strips")
+    unsettled = Lookup(divided.where("NOT central").groupBy("family").agg(strips), "family")
+    if unsettled.rows.isEmpty():
+        return links
+    divided = unsettled.attach(divided, "member")
+    if regroup and not unsettled.rows.where("strips > 1").isEmpty():
+        parts = regroup(divided.where("strips > 1").select(*members.columns))
+        links = links.union(_spanning_links(parts, link_tile, block_weight, regroup=None))
+        divided = divided.where("strips = 1")
+    return links.union(_link_tiles(_outlier_tiles(divided), link_tile))
+
+
+def _outlier_tiles(members: DataFrame) -> DataFrame:
+    """One tile for each strip of a family's outliers with each block of all its members."""
+    across = members.where("NOT central").withColumn("strip", _own("strips"))
     across = across.withColumn("block", F.explode(_every("blocks")))
     down = members.withColumn("block", _own("blocks"))
     down = down.withColumn("strip", F.explode(_every("strips")))
     tiles = down.unionByName(across.where(F.col("block") != _own("blocks")))
-    return tiles.withColumn("tile", F.struct("strip", "block"))
+    return tiles.withColumn("tile", F.col("strip") * F.col("blocks") + F.col("block"))
 
 
 def _link_tiles(tiled: DataFrame, link_tile: TileLinker) -> DataFrame:
-    tiles = tiled.select(F.xxhash64("family", "tile").alias("tile"), "member", "central", "content")
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "member")
+    tiles = tiled.select(*_TILE, "member", "central", "content")
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "member")
     return stage(map_batches(ordered, partial(_link_each, link_tile), _LINKS))
 
 
 def _link_each(link_tile: TileLinker, batches: Batches) -> Batches:
-    for batch in in_whole_groups(batches, "tile"):
-        contents, central = batch["content"], np.asarray(batch["central"])
-        bounds = pairwise(run_bounds(batch["tile"].to_numpy()).tolist())
-        roots = np.concatenate([a + link_tile(contents[a:b], central[a:b]) for a, b in bounds])
+    for batch in in_whole_groups(batches, *_TILE):
+        members, contents, central = batch["member"], batch["content"], np.asarray(batch["central"])
+        tiles = groups_of(batch, *_TILE)
+        roots = np.concatenate([t.start + link_tile(contents[t], central[t]) for t in tiles])
         reached = np.isin(roots, roots[central])
-        members = batch["member"]
         yield pa.record_batch({"member": members, "root": members.take(roots), "central": reached})
 
 

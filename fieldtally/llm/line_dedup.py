@@ -45,7 +45,7 @@ class LineMatching:
 
 
 def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The documents with ``text`` cleared of repeated lines, which ``removed_lines`` numbers from 0.
+    """The documents without repeated lines in ``text``; ``removed_lines`` numbers those from 0.
 
     Lines end at LF. Two are linked if steps of at most ``max_distance`` bits lead from the one's
     fingerprint to the other's, and their edit similarity is at least ``min_percent``. Equal
@@ -119,10 +119,11 @@ def _similar_lines(texts: DataFrame, distinct: DataFrame, matching: LineMatching
 
     wanted = F.struct("first.line_no", "family", "member", F.col("n").alias("centrality"))
     by_document = related.groupBy(F.col("first.doc_id").alias("doc_id"))
-    holders = Lookup(by_document.agg(F.collect_list(wanted).alias("wanted")), "doc_id").attach(texts)
+    requests = Lookup(by_document.agg(F.collect_list(wanted).alias("wanted")), "doc_id")
+    holders = requests.attach(texts)
     members = holders.select("wanted", _lines(F.col("text")).alias("lines"))
     members = members.select("lines", F.inline("wanted"))
-    members = members.select("family", "member", "centrality", F.get("lines", "line_no").alias("raw"))
+    members = members.withColumn("raw", F.get("lines", "line_no")).drop("lines", "line_no")
     members = map_batches(members, _normalise, members.withColumnRenamed("raw", "content").schema)
     least = F.lit(max(1, matching.block_characters // matching.block_lines))
     members = members.withColumn("weight", F.greatest(F.length("content"), least))

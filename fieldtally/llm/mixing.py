@@ -133,7 +133,8 @@ def _with_rates(sources: DataFrame, max_repeats: float) -> DataFrame:
             break
         level, at_limit = left / open_weight, count
     target = F.least(limit, weight * level)
-    return sources.withColumns({"target": target, "rate": F.nvl(F.try_divide(target, size), F.lit(1.0))})
+    rate = F.coalesce(F.try_divide(target, size), F.lit(1.0))
+    return sources.withColumns({"target": target, "rate": rate})
 
 
 def _check(weights: Sequence[float]) -> None:

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm.documents import ids_and_texts, one_row_per_id, unwrap, wrap
@@ -98,11 +98,12 @@ def _components(docs: DataFrame, forest: Forest) -> DataFrame:
     distinct = signed.where(F.col("digest").isNotNull() & (F.col("member") == F.col("doc_id")))
 
     related = Lookup(_families(distinct, forest), "doc_id").attach(docs)
-    content = map_texts(F.col("text"), partial(_packed_sets, forest), "binary").alias("content")
-    members = related.select("family", F.col("doc_id").alias("member"), "centrality", content)
+    sets = map_texts(F.col("text"), partial(_listed_sets, forest), "array<long>").alias("content")
+    members = related.select("family", F.col("doc_id").alias("member"), "centrality", sets)
     least = F.lit(max(1, forest.block_shingles // forest.block_documents))
-    members = members.withColumn("weight", F.greatest(F.length("content") / 8, least))
-    linked = split_families(members, partial(_link_sets, forest), forest.block_shingles)
+    members = members.withColumn("weight", F.greatest(F.size("content"), least))
+    link_tile, regroup = partial(_link_sets, forest), partial(_by_rare_shingles, forest)
+    linked = split_families(members, link_tile, forest.block_shingles, regroup)
 
     smallest = Lookup(linked.groupBy("component").agg(F.min("member").alias("least")), "component")
     named = Lookup(smallest.attach(linked, "member").select("member", "least"), "member")
@@ -139,13 +140,38 @@ def _families(signed: DataFrame, forest: Forest) -> DataFrame:
     return families.join(centrality, "doc_id")
 
 
+def _by_rare_shingles(forest: Forest, members: DataFrame) -> DataFrame:
+    """Regroup by a prefix filter, which parts documents that share only a common passage.
+
+    Rank each set's shingles from common to rare. If two sets share at least k, the rarest of those
+    has rank k or more in both. So documents can be linked only if they share such a shingle.
+    """
+    sized = members.withColumn("size", F.size("content").cast("long"))
+    smallest = Lookup(sized.groupBy("family").agg(F.min("size").alias("smallest")), "family")
+    postings = smallest.attach(sized, "member").select(
+        "member", "size", "smallest", F.explode("content").alias("shingle")
+    )
+    shared = Lookup(postings.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
+    # A shingle's rank is the most that can be shared if it is the rarest one that is.
+    overlap = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("count"), "shingle"))
+    union = F.col("size") + F.greatest(F.col("smallest") - F.col("overlap"), F.lit(0))
+    ranked = shared.attach(postings, "member").withColumn("overlap", overlap.cast("long"))
+    telling = ranked.where(100 * F.col("overlap") >= forest.min_percent * union)
+    telling = stage(telling.select("member", "shingle"))
+
+    firsts = Lookup(telling.groupBy("shingle").agg(F.min("member").alias("first")), "shingle")
+    parts = connected_components(firsts.attach(telling, "member").select("member", "first"))
+    return members.drop("family").join(parts.toDF("member", "family"), "member")
+
+
 def _shingle_sets(forest: Forest, texts: pa.Array) -> Ragged:
     words = Words.of(pc.ascii_lower(texts))
     return shingles(words.hashes(), forest.shingle_words).counted()[0]
 
 
-def _packed_sets(forest: Forest, texts: pa.Array) -> pa.Array:
-    return _shingle_sets(forest, texts).to_arrow()
+def _listed_sets(forest: Forest, texts: pa.Array) -> pa.Array:
+    sets = _shingle_sets(forest, texts)
+    return pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
 
 
 def _sign(forest: Forest, batches: Batches) -> Batches:
@@ -220,7 +246,7 @@ def _neighbour_groups(forest: Forest, entries: pa.RecordBatch) -> np.ndarray:
 
 
 def _leaf_depths(forest: Forest, common: np.ndarray) -> np.ndarray:
-    """Between each two entries, the first depth at which their region is small enough for a leaf."""
+    """Between each two entries, the first depth at which their region fits in a leaf."""
     if len(common) < forest.leaf_size:
         return np.full(len(common), forest.min_depth)
     too_full = sliding_window_view(common, len(common) - forest.leaf_size + 1).min(0)
@@ -229,7 +255,7 @@ def _leaf_depths(forest: Forest, common: np.ndarray) -> np.ndarray:
 
 
 def _link_sets(forest: Forest, contents: pa.Array, connected: np.ndarray) -> np.ndarray:
-    sets = Ragged.from_arrow(contents, "u8")
+    sets = Ragged.from_lengths(contents.flatten().to_numpy(), np.diff(contents.offsets))
     open_rows, known = np.flatnonzero(~connected), np.flatnonzero(connected)
     shared = _intersection_sizes(sets, open_rows)
     united = sets.lengths[open_rows, None] + sets.lengths - shared

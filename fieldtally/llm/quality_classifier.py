@@ -67,7 +67,8 @@ class QualityModel:
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """For each row of statistics, the probability that its document is good."""
-        log_odds = self.prior_log_odds + self.good.log_density(points) - self.bad.log_density(points)
+        evidence = self.good.log_density(points) - self.bad.log_density(points)
+        log_odds = self.prior_log_odds + evidence
         return np.exp(-np.logaddexp(0, -log_odds))
 
 

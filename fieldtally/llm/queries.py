@@ -58,7 +58,7 @@ TEXT_MEASURES_SQL = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
@@ -92,7 +92,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_SIZES_SQL = r"""
 SELECT doc_id, size, CAST(sum(size) OVER (PARTITION BY source) AS BIGINT) AS source_size
 FROM (
-    SELECT *, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+    SELECT *, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
 )
 """
 
@@ -144,7 +145,7 @@ SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
        nullif(original, page_id) AS refers_to
 FROM (
     SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes,
-           CASE WHEN payload_bytes >= 1000 THEN max(page_id) OVER (PARTITION BY html) END AS original
+           if(payload_bytes >= 1000, max(page_id) OVER (PARTITION BY html), NULL) AS original
     FROM pages
 )
 """

@@ -46,7 +46,7 @@ def close_families(distinct: DataFrame, max_distance: int, bucket_size: int) ->
     blocks = max_distance + 1
     if max_distance < 1 or bucket_size < 2**max_distance:
         raise ValueError("the distance must be positive, and buckets hold at least 2**distance")
-    rows = distinct.select("fingerprint", F.lit(0).alias("bucket"), F.col("fingerprint").alias("rest"))
+    rows = distinct.withColumns({"bucket": F.lit(0), "rest": F.col("fingerprint")})
     free_bits, settled = 64, []
     while True:
         rows = _divide(rows, blocks, free_bits // blocks)

@@ -33,7 +33,9 @@ _RECORDS = pa.schema(
     }
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _DICTIONARY_SAMPLE_BYTES = 2**20
 
@@ -70,7 +72,9 @@ def write_warc(
         F.max(F.struct("page_id", "url")).alias("original"), F.count("content").alias("copies")
     )
     originals = Lookup(groups.where(F.col("copies") > 1).drop("copies"), "content")
+    # In a fixed order, so that every attempt at a task writes the same archives.
     planned = originals.attach(pages, "page_id", "left").drop("content")
+    planned = planned.sortWithinPartitions("page_id", "url", "payload")
 
     date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archives, folder, date, archive_bytes)
@@ -118,7 +122,9 @@ def _first_bytes(records: Iterable[bytes], size: int) -> list[bytes]:
     return taken
 
 
-def _record(date: str, page_id: int | None, url: str, payload: bytes, original: dict | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str, payload: bytes, original: dict | None
+) -> bytes:
     digest = warc_format.labelled_digest(payload)
     headers = {
         "WARC-Type": "response",

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -38,12 +39,12 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batc
     return (batch[part] for batch in batches for part in _portions(batch[column]))
 
 
-def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
-    """Recut batches that are sorted by a key, so that none ends in the middle of a group."""
+def in_whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
+    """Recut batches that are sorted by integer keys, so that none ends within a group."""
     pending: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last_group = run_bounds(batch[key].to_numpy())[-2]
-        if last_group or (pending and pending[-1][key][0] != batch[key][0]):
+        last_group = groups_of(batch, *keys)[-1].start
+        if last_group or (pending and any(pending[-1][key][0] != batch[key][0] for key in keys)):
             yield pa.concat_batches([*pending, batch[:last_group]])
             pending = []
         pending.append(batch[last_group:])
@@ -51,6 +52,15 @@ def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
         yield pa.concat_batches(pending)
 
 
+def groups_of(batch: pa.RecordBatch, *keys: str) -> list[slice]:
+    """The runs of rows that are equal in some integer columns."""
+    return _slices(np.unique(np.concatenate([run_bounds(batch[key].to_numpy()) for key in keys])))
+
+
 def _portions(texts: pa.Array) -> list[slice]:
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return [slice(*bounds) for bounds in pairwise(run_bounds(starts // PORTION_BYTES).tolist())]
+    return _slices(run_bounds(starts // PORTION_BYTES))
+
+
+def _slices(bounds: np.ndarray) -> list[slice]:
+    return [slice(start, stop) for start, stop in pairwise(bounds.tolist())]

@@ -46,7 +46,7 @@ def test_the_documents_come_as_often_as_counted(spark, at_scale, rows):
     docs = documents(spark, rows)
     mix = Mix(docs, cyclic_weights([1, 2, 3]))
     assert_rows(mix.counts().select("doc_id", "size"), [(r[0], len(words_of(r[1]))) for r in rows])
-    expected = [(row.doc_id, row.source) for row in mix.counts().collect() for _ in range(row.copies)]
+    expected = [(r.doc_id, r.source) for r in mix.counts().collect() for _ in range(r.copies)]
     assert mix.documents().columns == docs.columns
     assert_rows(mix.documents().select("doc_id", "source"), expected)
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fieldtally.llm import near_dedup, queries
+from fieldtally.llm import families, near_dedup, queries
 from fieldtally.llm.near_dedup import Forest, drop_near_duplicates, find_near_duplicates
 from tests.compare import assert_rows
 from tests.graphs import components_of
@@ -59,6 +59,22 @@ def test_no_link_is_lost_in_overfull_leaves_and_divided_families(spark, at_scale
     assert_rows(found, by_all_pairs(dict(enumerate(texts)), 80))
 
 
+def test_documents_that_share_only_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    texts = {n: f"{prose(0, 120)} {prose(n, 40)}" for n in range(1, 81)}
+    texts |= {100 + n: edited(texts[n], 150) for n in range(1, 21)}
+    tiled, link_tiles = [], families._link_tiles
+
+    def counting(rows, link_tile):
+        tiled.append(rows.count())
+        return link_tiles(rows, link_tile)
+
+    monkeypatch.setattr(families, "_link_tiles", counting)
+    forest = Forest(leaf_size=4, block_documents=8)
+    found = find_near_duplicates(documents(spark, texts.items()), forest)
+    assert_rows(found, by_all_pairs(texts, 80))
+    assert tiled[0] > 80 and sum(tiled) < 2 * len(texts)
+
+
 def test_dense_regions_need_longer_prefixes():
     common = np.array([4, 0, 5, 5, 7, 5, 0, 8, 8, 8])
     depths = near_dedup._leaf_depths(Forest(leaf_size=3), common)

@@ -54,7 +54,8 @@ def test_scores_follow_the_formula():
     def score(term, text):
         holders, n = sum(term in other for other in texts), text.count(term)
         damping = bm25.K1 * (1 - bm25.B + bm25.B * len(text) / average)
-        return math.log(1 + (25 - holders + 0.5) / (holders + 0.5)) * n * (bm25.K1 + 1) / (n + damping)
+        rarity = math.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
+        return rarity * n * (bm25.K1 + 1) / (n + damping)
 
     index = bm25.Bm25Index(Ragged.from_lengths(np.concatenate(texts), list(map(len, texts))))
     expected = [sum(score(term, text) for term in set(texts[0])) for text in texts[1:]]

@@ -111,7 +111,8 @@ def plain_measures(text: str | None) -> tuple:
     covered = {at + step for at, w in enumerate(windows) if counts[w] > 1 for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * len(covered) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, len(covered), failed
 
 
 @pytest.mark.parametrize("empty", [False, True])
@@ -133,7 +134,8 @@ def test_one_weak_objection_does_not_condemn_a_text(spark):
 
 
 def test_a_clean_corpus_is_kept_whole(spark):
-    assert judge_quality(documents(spark, [r for r in MIXED if r[0] % 5])).where("NOT kept").isEmpty()
+    clean = documents(spark, [(n, text) for n, text in MIXED if n % 5])
+    assert judge_quality(clean).where("NOT kept").isEmpty()
 
 
 def test_measuring_needs_no_python_and_no_shuffle(spark, sample_dir):
@@ -145,6 +147,7 @@ def test_measuring_needs_no_python_and_no_shuffle(spark, sample_dir):
 def test_the_verdicts_on_the_sample_agree_with_its_labels(spark, larger_dir):
     verdicts = queries.quality_verdicts(spark, larger_dir)
     assert_matches_sql(verdicts.drop("kept", "probability"), larger_dir, queries.TEXT_MEASURES_SQL)
-    voted = verdicts.where("NOT base_failed").join(read_table(spark, larger_dir, "labels"), "doc_id")
+    labels = read_table(spark, larger_dir, "labels")
+    voted = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(voted.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] <= 0.05 and kept[1] >= 0.99

@@ -18,7 +18,8 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, sample_texts, unpacked
 
 EDGES = sorted({2**bits + step for bits in range(33) for step in (-2, -1, 0)} - {-1, 2**32})
-RUNS = st.lists(st.tuples(st.sampled_from(EDGES), st.sampled_from([1, 2, 7, 130, 700])), max_size=12)
+LENGTHS = st.sampled_from([1, 2, 7, 130, 700])
+RUNS = st.lists(st.tuples(st.sampled_from(EDGES), LENGTHS), max_size=12)
 
 
 @settings(deadline=None)

@@ -17,7 +17,8 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, sample_texts
 
 FRAGMENTS = [*" \n\t\r.,'aZ7é|# 　 \x85́Σ’", "  ", "'s", "aaa", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])

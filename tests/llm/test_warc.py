@@ -19,7 +19,7 @@ from tests.frames import frame
 from tests.llm.corpus import prose
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-01T00:00:00Z"}
+HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-01"}
 GOOD = format_record(HEADERS, b"body")
 
 
@@ -70,7 +70,8 @@ def test_records_need_the_dictionary_which_may_be_stored_compressed_or_not():
 def test_odd_pages_come_back_and_large_copies_are_revisits(spark, at_scale, store):
     large, small, nested = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n\r\n" + prose(0, 50_000)
     pages = [(1, "http://example.com/a b\r\nX: é", large), (3, None, large), (2, "", large)] * 2
-    pages += [(None, "u", large), (4, "u", small), (5, "u", small), (6, "u", None), (7, "u", nested)]
+    pages += [(None, "u", large), (4, "u", small), (5, "u", small)]
+    pages += [(6, "u", None), (7, "u", nested)]
     extra = dict.fromkeys(["content", "payload", "original"], F.lit(0))
     folder = f"{store}/odd name 100%"
     write_warc(frame(spark, PAGES, pages).withColumns(extra), folder, archive_bytes=600)
