@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.jobs.tracking import PROFILE_WORDING, location_lines, run_at_location, run_tracked
+from fieldtally.jobs.tracking import (
+    LOCATION_FILE_ID,
+    PROFILE_WORDING,
+    location_lines,
+    run_at_location,
+    run_tracked,
+)
 from fieldtally.operators.file_profile import profile_documents, profile_files
 from fieldtally.operators.lines import lines_of
 from fieldtally.scaling.joins import Lookup
@@ -27,11 +33,17 @@ def run_file(spark: SparkSession, location: str, task_id: str, store: str) -> Da
     """Run one task over the text at a location, and return its stored status record."""
 
     def work(task: DataFrame) -> DataFrame:
-        header = task.select("file_id", F.lit(read_first_line(spark, location)).alias("line"))
-        return _with_results(task, profile_files(location_lines(spark, location), header))
+        return _with_results(task, profile_location(spark, location))
 
     return run_at_location(spark, location, task_id, store, PROFILE_WORDING, work)
 
 
+def profile_location(spark: SparkSession, location: str) -> DataFrame:
+    """The profile of all the text at a location, under the header of its first file."""
+    header = {"file_id": F.lit(LOCATION_FILE_ID), "line": F.lit(read_first_line(spark, location))}
+    headers = spark.range(1, numPartitions=1).withColumns(header)
+    return profile_files(location_lines(spark, location), headers)
+
+
 def _with_results(tasks: DataFrame, profiles: DataFrame) -> DataFrame:
     return Lookup(profile_documents(profiles), "file_id").attach(tasks, "task_id", "left")

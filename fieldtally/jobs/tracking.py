@@ -29,7 +29,7 @@ INTERRUPTED_STATUS = "Interrupted"
 Work = Callable[[DataFrame], DataFrame]
 
 # A task that is given a location treats everything there as one file, under this id.
-_LOCATION_FILE_ID = 0
+LOCATION_FILE_ID = 0
 
 
 def requested_tasks(requests: DataFrame, job_type: str) -> DataFrame:
@@ -39,7 +39,7 @@ def requested_tasks(requests: DataFrame, job_type: str) -> DataFrame:
 
 def location_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines at a location, as the file of the task that ``run_at_location`` makes."""
-    return read_lines(spark, location).withColumn("file_id", F.lit(_LOCATION_FILE_ID))
+    return read_lines(spark, location).withColumn("file_id", F.lit(LOCATION_FILE_ID))
 
 
 def run_at_location(
@@ -48,7 +48,7 @@ def run_at_location(
     """Check the arguments of a single task, and run it. Any error is then that task's failure."""
     hadoop_location(location)
     task = spark.range(1, numPartitions=1).select(
-        F.lit(check_run_id(task_id)).alias("task_id"), F.lit(_LOCATION_FILE_ID).alias("file_id")
+        F.lit(check_run_id(task_id)).alias("task_id"), F.lit(LOCATION_FILE_ID).alias("file_id")
     )
     return run_tracked(task, store, wording, work, on_error=FAILED_STATUS)
 
