@@ -22,7 +22,7 @@ def test_the_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
     assert_rows(sources.select("source", "target"), expected)
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark, at_scale):
+def test_weights_repeat_by_code_point_with_null_last(spark, at_scale):
     order = ["", "B", "a", "￿", "😀", None]
     docs = documents(spark, [(n, "word", source) for n, source in enumerate(reversed(order))])
     sources = Mix(docs, cyclic_weights([1, 2, 3])).sources()
