@@ -1,15 +1,33 @@
 """Levenshtein distance with a whole column of the table in one integer (Myers, 1999)."""
 
+from collections.abc import Iterator
+from itertools import accumulate, starmap
+
 import numpy as np
 
+_PIECE_LENGTH = 1024
+_ANCHOR_LENGTH = 16
+
 
 def is_similar(first: str, second: str, min_percent: int) -> bool:
-    """Whether the edits between two texts leave ``min_percent`` of the longer one untouched."""
+    """Whether the edits between two texts leave ``min_percent`` of the longer one untouched.
+
+    The distance takes quadratic time, so a bound from above and one from below are tried first.
+    """
     allowed = max(len(first), len(second)) * (100 - min_percent) // 100
     if abs(len(first) - len(second)) > allowed:
         return False
-    first, second = _without_common_ends(first, second)
-    return max(len(first), len(second)) <= allowed or edit_distance(first, second) <= allowed
+    pieces = list(_differing_pieces(first, second))
+    if sum(max(map(len, piece)) for piece in pieces) <= allowed:
+        return True
+    if all(edits <= allowed for edits in accumulate(starmap(edit_distance, pieces))):
+        return True
+    if max(len(first), len(second)) <= _PIECE_LENGTH:
+        return False
+    # Taking as much off the end of both texts never adds to their distance.
+    cuts = 2 * min(len(first), len(second)) // 3, 0
+    heads = ((first[: len(first) - cut], second[: len(second) - cut]) for cut in cuts)
+    return all(edit_distance(*pair) <= allowed for pair in heads)
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -31,6 +49,28 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + up.bit_count() - down.bit_count()
 
 
+def _differing_pieces(first: str, second: str) -> Iterator[tuple[str, str]]:
+    """Short pairs of pieces whose distances add up to at least that of the whole texts."""
+    first, second = sorted(_without_common_ends(first, second), key=len, reverse=True)
+    if len(first) <= _PIECE_LENGTH:
+        yield first, second
+    else:
+        here, there = _matching_middles(first, second)
+        yield from _differing_pieces(first[:here], second[:there])
+        yield from _differing_pieces(first[here:], second[there:])
+
+
+def _matching_middles(first: str, second: str) -> tuple[int, int]:
+    """Places near the middle of both texts from which they go on alike, if any can be found."""
+    middle, other_middle = len(first) // 2, len(second) // 2
+    for here in range(middle, middle + _PIECE_LENGTH // 4, _ANCHOR_LENGTH):
+        anchor, expected = first[here : here + _ANCHOR_LENGTH], other_middle + here - middle
+        found = {second.find(anchor, expected), second.rfind(anchor, 0, expected + len(anchor))}
+        if found := found - {-1}:
+            return here, min(found, key=lambda there: abs(there - expected))
+    return middle, other_middle
+
+
 def _without_common_ends(first: str, second: str) -> tuple[str, str]:
     a, b = _code_points(first), _code_points(second)
     start = _common_length(a, b)

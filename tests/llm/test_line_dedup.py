@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,13 @@ def test_edit_distance_is_that_of_the_full_table(first, second):
             row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
     assert edit_distance(first, second) == row[-1]
     assert is_similar(first, second, 50) == (2 * row[-1] <= max(len(first), len(second)))
+    with mock.patch.multiple("fieldtally.llm.edit_distance", _PIECE_LENGTH=8, _ANCHOR_LENGTH=2):
+        assert is_similar(first, second, 50) == (2 * row[-1] <= max(len(first), len(second)))
+
+
+def test_very_long_lines_with_scattered_edits_are_compared_in_pieces():
+    line = prose(0, 200_000)
+    assert is_similar(line, "moved along " + line.replace("gorgor", "X"), 80)
 
 
 def test_a_fingerprint_holds_the_majority_of_each_bit():
