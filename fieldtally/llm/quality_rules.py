@@ -88,7 +88,7 @@ def fit_rules(measures: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
     return fit_label_model({tuple(votes): n for *votes, n in counted}, len(rules))
 
 
-def judge_quality(
+def apply_quality_rules(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
     min_words: int = 50,

@@ -15,7 +15,7 @@ from fieldtally.llm.mixing import Mix, cyclic_weights
 from fieldtally.llm.near_dedup import Forest, find_near_duplicates
 from fieldtally.llm.packing import pack_documents
 from fieldtally.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
-from fieldtally.llm.quality_rules import judge_quality
+from fieldtally.llm.quality_rules import apply_quality_rules
 from fieldtally.llm.token_counts import count_tokens
 from fieldtally.llm.token_files import read_token_files, write_token_files
 from fieldtally.llm.tokenizer import tokenizer_path
@@ -50,7 +50,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and let the quality rules' weighted votes decide whether it stays."""
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = judge_quality(_documents(spark, data_dir))
+    judged = apply_quality_rules(_documents(spark, data_dir))
     return judged.select("doc_id", *measures, "base_failed", "kept", "probability")
 
 

@@ -18,7 +18,7 @@ from fieldtally.llm.quality_classifier import (
     keep_good_documents,
     score_quality,
 )
-from fieldtally.llm.quality_rules import judge_quality, measure_texts
+from fieldtally.llm.quality_rules import apply_quality_rules, measure_texts
 from fieldtally.llm.text_statistics import text_statistics
 from fieldtally.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
@@ -121,21 +121,21 @@ def test_the_measures_are_those_of_plain_counting(spark, empty):
     noise = ["".join(draw.choices(["a ", "b ", "#\n", "\n", "\r"], k=n)) for n in range(0, 120, 3)]
     rows = [] if empty else [*ODD_ROWS, *enumerate(noise, 1000)]
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-    judged = judge_quality(documents(spark, rows))
+    judged = apply_quality_rules(documents(spark, rows))
     assert_rows(judged.select("doc_id", *measures), [(r[0], *plain_measures(r[1])) for r in rows])
     assert judged.where("base_failed AND kept").isEmpty()
 
 
 def test_one_weak_objection_does_not_condemn_a_text(spark):
     chorus = prose(1, 100) + "\nla" * 6
-    judged = judge_quality(documents(spark, [*MIXED, (999, chorus)]))
+    judged = apply_quality_rules(documents(spark, [*MIXED, (999, chorus)]))
     assert judged.where("doc_id = 999 AND n_dup_lines > 0.5 * n_lines").count() == 1
     assert_rows(judged.where("NOT kept").select("doc_id"), zip(range(0, 150, 5)))
 
 
 def test_a_clean_corpus_is_kept_whole(spark):
     clean = documents(spark, [(n, text) for n, text in MIXED if n % 5])
-    assert judge_quality(clean).where("NOT kept").isEmpty()
+    assert apply_quality_rules(clean).where("NOT kept").isEmpty()
 
 
 def test_measuring_needs_no_python_and_no_shuffle(spark, sample_dir):
