@@ -5,19 +5,24 @@ loses both. Here every write goes to a fresh ``commit=N`` folder and becomes vis
 empty marker file names it::
 
     commit=1/  commit=2/  commit=3/        (3 was interrupted, and is ignored)
-    _published/1.full  _published/2.delta.7
+    _published/0/1.full  _published/0/2.delta.7
 
+Markers are filed by thousands, so that the recent ones are found without listing the whole history.
 A folder takes one writer at a time and any number of readers.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from fieldtally.sinks.folders import create_marker, find, list_names
+from fieldtally.sinks.folders import create_marker, exists, find, list_names
 
 COMMIT = "commit"
 
+_MARKERS_PER_PAGE = 1000
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,9 +46,10 @@ class Commit:
 def newest_commits(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The newest commit's path in each of the folders that match a pattern, from one listing."""
     newest: dict[str, int] = {}
-    for marker in find(spark, parent, f"{pattern}/_published/*"):
+    for marker in find(spark, parent, f"{pattern}/_published/*/*"):
         folder, _, name = marker.rpartition("/_published/")
-        newest[folder] = max(newest.get(folder, 0), int(name.partition(".")[0]))
+        number = int(name.partition("/")[2].partition(".")[0])
+        newest[folder] = max(newest.get(folder, 0), number)
     return [f"{folder}/{COMMIT}={number}" for folder, number in newest.items()]
 
 
@@ -58,32 +64,22 @@ class CommitFolder:
         self, writer: DataFrameWriter, full: bool, batch: int | None = None, scope: tuple = ()
     ) -> str:
         """Run a write, then make it visible. ``batch`` records which input it stands for."""
-        taken = [
-            int(name.removeprefix(f"{COMMIT}="))
-            for name in list_names(self.spark, self.path)
-            if name.startswith(f"{COMMIT}=")
-        ]
-        number = max(taken, default=0) + 1
+        numbers = count(self.version() + 1)
+        number = next(n for n in numbers if not exists(self.spark, self._folder(n)))
         writer.mode("errorifexists").save(self._folder(number))
         marker = f"{number}.{'full' if full else 'delta'}" + ("" if batch is None else f".{batch}")
         marker += "".join(f"_{bound:d}" for bound in scope)
-        create_marker(self.spark, f"{self.path}/_published/{marker}")
+        create_marker(self.spark, f"{self.path}/_published/{number // _MARKERS_PER_PAGE}/{marker}")
         return self._folder(number)
 
-    def history(self) -> list[Commit]:
-        """Every published commit, oldest first."""
-        commits = []
-        for marker in list_names(self.spark, f"{self.path}/_published"):
-            name, *bounds = marker.split("_")
-            number, kind, *rest = name.split(".")
-            batch, scope = int(rest[0]) if rest else None, tuple(map(int, bounds))
-            commits.append(Commit(int(number), self._folder(number), kind == "full", batch, scope))
-        return sorted(commits, key=lambda commit: commit.number)
+    def history(self, after: int | None = None) -> list[Commit]:
+        """Every published commit, or those after a version, oldest first."""
+        return list(takewhile(lambda c: c.number > (after or 0), self._newest_first()))[::-1]
 
     def live(self) -> list[Commit]:
         """The commits that make up the current contents: back to a full one for every share."""
         live, shares = [], set()
-        for commit in reversed(self.history()):
+        for commit in self._newest_first():
             live.append(commit)
             if commit.full:
                 shares.add(commit.share)
@@ -93,11 +89,11 @@ class CommitFolder:
 
     def version(self) -> int:
         """The number of the newest commit, or 0."""
-        return max((commit.number for commit in self.history()), default=0)
+        return next((commit.number for commit in self._newest_first()), 0)
 
     def last_batch(self) -> int | None:
-        """The greatest batch id that a commit stands for."""
-        return max((c.batch for c in self.history() if c.batch is not None), default=None)
+        """The newest batch id that a commit stands for."""
+        return next((c.batch for c in self._newest_first() if c.batch is not None), None)
 
     def scan(self, commits: list[Commit], schema: str, file_format: str = "parquet") -> DataFrame:
         """The rows of some commits, each with the number of its ``commit``."""
@@ -111,5 +107,17 @@ class CommitFolder:
         commits = self.history()
         return [commit.path for commit in commits[: len(commits) - len(self.live())]]
 
+    def _newest_first(self) -> Iterator[Commit]:
+        pages = list_names(self.spark, f"{self.path}/_published")
+        for page in sorted(pages, key=int, reverse=True):
+            commits = map(self._commit, list_names(self.spark, f"{self.path}/_published/{page}"))
+            yield from sorted(commits, key=lambda commit: commit.number, reverse=True)
+
+    def _commit(self, marker: str) -> Commit:
+        name, *scope = marker.split("_")
+        number, kind, *rest = name.split(".")
+        path, batch = self._folder(number), int(rest[0]) if rest else None
+        return Commit(int(number), path, kind == "full", batch, tuple(map(int, scope)))
+
     def _folder(self, number: int | str) -> str:
         return f"{self.path}/{COMMIT}={number}"

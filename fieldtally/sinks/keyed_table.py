@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ class KeyedTable:
         Only the batch's buckets are opened. A few keys are also pushed into the scan, which then
         skips most of each sorted file. More are matched during the scan, if they can be broadcast.
         """
-        if not self.folder.history():
+        if not self.version():
             return self.read()
         keys = batch.select(self.key, self._bucket().alias(_BUCKET)).distinct()
         limit = FILTER_IDS.get(self.spark)
@@ -103,7 +104,7 @@ class KeyedTable:
         Further ``keys`` are left with no rows.
         """
         changes = self._conform(rows)
-        if keys is not None and self.folder.history():
+        if keys is not None and self.version():
             cleared = keys.select(self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         return self._commit(changes, batch)
@@ -146,7 +147,7 @@ class KeyedTable:
 
     def written_since(self, version: int | None) -> DataFrame:
         """The rows written after a version, for keeping a second table in step with this one."""
-        commits = [c for c in self.folder.history() if c.number > (version or 0) and not c.full]
+        commits = [commit for commit in self.folder.history(after=version) if not commit.full]
         return self._visible(self._scan(commits))
 
     @cached_property
@@ -156,8 +157,6 @@ class KeyedTable:
             return 0
         if recorded := list_names(self.spark, f"{self.folder.path}/_buckets"):
             return int(recorded[0])
-        if self.folder.history():
-            return 0
         buckets = TABLE_BUCKETS.get(self.spark) or self.spark.sparkContext.defaultParallelism
         create_marker(self.spark, f"{self.folder.path}/_buckets/{buckets}")
         return buckets
@@ -182,8 +181,9 @@ class KeyedTable:
         return [folded.get(share, live[0].number) for share in range(self._shares)]
 
     def _is_large(self) -> bool:
-        stored_bytes = sum(size_bytes(self.spark, commit.path) for commit in self.folder.live())
-        return stored_bytes > max(0, BROADCAST_BYTES.get(self.spark))
+        limit = max(0, BROADCAST_BYTES.get(self.spark))
+        sizes = (size_bytes(self.spark, commit.path) for commit in reversed(self.folder.live()))
+        return any(total > limit for total in accumulate(sizes))
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         commits = self.folder.live()

@@ -65,7 +65,7 @@ class Ledger:
 
     def written_since(self, version: int | None) -> DataFrame:
         """The rows added after a version, for keeping another table in step with the ledger."""
-        return self._scan([c for c in self.folder.history() if c.number > (version or 0)])
+        return self._scan(self.folder.history(after=version))
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         return self.folder.scan(commits, self._schema).select(*self.columns, DAY, COMMIT)

@@ -1,11 +1,13 @@
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.functions.aggregates import plus
 from fieldtally.scaling.limits import BROADCAST_BYTES, TABLE_BUCKETS
+from fieldtally.sinks import commits
 from fieldtally.sinks.keyed_table import KeyedTable
 from fieldtally.sinks.ledger import Ledger
 from fieldtally.sinks.reports import read_report, report_line, write_report
@@ -83,6 +85,17 @@ def test_a_ledger_takes_rows_once_and_opens_only_the_days_asked_for(spark, store
     assert len(ledger.read([at(days=9).date()]).inputFiles()) == 1
 
 
+def test_recent_commits_are_found_without_listing_old_markers(spark, store, monkeypatch):
+    monkeypatch.setattr(commits, "_MARKERS_PER_PAGE", 2)
+    folder = commits.CommitFolder(spark, store)
+    for batch in range(1, 22):
+        folder.publish(mock.Mock(), full=batch == 19, batch=batch)
+    assert [commit.number for commit in folder.history()] == list(range(1, 22))
+    with mock.patch.object(commits, "list_names", wraps=commits.list_names) as listing:
+        assert [commit.batch for commit in folder.live()] == [19, 20, 21]
+    assert listing.call_count == 3
+
+
 def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, store):
     table = KeyedTable(spark, store, COUNTS, "item")
     table.replace(frame(spark, COUNTS, [("a", 1)]))
