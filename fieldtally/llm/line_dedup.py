@@ -117,23 +117,28 @@ def _similar_lines(texts: DataFrame, distinct: DataFrame, matching: LineMatching
     related = Lookup(families, "fingerprint").attach(distinct, "digest")
     related = stage(related.withColumn("member", F.monotonically_increasing_id()))
 
-    wanted = F.struct("first.line_no", "family", "member", F.col("n").alias("centrality"))
-    by_document = related.groupBy(F.col("first.doc_id").alias("doc_id"))
-    requests = Lookup(by_document.agg(F.collect_list(wanted).alias("wanted")), "doc_id")
-    holders = requests.attach(texts)
-    members = holders.select("wanted", _lines(F.col("text")).alias("lines"))
-    members = members.select("lines", F.inline("wanted"))
-    members = members.withColumn("raw", F.get("lines", "line_no")).drop("lines", "line_no")
-    members = map_batches(members, _normalise, members.withColumnRenamed("raw", "content").schema)
     least = F.lit(max(1, matching.block_characters // matching.block_lines))
-    members = members.withColumn("weight", F.greatest(F.length("content"), least))
+    members = _fetch(texts, related).withColumn("weight", F.greatest(F.length("content"), least))
     link_tile = partial(_link_lines, matching.min_percent)
-
     linked = split_families(members, link_tile, matching.block_characters).join(related, "member")
     firsts = Lookup(linked.groupBy("component").agg(F.min("first").alias("first")), "component")
     return firsts.attach(linked.drop("first"), "member").select("line", "first")
 
 
+def _fetch(texts: DataFrame, related: DataFrame) -> DataFrame:
+    """Each member's normalised ``content``, from the document where it first occurs."""
+    wanted = F.struct("first.line_no", "family", "member", F.col("n").alias("centrality"))
+    by_document = related.groupBy(F.col("first.doc_id").alias("doc_id"))
+    members = (
+        Lookup(by_document.agg(F.collect_list(wanted).alias("wanted")), "doc_id")
+        .attach(texts)
+        .select("wanted", _lines(F.col("text")).alias("lines"))
+        .select("lines", F.inline("wanted"))
+        .select("family", "member", "centrality", F.get("lines", "line_no").alias("raw"))
+    )
+    return map_batches(members, _normalise, members.withColumnRenamed("raw", "content").schema)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 

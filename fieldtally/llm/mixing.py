@@ -65,7 +65,6 @@ class Mix:
         totals = self._sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
         weighted = weighting(materialize(totals).withColumn("source", F.col("key.source")))
         rates = Lookup(_with_rates(materialize(weighted), max_repeats), "key")
-
         self._plan = Lookup(rates.rows.join(self._nearest_draws(rates, draws), "key"), "key")
 
     def sources(self) -> DataFrame:
