@@ -10,7 +10,6 @@ end, and its remainder seeds the next window, so only each shard's last window h
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.bm25 import Bm25Index
 from fieldtally.llm.documents import ids_and_texts
-from fieldtally.llm.ragged import Ragged, run_bounds
+from fieldtally.llm.ragged import Ragged
 from fieldtally.llm.tokenizer import library_encoder, read_definition
-from fieldtally.llm.workers import Batches, in_portions, in_whole_groups, map_batches
+from fieldtally.llm.workers import Batches, groups_of, in_portions, in_whole_groups, map_batches
 from fieldtally.scaling.joins import Lookup
 
 # What a document costs in a shard besides its text, so that short ones cannot crowd it.
@@ -64,7 +63,7 @@ def pack_documents(
 
 
 def _deal(texts: DataFrame, shards: int) -> DataFrame:
-    """Partition the rows by ``shard``, the copies of a row going round the shards in turn."""
+    """Partition the rows by ``shard``, dealing the copies of a row to the shards in turn."""
     texts = texts.withColumn("id_hash", F.xxhash64("doc_id"))
     counts = texts.groupBy("id_hash").count()
     repeated = Lookup(counts.where(F.col("count") > 1).select("id_hash"), "id_hash")
@@ -75,16 +74,22 @@ def _deal(texts: DataFrame, shards: int) -> DataFrame:
 
     # A row is sent once to each shard that gets copies of it, and multiplied only there.
     last = F.col("count") - 1
-    rows = rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(shards - 1)))))
+    turns = F.explode(F.sequence(F.lit(0), F.least(last, F.lit(shards - 1))))
     shard = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)) + F.col("turn")) % shards
-    copy = F.explode(F.sequence("turn", last, F.lit(shards))).alias("copy")
-    return rows.withColumn("shard", shard).repartition("shard").select("shard", "doc_id", copy, "text")
+    copies = F.explode(F.sequence("turn", last, F.lit(shards)))
+    tasks = min(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        rows.withColumn("turn", turns)
+        .withColumn("shard", shard)
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+        .select("shard", "doc_id", copies.alias("copy"), "text")
+    )
 
 
 def _pack_shards(definition: str, end_id: int, packing: Packing, batches: Batches) -> Batches:
     for batch in in_whole_groups(in_portions(batches), "shard"):
-        for first, last in pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
-            shard, encoder = batch[first:last], library_encoder(definition)
+        for rows in groups_of(batch, "shard"):
+            shard, encoder = batch[rows], library_encoder(definition)
             parts = [encoder.encode(docs["text"]).append(end_id) for docs in in_portions([shard])]
             yield _pack_shard(shard, Ragged.concatenate(parts), packing)
 
