@@ -34,16 +34,14 @@ def find_exact_duplicates(
     """
     if {name.lower() for name in carry} & set(_RESULTS):
         raise ValueError(f"the carried columns cannot be among {', '.join(_RESULTS)}")
-    texts = docs.select(
-        F.struct("doc_id", *carry).alias("row"),
-        F.length(whole_text()).alias("code_points"),
-        without_whitespace(F.col("text")).alias("content"),
-    )
+    texts = docs.select(F.struct("doc_id", *carry).alias("row"), "text")
+    content = without_whitespace(F.col("text"))
     outline = F.struct(
         F.octet_length("content").alias("length"),
         F.xxhash64(F.left("content", F.lit(prefix_characters))).alias("prefix"),
     ).alias("outline")
-    rows = stage(texts.select("row", outline)).withColumn("length", F.col("outline.length"))
+    rows = stage(texts.withColumn("content", content).select("row", outline))
+    rows = rows.withColumn("length", F.col("outline.length"))
 
     same_length = _shared(rows, "length").attach(rows, "row", "left_semi")
     contested = _shared(same_length, "outline")
@@ -53,7 +51,12 @@ def find_exact_duplicates(
     id_hash = F.xxhash64("row.doc_id").alias("id_hash")
     survivors = contested.attach(rows, "row", "left_semi").select(id_hash).distinct()
     reread = Lookup(survivors, "id_hash").attach(texts.select("*", id_hash), how="left_semi")
-    hashed = reread.select("row", "code_points", outline, F.sha2("content", 256).alias("digest"))
+    hashed = reread.withColumn("content", content).select(
+        "row",
+        outline,
+        F.length(whole_text()).alias("code_points"),
+        F.sha2("content", 256).alias("digest"),
+    )
     hashed = stage(hashed.withColumn("number", F.monotonically_increasing_id()))
     hashed = contested.attach(hashed, "number", "left_semi")
 
