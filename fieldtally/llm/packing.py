@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.bm25 import Bm25Index
 from fieldtally.llm.documents import ids_and_texts
 from fieldtally.llm.ragged import Ragged
-from fieldtally.llm.tokenizer import library_encoder, read_definition
+from fieldtally.llm.tokenizer import ID_TYPE, library_encoder, read_definition
 from fieldtally.llm.workers import Batches, groups_of, in_portions, in_whole_groups, map_batches
 from fieldtally.scaling.joins import Lookup
 
@@ -62,6 +62,22 @@ def pack_documents(
     return map_batches(dealt, pack, _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, packing: Packing = Packing()) -> DataFrame:
+    """Join the pieces of each ``sequence_id`` into its ``ids``, padded to the window.
+
+    ``boundaries`` lists where each piece ends, for masking attention between documents or on the
+    padding. A sequence whose length is a power of two can be batched as it is, and is not padded.
+    """
+    end = (F.col("offset") + F.col("length")).alias("end")
+    ordered = F.sort_array(F.collect_list(F.struct(end, "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(ordered, F.sum("length").alias("n_tokens"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
+    padding = np.array(pad_id, ID_TYPE).tobytes()
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(packing.window)
+    padded = F.rpad(ids, (len(padding) * length).cast("int"), F.lit(padding)).alias("ids")
+    return sequences.select("sequence_id", padded, F.col("pieces.end").alias("boundaries"))
+
+
 def _deal(texts: DataFrame, shards: int) -> DataFrame:
     """Partition the rows by ``shard``, dealing the copies of a row to the shards in turn."""
     texts = texts.withColumn("id_hash", F.xxhash64("doc_id"))

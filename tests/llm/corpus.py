@@ -44,8 +44,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "It's  two\r\nlines ,\n\n  they'll say. \n",
-    "nul\x00 no break  wide　 　next\x85 line\x1c sep  ",
-    "ΟΔΟΣ İstanbul é ́é 漢字かな 😀👍🏽 ǅ ß",
+    "nul\x00 no\u00a0break\u00a0 wide\u3000 \u3000next\x85 line\x1c sep \u2028",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301é 漢字かな 😀👍🏽 ǅ ß",
     "a  <|endoftext|>b <|startoftext|> <|ENDOFTEXT|> | # |#",
     "aaaaaaa " + "z" * 3001 + " 1234567 " + "!" * 257,
     prose(0, 30_000),

@@ -26,7 +26,7 @@ def test_counting_and_summing_rows(rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c\x85 ")))
+@given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c\x85\u00a0")))
 def test_words_end_at_ascii_white_space_only(texts):
     sliced = pa.array(["skipped", *texts])[1:]
     assert Words.of(sliced).joined().to_pylist() == [" ".join(words_of(text)) for text in texts]

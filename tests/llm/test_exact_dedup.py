@@ -9,7 +9,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
 # Texts that part at each step: by length, by their beginning, and only at their end.
-CLOSE = ["a b", "ab", "a b", "b a", " a\tb\n", "A b", prose(5) + "x", prose(5) + "y", "a  b "]
+CLOSE = ["a b", "ab", "a\u00a0b", "b a", " a\tb\n", "A b", prose(5) + "x", prose(5) + "y", "a  b "]
 
 
 def plain_groups(rows) -> list[tuple]:

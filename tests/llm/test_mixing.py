@@ -23,7 +23,7 @@ def test_the_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
 
 
 def test_weights_repeat_by_code_point_with_null_last(spark, at_scale):
-    order = ["", "B", "a", "￿", "😀", None]
+    order = ["", "B", "a", "\uffff", "😀", None]
     docs = documents(spark, [(n, "word", source) for n, source in enumerate(reversed(order))])
     sources = Mix(docs, cyclic_weights([1, 2, 3])).sources()
     assert_rows(sources.select("source", "weight"), zip(order, [1.0, 2.0, 3.0] * 2))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from fieldtally.llm import bm25, queries
-from fieldtally.llm.packing import Packing, pack_documents
+from fieldtally.llm.packing import Packing, assemble_sequences, pack_documents
 from fieldtally.llm.queries import WORD_TOKENIZER
 from fieldtally.llm.ragged import Ragged
 from fieldtally.llm.tokenizer import tokenizer_path
@@ -90,6 +90,17 @@ def test_many_copies_of_a_row_are_spread_over_all_shards(spark):
     assert [len(sequence) for sequence in sequences_of(pieces)] == [10] * 10
 
 
+@pytest.mark.parametrize(("n_words", "padding"), [(9, []), (10, [7, 7, 7, 7, 7])])
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, n_words, padding):
+    (cat,) = library_ids(WORD_TOKENIZER, "cat")
+    pieces = packed(documents(spark, [(1, None), (2, "cat " * (n_words - 1))]), window=8)
+    sequences = sorted(assemble_sequences(pieces, 7, Packing(window=8)).collect())
+    assert [(unpacked(sequence.ids), sequence.boundaries) for sequence in sequences] == [
+        ([2, *[cat] * 7], [1, 8]),
+        ([*[cat] * (n_words - 8), 2, *padding], [n_words - 7]),
+    ]
+
+
 def test_the_sample(spark, sample_dir):
     pieces = queries.packed_sequences(read_table(spark, sample_dir, "documents")).collect()
     assert_packs(pieces, sample_texts(sample_dir).items(), window=4096, most_unfilled=1)

@@ -16,7 +16,8 @@ from fieldtally.llm.tokenizer import library_encoder, read_definition, tokenizer
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, sample_texts
 
-FRAGMENTS = [*" \n\t\r.,'aZ7é|# 　 \x85́Σ’", "  ", "'s", "aaa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'aZ7é|#\u00a0\u3000\u2003\x85\u0301Σ’"]
+FRAGMENTS += ["  ", "'s", "aaa", " word", "<|endoftext|>"]
 TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 TEXTS = st.lists(TEXT, min_size=1)
 
