@@ -40,8 +40,12 @@ def run_tasks(tasks: DataFrame, lines: DataFrame, store: str) -> DataFrame:
     """
 
     def write_reports(reports: DataFrame) -> Column:
-        writer = reports.hint("rebalance", "file_id").write.format("text").partitionBy("file_id")
-        folder = CommitFolder(tasks.sparkSession, f"{store}/word_reports").publish(writer, False)
+        spark = reports.sparkSession
+        # Ranges keep a small report in one file, and divide a large one among tasks.
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        reports = reports.repartitionByRange(ranges, *reports.columns)
+        writer = reports.write.format("text").partitionBy("file_id")
+        folder = CommitFolder(spark, f"{store}/word_reports").publish(writer, False)
         report = F.concat(_within(store, f"{folder}/file_id="), F.col("file_id"))
         return F.when(F.col("distinct_words") > 0, report)
 
