@@ -18,6 +18,7 @@ from fieldtally.llm.documents import whole_text
 from fieldtally.llm.text_statistics import STATISTICS, text_statistics
 from fieldtally.llm.workers import Batches, map_batches, map_texts
 from fieldtally.scaling.joins import Lookup
+from fieldtally.sinks.scratch import stage
 
 # Added to every variance, so that a statistic that never varied in training cannot decide alone.
 _VARIANCE_FLOOR = 1e-3
@@ -86,7 +87,8 @@ def fit_quality_model(
     if known.is_small:
         docs = known.attach(docs.select("doc_id", "text"), how="left_semi")
     points = map_texts(whole_text(), _packed_statistics, "array<double>").alias("point")
-    examples = known.attach(docs.select("doc_id", points)).select("label", "point")
+    # Stored in between, so that no task needs two Python workers at once.
+    examples = known.attach(stage(docs.select("doc_id", points))).select("label", "point")
 
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     sums = map_batches(examples, _moments, "cell LONG, total DOUBLE").groupBy("cell").sum("total")

@@ -20,8 +20,15 @@ PORTION_BYTES = 2**21
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn the Arrow batches of each partition into other batches."""
+
+    def then_release_memory(batches: Batches) -> Batches:
+        yield from function(batches)
+        # A worker outlives its task, and its allocators would hold on to their peak.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_package()
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(then_release_memory, schema)
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
