@@ -24,6 +24,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a column that later filters refer to, instead of repeating its expression."""
+    return F.explode(F.array(value))
+
+
 def wrap(docs: DataFrame, **columns: Column) -> DataFrame:
     """Fold each row into the struct ``row``, so that no working column can clash with its own."""
     return docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in columns.items()))

@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm import simhash
-from fieldtally.llm.documents import ids_and_texts, one_row_per_id, unwrap, whole_text, wrap
+from fieldtally.llm.documents import (
+    computed_once,
+    ids_and_texts,
+    one_row_per_id,
+    unwrap,
+    whole_text,
+    wrap,
+)
 from fieldtally.llm.edit_distance import is_similar
 from fieldtally.llm.families import split_families
 from fieldtally.llm.hashing import Words, scramble
@@ -66,9 +73,10 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     rows = rows.withColumn("lines", F.when(touched, _lines(whole_text("row.text"))))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     rebuilt = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+    text = computed_once(F.when(touched, rebuilt).otherwise(F.col("row.text")))
     return unwrap(
-        rows,
-        text=F.when(touched, rebuilt).otherwise(F.col("row.text")),
+        rows.withColumn("text", text),
+        text=F.col("text"),
         removed_lines=F.coalesce("removed", F.array().cast("array<int>")),
     )
 

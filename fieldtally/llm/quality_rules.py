@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.documents import WORD, whole_text, words
+from fieldtally.llm.documents import WORD, computed_once, whole_text, words
 from fieldtally.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from fieldtally.sinks.scratch import stage
 
@@ -77,7 +77,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_covered(F.col("repeats")),
     }
-    return parts.select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()))
+    measures = computed_once(F.struct(*(n.cast("long").alias(name) for name, n in counts.items())))
+    return parts.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
 
 
 def fit_rules(measures: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
