@@ -7,7 +7,7 @@ families. Each family is then split by exact comparison, in tiles of bounded siz
    and with the family's most central member. That settles a family of any number of near copies
    at linear cost.
 2. Members that did not reach the centre are compared with every block, so no link is lost. That
-   is linear too if they fit one block. Otherwise the family is first regrouped, where an exact
+   is linear too if they fit a few blocks. Otherwise the family is first regrouped, where an exact
    filter for that exists, and its parts start again.
 
 A tile reports only enough links to span its groups, and those are joined into components.
@@ -32,6 +32,7 @@ TileLinker = Callable[[pa.Array, np.ndarray], np.ndarray]
 # Gives members a finer ``family`` that still parts no link, or leaves out those that can have none.
 Regrouping = Callable[[DataFrame], DataFrame]
 
+_FEW_STRIPS = 4
 _TILE = ("family", "tile")
 _LINKS = "member LONG, root LONG, central BOOLEAN"
 
@@ -91,10 +92,11 @@ def _spanning_links(
     if unsettled.rows.isEmpty():
         return links
     divided = unsettled.attach(divided, "member")
-    if regroup and not unsettled.rows.where("strips > 1").isEmpty():
-        parts = regroup(divided.where("strips > 1").select(*members.columns))
+    scattered = F.col("strips") > _FEW_STRIPS
+    if regroup and not unsettled.rows.where(scattered).isEmpty():
+        parts = regroup(divided.where(scattered).select(*members.columns))
         links = links.union(_spanning_links(parts, link_tile, block_weight, regroup=None))
-        divided = divided.where("strips = 1")
+        divided = divided.where(~scattered)
     return links.union(_link_tiles(_outlier_tiles(divided), link_tile))
 
 

@@ -51,7 +51,7 @@ class Forest:
     leaf_size: int = 64
     # A block of a family holds about this many shingles, or this many short documents.
     block_shingles: int = 2**20
-    block_documents: int = 1024
+    block_documents: int = 64
 
     @property
     def hashes(self) -> int:
