@@ -70,7 +70,8 @@ def test_csv_written_by_python_reads_back(spark, tables):
         buffer = io.StringIO()
         csv.writer(buffer).writerows(table)
         bodies.append(buffer.getvalue())
-    parsed = F.when(is_csv_document(value()), F.transform(csv_records(value()), csv_fields))
+    records = F.transform(csv_records(value()), lambda record: csv_fields(record))
+    parsed = F.when(is_csv_document(value()), records)
     assert evaluate(spark, parsed, bodies) == tables
 
 
