@@ -25,10 +25,13 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self.rows = materialize(rows)
-        self.key = key
-        size_bytes = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
+        rows = materialize(rows)
+        # A small table out of a wide shuffle would otherwise cost a task per partition at each use.
+        packed = rows.coalesce(max(2, rows.sparkSession.sparkContext.defaultParallelism))
+        size_bytes = packed.agg(F.sum(_row_bytes(rows))).first()[0] or 0
         self.is_small = size_bytes <= BROADCAST_BYTES.get(rows.sparkSession)
+        self.rows = packed if self.is_small else rows
+        self.key = key
 
     def attach(self, facts: DataFrame, row_id: str | None = None, how: str = "inner") -> DataFrame:
         """Join onto ``facts``.
