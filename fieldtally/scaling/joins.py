@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.scaling.limits import BROADCAST_BYTES, SLICE_ROWS
-from fieldtally.sinks.scratch import materialize
+from fieldtally.sinks.scratch import materialize_and_sum
 
 _FIELD_OVERHEAD_BYTES = 16
 _MAX_SLICED_KEYS = 50_000
@@ -19,18 +19,21 @@ _MAX_SLICES = 100_000
 class Lookup:
     """A table with one row per key, ready to be attached to large and skewed tables.
 
-    It is computed once and measured. If it is small it is broadcast, and the large table is not
-    shuffled at all. Otherwise each hot key of the large table is cut into slices, and only the
-    lookup rows of those keys are copied.
+    It is computed once, and measured in the same pass. If it is small it is broadcast, and the
+    large table is not shuffled at all. Otherwise each hot key of the large table is cut into
+    slices, and only the lookup rows of those keys are copied. An empty one costs no join.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        rows = materialize(rows)
-        # A small table out of a wide shuffle would otherwise cost a task per partition at each use.
-        packed = rows.coalesce(max(2, rows.sparkSession.sparkContext.defaultParallelism))
-        size_bytes = packed.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+        rows, size_bytes = materialize_and_sum(rows, _row_bytes(rows))
+        self.is_empty = size_bytes == 0
         self.is_small = size_bytes <= BROADCAST_BYTES.get(rows.sparkSession)
-        self.rows = packed if self.is_small else rows
+        if self.is_empty:
+            rows = rows.limit(0)
+        elif self.is_small:
+            # Out of a wide shuffle, it would otherwise cost a task per partition at each use.
+            rows = rows.coalesce(max(2, rows.sparkSession.sparkContext.defaultParallelism))
+        self.rows = rows
         self.key = key
 
     def attach(self, facts: DataFrame, row_id: str | None = None, how: str = "inner") -> DataFrame:

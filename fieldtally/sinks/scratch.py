@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +22,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_sum(df: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, and add up a whole number over the rows while they are written."""
+    observed = df.observe("written", F.sum(amount))
+    stored = materialize(observed)
+    # An ``Observation`` would wait for a listener event, which a busy application may drop.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("written").get(0) or 0
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Cut lineage by way of a Parquet table, as loops should.
 

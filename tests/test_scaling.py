@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.scaling.components import connected_components
 from fieldtally.scaling.joins import Lookup, many_to_many_join
+from fieldtally.scaling.limits import BROADCAST_BYTES
 from fieldtally.scaling.ordering import (
     exact_percentiles,
     running_max,
@@ -21,6 +22,7 @@ from fieldtally.scaling.partitioning import spread
 from tests.compare import assert_rows, rows_of
 from tests.frames import frame
 from tests.graphs import components_of
+from tests.settings import changed_settings
 
 
 @pytest.fixture
@@ -46,6 +48,36 @@ def test_a_large_lookup_is_not_broadcast_and_spreads_the_hot_key(spark, at_scale
     assert len(sizes) == 3 and max(sizes) < 100
 
 
+def test_a_lookup_is_measured_by_the_job_that_stores_it(spark):
+    context = spark.sparkContext
+    context.setJobGroup("lookup", "")
+    try:
+        lookup = Lookup(spark.range(100), "id")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("lookup")) == 1
+    assert lookup.is_small and not lookup.is_empty
+
+
+@pytest.mark.parametrize(("limit", "small"), [(1799, False), (1800, True)])
+def test_the_size_of_a_lookup_covers_all_its_partitions(spark, limit, small):
+    # A hundred rows of two digits and one field's overhead.
+    rows = spark.range(100, numPartitions=7).select(F.lpad("id", 2, "0").alias("key"))
+    with changed_settings(spark, {BROADCAST_BYTES.setting: str(limit)}):
+        assert Lookup(rows, "key").is_small == small
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_an_empty_lookup_costs_no_join(skewed, how):
+    nothing = skewed.groupBy("key").count().where("count > 1000")
+    lookup = Lookup(nothing, "key")
+    joined = lookup.attach(skewed, "row", how)
+    assert lookup.is_empty
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(joined, rows_of(skewed.join(nothing, "key", how)))
+
+
 def test_keys_that_are_hot_on_both_sides(spark, at_scale, skewed):
     left, right = skewed.select("key", "row"), skewed.where("row % 10 = 0").select("key", "x")
     joined = many_to_many_join(left, right, "key", "row", "x")
