@@ -49,7 +49,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     """
     counts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
     repeated = Lookup(counts.where(F.col("count") > 1).select("doc_id"), "doc_id")
-    if repeated.rows.isEmpty():
+    if repeated.is_empty:
         return docs
     rows = wrap(docs, doc_id=F.col("doc_id"))
     versions = repeated.attach(rows, how="left_semi").groupBy("doc_id")

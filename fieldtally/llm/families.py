@@ -89,7 +89,7 @@ def _spanning_links(
     divided = placed.where("blocks > 1").join(reached, "member")
     strips = _blocks_needed(block_weight).alias("strips")
     unsettled = Lookup(divided.where("NOT central").groupBy("family").agg(strips), "family")
-    if unsettled.rows.isEmpty():
+    if unsettled.is_empty:
         return links
     divided = unsettled.attach(divided, "member")
     scattered = F.col("strips") > _FEW_STRIPS

@@ -84,7 +84,7 @@ def _deal(texts: DataFrame, shards: int) -> DataFrame:
     counts = texts.groupBy("id_hash").count()
     repeated = Lookup(counts.where(F.col("count") > 1).select("id_hash"), "id_hash")
     rows = texts.withColumn("count", F.lit(1).cast("long"))
-    if not repeated.rows.isEmpty():
+    if not repeated.is_empty:
         counted = repeated.attach(texts, "text", "left_semi").groupBy(*texts.columns).count()
         rows = repeated.attach(rows, "text", "left_anti").unionByName(counted)
 

@@ -53,7 +53,7 @@ def close_families(distinct: DataFrame, max_distance: int, bucket_size: int) ->
         free_bits -= free_bits // blocks
         sizes = rows.groupBy("bucket").count()
         crowded = Lookup(sizes.where(F.col("count") > bucket_size).select("bucket"), "bucket")
-        if crowded.rows.isEmpty():
+        if crowded.is_empty:
             break
         settled.append(crowded.attach(rows, "fingerprint", "left_anti"))
         rows = crowded.attach(rows, "fingerprint", "left_semi")
