@@ -1,13 +1,15 @@
 """A quality classifier: regularised quadratic discriminant analysis (Friedman, 1989).
 
 Each class is a normal distribution over transformed text statistics. Tasks sum up the moments of
-all the labelled documents, so only one small matrix per class is ever collected. Each covariance
-is shrunk towards the pooled one and towards a diagonal, and is factored once; a score then costs
-two triangular products.
+all the labelled documents, so only a few small matrices are ever collected. Each covariance is
+shrunk towards the pooled one and towards a diagonal, by shares that cross-validation chooses, and
+is factored once; a score then costs two triangular products.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from fieldtally.sinks.scratch import stage
 
 # Added to every variance, so that a statistic that never varied in training cannot decide alone.
 _VARIANCE_FLOOR = 1e-3
+# Pairs of shares by which a covariance moves towards the pooled one, and towards a diagonal.
+SHRINKAGES = tuple(product((0.1, 0.3, 0.5, 0.7), repeat=2))
 
 
 @dataclass(frozen=True)
@@ -74,27 +78,37 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.3
+    docs: DataFrame,
+    labels: DataFrame,
+    shrinkages: Sequence[tuple[float, float]] = SHRINKAGES,
+    folds: int = 5,
 ) -> QualityModel:
     """Learn from all the documents for which ``labels`` has a ``quality`` of 0 or 1.
 
+    Of the ``shrinkages``, the first with the least squared error of its scores is used, where each
+    of the ``folds`` is scored by a model of the others. Equal texts lie in the same fold.
+
     Labels with a null id or quality are ignored, and of an id's conflicting labels the lower
     holds. Repeated documents each count. Without examples of both classes, every document scores
     the smoothed share of good ones, which is one half if there are no examples at all.
     """
+    if folds < 2 or not shrinkages:
+        raise ValueError("cross-validation needs at least two folds and one pair of shares")
     usable = labels.where(F.col("quality").isin(0, 1))
     known = Lookup(usable.groupBy("doc_id").agg(F.min("quality").alias("label")), "doc_id")
     if known.is_small:
         docs = known.attach(docs.select("doc_id", "text"), how="left_semi")
     points = map_texts(whole_text(), _packed_statistics, "array<double>").alias("point")
+    fold = F.pmod(F.xxhash64(whole_text()), F.lit(folds)).alias("fold")
     # Stored in between, so that no task needs two Python workers at once.
-    examples = known.attach(stage(docs.select("doc_id", points))).select("label", "point")
+    examples = known.attach(stage(docs.select("doc_id", fold, points))).drop("doc_id")
 
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    sums = map_batches(examples, _moments, "cell LONG, total DOUBLE").groupBy("cell").sum("total")
-    for cell, total in sums.collect():
-        moments.flat[cell] = total
-    return QualityModel.from_moments(moments, pooling, shrinkage)
+    width = len(STATISTICS) + 1
+    moments = _sum_over(examples, partial(_moments, folds), (folds, 2, width, width))
+    others = [np.delete(moments, left_out, axis=0).sum(0) for left_out in range(folds)]
+    rivals = [[QualityModel.from_moments(m, *shares) for shares in shrinkages] for m in others]
+    errors = _sum_over(examples, partial(_squared_errors, rivals), (len(shrinkages),))
+    return QualityModel.from_moments(moments.sum(0), *shrinkages[errors.argmin()])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -122,12 +136,37 @@ def _packed_statistics(texts: pa.Array) -> pa.Array:
     return points.cast(pa.list_(pa.float64()))
 
 
-def _moments(batches: Batches) -> Batches:
-    for batch in batches:
-        points = batch["point"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-        rows, labels = np.insert(points, 0, 1, axis=1), batch["label"].to_numpy()
-        totals = np.ravel([rows[labels == label].T @ rows[labels == label] for label in (0, 1)])
-        yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals})
+def _sum_over(examples: DataFrame, measure: Callable[..., np.ndarray], shape: tuple) -> np.ndarray:
+    """Add up an array of a fixed shape, which each batch's points, labels and folds give."""
+
+    def cells(batches: Batches) -> Batches:
+        for batch in batches:
+            points = batch["point"].flatten().to_numpy().reshape(-1, len(STATISTICS))
+            totals = measure(points, batch["label"].to_numpy(), batch["fold"].to_numpy()).ravel()
+            yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals})
+
+    sums = map_batches(examples, cells, "cell LONG, total DOUBLE").groupBy("cell").sum("total")
+    result = np.zeros(shape)
+    for cell, total in sums.collect():
+        result.flat[cell] = total
+    return result
+
+
+def _moments(n_folds: int, points: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    rows = np.insert(points, 0, 1, axis=1)
+    parts = (rows[(folds == f) & (labels == label)] for f in range(n_folds) for label in (0, 1))
+    return np.array([part.T @ part for part in parts])
+
+
+def _squared_errors(
+    rivals: list[list[QualityModel]], points: np.ndarray, labels: np.ndarray, folds: np.ndarray
+) -> np.ndarray:
+    """Each rival's error over all folds; ``rivals[fold]`` were fitted without that fold."""
+    errors = np.zeros(len(rivals[0]))
+    for fold, models in enumerate(rivals):
+        unseen, truth = points[folds == fold], labels[folds == fold]
+        errors += [np.square(model.probabilities(unseen) - truth).sum() for model in models]
+    return errors
 
 
 def _scores(model: QualityModel, texts: pa.Array) -> pa.Array:

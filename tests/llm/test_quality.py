@@ -63,6 +63,20 @@ def test_the_model_uses_all_usable_labels_and_judges_unseen_texts(spark, at_scal
     assert score_quality(documents(spark, []), model).isEmpty()
 
 
+def test_cross_validation_finds_the_shrinkage_that_the_labels_need(spark):
+    # Good texts are of middling length, which only a covariance of their own can tell.
+    lengths = [[8, 90, 110, 1200][n % 4] for n in range(160)]
+    docs = documents(spark, [(n, prose(n, length)) for n, length in enumerate(lengths)])
+    labels = frame(spark, LABELS, [(n, int(8 < length < 1200)) for n, length in enumerate(lengths)])
+    fitting, blurred = (0.1, 0.1), (1.0, 1.0)
+    expected = fit_quality_model(docs, labels, [fitting]).good.inverse_factor
+    for shrinkages in [fitting, blurred], [blurred, fitting]:
+        chosen = fit_quality_model(docs, labels, shrinkages)
+        assert chosen.good.inverse_factor == pytest.approx(expected)
+    with pytest.raises(ValueError, match="two folds"):
+        fit_quality_model(docs, labels, folds=1)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, MIXED[:6])
