@@ -38,15 +38,22 @@ _LINKS = "member LONG, root LONG, central BOOLEAN"
 
 
 def split_families(
-    members: DataFrame, link_tile: TileLinker, block_weight: int, regroup: Regrouping | None = None
+    members: DataFrame,
+    link_tile: TileLinker,
+    block_weight: int,
+    regroup: Regrouping | None = None,
+    known_links: DataFrame | None = None,
 ) -> DataFrame:
     """The ``component`` of each ``member`` that is linked with another.
 
     ``members`` has a ``family``, a unique ``member``, its ``content``, a ``weight`` that measures
-    the cost of holding it in a tile, and a ``centrality``.
+    the cost of holding it in a tile, and a ``centrality``. ``known_links`` between a ``member``
+    and a ``root`` need no comparison, and may lead beyond the families.
     """
-    links = _spanning_links(members, link_tile, block_weight, regroup)
-    return connected_components(links.select("member", "root")).toDF("member", "component")
+    links = _spanning_links(members, link_tile, block_weight, regroup).select("member", "root")
+    if known_links is not None:
+        links = links.unionByName(known_links)
+    return connected_components(links).toDF("member", "component")
 
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -3,8 +3,9 @@
 Lines are normalised: put in lower case, with ASCII punctuation and white space reduced to single
 spaces. Equal ones collapse first, so a footer on a billion pages is one line from then on. The
 distinct lines are fingerprinted by SimHash over their words, and a pigeonhole join gathers close
-fingerprints into families. Within a family, edit similarity decides which lines are linked. Of
-each connected group, only the first occurrence in the corpus stays.
+fingerprints into families. Within a family, edit similarity decides which lines are linked. One
+changed word can move a short line's fingerprint out of reach, so a second pigeonhole join, on the
+halves of lines, adds those links. Of each connected group, only the first occurrence stays.
 
 Only hashes and positions are shuffled, and the text of those lines that need verifying.
 """
@@ -29,13 +30,15 @@ from fieldtally.llm.documents import (
 )
 from fieldtally.llm.edit_distance import is_similar
 from fieldtally.llm.families import split_families
-from fieldtally.llm.hashing import Words, scramble
+from fieldtally.llm.hashing import Words
 from fieldtally.llm.ragged import Ragged
+from fieldtally.llm.word_variants import HALVES, LineEnds, one_word_links, sharing_a_half
 from fieldtally.llm.workers import Batches, in_portions, map_batches
 from fieldtally.scaling.joins import Lookup
-from fieldtally.sinks.scratch import stage
+from fieldtally.sinks.scratch import materialize, stage
 
-_OCCURRENCES = "doc_id LONG, line_no INT, fingerprint LONG, digest LONG"
+_HASHES = ("fingerprint", "digest", *HALVES)
+_OCCURRENCES = "doc_id LONG, line_no INT, " + ", ".join(f"{name} LONG" for name in _HASHES)
 _SPACE_FOR_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
@@ -56,8 +59,9 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
     Lines end at LF. Two are linked if steps of at most ``max_distance`` bits lead from the one's
     fingerprint to the other's, and their edit similarity is at least ``min_percent``. Equal
-    normalised lines always are. Each group keeps the occurrence with the smallest ``doc_id`` and
-    line number, also against later ones in the same document.
+    normalised lines always are, and so are lines of eight words or more in which one word is
+    replaced or removed, if ``min_percent`` of the line remains. Each group keeps the occurrence
+    with the smallest ``doc_id`` and line number, also against later ones in the same document.
 
     Blank lines and lines of ASCII punctuation always stay, and so a null or empty text is
     unchanged. Rows that share an id are one document, with the greatest of their texts. A row
@@ -102,7 +106,7 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     place = F.struct("doc_id", "line_no").alias("place")
     occurrences = stage(map_batches(texts, partial(_occurrences, matching), _OCCURRENCES))
     counted = F.min(place).alias("first"), F.count("*").alias("n")
-    distinct = stage(occurrences.groupBy("fingerprint", "digest").agg(*counted))
+    distinct = stage(occurrences.groupBy(*_HASHES).agg(*counted))
 
     exact = distinct.where(F.col("n") > 1).select(line, "first")
     groups = exact.unionByName(_similar_lines(texts, distinct.withColumn("line", line), matching))
@@ -117,32 +121,46 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _similar_lines(texts: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``line`` that is linked with a different one, its group's ``first`` occurrence."""
-    sharing = stage(distinct.groupBy("fingerprint").count())
-    close = simhash.close_families(sharing, matching.max_distance, matching.bucket_size)
-    equal = sharing.where(F.col("count") > 1).select("fingerprint")
-    family = F.coalesce("family", "fingerprint").alias("family")
-    families = close.join(equal, "fingerprint", "full").select("fingerprint", family)
-    related = Lookup(families, "fingerprint").attach(distinct, "digest")
+    related = _candidates(distinct, matching)
     related = stage(related.withColumn("member", F.monotonically_increasing_id()))
+    fetched = materialize(_fetch(texts, related))
+    variants = one_word_links(fetched.where("shares_half"), matching.min_percent)
 
     least = F.lit(max(1, matching.block_characters // matching.block_lines))
-    members = _fetch(texts, related).withColumn("weight", F.greatest(F.length("content"), least))
+    members = fetched.where(F.col("family").isNotNull())
+    members = members.withColumn("weight", F.greatest(F.length("content"), least))
     link_tile = partial(_link_lines, matching.min_percent)
-    linked = split_families(members, link_tile, matching.block_characters).join(related, "member")
+    components = split_families(members, link_tile, matching.block_characters, known_links=variants)
+    linked = components.join(related, "member")
     firsts = Lookup(linked.groupBy("component").agg(F.min("first").alias("first")), "component")
     return firsts.attach(linked.drop("first"), "member").select("line", "first")
 
 
+def _candidates(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines that have a ``family`` of close fingerprints, or that ``shares_half`` marks."""
+    sharing = stage(distinct.groupBy("fingerprint").count())
+    close = simhash.close_families(sharing, matching.max_distance, matching.bucket_size)
+    equal = sharing.where(F.col("count") > 1).select("fingerprint")
+    family = F.coalesce("family", "fingerprint").alias("family")
+    families = close.join(equal, "fingerprint", "full").select("fingerprint", family)
+    halved = sharing_a_half(distinct).withColumn("shares_half", F.lit(True))
+
+    lines = Lookup(families, "fingerprint").attach(distinct.drop(*HALVES), "digest", "left")
+    lines = Lookup(halved, "line").attach(lines, how="left")
+    return lines.where(F.col("family").isNotNull() | F.col("shares_half"))
+
+
 def _fetch(texts: DataFrame, related: DataFrame) -> DataFrame:
     """Each member's normalised ``content``, from the document where it first occurs."""
-    wanted = F.struct("first.line_no", "family", "member", F.col("n").alias("centrality"))
+    carried = "family", "shares_half", "member"
+    wanted = F.struct("first.line_no", *carried, F.col("n").alias("centrality"))
     by_document = related.groupBy(F.col("first.doc_id").alias("doc_id"))
     members = (
         Lookup(by_document.agg(F.collect_list(wanted).alias("wanted")), "doc_id")
         .attach(texts)
         .select("wanted", _lines(F.col("text")).alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select("family", "member", "centrality", F.get("lines", "line_no").alias("raw"))
+        .select(*carried, "centrality", F.get("lines", "line_no").alias("raw"))
     )
     return map_batches(members, _normalise, members.withColumnRenamed("raw", "content").schema)
 
@@ -164,18 +182,18 @@ def _normalise(batches: Batches) -> Batches:
 
 
 def _occurrences(matching: LineMatching, batches: Batches) -> Batches:
-    """Each line's place and fingerprint, and a digest. Those two together identify its words."""
+    """Each line's place and hashes. Its fingerprint and digest together identify its words."""
     for docs in in_portions(batches):
         lines = pc.split_pattern(docs["text"], "\n")
         owners = lines.value_parent_indices().to_numpy()
         fingerprints, hashes = line_fingerprints(lines.flatten(), matching.min_percent)
-        positions = np.arange(len(hashes.values)) - np.repeat(hashes.offsets[:-1], hashes.lengths)
-        placed = hashes.with_values(scramble(hashes.values + positions.view(np.uint64)))
+        ends = LineEnds(hashes)
         occurrences = {
             "doc_id": docs["doc_id"].take(owners),
             "line_no": np.arange(len(owners), dtype=np.int32) - lines.offsets.to_numpy()[owners],
             "fingerprint": fingerprints,
-            "digest": placed.reduce(np.add, np.uint64).view(np.int64),
+            "digest": ends.head(hashes.lengths),
+            **ends.halves(),
         }
         yield pa.record_batch(occurrences).filter(hashes.lengths > 0)
 

@@ -26,6 +26,16 @@ def close_groups(fingerprints: dict, distance: int = 3) -> list[set]:
     return components_of((a, b) for (a, x), (b, y) in pairs if (x ^ y).bit_count() <= distance)
 
 
+def one_word_apart(shorter: list[str], longer: list[str]) -> bool:
+    if len(longer) - len(shorter) > 1 or len(longer) < 8:
+        return False
+    at = next((n for n, word in enumerate(shorter) if word != longer[n]), len(shorter))
+    holders = [longer, shorter] if len(shorter) == len(longer) else [longer]
+    if longer[at + 1 :] != shorter[at + len(holders) - 1 :]:
+        return False
+    return all(5 * (len(words[at]) + 1) <= len(" ".join(words)) for words in holders)
+
+
 def by_all_pairs(texts: dict) -> list[tuple]:
     def normalised(line: str) -> str:
         return " ".join(re.findall("[a-z0-9\x80-\U0010ffff]+", line.lower()))
@@ -37,9 +47,11 @@ def by_all_pairs(texts: dict) -> list[tuple]:
             first.setdefault(normalised(line), (doc_id, line_no))
     first.pop("", None)
     bits = line_fingerprints(pa.array(first, pa.string()), 80)[0].view(np.uint64).tolist()
-    for family in close_groups(dict(zip(first, bits))):
-        for group in components_of(p for p in combinations(family, 2) if is_similar(*p, 80)):
-            first |= dict.fromkeys(group, min(first[line] for line in group))
+    pairs = [p for family in close_groups(dict(zip(first, bits))) for p in combinations(family, 2)]
+    by_length = sorted((line.split(" ") for line in first), key=len)
+    pairs += [tuple(map(" ".join, p)) for p in combinations(by_length, 2) if one_word_apart(*p)]
+    for group in components_of(pair for pair in pairs if is_similar(*pair, 80)):
+        first |= dict.fromkeys(group, min(first[line] for line in group))
 
     expected = []
     for doc_id, own in lines.items():
@@ -114,6 +126,33 @@ def test_the_first_of_each_group_stays(spark):
     assert_rows(cleared(spark, rows), expected)
 
 
+def test_one_word_replaced_added_or_removed_is_found_at_every_place(spark):
+    rows, expected = [], []
+    for length in 8, 9, 15, 16, 23, 24:
+        for at in range(length):
+            for new, old in (["new"], 1), ([], 1), (["new"], 0):
+                words = [f"p{len(rows)}w{n}" for n in range(length)]
+                line, variant = " ".join(words), " ".join(words[:at] + new + words[at + old :])
+                expected.append((len(rows), line, [1]))
+                rows.append((len(rows), f"{line}\n{variant}"))
+    assert_rows(cleared(spark, rows), expected)
+
+
+def test_lines_stay_if_they_are_short_or_share_only_a_part(spark):
+    texts = [
+        "the third gate is now open\nthe third gate is now shut",
+        "a b c d e f g extraordinarily\na b c d e f g uncommonplace",
+        f"{prose(1, 20)} {prose(2, 20)}\n{prose(1, 20)} {'quite unlike ' * 10}",
+    ]
+    assert_rows(cleared(spark, enumerate(texts)), [(n, text, []) for n, text in enumerate(texts)])
+
+
+def test_a_template_filled_with_many_names_stays_once(spark, at_scale):
+    line = "This page was last changed by user{} and has not been checked since"
+    rows = [(n, line.format(n)) for n in range(500)]
+    assert_rows(cleared(spark, rows), [(*rows[0], []), *((n, "", [0]) for n, _ in rows[1:])])
+
+
 def test_a_large_family_of_lines_and_a_hot_line(spark, at_scale):
     line = prose(1, 150)
     variants = [edited(line, n, word=f"w{n}") for n in range(40)]
