@@ -37,8 +37,8 @@ from fieldtally.llm.workers import Batches, in_portions, map_batches
 from fieldtally.scaling.joins import Lookup
 from fieldtally.sinks.scratch import materialize, stage
 
-_HASHES = ("fingerprint", "digest", *HALVES)
-_OCCURRENCES = "doc_id LONG, line_no INT, " + ", ".join(f"{name} LONG" for name in _HASHES)
+_OUTLINE = ("fingerprint", "digest", "n_words", *HALVES)
+_OCCURRENCES = "doc_id LONG, line_no INT, " + ", ".join(f"{name} LONG" for name in _OUTLINE)
 _SPACE_FOR_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
@@ -106,7 +106,7 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     place = F.struct("doc_id", "line_no").alias("place")
     occurrences = stage(map_batches(texts, partial(_occurrences, matching), _OCCURRENCES))
     counted = F.min(place).alias("first"), F.count("*").alias("n")
-    distinct = stage(occurrences.groupBy(*_HASHES).agg(*counted))
+    distinct = stage(occurrences.groupBy(*_OUTLINE).agg(*counted))
 
     exact = distinct.where(F.col("n") > 1).select(line, "first")
     groups = exact.unionByName(_similar_lines(texts, distinct.withColumn("line", line), matching))
@@ -124,7 +124,7 @@ def _similar_lines(texts: DataFrame, distinct: DataFrame, matching: LineMatching
     related = _candidates(distinct, matching)
     related = stage(related.withColumn("member", F.monotonically_increasing_id()))
     fetched = materialize(_fetch(texts, related))
-    variants = one_word_links(fetched.where("shares_half"), matching.min_percent)
+    variants = one_word_links(fetched.where(F.col("sharing").isNotNull()), matching.min_percent)
 
     least = F.lit(max(1, matching.block_characters // matching.block_lines))
     members = fetched.where(F.col("family").isNotNull())
@@ -137,22 +137,21 @@ def _similar_lines(texts: DataFrame, distinct: DataFrame, matching: LineMatching
 
 
 def _candidates(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that have a ``family`` of close fingerprints, or that ``shares_half`` marks."""
-    sharing = stage(distinct.groupBy("fingerprint").count())
-    close = simhash.close_families(sharing, matching.max_distance, matching.bucket_size)
-    equal = sharing.where(F.col("count") > 1).select("fingerprint")
+    """The lines that have a ``family`` of close fingerprints, or some ``sharing`` of halves."""
+    counts = stage(distinct.groupBy("fingerprint").count())
+    close = simhash.close_families(counts, matching.max_distance, matching.bucket_size)
+    equal = counts.where(F.col("count") > 1).select("fingerprint")
     family = F.coalesce("family", "fingerprint").alias("family")
     families = close.join(equal, "fingerprint", "full").select("fingerprint", family)
-    halved = sharing_a_half(distinct).withColumn("shares_half", F.lit(True))
 
     lines = Lookup(families, "fingerprint").attach(distinct.drop(*HALVES), "digest", "left")
-    lines = Lookup(halved, "line").attach(lines, how="left")
-    return lines.where(F.col("family").isNotNull() | F.col("shares_half"))
+    lines = Lookup(sharing_a_half(distinct), "line").attach(lines, how="left")
+    return lines.where(F.col("family").isNotNull() | F.col("sharing").isNotNull())
 
 
 def _fetch(texts: DataFrame, related: DataFrame) -> DataFrame:
     """Each member's normalised ``content``, from the document where it first occurs."""
-    carried = "family", "shares_half", "member"
+    carried = "family", "sharing", "member"
     wanted = F.struct("first.line_no", *carried, F.col("n").alias("centrality"))
     by_document = related.groupBy(F.col("first.doc_id").alias("doc_id"))
     members = (
@@ -193,6 +192,7 @@ def _occurrences(matching: LineMatching, batches: Batches) -> Batches:
             "line_no": np.arange(len(owners), dtype=np.int32) - lines.offsets.to_numpy()[owners],
             "fingerprint": fingerprints,
             "digest": ends.head(hashes.lengths),
+            "n_words": hashes.lengths,
             **ends.halves(),
         }
         yield pa.record_batch(occurrences).filter(hashes.lengths > 0)

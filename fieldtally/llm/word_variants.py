@@ -2,8 +2,8 @@
 
 This is the pigeonhole argument on words instead of bits: one edit leaves the first or the last half
 of a line whole. Only lines that share such a half are looked at again. They get a key for each way
-of blanking a word or the place between two, and those with a common key are linked. No pairs are
-compared, so the work is linear in their words however many lines are alike.
+of blanking a word of the other half or the place between two, and those with a common key are
+linked. No pairs are compared, so the work is linear in their words however many lines are alike.
 """
 
 from functools import partial
@@ -22,6 +22,8 @@ from fieldtally.scaling.joins import Lookup
 # In a shorter line, one word is too much of what it says.
 MIN_WORDS = 8
 HALVES = ("head", "tail", "longer_head", "longer_tail")
+# The flags of ``sharing``: which halves other lines have too, and whether a longer one does.
+_HEAD, _TAIL, _WITH_LONGER = 1, 2, 4
 
 
 class LineEnds:
@@ -46,18 +48,21 @@ class LineEnds:
         Their lengths are rounded down, so that the latter are mostly the same, and then null.
         """
         lengths, hashes = self._stops - self._starts, []
-        own, longer = (n // MIN_WORDS * (MIN_WORDS // 2) for n in (lengths, lengths + 1))
+        own, longer = _half(lengths), _half(lengths + 1)
         for words, needless in (own, own == 0), (longer, longer == own):
             hashes += [pa.array(end(words), mask=needless) for end in (self.head, self.tail)]
         return dict(zip(HALVES, hashes))
 
 
 def sharing_a_half(distinct: DataFrame) -> DataFrame:
-    """Each ``line`` that has one of its ``HALVES`` in common with another line."""
-    halves = distinct.select("line", F.explode(F.array(*HALVES)).alias("half"))
-    halves = halves.where(F.col("half").isNotNull())
-    shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
-    return Lookup(shared, "half").attach(halves, "line", "left_semi").select("line").distinct()
+    """Each ``line`` with one of its ``HALVES`` in common with another, and its ``sharing``."""
+    each = F.posexplode(F.array(*HALVES)).alias("which", "half")
+    halves = distinct.select("line", "n_words", each).where(F.col("half").isNotNull())
+    holders = halves.groupBy("half").agg(F.count("*").alias("n"), F.max("n_words").alias("most"))
+    shared = Lookup(holders.where(F.col("n") > 1).drop("n"), "half")
+    side = F.when(F.col("which") % 2 == 0, _HEAD).otherwise(_TAIL)
+    flags = side + F.when(F.col("most") > F.col("n_words"), _WITH_LONGER).otherwise(0)
+    return shared.attach(halves, "line").groupBy("line").agg(F.bit_or(flags).alias("sharing"))
 
 
 def one_word_links(lines: DataFrame, min_percent: int) -> DataFrame:
@@ -65,10 +70,10 @@ def one_word_links(lines: DataFrame, min_percent: int) -> DataFrame:
 
     The word may be replaced, added or removed. Each line that has it must be ``MIN_WORDS`` long and
     keep ``min_percent`` of its characters without it, which proves that much edit similarity.
-    ``lines`` is read more than once and should be materialized.
+    ``lines`` also has their ``sharing``. It is read more than once and should be materialized.
     """
-    blank = partial(_blanks, min_percent)
-    blanks = map_batches(lines.select("member", "content"), blank, "member LONG, blank LONG")
+    lines = lines.select("member", "content", "sharing")
+    blanks = map_batches(lines, partial(_blanks, min_percent), "member LONG, blank LONG")
     shared = blanks.groupBy("blank").agg(F.min("member").alias("root"), F.count("*").alias("n"))
     roots = Lookup(shared.where(F.col("n") > 1).drop("n"), "blank")
     return roots.attach(blanks, "member").select("member", "root")
@@ -85,12 +90,20 @@ def _blanks(min_percent: int, batches: Batches) -> Batches:
         is_minor = words.map(pc.utf8_length).values + 1 <= allowed[lines]
         is_minor &= hashes.lengths[lines] >= MIN_WORDS
 
+        sharing, half = batch["sharing"].to_numpy(), _half(hashes.lengths)[lines]
+        head, tail, with_longer = (sharing & flag > 0 for flag in (_HEAD, _TAIL, _WITH_LONGER))
+        may_differ = head[lines] & (before >= half) | tail[lines] & (after + 1 >= half)
+
         members, heads = batch["member"].to_numpy(), ends.head(before, lines)
-        of_word = members[lines][is_minor], (heads + ends.tail(after, lines))[is_minor]
-        before_word = members[lines], heads + ends.tail(after + 1, lines)
-        at_end = members, ends.head(hashes.lengths)
-        for columns in of_word, before_word, at_end:
-            yield pa.record_batch(list(columns), ["member", "blank"])
+        word = members[lines], heads + ends.tail(after, lines), may_differ & is_minor
+        space = members[lines], heads + ends.tail(after + 1, lines), may_differ & with_longer[lines]
+        end = members, ends.head(hashes.lengths), with_longer
+        for owners, keys, wanted in word, space, end:
+            yield pa.record_batch({"member": owners[wanted], "blank": keys[wanted]})
+
+
+def _half(n_words: np.ndarray) -> np.ndarray:
+    return n_words // MIN_WORDS * (MIN_WORDS // 2)
 
 
 def _running_sums(word_hashes: Ragged, origins: np.ndarray) -> np.ndarray:
