@@ -5,9 +5,8 @@ spaces. Equal ones collapse first, so a footer on a billion pages is one line fr
 distinct lines are fingerprinted by SimHash over their words, and a pigeonhole join gathers close
 fingerprints into families. Within a family, edit similarity decides which lines are linked. One
 changed word can move a short line's fingerprint out of reach, so a second pigeonhole join, on the
-halves of lines, adds those links. Of each connected group, only the first occurrence stays.
-
-Only hashes and positions are shuffled, and the text of those lines that need verifying.
+halves of lines, adds those links. Lines that differ in more, or have only a few words, are found by
+their character n-grams. Of each connected group, only the first occurrence stays.
 """
 
 from dataclasses import dataclass
@@ -30,12 +29,14 @@ from fieldtally.llm.documents import (
 )
 from fieldtally.llm.edit_distance import is_similar
 from fieldtally.llm.families import split_families
+from fieldtally.llm.gram_search import GramSearch
 from fieldtally.llm.hashing import Words
 from fieldtally.llm.ragged import Ragged
 from fieldtally.llm.word_variants import HALVES, LineEnds, one_word_links, sharing_a_half
 from fieldtally.llm.workers import Batches, in_portions, map_batches
+from fieldtally.scaling.components import connected_components
 from fieldtally.scaling.joins import Lookup
-from fieldtally.sinks.scratch import materialize, stage
+from fieldtally.sinks.scratch import stage
 
 _OUTLINE = ("fingerprint", "digest", "n_words", *HALVES)
 _OCCURRENCES = "doc_id LONG, line_no INT, " + ", ".join(f"{name} LONG" for name in _OUTLINE)
@@ -57,11 +58,12 @@ class LineMatching:
 def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The documents without repeated lines in ``text``; ``removed_lines`` numbers those from 0.
 
-    Lines end at LF. Two are linked if steps of at most ``max_distance`` bits lead from the one's
-    fingerprint to the other's, and their edit similarity is at least ``min_percent``. Equal
-    normalised lines always are, and so are lines of eight words or more in which one word is
-    replaced or removed, if ``min_percent`` of the line remains. Each group keeps the occurrence
-    with the smallest ``doc_id`` and line number, also against later ones in the same document.
+    Lines end at LF. Two are linked if their edit similarity is at least ``min_percent``. Equal
+    normalised lines are always found, and so are those within ``max_distance`` bits, and lines of
+    eight words or more in which one word is replaced or removed, if ``min_percent`` of the line
+    remains. Other pairs can be missed by chance; the search for them is sized for 80%. Each group
+    keeps the occurrence with the smallest ``doc_id`` and line number, also against later ones in
+    the same document.
 
     Blank lines and lines of ASCII punctuation always stay, and so a null or empty text is
     unchanged. Rows that share an id are one document, with the greatest of their texts. A row
@@ -123,21 +125,24 @@ def _similar_lines(texts: DataFrame, distinct: DataFrame, matching: LineMatching
     """For each ``line`` that is linked with a different one, its group's ``first`` occurrence."""
     related = _candidates(distinct, matching)
     related = stage(related.withColumn("member", F.monotonically_increasing_id()))
-    fetched = materialize(_fetch(texts, related))
+    fetched = stage(_fetch(texts, related))
     variants = one_word_links(fetched.where(F.col("sharing").isNotNull()), matching.min_percent)
+    search = GramSearch(fetched, matching.min_percent, matching.block_lines)
+    known = variants.unionByName(search.central_links())
 
     least = F.lit(max(1, matching.block_characters // matching.block_lines))
     members = fetched.where(F.col("family").isNotNull())
     members = members.withColumn("weight", F.greatest(F.length("content"), least))
     link_tile = partial(_link_lines, matching.min_percent)
-    components = split_families(members, link_tile, matching.block_characters, known_links=variants)
-    linked = components.join(related, "member")
+    components = split_families(members, link_tile, matching.block_characters, known_links=known)
+    links = components.union(search.links_between(components))
+    linked = connected_components(links).toDF("member", "component").join(related, "member")
     firsts = Lookup(linked.groupBy("component").agg(F.min("first").alias("first")), "component")
     return firsts.attach(linked.drop("first"), "member").select("line", "first")
 
 
 def _candidates(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that have a ``family`` of close fingerprints, or some ``sharing`` of halves."""
+    """All lines, with any ``family`` of close fingerprints and any ``sharing`` of halves."""
     counts = stage(distinct.groupBy("fingerprint").count())
     close = simhash.close_families(counts, matching.max_distance, matching.bucket_size)
     equal = counts.where(F.col("count") > 1).select("fingerprint")
@@ -145,8 +150,7 @@ def _candidates(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     families = close.join(equal, "fingerprint", "full").select("fingerprint", family)
 
     lines = Lookup(families, "fingerprint").attach(distinct.drop(*HALVES), "digest", "left")
-    lines = Lookup(sharing_a_half(distinct), "line").attach(lines, how="left")
-    return lines.where(F.col("family").isNotNull() | F.col("sharing").isNotNull())
+    return Lookup(sharing_a_half(distinct), "line").attach(lines, how="left")
 
 
 def _fetch(texts: DataFrame, related: DataFrame) -> DataFrame:

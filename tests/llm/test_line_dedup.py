@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 from unittest import mock
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from fieldtally.llm import queries, simhash
 from fieldtally.llm.edit_distance import edit_distance, is_similar
-from fieldtally.llm.line_dedup import LineMatching, line_fingerprints, remove_repeated_lines
+from fieldtally.llm.line_dedup import LineMatching, remove_repeated_lines
 from fieldtally.llm.ragged import Ragged
 from tests.compare import assert_rows
 from tests.frames import frame
@@ -26,14 +27,16 @@ def close_groups(fingerprints: dict, distance: int = 3) -> list[set]:
     return components_of((a, b) for (a, x), (b, y) in pairs if (x ^ y).bit_count() <= distance)
 
 
-def one_word_apart(shorter: list[str], longer: list[str]) -> bool:
-    if len(longer) - len(shorter) > 1 or len(longer) < 8:
-        return False
-    at = next((n for n, word in enumerate(shorter) if word != longer[n]), len(shorter))
-    holders = [longer, shorter] if len(shorter) == len(longer) else [longer]
-    if longer[at + 1 :] != shorter[at + len(holders) - 1 :]:
-        return False
-    return all(5 * (len(words[at]) + 1) <= len(" ".join(words)) for words in holders)
+def similar_pairs(lines: list[str]) -> list[tuple]:
+    """All pairs at 80%. An edit takes away one letter and two pairs of letters at most."""
+    grams = {line: (Counter(line), Counter(pairwise(line))) for line in lines}
+
+    def may_be_similar(shorter: str, longer: str) -> bool:
+        lost = ((grams[longer][n] - grams[shorter][n]).total() / (n + 1) for n in (0, 1))
+        return 5 * len(shorter) >= 4 * len(longer) and all(5 * n <= len(longer) for n in lost)
+
+    pairs = combinations(sorted(lines, key=len), 2)
+    return [pair for pair in pairs if may_be_similar(*pair) and is_similar(*pair, 80)]
 
 
 def by_all_pairs(texts: dict) -> list[tuple]:
@@ -46,11 +49,7 @@ def by_all_pairs(texts: dict) -> list[tuple]:
         for line_no, line in enumerate(own):
             first.setdefault(normalised(line), (doc_id, line_no))
     first.pop("", None)
-    bits = line_fingerprints(pa.array(first, pa.string()), 80)[0].view(np.uint64).tolist()
-    pairs = [p for family in close_groups(dict(zip(first, bits))) for p in combinations(family, 2)]
-    by_length = sorted((line.split(" ") for line in first), key=len)
-    pairs += [tuple(map(" ".join, p)) for p in combinations(by_length, 2) if one_word_apart(*p)]
-    for group in components_of(pair for pair in pairs if is_similar(*pair, 80)):
+    for group in components_of(similar_pairs(list(first))):
         first |= dict.fromkeys(group, min(first[line] for line in group))
 
     expected = []
@@ -119,7 +118,7 @@ def test_the_first_of_each_group_stays(spark):
         (3, footer.format(1999)),
     ]
     expected = [
-        (2, f"Own words\n\n---\n{backwards}\n10 | 21", [2]),
+        (2, f"Own words\n\n---\n{backwards}", [2, 5]),
         (1, f"{footer.format(1999)}\n\n---\n{prose(1)}\nTwice\n10 | 20", [5]),
         (3, "", [0]),
     ]
@@ -138,9 +137,23 @@ def test_one_word_replaced_added_or_removed_is_found_at_every_place(spark):
     assert_rows(cleared(spark, rows), expected)
 
 
-def test_lines_stay_if_they_are_short_or_share_only_a_part(spark):
+def test_short_lines_and_several_changed_words_are_found(spark):
+    pairs = [("the third gate is now open", "the third gate is now shut"), ("Colour", "color")]
+    for seed, n_words in enumerate([4, 6, 12, 20, 40, 80] * 5):
+        line = prose(seed, n_words)
+        pairs.append((line, edited(line, *range(1, n_words, 7), word="other")))
+        line = prose(100 + seed, n_words)
+        pairs.append((line, re.sub("(.{14}).", r"\1x", line)))
+    texts = dict(enumerate(map("\n".join, pairs)))
+    expected = by_all_pairs(texts)
+    assert [removed for _, _, removed in expected[:2]] == [[1], [1]]
+    assert sum(1 in removed for _, _, removed in expected) >= 50
+    assert_rows(cleared(spark, texts.items()), expected)
+
+
+def test_lines_stay_if_they_share_only_a_part(spark):
     texts = [
-        "the third gate is now open\nthe third gate is now shut",
+        "the gate is open\nthe gate is shut",
         "a b c d e f g extraordinarily\na b c d e f g uncommonplace",
         f"{prose(1, 20)} {prose(2, 20)}\n{prose(1, 20)} {'quite unlike ' * 10}",
     ]
