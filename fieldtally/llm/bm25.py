@@ -1,5 +1,7 @@
 """A BM25 inverted index over one shard of documents, held in arrays."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from fieldtally.llm.ragged import Ragged
@@ -8,15 +10,42 @@ from fieldtally.llm.ragged import Ragged
 K1, B = 1.2, 0.75
 
 
+class CorpusStatistics(NamedTuple):
+    """What makes the scores of different shards comparable. ``holders`` has a count per term."""
+
+    holders: np.ndarray
+    n_documents: int
+    mean_length: float
+
+
+class Postings(NamedTuple):
+    """For each term, the documents that hold it and its weight in each."""
+
+    owners: Ragged
+    weights: np.ndarray
+    n_documents: int
+
+    def scores(self, query: np.ndarray) -> np.ndarray:
+        """Every document's score for some terms."""
+        starts, stops = self.owners.offsets[query], self.owners.offsets[query + 1]
+        ends = np.cumsum(stops - starts)
+        hits = np.arange(ends[-1]) + np.repeat(stops - ends, stops - starts)
+        return np.bincount(self.owners.values[hits], self.weights[hits], self.n_documents)
+
+
 class Bm25Index:
-    """Scores all the documents of a shard against one of them. Terms are small integers."""
+    """Scores all the documents of a shard against one of them. Terms are small integers.
+
+    Without the statistics of a ``corpus``, the shard is taken to be all of it.
+    """
 
-    def __init__(self, documents: Ragged):
+    def __init__(self, documents: Ragged, corpus: CorpusStatistics | None = None):
         self._terms, counts = documents.counted()
         terms, owners = self._terms.values, self._terms.row_numbers().astype(np.int32)
-        holders = np.bincount(terms)
-        rarity = np.log1p((len(documents) - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        relative_lengths = (documents.lengths / documents.lengths.mean()).astype(np.float32)
+        held = np.bincount(terms, minlength=len(corpus.holders) if corpus else 0)
+        holders, size, mean_length = corpus or (held, len(documents), documents.lengths.mean())
+        rarity = np.log1p((size - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+        relative_lengths = (documents.lengths / mean_length).astype(np.float32)
         damping = K1 * (1 - B + B * relative_lengths)
         counts = counts.astype(np.float32)
         # A term of just one document can find no neighbour.
@@ -24,17 +53,16 @@ class Bm25Index:
         self._weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[owners])
 
         by_term = np.argsort(terms.astype(np.min_scalar_type(len(holders))), kind="stable")
-        self._postings = Ragged.from_lengths(owners[by_term], holders)
-        self._posting_weights = self._weights[by_term]
+        owners = Ragged.from_lengths(owners[by_term], held)
+        self.postings = Postings(owners, self._weights[by_term], len(documents))
+
+    def query(self, document: int, query_terms: int) -> np.ndarray:
+        """The ``query_terms`` weightiest terms of a document, and any that tie with the last."""
+        weights, terms = self._terms.with_values(self._weights)[document], self._terms[document]
+        if len(terms) <= query_terms:
+            return terms
+        return terms[weights >= np.partition(weights, -query_terms)[-query_terms]]
 
     def scores(self, document: int, query_terms: int) -> np.ndarray:
         """Every document's score for the ``query_terms`` weightiest terms of the given one."""
-        weights = self._terms.with_values(self._weights)[document]
-        query = self._terms[document]
-        if len(query) > query_terms:
-            query = query[weights >= np.partition(weights, -query_terms)[-query_terms]]
-        starts, stops = self._postings.offsets[query], self._postings.offsets[query + 1]
-        ends = np.cumsum(stops - starts)
-        hits = np.arange(ends[-1]) + np.repeat(stops - ends, stops - starts)
-        owners, size = self._postings.values[hits], len(self._terms)
-        return np.bincount(owners, self._posting_weights[hits], size)
+        return self.postings.scores(self.query(document, query_terms))

@@ -1,10 +1,11 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
 Related documents in one window teach a model to use its context (Staniszewski et al., "Structured
-packing in LLM training improves long context utilization", 2023). The corpus is dealt into shards
-of bounded size, each with its own BM25 index over token ids. A window starts with a seed document,
-and the unused documents that score highest for it fill the rest. The last is cut at the window's
-end, and its remainder seeds the next window, so only each shard's last window has any padding.
+packing in LLM training improves long context utilization", 2023). Each document's best BM25
+neighbour is sought in the whole corpus, over token ids, and the groups that these links form are
+laid into shards of bounded size. A window starts with a seed document, and the shard's unused
+documents that score highest for it fill the rest. The last is cut at the window's end, and its
+remainder seeds the next window, so only each shard's last window has any padding.
 """
 
 from collections.abc import Iterator
@@ -16,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.bm25 import Bm25Index
+from fieldtally.llm.bm25 import Bm25Index, CorpusStatistics
 from fieldtally.llm.documents import ids_and_texts
+from fieldtally.llm.neighbours import search_corpus
 from fieldtally.llm.ragged import Ragged
 from fieldtally.llm.tokenizer import ID_TYPE, library_encoder, read_definition
 from fieldtally.llm.workers import Batches, groups_of, in_portions, in_whole_groups, map_batches
+from fieldtally.scaling.components import connected_components
 from fieldtally.scaling.joins import Lookup
+from fieldtally.scaling.ordering import running_sums
+from fieldtally.sinks.scratch import stage
 
 # What a document costs in a shard besides its text, so that short ones cannot crowd it.
 _ROW_BYTES = 512
@@ -52,13 +57,19 @@ def pack_documents(
     Each row is packed, also if its id is repeated or null; ``copy`` numbers the rows of one id
     and text from 0. Such copies go to different shards as far as there are any, and share a window
     only if nothing else is left. A null or empty text is just the end id. Equal scores go to the
-    smallest id. Other columns are ignored, and an empty table gives an empty result.
+    shard's smallest id. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = ids_and_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     shards = size // packing.shard_bytes + 1
-    dealt = _deal(texts, shards).sortWithinPartitions("shard", "doc_id", "copy", "text")
-    pack = partial(_pack_shards, read_definition(tokenizer_file), end_id, packing)
+    rows, definition = _distinct_rows(texts), read_definition(tokenizer_file)
+    if shards == 1:
+        placed, corpus = rows.withColumn("home", F.lit(0).cast("long")), None
+    else:
+        links, corpus = search_corpus(rows, definition, end_id, packing.query_terms, shards)
+        placed = Lookup(_homes(rows, links, shards), "key").attach(rows)
+    dealt = _deal(placed, shards).sortWithinPartitions("shard", "doc_id", "copy", "text")
+    pack = partial(_pack_shards, definition, end_id, packing, corpus)
     return map_batches(dealt, pack, _PIECES)
 
 
@@ -78,8 +89,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, packing: Packing = Packin
     return sequences.select("sequence_id", padded, F.col("pieces.end").alias("boundaries"))
 
 
-def _deal(texts: DataFrame, shards: int) -> DataFrame:
-    """Partition the rows by ``shard``, dealing the copies of a row to the shards in turn."""
+def _distinct_rows(texts: DataFrame) -> DataFrame:
+    """Each id and text once, with the ``count`` of its copies and a hash as its ``key``."""
     texts = texts.withColumn("id_hash", F.xxhash64("doc_id"))
     counts = texts.groupBy("id_hash").count()
     repeated = Lookup(counts.where(F.col("count") > 1).select("id_hash"), "id_hash")
@@ -87,13 +98,30 @@ def _deal(texts: DataFrame, shards: int) -> DataFrame:
     if not repeated.is_empty:
         counted = repeated.attach(texts, "text", "left_semi").groupBy(*texts.columns).count()
         rows = repeated.attach(rows, "text", "left_anti").unionByName(counted)
+    return rows.withColumn("key", F.xxhash64("doc_id", "text"))
 
+
+def _homes(rows: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """The ``home`` shard of each ``key``: groups of neighbours are lined up and cut evenly.
+
+    In a group, the rows with the same neighbour are adjacent, and a cut may part them from it.
+    """
+    size = F.sum((F.octet_length("text") + _ROW_BYTES) * F.col("count")).alias("size")
+    groups = connected_components(links).toDF("key", "component")
+    sizes = stage(rows.groupBy("key").agg(size).join(links.join(groups, "key"), "key", "left"))
+    lined_up = running_sums(sizes, ["component", "neighbour", "key"], {"end": F.col("size")})
+    home = F.floor((F.col("end") - F.col("size")) / F.col("end_total") * shards)
+    return lined_up.select("key", home.alias("home"))
+
+
+def _deal(rows: DataFrame, shards: int) -> DataFrame:
+    """Partition the rows by ``shard``, dealing copies to the shards in turn from their ``home``."""
     # A row is sent once to each shard that gets copies of it, and multiplied only there.
     last = F.col("count") - 1
     turns = F.explode(F.sequence(F.lit(0), F.least(last, F.lit(shards - 1))))
-    shard = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)) + F.col("turn")) % shards
+    shard = (F.col("home") + F.col("turn")) % shards
     copies = F.explode(F.sequence("turn", last, F.lit(shards)))
-    tasks = min(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         rows.withColumn("turn", turns)
         .withColumn("shard", shard)
@@ -102,17 +130,22 @@ def _deal(texts: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def _pack_shards(definition: str, end_id: int, packing: Packing, batches: Batches) -> Batches:
+def _pack_shards(
+    definition: str, end_id: int, packing: Packing, stats: CorpusStatistics | None, batches: Batches
+) -> Batches:
     for batch in in_whole_groups(in_portions(batches), "shard"):
         for rows in groups_of(batch, "shard"):
             shard, encoder = batch[rows], library_encoder(definition)
             parts = [encoder.encode(docs["text"]).append(end_id) for docs in in_portions([shard])]
-            yield _pack_shard(shard, Ragged.concatenate(parts), packing)
+            tokens = Ragged.concatenate(parts)
+            yield _pack_shard(shard, tokens, Bm25Index(tokens, stats), packing)
 
 
-def _pack_shard(shard: pa.RecordBatch, tokens: Ragged, packing: Packing) -> pa.RecordBatch:
+def _pack_shard(
+    shard: pa.RecordBatch, tokens: Ragged, index: Bm25Index, packing: Packing
+) -> pa.RecordBatch:
     names = np.asarray(shard["doc_id"].dictionary_encode(null_encoding="encode").indices)
-    rows, starts, lengths = np.array(list(_fill_windows(tokens, names, packing))).T
+    rows, starts, lengths = np.array(list(_fill_windows(tokens, index, names, packing))).T
     ids = np.concatenate([tokens[row][at : at + n] for row, at, n in zip(rows, starts, lengths)])
     pieces = Ragged.from_lengths(ids, lengths)
     windows, offsets = np.divmod(pieces.offsets[:-1], packing.window)
@@ -130,9 +163,11 @@ def _pack_shard(shard: pa.RecordBatch, tokens: Ragged, packing: Packing) -> pa.R
     )
 
 
-def _fill_windows(tokens: Ragged, names: np.ndarray, packing: Packing) -> Iterator[tuple]:
+def _fill_windows(
+    tokens: Ragged, index: Bm25Index, names: np.ndarray, packing: Packing
+) -> Iterator[tuple]:
     """The row, start and length of each piece, in the order in which they fill the windows."""
-    index, sizes = Bm25Index(tokens), tokens.lengths.tolist()
+    sizes = tokens.lengths.tolist()
     unused = np.ones(len(sizes), bool)
     row, start, room, scores = 0, 0, packing.window, None
     while True:

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 
 from fieldtally.llm import bm25, queries
+from fieldtally.llm.neighbours import search_corpus
 from fieldtally.llm.packing import Packing, assemble_sequences, pack_documents
 from fieldtally.llm.queries import WORD_TOKENIZER
 from fieldtally.llm.ragged import Ragged
-from fieldtally.llm.tokenizer import tokenizer_path
+from fieldtally.llm.tokenizer import read_definition, tokenizer_path
 from fieldtally.sources.tables import read_table
 from tests.compare import assert_rows
+from tests.frames import frame
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, sample_texts, unpacked
 
 
@@ -77,6 +79,26 @@ def test_documents_on_one_topic_share_a_window(spark):
     assert [{piece.doc_id % 4 for piece in own} for own in sequences] == [{0}, {1}, {2}, {3}]
 
 
+def test_neighbours_are_found_across_the_corpus(spark):
+    rows = [(n, prose(n // 2, 30)) for n in range(120)]
+    pieces = packed(documents(spark, rows), shard_bytes=15_000).collect()
+    shard = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shard.values())) == 6
+    # Only the five cuts between the shards can part a pair.
+    assert sum(shard[n] != shard[n + 1] for n in range(0, 120, 2)) <= 5
+
+
+def test_the_search_in_blocks_equals_that_of_one_index(spark):
+    texts = [prose(n, 20 + n) for n in range(60)]
+    ids = [[*library_ids(WORD_TOKENIZER, text), 2] for text in texts]
+    index = bm25.Bm25Index(Ragged.from_lengths(np.concatenate(ids), list(map(len, ids))))
+    scores = np.array([index.scores(n, 32) for n in range(60)])
+    np.fill_diagonal(scores, 0)
+    table = frame(spark, "key BIGINT, text STRING", enumerate(texts))
+    links, _ = search_corpus(table, read_definition(tokenizer_path(WORD_TOKENIZER)), 2, 32, 7)
+    assert_rows(links, enumerate(scores.argmax(axis=1).tolist()))
+
+
 def test_copies_are_numbered_and_kept_apart(spark):
     rows = [(0, prose(0, 10))] * 3 + [(n, prose(n, 10)) for n in range(1, 40)]
     copies = packed(documents(spark, rows), window=150).where("doc_id = 0 AND start = 0").collect()
