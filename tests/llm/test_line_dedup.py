@@ -126,11 +126,12 @@ def test_the_first_of_each_group_stays(spark):
 
 
 def test_one_word_replaced_added_or_removed_is_found_at_every_place(spark):
-    rows, expected = [], []
+    rows, expected, draw = [], [], random.Random(0)
     for length in 8, 9, 15, 16, 23, 24:
         for at in range(length):
             for new, old in (["new"], 1), ([], 1), (["new"], 0):
-                words = [f"p{len(rows)}w{n}" for n in range(length)]
+                # Random words, so that the lines of different rows are not similar too.
+                words = [f"w{draw.getrandbits(16):04x}" for _ in range(length)]
                 line, variant = " ".join(words), " ".join(words[:at] + new + words[at + old :])
                 expected.append((len(rows), line, [1]))
                 rows.append((len(rows), f"{line}\n{variant}"))
