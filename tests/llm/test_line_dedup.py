@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldtally.llm import queries, simhash
-from fieldtally.llm.edit_distance import edit_distance, is_similar
+from fieldtally.llm.edit_distance import are_similar, edit_distance, is_similar
+from fieldtally.llm.families import linked_groups
 from fieldtally.llm.line_dedup import LineMatching, remove_repeated_lines
 from fieldtally.llm.ragged import Ragged
 from tests.compare import assert_rows
@@ -82,6 +83,28 @@ def test_edit_distance_is_that_of_the_full_table(first, second):
         assert is_similar(first, second, 50) == (2 * row[-1] <= max(len(first), len(second)))
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_many_pairs_are_compared_at_once_and_exactly(percent):
+    draw, pairs = random.Random(0), []
+    # Made-up lines, edited or shifted by about as much as is allowed.
+    for length in [0, 9, 64, 130, 400] * 30:
+        line = "".join(draw.choices("abcdefg é😀", k=length))
+        edits = min(length, length * (100 - percent) // 100 + draw.randint(0, 1))
+        places, cut = draw.sample(range(length), edits), draw.randint(edits // 2 + edits % 2, edits)
+        pairs.append((line, "".join("漢" if n in places else old for n, old in enumerate(line))))
+        pairs.append((line[cut:] + "x" * (edits - cut), line))
+        pairs.append((line, "x" * (edits - cut) + line[: length - cut]))
+    expected = [is_similar(*pair, percent) for pair in pairs]
+    assert 100 < sum(expected) < 400
+    with mock.patch("fieldtally.llm.edit_distance.is_similar", side_effect=AssertionError):
+        assert are_similar(pairs, percent).tolist() == expected
+
+
+def test_long_chains_of_links_become_groups(spark):
+    links = spark.range(-500, 500).selectExpr("id", "IF(id = -1, id, id + 1)")
+    assert_rows(linked_groups(links), [(n, -500 if n < 0 else 0) for n in range(-500, 501)])
+
+
 def test_very_long_lines_with_scattered_edits_are_compared_in_pieces():
     line = prose(0, 200_000)
     assert is_similar(line, "moved along " + line.replace("gorgor", "X"), 80)
