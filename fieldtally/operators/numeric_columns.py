@@ -3,7 +3,7 @@
 A number has up to 12 digits and 6 decimals, and is held exactly, as a count of millionths.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.delimited import field_count, split_fields
@@ -12,18 +12,15 @@ from fieldtally.operators.lines import (
     COLUMN_KEY,
     cells,
     header_columns,
-    lines_of,
     split_headers,
     spread_lines,
     with_column_names,
 )
+from fieldtally.operators.pair_moments import pairwise_correlations
 from fieldtally.scaling.joins import Lookup
 from fieldtally.scaling.ordering import exact_percentiles
-from fieldtally.sinks.scratch import materialize
 
 _PAIR = ["file_id", "position_a", "position_b"]
-# Doubles keep too few digits of a spread that is this many times smaller than the numbers.
-_MAX_SIZE_TO_SPREAD = 10**5
 
 
 def outliers(lines: DataFrame, sep: str = ",") -> DataFrame:
@@ -53,23 +50,11 @@ def outliers(lines: DataFrame, sep: str = ",") -> DataFrame:
 def correlations(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Pearson's ``correlation`` of each two columns, over the ``n_pairs`` lines with both numbers.
 
-    It is null if either is constant there. A line's pairs are summed up where it is read, so only
-    a row per pair of columns is shuffled. Pairs of huge numbers that lie close together are
-    measured a second time, as exact offsets from their least.
+    It is null if either is constant there. Lines are summed up where they are read, by matrix
+    products, so only a row per pair of columns and run of lines is shuffled.
     """
     headers, data = split_headers(lines)
-    pairs = _pairs_of_numbers(headers, data, sep)
-    figures = materialize(_measure(pairs).where(F.col("n_pairs") >= 2))
-
-    pair = F.struct(*_PAIR).alias("pair")
-    blurred = figures.where("varied AND NOT sharp")
-    if not blurred.isEmpty():
-        again = Lookup(blurred.select(pair, "least_a", "least_b"), "pair")
-        of_their_files = _pairs_of_numbers(headers, lines_of(data, blurred), sep)
-        offsets = again.attach(of_their_files.select("*", pair), "line_no").withColumns(
-            {side: F.col(side) - F.col(f"least_{side}") for side in "ab"}
-        )
-        figures = figures.where("NOT varied OR sharp").union(_measure(offsets))
+    figures = pairwise_correlations(_numbers(headers, data, sep)).where(F.col("n_pairs") >= 2)
 
     names = header_columns(headers, sep).drop("shadowed")
     for side in "ab":
@@ -78,33 +63,12 @@ def correlations(lines: DataFrame, sep: str = ",") -> DataFrame:
     return figures.select(*_PAIR, "name_a", "name_b", "n_pairs", "correlation")
 
 
-def _pairs_of_numbers(headers: DataFrame, data: DataFrame, sep: str) -> DataFrame:
-    def numbered(cell: Column, position: Column) -> Column:
-        return F.struct(position.alias("position"), as_millionths(cell).alias("x"))
-
+def _numbers(headers: DataFrame, data: DataFrame, sep: str) -> DataFrame:
+    """The ``numbers`` of each line's fields under its header, with nulls for the other fields."""
     widths = headers.select("file_id", field_count(F.col("line"), sep).alias("width"))
     fields = F.slice(split_fields(F.col("line"), sep), 1, F.col("width"))
-    numbers = F.filter(F.transform(fields, numbered), lambda number: number["x"].isNotNull())
-    later = F.slice("numbers", F.col("index") + 2, F.size("numbers"))
     return (
         Lookup(widths, "file_id")
         .attach(spread_lines(data), "line_no")
-        .select("file_id", "line_no", F.explode(F.array(numbers)).alias("numbers"))
-        .select("*", F.posexplode("numbers").alias("index", "first"))
-        .select("file_id", "line_no", "first.*", F.inline(later))
-        .toDF("file_id", "line_no", "position_a", "a", "position_b", "b")
-    )
-
-
-def _measure(pairs: DataFrame) -> DataFrame:
-    spreads = [F.max(side) - F.min(side) for side in "ab"]
-    sharp = [s >= F.abs(F.min(side)) / _MAX_SIZE_TO_SPREAD for side, s in zip("ab", spreads)]
-    varied = F.least(*spreads) > 0
-    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    return pairs.groupBy(*_PAIR).agg(
-        F.count("*").alias("n_pairs"),
-        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation"),
-        varied.alias("varied"),
-        (sharp[0] & sharp[1]).alias("sharp"),
-        *(F.min(side).alias(f"least_{side}") for side in "ab"),
+        .select("file_id", F.transform(fields, as_millionths).alias("numbers"))
     )
