@@ -1,6 +1,8 @@
 """Groups of lines are linked in full, with rows in proportion to their size."""
 
 import random
+import struct
+from itertools import combinations
 from string import ascii_lowercase
 from unittest import mock
 
@@ -8,8 +10,10 @@ import pyarrow as pa
 import pytest
 
 from fieldtally.llm import gram_search
-from fieldtally.llm.sketch_join import close_pairs
+from fieldtally.llm.sketch_join import SKETCH, close_pairs
 from fieldtally.sinks.scratch import stage
+from tests.compare import assert_rows
+from tests.frames import frame
 from tests.graphs import components_of
 
 
@@ -27,6 +31,19 @@ def groups(links) -> list[list[int]]:
     return sorted(map(sorted, components_of(links)))
 
 
+def test_buckets_as_bytes_give_the_pairs_of_buckets_as_arrays(spark):
+    def pairs(kind: str, encode):
+        rows = [(n, n, 60, 92, encode([-1, n % 7][n % 2 :]), 0, 0, 0, 0) for n in range(120)]
+        columns = f"member LONG, component LONG, length INT, max_bits INT, buckets {kind}"
+        outlines = frame(spark, ", ".join([columns, *(f"{name} LONG" for name in SKETCH)]), rows)
+        return close_pairs(outlines, 180, 1, 80, block_lines=20).distinct()
+
+    meeting = [(b, a) for a, b in combinations(range(120), 2) if a % 7 == b % 7 or (a | b) % 2 == 0]
+    expected = [(*pair, 60) for pair in meeting]
+    assert_rows(pairs("BINARY", lambda names: struct.pack(f"<{len(names)}i", *names)), expected)
+    assert_rows(pairs("ARRAY<INT>", list), expected)
+
+
 def test_near_copies_are_settled_by_a_few_links_each(spark):
     texts = [letters(n // 50, 200) + letters(100 + n, 8) for n in range(150)]
     links = search_of(spark, texts).central_links().collect()
