@@ -99,6 +99,15 @@ def test_the_search_in_blocks_equals_that_of_one_index(spark):
     assert_rows(links, enumerate(scores.argmax(axis=1).tolist()))
 
 
+@pytest.mark.parametrize("end_id", [2, 2**16 - 1, 2**16])
+def test_the_search_keeps_the_ids_for_packing(spark, end_id):
+    texts = [prose(n, 20) for n in range(6)]
+    table = frame(spark, "key BIGINT, text STRING", enumerate(texts))
+    _, corpus = search_corpus(table, read_definition(tokenizer_path(WORD_TOKENIZER)), end_id, 32, 2)
+    kept = {r.key: np.frombuffer(r.ids, corpus.id_type).tolist() for r in corpus.rows.collect()}
+    assert kept == {n: [*library_ids(WORD_TOKENIZER, text), end_id] for n, text in enumerate(texts)}
+
+
 def test_copies_are_numbered_and_kept_apart(spark):
     rows = [(0, prose(0, 10))] * 3 + [(n, prose(n, 10)) for n in range(1, 40)]
     copies = packed(documents(spark, rows), window=150).where("doc_id = 0 AND start = 0").collect()
