@@ -73,3 +73,26 @@ def test_lines_that_quote_one_passage_are_not_listed_in_pairs(
         links = search_of(spark, texts, block_lines).links_between(unlinked).collect()
     assert groups(links) == [[n, n + 1] for n in range(0, len(texts), 2)]
     assert sum(rows.count() for rows in found) < rows_a_line * len(texts)
+
+
+def crowd_rows(spark, lines: int, bands: int, block_lines: int):
+    rows = [(n, n, 384, 92, list(range(bands)), 0, 0, 0, 0) for n in range(lines)]
+    columns = "member LONG, component LONG, length INT, max_bits INT, buckets ARRAY<INT>"
+    outlines = frame(spark, ", ".join([columns, *(f"{name} LONG" for name in SKETCH)]), rows)
+    return close_pairs(outlines, lines * bands, 1, 80, block_lines, "crowds").where("root IS NULL")
+
+
+@pytest.mark.parametrize("block_lines", [4096, 64], ids=["whole", "tiled"])
+def test_a_crowd_that_fills_many_buckets_is_sent_once(spark, at_scale, block_lines):
+    assert gram_search._crowd_requests(crowd_rows(spark, 300, 40, block_lines)).count() == 300
+
+
+@pytest.mark.parametrize("lines", [20_000, 80_000])
+def test_linked_lines_meet_only_the_rest_of_their_crowd(spark, lines):
+    columns = "id AS member", "LEAST(id, 10) AS component", "384 AS length"
+    crowd = spark.range(lines).selectExpr(*columns, "0L AS bucket", "0L AS crowd")
+    requests = gram_search._crowd_requests(crowd)
+    assert requests.count() < 1.02 * lines
+    strangers = requests.where("member < 10").selectExpr("tile", "member AS stranger")
+    meetings = requests.join(strangers, "tile").select("member", "stranger")
+    assert meetings.distinct().count() == 10 * lines
