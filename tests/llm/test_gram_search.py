@@ -6,10 +6,13 @@ from itertools import combinations
 from string import ascii_lowercase
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from fieldtally.llm import gram_search
+from fieldtally.llm.hashing import scramble, shingles
+from fieldtally.llm.ragged import Ragged
 from fieldtally.llm.sketch_join import SKETCH, close_pairs
 from fieldtally.sinks.scratch import stage
 from tests.compare import assert_rows
@@ -31,6 +34,21 @@ def groups(links) -> list[list[int]]:
     return sorted(map(sorted, components_of(links)))
 
 
+@pytest.mark.parametrize("gram_length", [2, 3, 4, 5, 6, 8])
+def test_min_hashes_in_small_steps_are_those_of_each_line_alone(gram_length):
+    texts, margin = ["é", "😀 a", *(letters(n, n) for n in range(1, 90))], "\n" * (gram_length // 2)
+    factors = scramble(np.arange(1, 21, dtype=np.uint64)).astype(np.uint32) | 1
+
+    def plain(text: str) -> list[int]:
+        codes = np.array([ord(letter) for letter in margin + text + margin], np.uint64)
+        grams = shingles(Ragged.from_lengths(codes, [len(codes)]), gram_length).values
+        return np.multiply.outer(factors, grams.astype(np.uint32)).min(axis=1).tolist()
+
+    with mock.patch.multiple(gram_search, _STEP_GRAMS=64, _STEP_WINDOWS=7):
+        found = gram_search._min_hashes(pa.array(texts), gram_length, np.arange(20))
+    assert found.T.tolist() == list(map(plain, texts))
+
+
 def test_buckets_as_bytes_give_the_pairs_of_buckets_as_arrays(spark):
     def pairs(kind: str, encode):
         rows = [(n, n, 60, 92, encode([-1, n % 7][n % 2 :]), 0, 0, 0, 0) for n in range(120)]

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldtally.llm import queries, simhash
-from fieldtally.llm.edit_distance import are_similar, edit_distance, is_similar
+from fieldtally.llm.edit_distance import _banded_distances, are_similar, edit_distance, is_similar
 from fieldtally.llm.families import linked_groups
 from fieldtally.llm.line_dedup import LineMatching, remove_repeated_lines
 from fieldtally.llm.ragged import Ragged
@@ -100,6 +100,16 @@ def test_many_pairs_are_compared_at_once_and_exactly(percent):
         assert are_similar(pairs, percent).tolist() == expected
 
 
+def test_common_ends_count_as_similar_without_being_compared():
+    head, tail = "h" * 100, "t" * 60
+    middles = [("a" * 40, "b" * 40), ("a" * 41, "b" * 41), ("", "h" * 40), ("t" * 41, ""), ("", "")]
+    pairs = [(head + first + tail, head + second + tail) for first, second in middles] * 24
+    name = "fieldtally.llm.edit_distance._banded_distances"
+    with mock.patch(name, wraps=_banded_distances) as table:
+        assert are_similar(pairs, 80).tolist() == [True, False, True, False, True] * 24
+    assert max(len(first) for call in table.call_args_list for first, _ in call.args[0]) == 41
+
+
 def test_long_chains_of_links_become_groups(spark):
     links = spark.range(-500, 500).selectExpr("id", "IF(id = -1, id, id + 1)")
     assert_rows(linked_groups(links), [(n, -500 if n < 0 else 0) for n in range(-500, 501)])
