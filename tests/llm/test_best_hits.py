@@ -8,6 +8,7 @@ import pytest
 from fieldtally.llm import best_hits
 from fieldtally.llm.bm25 import Bm25Index, CorpusStatistics
 from fieldtally.llm.ragged import Ragged
+from fieldtally.llm.topics import TopicOrder
 
 
 def ragged(rows) -> Ragged:
@@ -37,3 +38,34 @@ def test_the_best_hit_is_exact_and_few_documents_are_scored(table_cells):
     expected = [keys[row == row.max()].min() for row in scores if row.any()]
     assert best.neighbours[best.scores > 0].tolist() == expected
     assert sum(len(call.args[0]) for call in offer.call_args_list) < scores.size / 20
+
+
+def texts_on(topics: np.ndarray) -> list[np.ndarray]:
+    """Made-up token ids, from a vocabulary for each topic."""
+    draw = np.random.default_rng(0)
+    return [draw.integers(0, 200, 60) + 200 * topic for topic in topics]
+
+
+def test_a_block_on_another_topic_takes_few_bounds():
+    texts, keys = texts_on(np.arange(2048) // 1024), np.arange(2048)
+    corpus = CorpusStatistics(np.bincount(ragged(texts).counted()[0].values), 2048, 60)
+    own, other = (Bm25Index(ragged(half), corpus) for half in (texts[:1024], texts[1024:]))
+    best = best_hits.BestHits(keys[:1024], ragged([own.query(n, 32) for n in range(1024)]))
+    best.meet(keys[:1024], own.postings)
+    with mock.patch.object(best_hits, "_row_sums", wraps=best_hits._row_sums) as sums:
+        best.meet(keys[1024:], other.postings)
+    assert best.scores.all() and best.neighbours.max() < 1024
+    bounds = sum(call.args[0].shape[1] * call.args[1].shape[1] for call in sums.call_args_list)
+    assert bounds < 1024 * 1024 / 32
+
+
+def test_the_order_gathers_topics_and_parts_copies_evenly():
+    topics, keys = np.arange(3000) % 3, np.arange(3000)
+    texts = texts_on(topics)
+    texts[::3] = [texts[0]] * 1000
+    index = Bm25Index(ragged(texts))
+    queries, sizes = index.queries(32), index.terms.lengths
+    order = TopicOrder(queries, sizes, 600)
+    ranks = order.ranks(queries, sizes, keys)
+    assert np.count_nonzero(np.diff(topics[np.argsort(ranks)])) < 16
+    assert np.bincount(order.ranges(ranks, 10)).tolist() == pytest.approx([300] * 10, abs=30)

@@ -1,6 +1,7 @@
 """Chunked tokenizing and array merging give exactly the ids of the tokenizers library."""
 
 import json
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,26 @@ def test_a_full_cache_changes_nothing(encoder, name, monkeypatch):
         assert encoded(encoder, [text]) == [library_ids(name, text)]
 
 
+def test_words_of_any_letter_get_the_librarys_ids(encoder, name):
+    texts = [f"a {c} {c}{c}\n{c}n e{c} ÉR{c}és {c}\u0301" for c in map(chr, range(0x500))]
+    assert encoded(encoder, texts) == [library_ids(name, text) for text in texts]
+
+
+def test_latin_words_are_not_normalised_one_by_one():
+    encoder = library_encoder.__wrapped__(read_definition(tokenizer_path(WORD_TOKENIZER)))
+    text, plain = "1 Größe\nÉté mañana Łódź plain", tokenizer._Library.encode_each
+    with mock.patch.object(tokenizer._Library, "encode_each", autospec=True) as whole_way:
+        whole_way.side_effect = plain
+        assert encoded(encoder, [text]) == [library_ids(WORD_TOKENIZER, text)]
+    assert "".join("".join(call.args[1]) for call in whole_way.call_args_list) == "1"
+
+
+def test_batches_with_only_words_or_with_none(name):
+    encoder = library_encoder.__wrapped__(read_definition(tokenizer_path(name)))
+    for text in "", " only words", "42", " only words", " ", "":
+        assert encoded(encoder, [text]) == [library_ids(name, text)]
+
+
 def test_texts_are_not_cut_for_a_tokenizer_that_looks_across_words():
     changed = json.loads(read_definition(tokenizer_path(BYTE_TOKENIZER)))
     assert tokenizer.splits_at_words(changed)
